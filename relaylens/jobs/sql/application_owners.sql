@@ -1,0 +1,2 @@
+SELECT app_id, spark_apps.cluster_id, account_id, cloud_region
+FROM spark_apps LEFT JOIN compute_clusters USING (cluster_id)
