@@ -1,10 +1,11 @@
-"""The library's entry points: every function that needs only a session and a data folder."""
+"""The library's entry points, found by their signatures, for the command line and the tests."""
 
 import importlib
 import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -12,28 +13,36 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PACKAGES = ("relaylens.jobs", "relaylens.queries", "relaylens.streaming")
+# What streaming jobs call the feed of each table.
+_FEED_PARAMETERS = {
+    "chunks": "relay_chunks",
+    "connections": "relay_connections",
+    "files": "profile_files",
+    "logs": "relay_logs",
+    "pings": "relay_pings",
+    "statements": "sql_statements",
+}
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, data_dir, ...)``, by name, in the order of their modules."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in _PACKAGES
-        for module in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
-    ]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member)
-        and member.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    }
+    """The functions of ``(spark, data_dir, ...)``, by name."""
+    return {job.__name__: job for job in _functions() if _parameters(job)[:2] == ["spark", "data_dir"]}
+
+
+def live_jobs() -> dict[str, Job]:
+    """The functions of ``(feed, ..., run)``, by name."""
+    return {job.__name__: job for job in _functions() if feeds_of(job)}
+
+
+def feeds_of(job: Job) -> list[str]:
+    """The tables whose feeds a live job takes; none for any other function."""
+    names = _parameters(job)
+    tables = [_FEED_PARAMETERS.get(name) for name in names[: names.index("run")]] if "run" in names else []
+    return tables if all(tables) else []
 
 
 def purpose(job: Job) -> str:
-    """What a job does, in one sentence."""
+    """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]
 
 
@@ -42,6 +51,25 @@ def duckdb_sql(job: Job) -> str | None:
     return _read_sql(job.__module__.rpartition(".")[0], job.__name__)
 
 
+@cache
+def _functions() -> list[Job]:
+    modules = [
+        importlib.import_module(module.name)
+        for package in _PACKAGES
+        for module in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
+    ]
+    return [
+        member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    ]
+
+
+def _parameters(job: Job) -> list[str]:
+    return list(inspect.signature(job).parameters)
+
+
 def _read_sql(package: str, name: str) -> str | None:
     """A package's ``sql/<name>.sql``, in which ``${other}`` stands for ``jobs/sql/<other>.sql``."""
     file = resources.files(package) / "sql" / f"{name}.sql"

@@ -80,9 +80,17 @@ def keepalive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(micros_between("before", "at")).alias("longest_gap_us"),
         )
     )
+    # Times that coincide have become one moment, but the gap between them is 0 and not unknown.
+    has_second_time = (F.col("n_pings") > 0) | F.col("closed_at").isNotNull()
+    gap_us = F.coalesce("longest_gap_us", F.when(has_second_time, 0))
     allowed_us = F.col("ping_interval") * (OVERDUE_INTERVALS * MICROS_PER_SECOND)
-    overdue = F.coalesce(F.col("longest_gap_us") > allowed_us, F.lit(False))
-    return audited.join(timelines, "conn_id").select(*timelines.columns, overdue.alias("overdue"))
+    return audited.join(timelines, "conn_id").select(
+        "conn_id",
+        "n_pings",
+        "n_unanswered",
+        gap_us.alias("longest_gap_us"),
+        F.coalesce(gap_us > allowed_us, F.lit(False)).alias("overdue"),
+    )
 
 
 def exposed_relay_audit(spark: SparkSession, data_dir: str) -> DataFrame:

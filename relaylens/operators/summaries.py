@@ -56,7 +56,9 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         .groupBy(F.spark_partition_id() % _SKETCH_SHARDS)
         .agg(accumulate.alias("sketch"), F.count("*").alias("n_rows"))
     )
-    merged = shards.agg(combine.alias("sketch"), F.sum("n_rows").alias("n_rows"))
+    # Without a grouping key, a task that has no sketch would fail to pass on its empty state.
+    everything = shards.groupBy(F.lit(True))
+    merged = everything.agg(combine.alias("sketch"), F.sum("n_rows").alias("n_rows"))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
     return (
         merged.select("n_rows", F.inline(top))

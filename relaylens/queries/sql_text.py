@@ -104,27 +104,32 @@ def statement_search(
 def slow_statements_in_dropped_sessions(
     spark: SparkSession, data_dir: str, least_executors: int = 8
 ) -> DataFrame:
-    """Find statements above their large application's mean time, in sessions that had a drop."""
-    large_apps = (
-        read_table(spark, data_dir, "spark_apps")
-        .where(F.col("executors") >= least_executors)
-        .select("app_id")
-    )
+    """Find statements above their large application's mean time, in sessions that had a drop.
+
+    The subquery stands where there is one row per application. The tests on single statements are
+    lookups, because Spark would turn subqueries there into joins that a hot key overloads.
+    """
     timed = distinct_statements(spark, data_dir, "app_id", "request_id", "duration_ms").where(
         F.col("duration_ms").isNotNull()
     )
+    is_large = read_table(spark, data_dir, "spark_apps").where(
+        (F.col("app_id") == F.col("mean.app_id").outer()) & (F.col("executors") >= least_executors)
+    )
     means = (
         timed.groupBy("app_id")
         .agg((F.sum("duration_ms") / F.count("*")).alias("app_mean_ms"))
-        .where(F.col("app_id").isin(large_apps))
+        .alias("mean")
+        .where(is_large.exists())
     )
-    drops_of_session = read_table(spark, data_dir, "relay_connections").where(
-        (F.col("outcome") == "dropped")
-        & (F.col("request_id") == F.col("statement.request_id").outer())
+    dropped_sessions = (
+        read_table(spark, data_dir, "relay_connections")
+        .where(F.col("outcome") == "dropped")
+        .select("request_id")
+        .distinct()
     )
+    after_drops = lookup(timed, dropped_sessions, ["request_id"], ["statement_id"], "inner")
     return (
-        lookup(timed, means, ["app_id"], ["statement_id"], "inner")
-        .alias("statement")
-        .where((F.col("duration_ms") > F.col("app_mean_ms")) & drops_of_session.exists())
+        lookup(after_drops, means, ["app_id"], ["statement_id"], "inner")
+        .where(F.col("duration_ms") > F.col("app_mean_ms"))
         .select("statement_id", "app_id", "duration_ms", "app_mean_ms")
     )

@@ -22,6 +22,8 @@ _MICROSECONDS = {
 _CSV = _MICROSECONDS | {
     "header": "true",
     "escape": '"',
+    # Left unset, this is NUL, which the parser would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

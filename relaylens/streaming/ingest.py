@@ -15,6 +15,14 @@ from relaylens.streaming.tables import AppendedTable
 # Feeds that are roughly in time order are out of order by less than this.
 DISORDER = "1 hour"
 
+# Where no output waits for the watermark, forgetting can wait for the next batch that has rows.
+_RECENT_STATE = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_JOIN_STATE = _RECENT_STATE | {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # One store per task holds both sides, where earlier formats open four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def drop_redeliveries(statements: DataFrame, run: StreamRun) -> DataFrame:
     """Append each statement once, remembering only the ids that were shipped recently.
@@ -24,7 +32,7 @@ def drop_redeliveries(statements: DataFrame, run: StreamRun) -> DataFrame:
     """
     timed = statements.withColumn("shipped", to_instant("shipped_at"))
     once = timed.withWatermark("shipped", DISORDER).dropDuplicatesWithinWatermark(["statement_id"])
-    return run.preferring(LARGE_STATE).append(once.drop("shipped"), "statements")
+    return run.preferring(_RECENT_STATE).append(once.drop("shipped"), "statements")
 
 
 def add_owners(statements: DataFrame, owners: DataFrame, run: StreamRun) -> DataFrame:
@@ -73,8 +81,7 @@ def pair_with_early_statements(
         "request_id",
         micros_between("opened_at", "submitted_at").alias("delay_us"),
     )
-    slowest_feed_decides = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
-    return run.preferring(LARGE_STATE | slowest_feed_decides).append(pairs, "pairs")
+    return run.preferring(_JOIN_STATE).append(pairs, "pairs")
 
 
 def sort_log_lines(logs: DataFrame, run: StreamRun) -> DataFrame:
