@@ -48,7 +48,7 @@ def purpose(job: Job) -> str:
 
 def duckdb_sql(job: Job) -> str | None:
     """The job's result with default options, in DuckDB's SQL; None where SQL cannot state it."""
-    return _read_sql(job.__module__.rpartition(".")[0], job.__name__)
+    return _read_sql(job.__name__)
 
 
 @cache
@@ -70,10 +70,11 @@ def _parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
 
 
-def _read_sql(package: str, name: str) -> str | None:
-    """A package's ``sql/<name>.sql``, in which ``${other}`` stands for ``jobs/sql/<other>.sql``."""
-    file = resources.files(package) / "sql" / f"{name}.sql"
-    if not file.is_file():
-        return None
-    text = file.read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda other: _read_sql("relaylens.jobs", other[1]), text)
+def _read_sql(name: str) -> str | None:
+    """The text of ``sql/<name>.sql``, in which ``${other}`` stands for that of ``<other>.sql``."""
+    for package in _PACKAGES:
+        file = resources.files(package) / "sql" / f"{name}.sql"
+        if file.is_file():
+            text = file.read_text(encoding="utf-8")
+            return re.sub(r"\$\{(\w+)\}", lambda other: _read_sql(other[1]), text)
+    return None

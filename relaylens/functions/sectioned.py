@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from relaylens.functions.arrays import last_per_key
-from relaylens.functions.columns import ColumnOrName
+from relaylens.functions.columns import ColumnOrName, bind
 
 # Unicode's white space, and the separators U+001C to U+001F.
 WHITE_SPACE = (
@@ -20,8 +20,10 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 LINE_END = r"\r\n|\n|\r"
+FATAL_FAULTS = ("several_equals_signs", "entry_before_section")
 
-_SECTION_START = r"[\r\n]\["
+_SECTION_START = rf"(?:{LINE_END})\["
+_WHOLE_LINE = rf"[^\r\n]*+(?:{LINE_END}|\z)"
 _FIRST_LINE = r"\A[^\r\n]*"
 _ENTRY_LINE = r"[\r\n]([^\r\n=]*+=[^\r\n]*)"
 
@@ -31,38 +33,69 @@ def sections(text: ColumnOrName) -> Column:
 
     What precedes the first header is the section with a null name.
     """
-    pieces = F.split(F.concat(F.lit("\n"), text), _SECTION_START)
     named = F.transform(
-        pieces,
+        _cut_at_headers(text),
         lambda piece, position: F.struct(
-            F.when(position > 0, section_name(F.regexp_extract(piece, _FIRST_LINE, 0))).alias("name"),
-            piece.alias("body"),
+            F.when(position > 0, _section_name(piece)).alias("name"), piece.alias("body")
         ),
     )
     return last_per_key(named, "name")
 
 
-def section_name(after_bracket: Column) -> Column:
-    """The name in a header line, given the rest of the line after its ``[``."""
-    return F.regexp_replace(F.rtrim(after_bracket, F.lit(WHITE_SPACE)), r"\]\z", "")
-
-
 def entries(body: Column) -> Column:
     """The entries that count in a section's body, as an array of ``(key, value)``."""
     pairs = F.transform(
         _entry_lines(body),
-        lambda line: F.struct(entry_key(line).alias("key"), _entry_value(line).alias("value")),
+        lambda line: F.struct(_entry_key(line).alias("key"), _entry_value(line).alias("value")),
     )
     return last_per_key(pairs, "key")
 
 
 def value_of(body: Column, key: str) -> Column:
     """The value of one key in a section's body, null if it is absent."""
-    lines = F.filter(_entry_lines(body), lambda line: entry_key(line) == key)
+    lines = F.filter(_entry_lines(body), lambda line: _entry_key(line) == key)
     return F.try_element_at(F.transform(lines, _entry_value), F.lit(-1))
 
 
-def entry_key(line: Column) -> Column:
+def faults(text: ColumnOrName) -> Column:
+    """The lines that only a tolerant reader gets right, as an array of ``(line_no, fault)``.
+
+    Clients expect a header to end in ``]`` and a line break, and an entry to have one ``=`` and a
+    header above it. They overlook a header that is indented or follows a byte order mark.
+    """
+
+    def fault_of(line: Column, above_sections: Column) -> Column:
+        return (
+            F.when(line.startswith("["), F.when(~line.rlike(r"\][\r\n]"), "misread_header"))
+            .when(line.rlike("=[^=]*="), "several_equals_signs")
+            .when(line.contains("=") & above_sections, "entry_before_section")
+            .when(line.rlike(r"\A[ \t\ufeff]+\["), "hidden_header")
+        )
+
+    def check_lines(n_above_sections: Column) -> Column:
+        return F.transform(
+            F.regexp_extract_all(text, F.lit(_WHOLE_LINE), 0),
+            lambda line, index: F.struct(
+                (index + 1).cast("long").alias("line_no"),
+                fault_of(line, index < n_above_sections).alias("fault"),
+            ),
+        )
+
+    checked = bind(F.regexp_count(_cut_at_headers(text)[0], F.lit(LINE_END)), check_lines)
+    return F.filter(checked, lambda line: line["fault"].isNotNull())
+
+
+def _cut_at_headers(text: ColumnOrName) -> Column:
+    """Every line in a piece follows a line end, except for the rest of the piece's header."""
+    return F.split(F.concat(F.lit("\n"), text), _SECTION_START)
+
+
+def _section_name(piece: Column) -> Column:
+    header = F.rtrim(F.regexp_extract(piece, _FIRST_LINE, 0), F.lit(WHITE_SPACE))
+    return F.regexp_replace(header, r"\]\z", "")
+
+
+def _entry_key(line: Column) -> Column:
     return F.btrim(F.substring_index(line, "=", 1), F.lit(WHITE_SPACE))
 
 

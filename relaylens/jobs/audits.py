@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaylens.functions import log_lines
 from relaylens.functions.clock import MICROS_PER_SECOND, epoch_micros, micros_between
 from relaylens.functions.numbers import descending, finite, or_zero, sum_if
 from relaylens.jobs import settings
 from relaylens.operators.joins import lookup
-from relaylens.operators.windows import Previous, over_groups
+from relaylens.operators.windows import Previous, RunningSum, over_groups
+from relaylens.plans.lineage import materialize
 from relaylens.sources.tables import distinct_chunks, read_chunks, read_table
 
 # A silence of more than this many ping intervals means that a ping is overdue.
@@ -60,7 +62,7 @@ def keepalive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     served = read_table(spark, data_dir, "relay_connections").where(settings.was_served())
     audited = lookup(served, intervals, ["request_id"], ["conn_id"], "inner")
 
-    bounds = audited.select(
+    bounds = served.select(
         "conn_id", F.explode(F.array_compact(F.array("opened_at", "closed_at"))).alias("at")
     )
     pings = read_table(spark, data_dir, "relay_pings").select(
@@ -124,3 +126,32 @@ def exposed_relay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return exposed.join(visits, "request_id")
+
+
+def logged_connection_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece each TCP caller's log lines together into connections, also those missing an end.
+
+    A caller's port is reused over time, so each 'closed' line ends one connection. Callers on a
+    local socket are logged without a peer and cannot be told apart.
+    """
+    event, caller = F.col("event"), ["home_id", "peer"]
+    events = materialize(
+        read_table(spark, data_dir, "relay_logs")
+        .select("home_id", F.inline(F.array(log_lines.parse("log_line"))))
+        .where(F.col("peer") != "")
+        .select(*caller, "logged_at", "event")
+        .distinct()
+    )
+    closes = (event == "closed").cast("long")
+    order = ["logged_at", closes, "event"]
+    return (
+        over_groups(events, caller, order, {"n_closed": RunningSum(closes)})
+        .groupBy(*caller, F.col("n_closed") - closes)
+        .agg(
+            F.max(F.when(event == "connected", F.col("logged_at"))).alias("connected_at"),
+            F.max(F.when(event == "closed", F.col("logged_at"))).alias("closed_at"),
+            F.count_if(event == "exception").alias("n_exceptions"),
+        )
+        .withColumn("open_us", micros_between("connected_at", "closed_at"))
+        .select(*caller, "connected_at", "closed_at", "open_us", "n_exceptions")
+    )

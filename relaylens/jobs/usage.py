@@ -13,12 +13,10 @@ from relaylens.sources.folders import output_folder
 from relaylens.sources.tables import distinct_chunks, distinct_statements, read_table, write_table
 
 
-def application_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each application's cluster, account and region; a retired cluster leaves nulls."""
-    apps = read_table(spark, data_dir, "spark_apps")
-    clusters = read_table(spark, data_dir, "compute_clusters")
-    owners = lookup(apps, clusters, ["cluster_id"], ["app_id"])
-    return owners.select("app_id", "cluster_id", "account_id", "cloud_region")
+def with_owners(apps: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each application with its cluster's account and region; a retired cluster leaves nulls."""
+    owners = clusters.select("cluster_id", "account_id", "cloud_region")
+    return lookup(apps, owners, ["cluster_id"], ["app_id"])
 
 
 def account_usage_report(
@@ -49,9 +47,11 @@ def account_usage_report(
     ]
     usage = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sources)
     measures = usage.drop("app_id", "usage_day").columns
+    apps = read_table(spark, data_dir, "spark_apps")
+    owners = with_owners(apps, read_table(spark, data_dir, "compute_clusters"))
     # An application has at most three rows per day by now, so this join cannot be skewed.
     report = (
-        usage.join(application_owners(spark, data_dir), "app_id", "left")
+        usage.join(owners, "app_id", "left")
         .groupBy("account_id", "usage_day")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
     )

@@ -52,20 +52,17 @@ def assemble_parts(
     """Join each stream's chunks in order up to its first end mark, skipping lost positions.
 
     A stream can outgrow any one value, so its bytes come as rows of ``part_no`` and ``payload``,
-    each covering ``part_chunks`` positions; most streams have a single part. ``n_chunks`` counts a
-    part's chunks and ``n_expected`` those at positions from 0. ``end_seq`` is the position of the
-    end mark, on the part that holds it. The bytes are shuffled once, by stream and part.
+    each covering ``part_chunks`` positions. Most streams have one part, marked ``is_whole``.
+    ``n_chunks`` counts a part's chunks and ``n_expected`` those at positions from 0. ``end_seq`` is
+    the position of the end mark, on the part that holds it. The bytes are shuffled once.
     """
     part_key = [*keys, "part_no"]
     placed = chunks.withColumn("part_no", quotient("seq", part_chunks))
-    ordered = F.sort_array(F.collect_set(F.struct("seq", "chunk")))
-    gathered = (
-        placed.groupBy(*part_key)
-        .agg(ordered.alias("chunks"))
-        .join(_parts_past_the_end(placed, keys), part_key, "left_anti")
-    )
+    ordered = F.sort_array(F.collect_set(F.struct("seq", "chunk"))).alias("chunks")
+    gathered = placed.groupBy(*part_key).agg(ordered)
+
     end_seq = F.get(F.filter("chunks", lambda row: _is_end(row["chunk"])), 0)["seq"]
-    before_end = F.filter("chunks", lambda row: F.coalesce(row["seq"] < F.col("end_seq"), F.lit(True)))
+    before_end = F.filter("chunks", lambda row: F.isnull("end_seq") | (row["seq"] < F.col("end_seq")))
     # The casts only relabel the bytes; joining is not offered for binary arrays.
     payload = F.array_join(F.col("chunks.chunk").cast("array<string>"), "").cast("binary")
     return (
@@ -74,33 +71,30 @@ def assemble_parts(
         .select(
             *part_key,
             payload.alias("payload"),
-            F.size("chunks").alias("n_chunks"),
+            F.size("chunks").cast("long").alias("n_chunks"),
             F.size(F.filter("chunks.seq", lambda seq: seq >= 0)).alias("n_expected"),
             "end_seq",
         )
+        .join(_parts_up_to_the_end(placed, keys), part_key)
     )
 
 
 def describe_payloads(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per stream of ``assemble_parts``: its size and MD5, whether it ended, and if it is whole."""
-    streams = parts.groupBy(*keys).agg(
-        F.count("*").alias("n_parts"),
-        F.sum("n_chunks").alias("n_chunks"),
-        F.sum(F.length("payload")).alias("n_bytes"),
-        F.max(F.md5("payload")).alias("payload_md5"),
-        F.min("end_seq").alias("end_seq"),
-        F.sum("n_expected").alias("n_expected"),
-    )
-    long_streams = parts.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    digests = _digests_across_parts(parts.join(long_streams, list(keys), "left_semi"), keys)
+    """Per stream of ``assemble_parts``: its size and MD5, whether it ended, and if it is complete."""
+    sized = parts.withColumn("n_bytes", F.length("payload").cast("long"))
+    streams = sized.where("is_whole").withColumn("payload_md5", F.md5("payload"))
+    pieces = sized.where(~F.col("is_whole"))
+    if not pieces.isEmpty():
+        totals = pieces.groupBy(*keys).agg(
+            *(F.sum(name).alias(name) for name in ("n_chunks", "n_bytes", "n_expected")),
+            F.min("end_seq").alias("end_seq"),
+        )
+        long_streams = totals.join(_digests_across_parts(pieces, keys), list(keys))
+        streams = streams.unionByName(long_streams, allowMissingColumns=True)
     ended = F.col("end_seq").isNotNull()
-    return streams.join(digests, list(keys), "left").select(
-        *keys,
-        "n_chunks",
-        "n_bytes",
-        F.coalesce("digest", "payload_md5").alias("payload_md5"),
-        ended.alias("ended"),
-        (ended & (F.col("n_expected") >= F.col("end_seq"))).alias("complete"),
+    complete = ended & (F.col("n_expected") >= F.col("end_seq"))
+    return streams.select(
+        *keys, "n_chunks", "n_bytes", "payload_md5", ended.alias("ended"), complete.alias("complete")
     )
 
 
@@ -130,13 +124,19 @@ def _cut(data: Column, size: int) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda n: F.substring(data, n * size + 1, size))
 
 
-def _parts_past_the_end(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The few parts that lie wholly after their stream's end mark."""
-    marks = placed.where(_is_end(F.col("chunk")))
-    last_parts = marks.groupBy(*keys).agg(F.min("part_no").alias("last_part"))
-    parts = placed.select(*keys, "part_no").distinct()
-    compared = lookup(parts, last_parts, keys, ["part_no"], "inner")
-    return compared.where(F.col("part_no") > F.col("last_part")).select(*keys, "part_no")
+def _parts_up_to_the_end(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parts that do not lie wholly after their stream's end mark, with ``is_whole``."""
+    part_no = F.col("part_no")
+    parts = placed.groupBy(*keys, part_no).agg(F.bool_or(_is_end(F.col("chunk"))).alias("has_end"))
+    extents = parts.groupBy(*keys).agg(
+        F.min(part_no).alias("first"),
+        F.coalesce(F.min(F.when(F.col("has_end"), part_no)), F.max(part_no)).alias("last"),
+    )
+    return (
+        lookup(parts, extents, keys, ["part_no"], "inner")
+        .where(part_no <= F.col("last"))
+        .select(*keys, part_no, (F.col("first") == F.col("last")).alias("is_whole"))
+    )
 
 
 @portable
@@ -146,7 +146,7 @@ def _digests_across_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     MD5 cannot be merged from pieces, so one task has to read a stream from start to end. It holds
     one batch of parts at a time, never the stream.
     """
-    schema = parts.select(*keys, F.lit("").alias("digest")).schema
+    schema = parts.select(*keys, F.lit("").alias("payload_md5")).schema
     arrow_schema = to_arrow_schema(schema)
 
     def digest_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -155,7 +155,7 @@ def _digests_across_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
             md5 = hashlib.md5(usedforsecurity=False)
             for part in stream_parts:
                 md5.update(part["payload"])
-            yield stream | {"digest": md5.hexdigest()}
+            yield stream | {"payload_md5": md5.hexdigest()}
 
     def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = digest_each(batches)

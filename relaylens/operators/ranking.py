@@ -18,6 +18,8 @@ from relaylens.operators.windows import (
     over_groups,
 )
 
+_BUCKETS_PER_PLACE = 4
+
 
 def page(
     rows: DataFrame, order: Sequence[ColumnOrName], size: int, offset: int = 0, place: str = "row_no"
@@ -31,6 +33,27 @@ def page(
     return chosen.withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("long") + offset)
 
 
+def contenders(
+    rows: DataFrame, leading: str, identity: str, count: int, descending: bool = False
+) -> DataFrame:
+    """Only the rows that could be among the first ``count`` by a never-null ``leading`` column.
+
+    Use it before removing copies for a ``page``, which would otherwise shuffle the whole table.
+    Identities are hashed into buckets; the leaders of ``count`` buckets are that many different
+    rows, so no row behind all of them can be wanted. That bound is pushed into the scan.
+    """
+    best, worst, order = (F.max, F.min, F.desc) if descending else (F.min, F.max, F.asc)
+    leaders = (
+        rows.groupBy(F.pmod(F.hash(identity), _BUCKETS_PER_PLACE * max(count, 1)))
+        .agg(best(leading).alias("best"), worst(leading).alias("worst"))
+        .orderBy(order("best"))
+        .limit(count)
+    )
+    enough = F.count("*") == count
+    bound = leaders.agg(F.when(enough, worst("best")).otherwise(worst("worst"))).scalar()
+    return rows.where(F.col(leading) >= bound if descending else F.col(leading) <= bound)
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaylens.functions.clock import seconds
+from relaylens.functions.clock import MICROS_PER_SECOND, epoch_micros
+from relaylens.functions.numbers import or_zero
 from relaylens.operators.skew import Slices
-from relaylens.operators.windows import RunningSum, over_groups
+from relaylens.operators.windows import RunningSum, over_slices
 
 _NUMBERS_PER_BLOCK = 4_096
 
@@ -22,18 +23,33 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add whole-number sums over each row's group from ``span_seconds`` before it up to its time.
 
-    Both ends are included. Spark's range frame adds the whole frame up again for every row, which
-    is quadratic in a busy span. Here each row enters a running total, reads it, and leaves it a
-    span later, so the cost does not depend on how many rows a span holds.
+    Both ends are included. Spark's sliding range frame adds the whole frame up again for every row,
+    which is quadratic in a busy span. Here the cost does not depend on how many rows a span holds.
     """
     enters, reads, leaves = 1, 0, -1
-    step = F.col("_step")
-    events = rows.withColumn("_step", F.explode(F.lit([enters, reads, leaves]))).withColumn(
-        time, F.when(step == leaves, F.col(time) + seconds(span_seconds)).otherwise(F.col(time))
-    )
-    totals = {name: RunningSum(step * value) for name, value in sums.items()}
-    swept = over_groups(events, keys, [time, -step, *identity], totals)
-    return swept.where(step == reads).drop("_step")
+    at, step, span = F.col("_at"), F.col("_step"), span_seconds * MICROS_PER_SECOND
+    timed = rows.withColumns({"_at": epoch_micros(time), "_step": F.lit(reads)})
+    slices = Slices.sampled_from(timed, keys, [at, -step, *identity])
+
+    def subtract_totals(groups: DataFrame) -> DataFrame:
+        """The total up to now, less the total before the span."""
+
+        def total(value: Column, until: int) -> Column:
+            frame = Window.partitionBy(*keys).orderBy(at).rangeBetween(Window.unboundedPreceding, until)
+            return or_zero(F.sum(value).over(frame))
+
+        return groups.withColumns(
+            {name: total(value, 0) - total(value, -span - 1) for name, value in sums.items()}
+        )
+
+    def sweep(groups: DataFrame) -> DataFrame:
+        """Each row enters one running total, reads it, and leaves it; that can be cut anywhere."""
+        steps = groups.withColumn("_step", F.explode(F.lit([enters, reads, leaves])))
+        events = steps.withColumn("_at", F.when(step == leaves, at + span).otherwise(at))
+        totals = {name: RunningSum(step * value) for name, value in sums.items()}
+        return over_slices(events, slices, totals).where(step == reads)
+
+    return slices.by_size(timed, subtract_totals, sweep).drop("_at", "_step")
 
 
 def join_in_order(

@@ -5,7 +5,7 @@ follows that order; ``Salts`` scatters them by hash, for joins. The sample only
 the work is spread. No result depends on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -26,6 +26,8 @@ _SAMPLES_PER_PIECE = 8
 
 _KEEP_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -45,16 +47,16 @@ class Slices:
 
         ``order`` is ascending with nulls first. Rows that tie in it stay together.
         """
-        every_nth = F.filter(
-            F.sort_array(F.collect_list("point")),
-            lambda _, index: (index + 1) % _SAMPLES_PER_PIECE == 0,
-        )
-        cuts = (
-            _sample(rows, keys, order)
-            .groupBy("point.group")
-            .agg(every_nth.alias("cuts"))
-            .agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"))
-        )
+
+        def every_nth_inside_a_group(points: Column) -> Column:
+            def closes_a_piece(point: Column, index: Column) -> Column:
+                opener = F.get(points, index + 1 - _SAMPLES_PER_PIECE)
+                return ((index + 1) % _SAMPLES_PER_PIECE == 0) & (opener["group"] == point["group"])
+
+            return F.filter(points, closes_a_piece)
+
+        points = F.sort_array(F.collect_list("point"))
+        cuts = _sample(rows, keys, order).agg(bind(points, every_nth_inside_a_group).alias("cuts"))
         [(hot_groups, cut_count, text)] = cuts.select(
             F.array_distinct("cuts.group"), F.size("cuts"), F.to_json("cuts", _KEEP_MICROSECONDS)
         ).collect()
@@ -65,6 +67,15 @@ class Slices:
         """Whether a row's group is cut."""
         return _group_hash(self.keys).isin(self.hot_groups)
 
+    def by_size(self, rows: DataFrame, whole: Transform, spread: Transform) -> DataFrame:
+        """Apply ``whole`` to the groups that fit in a task, and ``spread`` to the hot ones.
+
+        ``whole`` may gather a group in one task; ``spread`` must get the same result without.
+        """
+        if not self.hot_groups:
+            return whole(rows)
+        return whole(rows.where(~self.is_hot())).unionByName(spread(rows.where(self.is_hot())))
+
     def number(self) -> Column:
         """A row's slice, which never falls along its group's order; 0 if the group is whole."""
         if not self.hot_groups:

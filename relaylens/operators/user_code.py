@@ -1,16 +1,24 @@
 """Running a user's Python rules on executors."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from relaylens.operators.skew import Slices
 from relaylens.session import shuffle_partitions
 
 Rule = TypeVar("Rule")
+# Rows as columns of equal length. A rule is given arrays and may answer with lists.
+Group = Mapping[str, np.ndarray | list]
+
+_BUNDLES_PER_TASK = 16
 
 
 def portable(rule: Rule) -> Rule:
@@ -19,27 +27,65 @@ def portable(rule: Rule) -> Rule:
     return rule
 
 
-def python_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """``groupBy`` for Python rules, with the session's full number of tasks.
+def spread_over_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of tasks.
 
-    Adaptive execution merges tasks by their bytes, but these cost a Python call per group.
+    Adaptive execution would merge tasks by their bytes, which understate the cost of Python.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def by_group_size(
-    rows: DataFrame,
+@portable
+def map_groups(
+    tables: Sequence[DataFrame],
     keys: Sequence[str],
-    identity: Sequence[str],
-    whole: Callable[[DataFrame], DataFrame],
-    spread: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    rule: Callable[..., Group],
+    columns: str,
 ) -> DataFrame:
-    """Apply ``whole`` to the groups that fit in a task and ``spread`` to the hot ones.
+    """Call ``rule`` with each key's rows, in ``order``, of one table or of two.
 
-    This is for rules that cannot be merged from pieces. ``whole`` may hold a group in memory;
-    ``spread`` must give the same result without doing so.
+    The result has the keys and the ``columns`` that the rule returns. Every group must fit in a
+    task, so cut hot ones with ``Slices`` first. Spark spends far longer on handing Python a small
+    group than a rule spends on it, so groups travel in bundles and are taken apart there.
     """
-    slices = Slices.sampled_from(rows, keys, identity)
-    if not slices.hot_groups:
-        return whole(rows)
-    return whole(rows.where(~slices.is_hot())).unionByName(spread(rows.where(slices.is_hot())))
+    schema = StructType([*tables[0].select(*keys).schema, *StructType.fromDDL(columns)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply_to_bundle(*bundles: pa.Table) -> pa.Table:
+        unpacked = [_unpack(bundle, keys, order) for bundle in bundles]
+        found = list({key: None for _, spans in unpacked for key in spans})
+        answers = [rule(*(_rows_of(key, *table) for table in unpacked)) for key in found]
+        sizes = [len(answer[schema.names[-1]]) for answer in answers]
+        owners = np.repeat(np.arange(len(found)), sizes)
+        result = {name: pa.array(values).take(owners) for name, values in zip(keys, zip(*found))}
+        for name in schema.names[len(keys) :]:
+            result[name] = np.concatenate([answer[name] for answer in answers if len(answer[name])] or [[]])
+        return pa.table(result, arrow_schema) if any(sizes) else arrow_schema.empty_table()
+
+    bundle = F.pmod(F.xxhash64(*keys), _BUNDLES_PER_TASK * shuffle_partitions(tables[0].sparkSession))
+    first, *others = (
+        spread_over_tasks(table.withColumn("_bundle", bundle), "_bundle").groupBy("_bundle")
+        for table in tables
+    )
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda a, b: apply_to_bundle(a, b), schema)
+    return first.applyInArrow(lambda a: apply_to_bundle(a), schema)
+
+
+def _unpack(
+    bundle: pa.Table, keys: Sequence[str], order: Sequence[str]
+) -> tuple[Group, dict[tuple, slice]]:
+    """A bundle's other columns in sorted order, and the span that each key takes up in them."""
+    by_key = [(name, "ascending") for name in keys]
+    ordered = bundle.sort_by(by_key + [(name, "ascending") for name in order])
+    groups = ordered.group_by(keys, use_threads=False).aggregate([([], "count_all")]).sort_by(by_key)
+    ends = groups["count_all"].to_numpy().cumsum().tolist()
+    spans = zip(zip(*(groups[name].to_pylist() for name in keys)), map(slice, [0, *ends], ends))
+    others = ordered.drop_columns([*keys, "_bundle"])
+    return {name: others[name].to_numpy() for name in others.column_names}, dict(spans)
+
+
+def _rows_of(key: tuple, columns: Group, spans: Mapping[tuple, slice]) -> Group:
+    span = spans.get(key, slice(0))
+    return {name: values[span] for name, values in columns.items()}

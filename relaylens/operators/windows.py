@@ -87,6 +87,22 @@ class GroupSum(Measure):
         return F.coalesce(carry, within)
 
 
+class EarlierMax(Measure):
+    """The greatest value on the rows before this one."""
+
+    def within(self, rows):
+        return F.max(self.value).over(rows.rowsBetween(_START, -1))
+
+    def summary(self, contribution, position):
+        return F.max(contribution)
+
+    def carry(self, summary, slices):
+        return F.max(summary).over(slices.rowsBetween(_START, -1))
+
+    def result(self, within, carry):
+        return F.greatest(within, carry)
+
+
 class LastKnown(Measure):
     """The latest non-null value up to and including this row."""
 
@@ -220,7 +236,11 @@ def over_groups(
     an earlier one and shares its shuffle. ``rows`` is read more than once, so it must be
     deterministic.
     """
-    slices = Slices.sampled_from(rows, keys, order)
+    return over_slices(rows, Slices.sampled_from(rows, keys, order), *passes)
+
+
+def over_slices(rows: DataFrame, slices: Slices, *passes: Mapping[str, Measure]) -> DataFrame:
+    """``over_groups`` with cut points that the caller has sampled, from these rows or like ones."""
     sliced = rows.withColumn(_SLICE, slices.number())
     for measures in passes:
         sliced = _add_measures(sliced, slices, measures)
@@ -229,11 +249,9 @@ def over_groups(
 
 def _add_measures(rows: DataFrame, slices: Slices, measures: Mapping[str, Measure]) -> DataFrame:
     in_slice = Window.partitionBy(*slices.keys, _SLICE).orderBy(*slices.order)
-    local = rows.select(
-        "*",
-        F.struct(*slices.keys, _SLICE).alias("_piece"),
-        *(measure.within(in_slice).alias(f"_within_{name}") for name, measure in measures.items()),
-    )
+    local = rows.withColumns(
+        {f"_within_{name}": measure.within(in_slice) for name, measure in measures.items()}
+    ).withColumn("_piece", F.struct(*slices.keys, _SLICE))
     results = [
         measure.result(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name)
         for name, measure in measures.items()

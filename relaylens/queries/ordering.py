@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.numbers import descending
 from relaylens.functions.text import preview_cell
-from relaylens.operators.ranking import first_per_group, page
+from relaylens.operators.ranking import contenders, first_per_group, page
 from relaylens.operators.windows import RowNumber, over_groups
-from relaylens.sources.tables import distinct_chunks, distinct_statements
+from relaylens.sources.tables import distinct_chunks, distinct_statements, read_table
 
 
 def statement_preview(spark: SparkSession, data_dir: str, size: int = 20, width: int = 20) -> DataFrame:
     """Preview the statement history: its first rows, with long cells cut short."""
-    cells = distinct_statements(
-        spark,
-        data_dir,
+    statements = read_table(spark, data_dir, "sql_statements")
+    cells = contenders(statements, "submitted_at", "statement_id", size).select(
+        "statement_id",
         "submitted_at",
         preview_cell("sql_text", width).alias("sql_cell"),
         preview_cell("args", width).alias("args_cell"),
     )
-    first = page(cells, ["submitted_at", "statement_id"], size)
+    first = page(cells.distinct(), ["submitted_at", "statement_id"], size)
     return first.select("statement_id", "row_no", "sql_cell", "args_cell")
 
 
@@ -33,8 +33,11 @@ def statements_in_full_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_page(spark: SparkSession, data_dir: str, offset: int = 100, size: int = 50) -> DataFrame:
     """Fetch one page of the statement history, newest first."""
-    statements = distinct_statements(spark, data_dir, "app_id", "submitted_at")
-    chosen = page(statements, [F.desc("submitted_at"), F.desc("statement_id")], size, offset)
+    statements = read_table(spark, data_dir, "sql_statements").select(
+        "statement_id", "app_id", "submitted_at"
+    )
+    newest = contenders(statements, "submitted_at", "statement_id", offset + size, descending=True)
+    chosen = page(newest.distinct(), [F.desc("submitted_at"), F.desc("statement_id")], size, offset)
     return chosen.select("statement_id", "row_no", "app_id", "submitted_at")
 
 

@@ -1,12 +1,13 @@
 """Python rules that the queries in ``user_rules`` apply unless their caller brings others."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from relaylens.operators.user_code import portable
+from relaylens.operators.user_code import Group, portable
 
 # The weight of a new round-trip time in the smoothed one, as in TCP (RFC 6298).
 SMOOTHING_GAIN = 1 / 8
@@ -34,39 +35,39 @@ def wire_bytes(direction: pd.Series, n_bytes: pd.Series) -> pd.Series:
 
 
 @portable
-def count_median_and_deviation(values: pd.Series) -> list[float]:
+def median_and_deviation(values: pa.Array) -> dict[str, float]:
     """How many values there are, their median, and their median absolute deviation from it."""
     numbers = values.to_numpy()
     median = np.median(numbers)
-    return [float(len(numbers)), median, np.median(np.abs(numbers - median))]
+    return {"n_pings": len(numbers), "median_ms": median, "mad_ms": np.median(abs(numbers - median))}
 
 
 @portable
-def smooth_pings(pings: pa.Table) -> pa.Table:
+def smooth_pings(pings: Group) -> Group:
     """Number one connection's pings and add their exponentially smoothed round-trip time."""
-    pings = pings.sort_by("sent_at")
-    smoothed = pings["rtt_ms"].to_pylist()
-    for index in range(1, len(smoothed)):
-        smoothed[index] = (1 - SMOOTHING_GAIN) * smoothed[index - 1] + SMOOTHING_GAIN * smoothed[index]
-    numbered = pings.append_column("ping_no", pa.array(np.arange(1, len(pings) + 1)))
-    return numbered.append_column("smoothed_ms", pa.array(smoothed, pa.float64()))
+
+    def step(smoothed_ms: float, rtt_ms: float) -> float:
+        return (1 - SMOOTHING_GAIN) * smoothed_ms + SMOOTHING_GAIN * rtt_ms
+
+    smoothed = list(accumulate(pings["rtt_ms"].tolist(), step))
+    return {**pings, "ping_no": np.arange(1, len(smoothed) + 1), "smoothed_ms": smoothed}
 
 
 @portable
-def describe_silences(reads: np.ndarray, pings: np.ndarray) -> dict[str, object]:
-    """Given distinct times in microseconds: their counts, and their extent with and without pings."""
+def describe_silences(reads: Group, pings: Group) -> Group:
+    """From one connection's distinct times: their counts, and their extent without and with pings."""
 
     def extent(times: np.ndarray) -> dict[str, int | None] | None:
         if not len(times):
             return None
-        longest_gap = int(np.diff(times).max()) if len(times) > 1 else None
+        longest_gap = int((times[1:] - times[:-1]).max()) if len(times) > 1 else None
         return {"first": int(times[0]), "last": int(times[-1]), "longest_gap": longest_gap}
 
     return {
-        "n_read_times": len(reads),
-        "n_ping_times": len(pings),
-        "data": extent(np.sort(reads)),
-        "any": extent(np.union1d(reads, pings)),
+        "n_read_times": [len(reads["at"])],
+        "n_ping_times": [len(pings["at"])],
+        "data": [extent(reads["at"])],
+        "any": [extent(np.union1d(reads["at"], pings["at"]))],
     }
 
 

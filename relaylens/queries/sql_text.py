@@ -13,19 +13,29 @@ from relaylens.sources.views import sql_over_folder
 
 PREVIEW_ROWS = 20
 
-# Money is summed as decimals, so the total does not depend on the order of the lines.
+# Amounts are taken as whole cents and percents, so their sum does not depend on the order of the
+# lines. round() goes through decimal text, which is slow; values that have two places skip it.
 REVENUE_BY_REGION_AND_YEAR = """
-    SELECT r_name, CAST(year(o_orderdate) AS BIGINT) AS order_year, count(*) AS n_lines,
-           CAST(sum(try_cast(l_extendedprice AS DECIMAL(18, 2))
-                    * (1 - try_cast(l_discount AS DECIMAL(15, 2)))) AS DOUBLE) AS revenue
-    FROM lineitem
-    JOIN (SELECT o_orderkey, o_orderdate, r_name
-          FROM orders
-          JOIN customer ON o_custkey = c_custkey
-          JOIN nation ON c_nationkey = n_nationkey
-          JOIN region ON n_regionkey = r_regionkey) ON l_orderkey = o_orderkey
-    WHERE l_returnflag <> 'R'
-    GROUP BY ALL
+    WITH lines AS (
+        SELECT l_orderkey, l_extendedprice AS price, l_discount AS discount,
+               rint(100 * if(rint(100 * price) / 100 = price, price, round(price, 2))) AS cents,
+               rint(100 * if(rint(100 * discount) / 100 = discount, discount, round(discount, 2)))
+                   AS percent_off,
+               cents * (100 - percent_off) AS net
+        FROM lineitem
+        WHERE l_returnflag <> 'R'
+    ),
+    placed_orders AS (
+        SELECT o_orderkey, r_name, CAST(year(o_orderdate) AS BIGINT) AS order_year
+        FROM orders
+        JOIN customer ON o_custkey = c_custkey
+        JOIN nation ON c_nationkey = n_nationkey
+        JOIN region ON n_regionkey = r_regionkey
+    )
+    SELECT r_name, order_year, count(*) AS n_lines,
+           sum(net) FILTER (WHERE abs(net) < double('infinity')) / 10000 AS revenue
+    FROM lines JOIN placed_orders ON l_orderkey = o_orderkey
+    GROUP BY r_name, order_year
 """
 
 APPLICATION_TOTALS = """

@@ -6,18 +6,15 @@ No rule is ever handed a hot group whole.
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from relaylens.functions.clock import epoch_micros
-from relaylens.functions.numbers import finite, or_zero
+from relaylens.functions.numbers import finite
 from relaylens.operators.joins import lookup
 from relaylens.operators.quantiles import histogram, interpolated_quantiles
 from relaylens.operators.skew import Slices
-from relaylens.operators.user_code import by_group_size, python_groups
+from relaylens.operators.user_code import Group, map_groups, spread_over_tasks
 from relaylens.plans.lineage import materialize
 from relaylens.queries import rules
 from relaylens.sources.schemas import CHUNK_KEY
@@ -32,10 +29,11 @@ SCRIPT_COMMANDS = """
          LATERAL split_commands(sql_text)
 """
 
+_JITTER = "n_pings BIGINT, median_ms DOUBLE, mad_ms DOUBLE"
 _EXTENT = "STRUCT<first: BIGINT, last: BIGINT, longest_gap: BIGINT>"
-_SLICE_SILENCES = f"""
-    conn_id BIGINT, slice INT, n_read_times BIGINT, n_ping_times BIGINT,
-    data {_EXTENT}, any {_EXTENT}"""
+_SILENCES = f"n_read_times BIGINT, n_ping_times BIGINT, data {_EXTENT}, any {_EXTENT}"
+_SMOOTHED = "sent_at TIMESTAMP_NTZ, rtt_ms DOUBLE, ping_no BIGINT, smoothed_ms DOUBLE"
+_SLICE_KEY = ["conn_id", "slice"]
 
 
 def masked_tokens(spark: SparkSession, data_dir: str, rule: Callable = rules.mask_token) -> DataFrame:
@@ -73,7 +71,8 @@ def ping_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles instead.
     """
     pings = _answered_pings(spark, data_dir)
-    return by_group_size(pings, ["conn_id"], ["sent_at"], _jitter_by_rule, _jitter_by_quantiles)
+    slices = Slices.sampled_from(pings, ["conn_id"], ["sent_at"])
+    return slices.by_size(pings, _jitter_by_rule, _jitter_by_quantiles)
 
 
 def smoothed_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +83,15 @@ def smoothed_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pings = _answered_pings(spark, data_dir)
     slices = Slices.sampled_from(pings, ["conn_id"], ["sent_at"])
-    sliced = pings.withColumn("slice", slices.number())
-    schema = StructType(list(sliced.schema)).add("ping_no", "long").add("smoothed_ms", "double")
-    smoothed = python_groups(sliced, "conn_id", "slice").applyInArrow(rules.smooth_pings, schema)
-    if slices.hot_groups:
-        smoothed = _continue_across_slices(materialize(smoothed), 1 - rules.SMOOTHING_GAIN)
-    return smoothed.select("conn_id", "sent_at", "ping_no", "smoothed_ms")
+
+    def by_slice(rows: DataFrame) -> DataFrame:
+        sliced = rows.withColumn("slice", slices.number())
+        return map_groups([sliced], _SLICE_KEY, ["sent_at"], rules.smooth_pings, _SMOOTHED)
+
+    def across_slices(rows: DataFrame) -> DataFrame:
+        return _continue_across_slices(materialize(by_slice(rows)), 1 - rules.SMOOTHING_GAIN)
+
+    return slices.by_size(pings, by_slice, across_slices).drop("slice", "rtt_ms")
 
 
 def connection_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,18 +102,8 @@ def connection_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = _distinct_times(read_chunks(spark, data_dir), "read_at")
     pings = _distinct_times(read_table(spark, data_dir, "relay_pings"), "sent_at")
     slice_number = Slices.sampled_from(reads.union(pings), ["conn_id"], ["at"]).number()
-    read_groups, ping_groups = (
-        python_groups(times.withColumn("slice", slice_number), "conn_id", "slice")
-        for times in (reads, pings)
-    )
-    schema = StructType.fromDDL(_SLICE_SILENCES)
-    arrow_schema, describe_silences = to_arrow_schema(schema), rules.describe_silences
-
-    def describe(key: tuple[pa.Scalar, ...], read_times: pa.Table, ping_times: pa.Table) -> pa.Table:
-        found = describe_silences(read_times["at"].to_numpy(), ping_times["at"].to_numpy())
-        return pa.Table.from_pylist([{"conn_id": key[0], "slice": key[1], **found}], arrow_schema)
-
-    described = read_groups.cogroup(ping_groups).applyInArrow(describe, schema)
+    sliced = [times.withColumn("slice", slice_number) for times in (reads, pings)]
+    described = map_groups(sliced, _SLICE_KEY, ["at"], rules.describe_silences, _SILENCES)
     return (
         described.withColumns({name: _longest_gap_into_slice(name) for name in ("data", "any")})
         .groupBy("conn_id")
@@ -134,17 +126,9 @@ def _answered_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _jitter_by_rule(pings: DataFrame) -> DataFrame:
-    jitter = F.pandas_udf(rules.count_median_and_deviation, "array<double>")
-    return (
-        python_groups(pings, "conn_id")
-        .agg(jitter("rtt_ms").alias("jitter"))
-        .select(
-            "conn_id",
-            F.col("jitter")[0].cast("long").alias("n_pings"),
-            F.col("jitter")[1].alias("median_ms"),
-            F.col("jitter")[2].alias("mad_ms"),
-        )
-    )
+    jitter = F.arrow_udf(rules.median_and_deviation, _JITTER)("rtt_ms").alias("jitter")
+    by_connection = spread_over_tasks(pings, "conn_id").groupBy("conn_id")
+    return by_connection.agg(jitter).select("conn_id", "jitter.*")
 
 
 def _jitter_by_quantiles(pings: DataFrame) -> DataFrame:
@@ -161,39 +145,28 @@ def _jitter_by_quantiles(pings: DataFrame) -> DataFrame:
 
 
 def _continue_across_slices(smoothed: DataFrame, decay: float) -> DataFrame:
-    """Correct numbers and smoothed values that were computed within slices."""
-    slice_key = ["conn_id", "slice"]
-    summaries = smoothed.groupBy(slice_key).agg(
+    """Correct the numbers and smoothed values that hot connections got within their slices."""
+    summaries = smoothed.groupBy(_SLICE_KEY).agg(
         F.count("*").alias("n_pings"),
         F.min_by("rtt_ms", "ping_no").alias("first_ms"),
         F.max_by("smoothed_ms", "ping_no").alias("last_ms"),
     )
-    is_cut = F.count("*").over(Window.partitionBy("conn_id")) > 1
-
-    def corrections(of_connection: pa.Table) -> pa.Table:
-        rows, pings_before, true_last_ms = [], 0, None
-        for piece in of_connection.sort_by("slice").to_pylist():
-            error_ms = 0.0 if true_last_ms is None else true_last_ms - piece["first_ms"]
-            key = {name: piece[name] for name in slice_key}
-            rows.append(key | {"pings_before": pings_before, "error_ms": error_ms})
-            pings_before += piece["n_pings"]
-            true_last_ms = piece["last_ms"] + error_ms * decay ** piece["n_pings"]
-        return pa.Table.from_pylist(rows)
-
-    carried = (
-        summaries.withColumn("is_cut", is_cut)
-        .where("is_cut")
-        .groupBy("conn_id")
-        .applyInArrow(corrections, "conn_id BIGINT, slice BIGINT, pings_before BIGINT, error_ms DOUBLE")
-    )
-    fading_error = or_zero("error_ms") * F.pow(F.lit(decay), "ping_no")
-    # One row per slice of a hot connection, so the number of cut points bounds this broadcast.
-    return smoothed.join(F.broadcast(carried), slice_key, "left").withColumns(
-        {
-            "ping_no": F.col("ping_no") + or_zero("pings_before"),
-            "smoothed_ms": F.col("smoothed_ms") + fading_error,
-        }
-    )
+
+    def starting_errors(slices: Group) -> Group:
+        sizes, errors = slices["n_pings"], [0.0]
+        for size, last_ms, next_first_ms in zip(sizes, slices["last_ms"], slices["first_ms"][1:]):
+            errors.append(last_ms + errors[-1] * decay**size - next_first_ms)
+        return {"slice": slices["slice"], "pings_before": sizes.cumsum() - sizes, "error_ms": errors}
+
+    columns = "slice INT, pings_before BIGINT, error_ms DOUBLE"
+    corrections = map_groups([summaries], ["conn_id"], ["slice"], starting_errors, columns)
+    corrected = {
+        "ping_no": F.col("ping_no") + F.col("pings_before"),
+        "smoothed_ms": F.col("smoothed_ms") + F.col("error_ms") * decay ** F.col("ping_no"),
+    }
+    # One row per slice, so the number of cut points bounds this broadcast.
+    joined = smoothed.join(F.broadcast(corrections), _SLICE_KEY)
+    return joined.withColumns(corrected).select(smoothed.columns)
 
 
 def _distinct_times(rows: DataFrame, time: str) -> DataFrame:

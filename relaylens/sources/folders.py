@@ -43,8 +43,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -81,5 +80,9 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the process ends. Only for a ``fresh_folder`` of this run."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -13,6 +13,8 @@ from relaylens.sources.tables import read_table
 from relaylens.streaming.runs import StreamRun
 
 DELIVERIES = 3
+# Jobs that need a feed roughly in time order allow it to be out of order by less than this.
+DISORDER_MINUTES = 60
 
 # Given a table, the number of the delivery, below ``DELIVERIES``, that brings each row.
 Schedule = Callable[[DataFrame], Column]

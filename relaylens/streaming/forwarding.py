@@ -13,7 +13,7 @@ from relaylens.functions.numbers import sum_if
 from relaylens.operators.joins import lookup
 from relaylens.plans.lineage import cached
 from relaylens.sources.schemas import CHUNK_KEY, STREAM_KEY
-from relaylens.streaming.feeds import Replay, scattered_by
+from relaylens.streaming.feeds import Replay, in_order_of
 from relaylens.streaming.runs import StreamRun
 from relaylens.streaming.tables import AppendedTable, MergedTable, id_partition
 
@@ -72,7 +72,7 @@ def forward_in_order(chunks: DataFrame, run: StreamRun) -> DataFrame:
 def forwarded_streams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on a feed of chunks in order and exactly once per byte stream, surviving restarts."""
     replay = Replay(spark, data_dir, out_dir, "forwarded_streams")
-    return replay.through(forward_in_order, "relay_chunks", scattered_by(*CHUNK_KEY))
+    return replay.through(forward_in_order, "relay_chunks", in_order_of("shipped_at"))
 
 
 def _moves(pool: DataFrame, cursors: DataFrame) -> DataFrame:

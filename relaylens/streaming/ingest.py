@@ -1,27 +1,34 @@
 """Streams that append rows to tables: copying, removing copies, enriching, pairing and parsing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions import log_lines
 from relaylens.functions.clock import micros_between, period_number, seconds, to_instant
-from relaylens.jobs.usage import application_owners
+from relaylens.jobs.usage import with_owners
 from relaylens.plans.lineage import cached
 from relaylens.sources.schemas import CHUNK_KEY
-from relaylens.streaming.feeds import Replay, in_order_of, scattered_by
+from relaylens.sources.tables import read_table
+from relaylens.streaming.copies import thin_copies
+from relaylens.streaming.feeds import DISORDER_MINUTES, Replay, in_order_of, scattered_by
 from relaylens.streaming.runs import LARGE_STATE, StreamRun
 from relaylens.streaming.tables import AppendedTable
 
-# Feeds that are roughly in time order are out of order by less than this.
-DISORDER = "1 hour"
+_DISORDER = f"{DISORDER_MINUTES} minutes"
+_OWNER_COLUMNS = ["cluster_id", "account_id", "cloud_region"]
 
 # Where no output waits for the watermark, forgetting can wait for the next batch that has rows.
 _RECENT_STATE = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-_JOIN_STATE = _RECENT_STATE | {
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # One store per task holds both sides, where earlier formats open four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+_JOIN_STATE = _RECENT_STATE | {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+# A connection whose wait crosses into the next period is stored twice; this makes it one in four.
+_WAITS_PER_PERIOD = 4
+
+
+def store_chunks(chunks: DataFrame, run: StreamRun) -> DataFrame:
+    """Append every row of every arriving chunk file to a table exactly once."""
+    return run.append(chunks, "chunks")
 
 
 def drop_redeliveries(statements: DataFrame, run: StreamRun) -> DataFrame:
@@ -30,16 +37,21 @@ def drop_redeliveries(statements: DataFrame, run: StreamRun) -> DataFrame:
     Copies share their shipping time, so an id can be forgotten once the feed has passed it. The
     time of submission would not do: a statement may be shipped days after that.
     """
-    timed = statements.withColumn("shipped", to_instant("shipped_at"))
-    once = timed.withWatermark("shipped", DISORDER).dropDuplicatesWithinWatermark(["statement_id"])
+    timed = thin_copies(statements, "statement_id").withColumn("shipped", to_instant("shipped_at"))
+    once = timed.withWatermark("shipped", _DISORDER).dropDuplicatesWithinWatermark(["statement_id"])
     return run.preferring(_RECENT_STATE).append(once.drop("shipped"), "statements")
 
 
-def add_owners(statements: DataFrame, owners: DataFrame, run: StreamRun) -> DataFrame:
-    """Append each statement with the columns that ``owners`` has for its application, or nulls.
+def add_owners(statements: DataFrame, run: StreamRun, inventory_dir: str) -> DataFrame:
+    """Append each statement with its cluster, account and region from ``inventory_dir``.
 
     The query has no state, so adaptive execution splits a hot application in each batch.
     """
+    apps, clusters = (
+        read_table(statements.sparkSession, inventory_dir, name)
+        for name in ("spark_apps", "compute_clusters")
+    )
+    owners = with_owners(apps, clusters).select("app_id", *_OWNER_COLUMNS)
     return run.append(statements.join(owners, "app_id", "left"), "statements")
 
 
@@ -52,28 +64,26 @@ def pair_with_early_statements(
     in the join key spreads a hot session over tasks and keeps each row's candidates few.
     """
     deadline = F.col("opened_at") + seconds(within_seconds)
-    periods = F.array(*(period_number(time, within_seconds) for time in ("opened_at", deadline)))
+    period_seconds = _WAITS_PER_PERIOD * max(within_seconds, 1)
+    periods = F.sequence(*(period_number(time, period_seconds) for time in ("opened_at", deadline)))
     opened = connections.select(
         "conn_id",
         "request_id",
         "opened_at",
         to_instant("opened_at").alias("opened"),
         F.explode(periods).alias("period"),
-    ).withWatermark("opened", DISORDER)
+    ).withWatermark("opened", _DISORDER)
+    sent = statements.select("statement_id", F.col("request_id").alias("sent_by"), "submitted_at")
     submitted = (
-        statements.select(
-            "statement_id",
-            F.col("request_id").alias("sent_by"),
-            "submitted_at",
-            to_instant("submitted_at").alias("submitted"),
-        )
-        .withWatermark("submitted", DISORDER)
+        thin_copies(sent, "statement_id")
+        .withColumn("submitted", to_instant("submitted_at"))
+        .withWatermark("submitted", _DISORDER)
         .dropDuplicates(["statement_id", "submitted"])
     )
     pairs = opened.join(
         submitted,
         (F.col("request_id") == F.col("sent_by"))
-        & (F.col("period") == period_number("submitted_at", within_seconds))
+        & (F.col("period") == period_number("submitted_at", period_seconds))
         & F.col("submitted").between(F.col("opened"), F.col("opened") + seconds(within_seconds)),
     ).select(
         "conn_id",
@@ -107,9 +117,7 @@ def sort_log_lines(logs: DataFrame, run: StreamRun) -> DataFrame:
 def ingested_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy arriving chunk files into a stored table exactly once, across stops and restarts."""
     replay = Replay(spark, data_dir, out_dir, "ingested_chunks")
-    stored = replay.through(
-        lambda chunks, run: run.append(chunks, "chunks"), "relay_chunks", scattered_by(*CHUNK_KEY)
-    )
+    stored = replay.through(store_chunks, "relay_chunks", scattered_by(*CHUNK_KEY))
     n_bytes = F.length("chunk").cast("long")
     return stored.select(*CHUNK_KEY, "app_id", "read_at", n_bytes.alias("n_bytes"))
 
@@ -125,13 +133,10 @@ def deduplicated_statements(
 
 def enriched_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich the stream of statements with their cluster, account and region."""
-    owners = application_owners(spark, data_dir)
-    stored = Replay(spark, data_dir, out_dir, "enriched_statements").through(
-        lambda statements, run: add_owners(statements, owners, run),
-        "sql_statements",
-        scattered_by("statement_id"),
-    )
-    return stored.select("statement_id", *owners.columns)
+    replay = Replay(spark, data_dir, out_dir, "enriched_statements")
+    enrich = partial(add_owners, inventory_dir=data_dir)
+    stored = replay.through(enrich, "sql_statements", scattered_by("statement_id"))
+    return stored.select("statement_id", "app_id", *_OWNER_COLUMNS)
 
 
 def first_minute_statements(

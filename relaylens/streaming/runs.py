@@ -14,7 +14,11 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows for the progress report costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For output that waits for the watermark: publish it without waiting for further rows as well.
+PUBLISH_AT_ONCE = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 
 @dataclass(frozen=True)

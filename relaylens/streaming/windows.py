@@ -15,8 +15,9 @@ from relaylens.functions.clock import (
 )
 from relaylens.functions.numbers import finite
 from relaylens.sources.schemas import CHUNK_KEY
+from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import Replay, scattered_by
-from relaylens.streaming.runs import LARGE_STATE, StreamRun
+from relaylens.streaming.runs import LARGE_STATE, PUBLISH_AT_ONCE, StreamRun
 from relaylens.streaming.tables import MergedTable
 
 
@@ -43,7 +44,7 @@ def keep_busy_spells(statements: DataFrame, run: StreamRun, gap: str = "30 minut
     Merging within tasks first means that a hot application is shuffled as spells, not as rows.
     """
     spells = (
-        statements.select("statement_id", "app_id", "submitted_at")
+        thin_copies(statements.select("statement_id", "app_id", "submitted_at"), "statement_id")
         .dropDuplicates(["statement_id"])
         .groupBy("app_id", F.session_window("submitted_at", gap).alias("spell"))
         .count()
@@ -66,8 +67,7 @@ def publish_final_hours(chunks: DataFrame, run: StreamRun, patience: str = "1 ho
         .agg(*_traffic())
         .select(from_instant("window.start").alias("window_start"), "n_rows", "n_bytes")
     )
-    publish_at_once = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-    return run.preferring(publish_at_once).append(hours, "hours")
+    return run.preferring(PUBLISH_AT_ONCE).append(hours, "hours")
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

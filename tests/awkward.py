@@ -111,6 +111,7 @@ class _Maker(random.Random):
             "spark_version": self.pick("3.5", "4.1", None),
             "executors": 8 if name == "hot" else self.pick(None, -1, 0, 8, 8, 16, 2**31 - 1),
             "started_at": self.time(),
+            "ended_at": self.maybe(self.time()),
         }
 
     def file(self, number: int) -> dict:

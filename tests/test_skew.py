@@ -44,6 +44,7 @@ def test_measures_equal_plain_window_functions(readings, keys):
         (windows.RowNumber(), F.row_number().over(window)),
         (windows.RunningSum("value"), F.coalesce(F.sum("value").over(so_far), F.lit(0))),
         (windows.GroupSum("value"), F.sum("value").over(whole)),
+        (windows.EarlierMax("value"), F.max("value").over(window.rowsBetween(start, -1))),
         (windows.Previous("value"), F.lag("value").over(window)),
         (windows.Following("value"), F.lead("value").over(window)),
         (windows.LastKnown("value"), F.last("value", True).over(so_far)),
