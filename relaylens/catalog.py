@@ -26,7 +26,8 @@ _FEED_PARAMETERS = {
 
 def all_jobs() -> dict[str, Job]:
     """The functions of ``(spark, data_dir, ...)``, by name."""
-    return {job.__name__: job for job in _functions() if _parameters(job)[:2] == ["spark", "data_dir"]}
+    jobs = (job for job in _functions() if _parameters(job)[:2] == ["spark", "data_dir"])
+    return {job.__name__: job for job in jobs}
 
 
 def live_jobs() -> dict[str, Job]:
@@ -37,7 +38,8 @@ def live_jobs() -> dict[str, Job]:
 def feeds_of(job: Job) -> list[str]:
     """The tables whose feeds a live job takes; none for any other function."""
     names = _parameters(job)
-    tables = [_FEED_PARAMETERS.get(name) for name in names[: names.index("run")]] if "run" in names else []
+    feeds = names[: names.index("run")] if "run" in names else []
+    tables = [_FEED_PARAMETERS.get(name) for name in feeds]
     return tables if all(tables) else []
 
 

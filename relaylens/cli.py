@@ -101,5 +101,6 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = catalog.live_jobs()[arguments.job]
-    feeds = [read_feed(spark, table, f"{arguments.inbox}/{table}") for table in catalog.feeds_of(job)]
+    tables = catalog.feeds_of(job)
+    feeds = [read_feed(spark, table, f"{arguments.inbox}/{table}") for table in tables]
     job(*feeds, StreamRun(arguments.out, arguments.every), **dict(arguments.set)).show(PREVIEW_ROWS)

@@ -68,9 +68,8 @@ def token_rotation_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("replaced_at", "version").alias("valid_to"),
         F.count("*").alias("n_versions"),
     )
-    return runs.select(
-        "home_id", "profile", "first_file_id", "token_sha256", "valid_from", "valid_to", "n_versions"
-    )
+    run_key = ["home_id", "profile", "first_file_id"]
+    return runs.select(*run_key, "token_sha256", "valid_from", "valid_to", "n_versions")
 
 
 def shared_token_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def typed_token_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = token_rotation_history(spark, data_dir).groupBy(
         "home_id", "token_sha256", F.col("valid_from").alias("at")
     )
-    holdings = materialize(runs.agg(F.max(F.coalesce("valid_to", clock_time(_FOR_EVER))).alias("until")))
+    until = F.max(F.coalesce("valid_to", clock_time(_FOR_EVER)))
+    holdings = materialize(runs.agg(until.alias("until")))
     timeline = (
         uses("session_requests", "session", "request_id", "requested_at")
         .union(uses("relay_launches", "launch", "launch_id", "launched_at"))
@@ -90,9 +91,9 @@ def gateway_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (requested_at < F.col("actual.started_at"), "not_started"),
         (requested_at >= F.col("actual.ended_at"), "already_ended"),
     ]
-    return lookup(_accepted_requests(spark, data_dir), inventory, ["app_id"], ["request_id"]).select(
-        "request_id", "app_id", "cluster_id", "account_id", first_match(mismatches, OK).alias("verdict")
-    )
+    verdict = first_match(mismatches, OK).alias("verdict")
+    checked = lookup(_accepted_requests(spark, data_dir), inventory, ["app_id"], ["request_id"])
+    return checked.select("request_id", "app_id", "cluster_id", "account_id", verdict)
 
 
 def listener_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def listener_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listeners = materialize(
         settings.with_listener(_accepted_requests(spark, data_dir))
-        .select("request_id", "home_id", "app_id", "requested_at", "stopped_at", endpoint.alias("endpoint"))
+        .withColumn("endpoint", endpoint)
+        .select("request_id", "home_id", "app_id", "requested_at", "stopped_at", "endpoint")
         .where(F.col("endpoint").isNotNull())
     )
     holder = {"holder": EarlierMax(F.struct("stopped_at", "request_id", "app_id"))}

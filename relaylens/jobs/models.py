@@ -32,7 +32,7 @@ _LOG_MS_RANGE = (-7.0, 32.0)
 _PROBABILITY_RANGE = (1e-6, 1 - 1e-6)
 # How many connections' worth of evidence hold each effect at zero until the data says otherwise.
 _DROP_PRIOR_WEIGHT = 8.0
-_DROP_FEATURE_SLOTS = 4_096
+_FEATURE_SLOTS = 4_096
 
 
 def statement_runtime_model(
@@ -77,13 +77,14 @@ def connection_drop_model(
     observed = examples.where(F.col("is_past") & F.col("label").isNotNull())
     # One imagined drop and one clean close keep the fit defined when the past lacks either.
     imagined = spark.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
-    counts = observed.unionByName(imagined, allowMissingColumns=True).groupBy(*features, "label")
+    training = observed.unionByName(imagined, allowMissingColumns=True)
+    counts = materialize(training.groupBy(*features, "label").count())
 
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_DROP_FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(
-        weightCol="count", regParam=_DROP_PRIOR_WEIGHT / (observed.count() + 2), tol=1e-4
+        weightCol="count", regParam=_DROP_PRIOR_WEIGHT / training.count(), tol=1e-4
     )
-    model = _fit_and_store(Pipeline(stages=[hasher, regression]), materialize(counts.count()), folder)
+    model = _fit_and_store(Pipeline(stages=[hasher, regression]), counts, folder)
 
     probability = _clamp(vector_to_array(F.col("probability"))[1], _PROBABILITY_RANGE)
     scored = model.transform(examples.where(~F.col("is_past")))

@@ -115,7 +115,7 @@ def retry_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "session_requests")
     attempts = requests.select("request_id", "retry_of", "requested_at")
     traced = chain_roots(attempts, "request_id", "retry_of")
-    root_times = requests.select(F.col("request_id").alias("root"), F.col("requested_at").alias("root_at"))
+    root_times = requests.select("request_id", "requested_at").toDF("root", "root_at")
     return lookup(traced, root_times, ["root"], ["request_id"]).select(
         "request_id",
         F.col("root").alias("root_id"),

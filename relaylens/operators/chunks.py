@@ -62,7 +62,9 @@ def assemble_parts(
     gathered = placed.groupBy(*part_key).agg(ordered)
 
     end_seq = F.get(F.filter("chunks", lambda row: _is_end(row["chunk"])), 0)["seq"]
-    before_end = F.filter("chunks", lambda row: F.isnull("end_seq") | (row["seq"] < F.col("end_seq")))
+    before_end = F.filter(
+        "chunks", lambda row: F.isnull("end_seq") | (row["seq"] < F.col("end_seq"))
+    )
     # The casts only relabel the bytes; joining is not offered for binary arrays.
     payload = F.array_join(F.col("chunks.chunk").cast("array<string>"), "").cast("binary")
     return (
@@ -80,7 +82,7 @@ def assemble_parts(
 
 
 def describe_payloads(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per stream of ``assemble_parts``: its size and MD5, whether it ended, and if it is complete."""
+    """Per stream of ``assemble_parts``: its size and MD5, and if it ended and is complete."""
     sized = parts.withColumn("n_bytes", F.length("payload").cast("long"))
     streams = sized.where("is_whole").withColumn("payload_md5", F.md5("payload"))
     pieces = sized.where(~F.col("is_whole"))
@@ -92,15 +94,14 @@ def describe_payloads(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         long_streams = totals.join(_digests_across_parts(pieces, keys), list(keys))
         streams = streams.unionByName(long_streams, allowMissingColumns=True)
     ended = F.col("end_seq").isNotNull()
-    complete = ended & (F.col("n_expected") >= F.col("end_seq"))
-    return streams.select(
-        *keys, "n_chunks", "n_bytes", "payload_md5", ended.alias("ended"), complete.alias("complete")
-    )
+    flags = {"ended": ended, "complete": ended & (F.col("n_expected") >= F.col("end_seq"))}
+    return streams.withColumns(flags).select(*keys, "n_chunks", "n_bytes", "payload_md5", *flags)
 
 
 def missing_ranges(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The runs of positions that a stream lacks, from 0 to its end mark or its last chunk."""
-    seen = chunks.select(*keys, "seq", _is_end(F.col("chunk")).cast("long").alias("ends")).distinct()
+    ends = _is_end(F.col("chunk")).cast("long")
+    seen = chunks.select(*keys, "seq", ends.alias("ends")).distinct()
     history = {"before": Previous("seq"), "ends_so_far": RunningSum("ends")}
     first_missing = F.greatest(or_zero(F.col("before") + 1), F.lit(0))
     return (

@@ -11,6 +11,8 @@ from relaylens.operators.joins import lookup
 from relaylens.operators.user_code import portable
 from relaylens.plans.lineage import materialize
 
+_PATH = "start BIGINT, root BIGINT, depth BIGINT, arrived BOOLEAN"
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``(node, component)`` for each node but the least of its component, which names it.
@@ -37,24 +39,25 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 def chain_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Add to each node the ``root`` that its parents lead to and its ``depth`` below it.
 
-    A node whose parent is null or unknown is a root. Both columns are null for a node whose path
-    runs into a cycle. Each pass doubles the distance that every unfinished node has covered.
+    Nodes are 64-bit numbers. One whose parent is null or unknown is a root. Both columns are null
+    for a node whose path runs into a cycle. Paths are first followed inside ranges of neighbouring
+    nodes, where most of them lie; each pass then doubles the steps of those that are unfinished.
     """
-    known = nodes.select(F.col(node).alias("root"))
-    first_steps = nodes.where(F.col(parent).isNotNull()).select(
-        node,
-        F.col(parent).alias("root"),
-        F.lit(1).cast("long").alias("depth"),
-        F.lit(False).alias("arrived"),
+    steps = nodes.where(F.col(parent).isNotNull()).select(
+        F.col(node).cast("long").alias("start"), F.col(parent).cast("long").alias("root")
     )
-    paths = materialize(lookup(first_steps, known, ["root"], [node], "left_semi"))
-    unfinished, unfinished_before = paths.count(), None
+    known = lookup(steps, nodes.select(F.col(node).alias("root")), ["root"], ["start"], "left_semi")
+    nearby = known.select("start", "root").repartitionByRange("start").sortWithinPartitions("start")
+    unfinished = materialize(nearby.mapInArrow(_follow_within_task, _PATH))
+    finished, n_unfinished, n_before = unfinished.limit(0), unfinished.count(), None
     # While any path can still reach a root, every pass brings at least one there.
-    while unfinished and unfinished != unfinished_before:
-        paths = materialize(_double_paths(paths, node))
-        unfinished, unfinished_before = paths.where(~F.col("arrived")).count(), unfinished
+    while n_unfinished and n_unfinished != n_before:
+        paths = materialize(_extend(unfinished, unfinished.union(finished)))
+        finished, unfinished = finished.union(paths.where("arrived")), paths.where("NOT arrived")
+        n_unfinished, n_before = unfinished.count(), n_unfinished
 
     is_root, arrived = F.col("arrived").isNull(), F.col("arrived")
+    paths = finished.union(unfinished).withColumnRenamed("start", node)
     return nodes.join(paths, node, "left").select(
         *nodes.columns,
         F.when(is_root, F.col(node)).when(arrived, F.col("root")).alias("root"),
@@ -62,18 +65,17 @@ def chain_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def _double_paths(paths: DataFrame, node: str) -> DataFrame:
-    """Extend each unfinished path by the path of the node at its end; a root has none."""
+def _extend(unfinished: DataFrame, paths: DataFrame) -> DataFrame:
+    """Continue each unfinished path by the path of the node at its end; a root has none."""
     onward = paths.select(
-        F.col(node).alias("root"), F.struct("root", "depth", "arrived").alias("onward")
+        F.col("start").alias("root"), F.struct("root", "depth", "arrived").alias("onward")
     )
-    extended = lookup(paths.where(~F.col("arrived")), onward, ["root"], [node]).select(
-        node,
+    return lookup(unfinished, onward, ["root"], ["start"]).select(
+        "start",
         F.coalesce("onward.root", "root").alias("root"),
         (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
         F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
     )
-    return extended.unionByName(paths.where("arrived"))
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -99,11 +101,8 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
 
 @portable
 def _links_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's links by a link from each node to the least node that they connect it to."""
-    blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not blocks:
-        return
-    nodes, ends = np.unique(np.concatenate(blocks, axis=1), return_inverse=True)
+    """Replace one task's links by a link from each node to the least that they connect it to."""
+    nodes, ends = np.unique(_pairs(batches), return_inverse=True)
     ends = ends.reshape(2, -1)
     least = np.arange(len(nodes))
     while ends.size:
@@ -114,3 +113,26 @@ def _links_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ends = ends[:, ends[0] != ends[1]]
     moved = least != np.arange(len(nodes))
     yield pa.record_batch({"node": nodes[moved], "parent": nodes[least[moved]]})
+
+
+@portable
+def _follow_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow one task's steps, sorted by start, until they leave it. Cycles keep their one step."""
+    starts, parents = _pairs(batches)
+    itself = np.arange(len(starts))
+    onward = np.searchsorted(starts, parents).clip(max=len(starts) - 1)
+    leaves = starts[onward] != parents
+    last, distance = np.where(leaves, itself, onward), (~leaves).astype(np.int64)
+    for _ in range(len(starts).bit_length()):
+        last, distance = last[last], distance + distance[last]
+    last, distance = np.where(leaves[last], last, itself), np.where(leaves[last], distance, 0)
+    arrived = np.zeros(len(starts), bool)
+    yield pa.record_batch(
+        {"start": starts, "root": parents[last], "depth": distance + 1, "arrived": arrived}
+    )
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """A task's rows of two numbers, as an array with one row per column."""
+    blocks = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    return np.concatenate([np.empty((2, 0), np.int64), *blocks], axis=1)

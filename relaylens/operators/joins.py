@@ -44,7 +44,7 @@ def lookup(
 def full_lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str]
 ) -> DataFrame:
-    """A full outer join, which Spark can neither broadcast nor split, as a lookup plus leftovers."""
+    """A full outer join, which Spark can neither broadcast nor split, as a lookup and a rest."""
     unused = table.join(facts.select(*keys).distinct(), list(keys), "left_anti")
     return lookup(facts, table, keys, identity).unionByName(unused, allowMissingColumns=True)
 

@@ -22,7 +22,11 @@ _BUCKETS_PER_PLACE = 4
 
 
 def page(
-    rows: DataFrame, order: Sequence[ColumnOrName], size: int, offset: int = 0, place: str = "row_no"
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    size: int,
+    offset: int = 0,
+    place: str = "row_no",
 ) -> DataFrame:
     """``size`` rows after the first ``offset``, with their places in the whole order.
 
@@ -30,7 +34,8 @@ def page(
     sees just the page.
     """
     chosen = rows.orderBy(*order).offset(offset).limit(size)
-    return chosen.withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("long") + offset)
+    place_on_page = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return chosen.withColumn(place, place_on_page + offset)
 
 
 def contenders(

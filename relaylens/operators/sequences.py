@@ -33,9 +33,10 @@ def with_trailing_sums(
 
     def subtract_totals(groups: DataFrame) -> DataFrame:
         """The total up to now, less the total before the span."""
+        in_time = Window.partitionBy(*keys).orderBy(at)
 
         def total(value: Column, until: int) -> Column:
-            frame = Window.partitionBy(*keys).orderBy(at).rangeBetween(Window.unboundedPreceding, until)
+            frame = in_time.rangeBetween(Window.unboundedPreceding, until)
             return or_zero(F.sum(value).over(frame))
 
         return groups.withColumns(

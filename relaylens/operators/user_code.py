@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from relaylens.session import shuffle_partitions
+from relaylens.plans.sizing import PYTHON_TASK_BYTES, task_count
 
 Rule = TypeVar("Rule")
 # Rows as columns of equal length. A rule is given arrays and may answer with lists.
@@ -27,14 +27,6 @@ def portable(rule: Rule) -> Rule:
     return rule
 
 
-def spread_over_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of tasks.
-
-    Adaptive execution would merge tasks by their bytes, which understate the cost of Python.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
 @portable
 def map_groups(
     tables: Sequence[DataFrame],
@@ -49,23 +41,21 @@ def map_groups(
     task, so cut hot ones with ``Slices`` first. Spark spends far longer on handing Python a small
     group than a rule spends on it, so groups travel in bundles and are taken apart there.
     """
-    schema = StructType([*tables[0].select(*keys).schema, *StructType.fromDDL(columns)]).toNullable()
+    key_fields, rule_fields = tables[0].select(*keys).schema, StructType.fromDDL(columns)
+    schema = StructType([*key_fields, *rule_fields]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def apply_to_bundle(*bundles: pa.Table) -> pa.Table:
         unpacked = [_unpack(bundle, keys, order) for bundle in bundles]
-        found = list({key: None for _, spans in unpacked for key in spans})
-        answers = [rule(*(_rows_of(key, *table) for table in unpacked)) for key in found]
-        sizes = [len(answer[schema.names[-1]]) for answer in answers]
-        owners = np.repeat(np.arange(len(found)), sizes)
-        result = {name: pa.array(values).take(owners) for name, values in zip(keys, zip(*found))}
-        for name in schema.names[len(keys) :]:
-            result[name] = np.concatenate([answer[name] for answer in answers if len(answer[name])] or [[]])
-        return pa.table(result, arrow_schema) if any(sizes) else arrow_schema.empty_table()
-
-    bundle = F.pmod(F.xxhash64(*keys), _BUNDLES_PER_TASK * shuffle_partitions(tables[0].sparkSession))
+        found = dict.fromkeys(key for _, spans in unpacked for key in spans)
+        answers = {key: rule(*(_rows_of(key, *table) for table in unpacked)) for key in found}
+        return _pack(answers, keys, arrow_schema)
+
+    # Adaptive execution would merge these tasks by their bytes, which understate Python's cost.
+    tasks = max(task_count(table, PYTHON_TASK_BYTES) for table in tables)
+    bundle = F.pmod(F.xxhash64(*keys), tasks * _BUNDLES_PER_TASK)
     first, *others = (
-        spread_over_tasks(table.withColumn("_bundle", bundle), "_bundle").groupBy("_bundle")
+        table.withColumn("_bundle", bundle).repartition(tasks, "_bundle").groupBy("_bundle")
         for table in tables
     )
     if others:
@@ -79,7 +69,8 @@ def _unpack(
     """A bundle's other columns in sorted order, and the span that each key takes up in them."""
     by_key = [(name, "ascending") for name in keys]
     ordered = bundle.sort_by(by_key + [(name, "ascending") for name in order])
-    groups = ordered.group_by(keys, use_threads=False).aggregate([([], "count_all")]).sort_by(by_key)
+    sizes = ordered.group_by(keys, use_threads=False).aggregate([([], "count_all")])
+    groups = sizes.sort_by(by_key)
     ends = groups["count_all"].to_numpy().cumsum().tolist()
     spans = zip(zip(*(groups[name].to_pylist() for name in keys)), map(slice, [0, *ends], ends))
     others = ordered.drop_columns([*keys, "_bundle"])
@@ -89,3 +80,15 @@ def _unpack(
 def _rows_of(key: tuple, columns: Group, spans: Mapping[tuple, slice]) -> Group:
     span = spans.get(key, slice(0))
     return {name: values[span] for name, values in columns.items()}
+
+
+def _pack(answers: Mapping[tuple, Group], keys: Sequence[str], schema: pa.Schema) -> pa.Table:
+    """One table of all answers, with each key repeated for the rows of its answer."""
+    names = schema.names[len(keys) :]
+    sizes = {key: size for key, answer in answers.items() if (size := len(answer[names[0]]))}
+    if not sizes:
+        return schema.empty_table()
+    owners = np.repeat(np.arange(len(sizes)), list(sizes.values()))
+    key_columns = [pa.array(values).take(owners) for values in zip(*sizes)]
+    rule_columns = [np.concatenate([answers[key][name] for key in sizes]) for name in names]
+    return pa.table(key_columns + rule_columns, schema=schema)

@@ -251,14 +251,19 @@ def _add_measures(rows: DataFrame, slices: Slices, measures: Mapping[str, Measur
     in_slice = Window.partitionBy(*slices.keys, _SLICE).orderBy(*slices.order)
     local = rows.withColumns(
         {f"_within_{name}": measure.within(in_slice) for name, measure in measures.items()}
-    ).withColumn("_piece", F.struct(*slices.keys, _SLICE))
-    results = [
+    )
+    if slices.hot_groups:
+        # One row per slice of a hot group, so at most twice ``MAX_PIECES``.
+        carries = F.broadcast(_carries(rows, slices, in_slice, measures))
+        pieces = local.withColumn("_piece", F.struct(*slices.keys, _SLICE))
+        informed = pieces.join(carries, "_piece", "left")
+    else:
+        informed = local.withColumns({f"_carry_{name}": F.lit(None) for name in measures})
+    results = (
         measure.result(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name)
         for name, measure in measures.items()
-    ]
-    # One row per slice of a hot group: at most twice ``MAX_PIECES``, and none without hot groups.
-    carries = F.broadcast(_carries(rows, slices, in_slice, measures))
-    return local.join(carries, "_piece", "left").select(*rows.columns, *results)
+    )
+    return informed.select(*rows.columns, *results)
 
 
 def _carries(

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from relaylens.sources.folders import Folder, fresh_folder, shared_root
+from relaylens.sources.folders import scratch_folder, shared_root
 from relaylens.sources.tables import write_table
 
 
@@ -13,12 +13,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and continue from there.
 
     Unlike a checkpoint, the table has a true size for later join decisions, and its readers skip
-    the columns they do not need. Its folder is made here and goes when the process ends.
+    the columns they do not need. It lasts as long as this process.
     """
-    folder = Folder(rows.sparkSession, fresh_folder(rows.sparkSession, "step"))
-    stored = write_table(rows, folder.path)
-    folder.discard_at_exit()
-    return stored
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

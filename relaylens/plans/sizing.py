@@ -1,7 +1,12 @@
-"""The size check that stands before every broadcast of table data."""
+"""Decisions that follow a table's size: whether to broadcast it, and over how many tasks."""
 
 from pyspark.sql import DataFrame
 
+from relaylens.session import shuffle_partitions
+
+# Python does so much less per second that far fewer bytes are worth a task.
+PYTHON_TASK_BYTES = 32 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate from file sizes; it runs no job, and is huge when unknown."""
@@ -12,3 +17,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return limit >= 0 and estimated_bytes(rows) <= limit
+
+
+def task_count(rows: DataFrame, bytes_per_task: int = 1024 * 1024) -> int:
+    """A number of tasks for a step that adaptive execution cannot size, such as a stateful one.
+
+    It is the session's setting, unless that would leave a task with less than ``bytes_per_task``.
+    """
+    worthwhile = max(estimated_bytes(rows) // bytes_per_task, 2)
+    return min(shuffle_partitions(rows.sparkSession), worthwhile)

@@ -207,7 +207,7 @@ def statement_column_profile(
 ) -> DataFrame:
     """Profile the numeric columns of the raw statement history.
 
-    The same pass counts the rows read. The count is logged, and is ``rows_read`` in ``observation``.
+    The same pass counts the rows read. That is logged, and is ``rows_read`` in ``observation``.
     """
     observation = observation or Observation()
     statements = read_table(spark, data_dir, "sql_statements").select(*STATEMENT_MEASURES)

@@ -141,7 +141,9 @@ def traffic_by_size_band(
 ) -> DataFrame:
     """Total the chunks by direction and by band of length, given as a list or as a table."""
     if not isinstance(bands, DataFrame):
-        rows = (F.struct(F.lit(name), F.lit(low), F.lit(high).cast("long")) for name, low, high in bands)
+        rows = [
+            F.struct(F.lit(name), F.lit(low), F.lit(high).cast("long")) for name, low, high in bands
+        ]
         bands = spark.tvf.inline(F.array(*rows))
     ranges = bands.toDF("band", "low", "high").fillna(_LONGEST_VALUE, "high")
     sizes = distinct_chunks(spark, data_dir, "n_bytes").groupBy("direction", "n_bytes").count()
@@ -155,7 +157,9 @@ def traffic_by_size_band(
     )
 
 
-def statements_before_drops(spark: SparkSession, data_dir: str, lead_seconds: int = 60) -> DataFrame:
+def statements_before_drops(
+    spark: SparkSession, data_dir: str, lead_seconds: int = 60
+) -> DataFrame:
     """For each dropped connection, list the statements sent to its application just before."""
     drops = (
         read_table(spark, data_dir, "relay_connections")
@@ -212,7 +216,8 @@ def largest_applications_within_limit(
         F.col("executors") <= F.coalesce("max_executors", "executors")
     )
     largest = first_per_group(within_limit, ["cluster_id"], [F.desc("executors"), "app_id"], count)
-    of_this_cluster = largest.where(F.col("cluster_id") == F.col("cluster.cluster_id").outer()).select(
+    in_this_cluster = F.col("cluster_id") == F.col("cluster.cluster_id").outer()
+    of_this_cluster = largest.where(in_this_cluster).select(
         "app_id", F.col("executors").cast("long"), "place"
     )
     return clusters.select("cluster_id").alias("cluster").lateralJoin(of_this_cluster, how="left")

@@ -57,10 +57,11 @@ def effective_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read typed members from the JSON arguments of statements; a mistyped one is only null."""
+    inner = json_text.as_object(json_text.member("args", "filter"), ["zone", "steps"])
     parsed = (
         read_table(spark, data_dir, "sql_statements")
         .withColumn("args", json_text.parse_object("args", ["batch", "filter"]))
-        .withColumn("filter", json_text.as_object(json_text.member("args", "filter"), ["zone", "steps"]))
+        .withColumn("filter", inner)
     )
     members = parsed.select(
         "statement_id",

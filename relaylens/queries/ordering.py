@@ -10,7 +10,9 @@ from relaylens.operators.windows import RowNumber, over_groups
 from relaylens.sources.tables import distinct_chunks, distinct_statements, read_table
 
 
-def statement_preview(spark: SparkSession, data_dir: str, size: int = 20, width: int = 20) -> DataFrame:
+def statement_preview(
+    spark: SparkSession, data_dir: str, size: int = 20, width: int = 20
+) -> DataFrame:
     """Preview the statement history: its first rows, with long cells cut short."""
     statements = read_table(spark, data_dir, "sql_statements")
     cells = contenders(statements, "submitted_at", "statement_id", size).select(
@@ -31,7 +33,9 @@ def statements_in_full_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("statement_id", "row_no", "status", "duration_ms")
 
 
-def statement_page(spark: SparkSession, data_dir: str, offset: int = 100, size: int = 50) -> DataFrame:
+def statement_page(
+    spark: SparkSession, data_dir: str, offset: int = 100, size: int = 50
+) -> DataFrame:
     """Fetch one page of the statement history, newest first."""
     statements = read_table(spark, data_dir, "sql_statements").select(
         "statement_id", "app_id", "submitted_at"

@@ -39,7 +39,8 @@ def median_and_deviation(values: pa.Array) -> dict[str, float]:
     """How many values there are, their median, and their median absolute deviation from it."""
     numbers = values.to_numpy()
     median = np.median(numbers)
-    return {"n_pings": len(numbers), "median_ms": median, "mad_ms": np.median(abs(numbers - median))}
+    deviation = np.median(np.abs(numbers - median))
+    return {"n_pings": len(numbers), "median_ms": median, "mad_ms": deviation}
 
 
 @portable
@@ -55,7 +56,7 @@ def smooth_pings(pings: Group) -> Group:
 
 @portable
 def describe_silences(reads: Group, pings: Group) -> Group:
-    """From one connection's distinct times: their counts, and their extent without and with pings."""
+    """Count one connection's distinct times, and give their extent without and with pings."""
 
     def extent(times: np.ndarray) -> dict[str, int | None] | None:
         if not len(times):

@@ -1,6 +1,7 @@
 WITH options AS (
     SELECT request_id, generate_subscripts(configs, 1) - 1 AS entry_no,
-           regexp_replace(unnest(configs).conf_value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS text
+           regexp_replace(unnest(configs).conf_value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+               AS text
     FROM session_requests
 )
 SELECT request_id, entry_no,

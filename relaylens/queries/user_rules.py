@@ -14,8 +14,9 @@ from relaylens.functions.numbers import finite
 from relaylens.operators.joins import lookup
 from relaylens.operators.quantiles import histogram, interpolated_quantiles
 from relaylens.operators.skew import Slices
-from relaylens.operators.user_code import Group, map_groups, spread_over_tasks
+from relaylens.operators.user_code import Group, map_groups
 from relaylens.plans.lineage import materialize
+from relaylens.plans.sizing import PYTHON_TASK_BYTES, task_count
 from relaylens.queries import rules
 from relaylens.sources.schemas import CHUNK_KEY
 from relaylens.sources.tables import read_chunks, read_table
@@ -29,38 +30,50 @@ SCRIPT_COMMANDS = """
          LATERAL split_commands(sql_text)
 """
 
+# What the rules return.
+_COMMAND = "command_no BIGINT, command STRING"
+_ENTROPY = "payload_id BIGINT, n_bytes BIGINT, n_symbols BIGINT, entropy_bits DOUBLE"
 _JITTER = "n_pings BIGINT, median_ms DOUBLE, mad_ms DOUBLE"
 _EXTENT = "STRUCT<first: BIGINT, last: BIGINT, longest_gap: BIGINT>"
 _SILENCES = f"n_read_times BIGINT, n_ping_times BIGINT, data {_EXTENT}, any {_EXTENT}"
 _SMOOTHED = "sent_at TIMESTAMP_NTZ, rtt_ms DOUBLE, ping_no BIGINT, smoothed_ms DOUBLE"
+
 _SLICE_KEY = ["conn_id", "slice"]
 
 
-def masked_tokens(spark: SparkSession, data_dir: str, rule: Callable = rules.mask_token) -> DataFrame:
+def masked_tokens(
+    spark: SparkSession, data_dir: str, rule: Callable = rules.mask_token
+) -> DataFrame:
     """Mask the tokens of requests by a row-by-row rule, which SQL can call as ``mask_token``."""
     spark.udf.register("mask_token", F.udf(rule, "string", useArrow=True))
     return sql_over_folder(spark, MASKED_TOKENS, data_dir)
 
 
-def script_commands(spark: SparkSession, data_dir: str, rule: type = rules.SplitCommands) -> DataFrame:
+def script_commands(
+    spark: SparkSession, data_dir: str, rule: type = rules.SplitCommands
+) -> DataFrame:
     """Split SQL scripts into commands by a table function, which SQL calls ``split_commands``."""
-    spark.udtf.register("split_commands", F.udtf(rule, returnType="command_no BIGINT, command STRING"))
+    spark.udtf.register("split_commands", F.udtf(rule, returnType=_COMMAND))
     return sql_over_folder(spark, SCRIPT_COMMANDS, data_dir)
 
 
-def chunk_wire_sizes(spark: SparkSession, data_dir: str, rule: Callable = rules.wire_bytes) -> DataFrame:
+def chunk_wire_sizes(
+    spark: SparkSession, data_dir: str, rule: Callable = rules.wire_bytes
+) -> DataFrame:
     """Compute each chunk's size on the wire by a rule over columns of directions and lengths."""
     on_the_wire = F.pandas_udf(rule, "long")("direction", "n_bytes")
     return read_chunks(spark, data_dir).select(*CHUNK_KEY, on_the_wire.alias("wire_bytes"))
 
 
-def payload_entropy(spark: SparkSession, data_dir: str, rule: Callable = rules.byte_entropy) -> DataFrame:
+def payload_entropy(
+    spark: SparkSession, data_dir: str, rule: Callable = rules.byte_entropy
+) -> DataFrame:
     """Estimate how compressible non-empty payloads are by a rule over batches of rows."""
     return (
         read_table(spark, data_dir, "payloads")
         .where(F.length("payload") > 0)
         .select("payload_id", "payload")
-        .mapInPandas(rule, "payload_id BIGINT, n_bytes BIGINT, n_symbols BIGINT, entropy_bits DOUBLE")
+        .mapInPandas(rule, _ENTROPY)
     )
 
 
@@ -127,8 +140,8 @@ def _answered_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _jitter_by_rule(pings: DataFrame) -> DataFrame:
     jitter = F.arrow_udf(rules.median_and_deviation, _JITTER)("rtt_ms").alias("jitter")
-    by_connection = spread_over_tasks(pings, "conn_id").groupBy("conn_id")
-    return by_connection.agg(jitter).select("conn_id", "jitter.*")
+    spread = pings.repartition(task_count(pings, PYTHON_TASK_BYTES), "conn_id")
+    return spread.groupBy("conn_id").agg(jitter).select("conn_id", "jitter.*")
 
 
 def _jitter_by_quantiles(pings: DataFrame) -> DataFrame:
@@ -137,11 +150,12 @@ def _jitter_by_quantiles(pings: DataFrame) -> DataFrame:
         return interpolated_quantiles(counts, ["conn_id"], value, {name: 0.5})
 
     pings = materialize(pings)
-    centres = materialize(medians(pings, "rtt_ms", "median_ms").withColumnRenamed("count", "n_pings"))
+    centres = materialize(medians(pings, "rtt_ms", "median_ms"))
     distances = lookup(pings, centres, ["conn_id"], ["sent_at"], "inner").withColumn(
         "distance", F.abs(F.col("rtt_ms") - F.col("median_ms"))
     )
-    return centres.join(medians(distances, "distance", "mad_ms").drop("count"), "conn_id")
+    deviations = medians(distances, "distance", "mad_ms").drop("count")
+    return centres.withColumnRenamed("count", "n_pings").join(deviations, "conn_id")
 
 
 def _continue_across_slices(smoothed: DataFrame, decay: float) -> DataFrame:
@@ -156,7 +170,8 @@ def _continue_across_slices(smoothed: DataFrame, decay: float) -> DataFrame:
         sizes, errors = slices["n_pings"], [0.0]
         for size, last_ms, next_first_ms in zip(sizes, slices["last_ms"], slices["first_ms"][1:]):
             errors.append(last_ms + errors[-1] * decay**size - next_first_ms)
-        return {"slice": slices["slice"], "pings_before": sizes.cumsum() - sizes, "error_ms": errors}
+        pings_before = sizes.cumsum() - sizes
+        return {"slice": slices["slice"], "pings_before": pings_before, "error_ms": errors}
 
     columns = "slice INT, pings_before BIGINT, error_ms DOUBLE"
     corrections = map_groups([summaries], ["conn_id"], ["slice"], starting_errors, columns)
@@ -175,6 +190,7 @@ def _distinct_times(rows: DataFrame, time: str) -> DataFrame:
 
 def _longest_gap_into_slice(extent: str) -> Column:
     """The longest gap that ends in a slice: inside it, or since the last time before it."""
-    earlier = Window.partitionBy("conn_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("conn_id").orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     since_earlier = F.col(f"{extent}.first") - F.max(f"{extent}.last").over(earlier)
     return F.greatest(f"{extent}.longest_gap", since_earlier)

@@ -28,14 +28,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared root that no other run uses."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The caller's output folder, or a new one below the shared root if the caller named none."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or a fresh one if the caller named none."""
-    return out_dir.rstrip("/") if out_dir else fresh_folder(spark, "output")
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder below the shared root that goes away when this process ends."""
+    root, name = Folder(spark, shared_root(spark)), f"scratch-{uuid.uuid4().hex}"
+    root.make(name)
+    root._files.deleteOnExit(root._entry(name))
+    return f"{root.path}/{name}"
 
 
 class Folder:
@@ -80,9 +83,5 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
-    def discard_at_exit(self) -> None:
-        """Have the folder removed when the process ends. Only for a ``fresh_folder`` of this run."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
-
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -18,7 +18,7 @@ class DailyFolders:
     time: str
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the whole table. Rebalancing gives a small day one file and splits a large one."""
+        """Replace the table. Rebalancing gives a small day one file and splits a large one."""
         arranged = rows.hint("rebalance", self.day).sortWithinPartitions(self.day, self.time)
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(self.day).parquet(self.path)

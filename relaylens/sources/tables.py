@@ -15,10 +15,14 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}{_SUFFIX}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema if it is a session table."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}{_SUFFIX}")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each comes in two forms. One takes streaming DataFrames and a ``StreamRun``, and is what runs on a
 live feed. The other takes ``(spark, data_dir)``, replays a stored table through the first in
-several deliveries with a restart after each, and returns the stored result.
+several batches, and returns the stored result.
 
 ``sql/<job>.sql`` states that result independently in DuckDB's SQL; the tests compare the two.
 """

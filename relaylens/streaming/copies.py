@@ -16,7 +16,7 @@ def thin_copies(stream: DataFrame, *identity: str) -> DataFrame:
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("_row", [np.arange(len(batch))])
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 

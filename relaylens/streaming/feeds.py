@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.clock import epoch_micros
 from relaylens.functions.numbers import quotient
+from relaylens.plans.sizing import task_count
 from relaylens.sources.folders import Folder, output_folder
 from relaylens.sources.schemas import SCHEMAS
-from relaylens.sources.tables import read_table
+from relaylens.sources.tables import read_table, table_path
 from relaylens.streaming.runs import StreamRun
 
 DELIVERIES = 3
 # Jobs that need a feed roughly in time order allow it to be out of order by less than this.
 DISORDER_MINUTES = 60
 
+# By default, the file source skips files that are a week older than the newest it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # Given a table, the number of the delivery, below ``DELIVERIES``, that brings each row.
 Schedule = Callable[[DataFrame], Column]
+# A function of one feed per table and a ``StreamRun`` that returns the job's stored result.
+LiveJob = Callable[..., DataFrame]
 
 
 def read_feed(spark: SparkSession, table: str, inbox: str, **options: str) -> DataFrame:
@@ -25,7 +31,7 @@ def read_feed(spark: SparkSession, table: str, inbox: str, **options: str) -> Da
 
     ``options`` go to the file source; ``maxBytesPerTrigger`` limits the size of a batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**_EVERY_FILE | options)
     return reader.parquet(inbox)
 
 
@@ -49,19 +55,39 @@ def in_order_of(time: str) -> Schedule:
 class Replay:
     """Feeds stored tables to a streaming job, for backfills and for rehearsing restarts.
 
-    A replay into a folder that already has one resumes it; it does not read the tables again.
+    A replay into a folder that already has one resumes it, and does not start over. The tables'
+    size, and ``sizing`` as for ``task_count``, decide how many tasks share the job's state.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, job: str):
-        self._spark = spark
-        self._data_dir = data_dir
-        self.run = StreamRun(f"{output_folder(spark, out_dir)}/{job}")
-
-    def deliveries(self, table: str, schedule: Schedule) -> Iterator[DataFrame]:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str, **sizing: int
+    ):
+        self._spark, self._data_dir, self._sizing = spark, data_dir, sizing
+        self._folder = f"{output_folder(spark, out_dir)}/{name}"
+
+    def on_schedule(self, job: LiveJob, **schedules: Schedule) -> DataFrame:
+        """Cut the named tables into deliveries, and start ``job`` anew after each delivery."""
+        run = self._run_for(*schedules)
+        feeds = zip(*(self._deliveries(table, schedule) for table, schedule in schedules.items()))
+        return [job(*arrived, run) for arrived in feeds][-1]
+
+    def in_any_order(self, job: LiveJob, table: str, otherwise: Schedule) -> DataFrame:
+        """Stream a table from where it lies, a share of its files in each batch.
+
+        Only a table with too few files for that is copied into deliveries first.
+        """
+        path = table_path(self._data_dir, table)
+        n_files = len(self._read(table).inputFiles())
+        if n_files < DELIVERIES:
+            return self.on_schedule(job, **{table: otherwise})
+        feed = read_feed(self._spark, table, path, maxFilesPerTrigger=str(n_files // DELIVERIES))
+        return job(feed, self._run_for(table))
+
+    def _deliveries(self, table: str, schedule: Schedule) -> Iterator[DataFrame]:
         """Put the table's deliveries into its inbox one by one, yielding the feed after each."""
-        folder = Folder(self._spark, self.run.path(f"replay/{table}"))
+        folder = Folder(self._spark, f"{self._folder}/replay/{table}")
         if not folder.has("inbox"):
-            rows = read_table(self._spark, self._data_dir, table)
+            rows = self._read(table)
             writer = rows.withColumn("delivery", schedule(rows)).write.partitionBy("delivery")
             writer.mode("overwrite").parquet(f"{folder.path}/staged")
             folder.make("inbox")
@@ -71,9 +97,9 @@ class Replay:
                 folder.rename(f"staged/delivery={number}", f"inbox/{number}")
             yield feed
 
-    def through(
-        self, job: Callable[[DataFrame, StreamRun], DataFrame], table: str, schedule: Schedule
-    ) -> DataFrame:
-        """Run ``job`` anew after each delivery of one table, and return its last result."""
-        results = [job(feed, self.run) for feed in self.deliveries(table, schedule)]
-        return results[-1]
+    def _run_for(self, *tables: str) -> StreamRun:
+        tasks = max(task_count(self._read(table), **self._sizing) for table in tables)
+        return StreamRun(self._folder, settings={"spark.sql.shuffle.partitions": str(tasks)})
+
+    def _read(self, table: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, table)

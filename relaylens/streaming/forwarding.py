@@ -40,9 +40,11 @@ class Forwarder:
         passes = (seq >= F.col("start")) & (seq < F.col("stop"))
         waits = (seq > F.col("stop")) & ~F.col("ended")
         with cached(_moves(pool, cursors)) as moves:
+            # Filling the cache gives the lookup's size check a true figure.
             moves.count()
             with cached(lookup(pool.distinct(), moves, STREAM_KEY, ["seq"], "inner")) as routed:
-                self.forwarded.append(routed.where(passes).sortWithinPartitions(CHUNK_KEY), batch_id)
+                passing = routed.where(passes).sortWithinPartitions(CHUNK_KEY)
+                self.forwarded.append(passing, batch_id)
                 self.held.replace(touched, routed.where(waits).select(batch.columns), batch_id)
                 progress = routed.groupBy(STREAM_KEY).agg(
                     sum_if(passes, F.length("chunk")).alias("n_bytes"),
@@ -72,7 +74,7 @@ def forward_in_order(chunks: DataFrame, run: StreamRun) -> DataFrame:
 def forwarded_streams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on a feed of chunks in order and exactly once per byte stream, surviving restarts."""
     replay = Replay(spark, data_dir, out_dir, "forwarded_streams")
-    return replay.through(forward_in_order, "relay_chunks", in_order_of("shipped_at"))
+    return replay.in_any_order(forward_in_order, "relay_chunks", in_order_of("shipped_at"))
 
 
 def _moves(pool: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -92,8 +94,8 @@ def _moves(pool: DataFrame, cursors: DataFrame) -> DataFrame:
             F.max("ended").alias("ended_before"),
         )
     )
-    no_chunk = F.lit(None).cast("int")
-    here_and_next = F.stack(F.lit(2), "seq", F.length("chunk"), F.try_add("seq", F.lit(1)), no_chunk)
+    no_chunk, next_seq = F.lit(None).cast("int"), F.try_add("seq", F.lit(1))
+    here_and_next = F.stack(F.lit(2), "seq", F.length("chunk"), next_seq, no_chunk)
     without_data = (
         pool.select(*STREAM_KEY, here_and_next.alias("seq", "n_bytes"))
         .union(starts.select(*STREAM_KEY, "start", no_chunk))

@@ -100,7 +100,7 @@ def sort_log_lines(logs: DataFrame, run: StreamRun) -> DataFrame:
     Returns both as one listing in which quarantined lines have the event 'malformed'.
     """
     spark = logs.sparkSession
-    parsed = logs.withColumn("parsed", log_lines.parse("log_line")).select(*logs.columns, "parsed.*")
+    parsed = logs.withColumn("line", log_lines.parse("log_line")).select(*logs.columns, "line.*")
     events = AppendedTable(spark, run.path("events"), parsed.drop("log_line").schema)
     quarantine = AppendedTable(spark, run.path("quarantine"), logs.schema)
 
@@ -117,7 +117,7 @@ def sort_log_lines(logs: DataFrame, run: StreamRun) -> DataFrame:
 def ingested_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy arriving chunk files into a stored table exactly once, across stops and restarts."""
     replay = Replay(spark, data_dir, out_dir, "ingested_chunks")
-    stored = replay.through(store_chunks, "relay_chunks", scattered_by(*CHUNK_KEY))
+    stored = replay.on_schedule(store_chunks, relay_chunks=scattered_by(*CHUNK_KEY))
     n_bytes = F.length("chunk").cast("long")
     return stored.select(*CHUNK_KEY, "app_id", "read_at", n_bytes.alias("n_bytes"))
 
@@ -127,15 +127,17 @@ def deduplicated_statements(
 ) -> DataFrame:
     """Remove redelivered statements from a stream while remembering only recent ids."""
     replay = Replay(spark, data_dir, out_dir, "deduplicated_statements")
-    stored = replay.through(drop_redeliveries, "sql_statements", in_order_of("shipped_at"))
+    stored = replay.on_schedule(drop_redeliveries, sql_statements=in_order_of("shipped_at"))
     return stored.select("statement_id", "request_id", "submitted_at", "shipped_at", "status")
 
 
-def enriched_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enriched_statements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Enrich the stream of statements with their cluster, account and region."""
     replay = Replay(spark, data_dir, out_dir, "enriched_statements")
     enrich = partial(add_owners, inventory_dir=data_dir)
-    stored = replay.through(enrich, "sql_statements", scattered_by("statement_id"))
+    stored = replay.in_any_order(enrich, "sql_statements", scattered_by("statement_id"))
     return stored.select("statement_id", "app_id", *_OWNER_COLUMNS)
 
 
@@ -143,15 +145,15 @@ def first_minute_statements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pair a stream of connections with a stream of the statements of their first minute."""
-    replay = Replay(spark, data_dir, out_dir, "first_minute_statements")
-    feeds = zip(
-        replay.deliveries("relay_connections", in_order_of("opened_at")),
-        replay.deliveries("sql_statements", in_order_of("submitted_at")),
+    return Replay(spark, data_dir, out_dir, "first_minute_statements").on_schedule(
+        pair_with_early_statements,
+        relay_connections=in_order_of("opened_at"),
+        sql_statements=in_order_of("submitted_at"),
     )
-    return [pair_with_early_statements(*both, replay.run) for both in feeds][-1]
 
 
 def relay_log_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn a stream of raw relay log lines into typed events, setting malformed lines aside."""
     replay = Replay(spark, data_dir, out_dir, "relay_log_events")
-    return replay.through(sort_log_lines, "relay_logs", scattered_by("line_id")).drop("home_id")
+    events = replay.in_any_order(sort_log_lines, "relay_logs", scattered_by("line_id"))
+    return events.drop("home_id")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from relaylens.functions.clock import period_number, period_start
 from relaylens.functions.numbers import finite
 from relaylens.operators.user_code import portable
+from relaylens.plans.sizing import PYTHON_TASK_BYTES
 from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import DISORDER_MINUTES, Replay, in_order_of
 from relaylens.streaming.runs import LARGE_STATE, PUBLISH_AT_ONCE, StreamRun
@@ -40,7 +41,9 @@ def report_outages(pings: DataFrame, run: StreamRun, give_up_minutes: int = 5) -
         .withColumn("minute_end", F.timestamp_seconds((F.col("minute") + 1) * _MINUTE_SECONDS))
         .withWatermark("minute_end", f"{DISORDER_MINUTES + 1} minutes")
         .groupBy("conn_id")
-        .applyInPandasWithState(follow, _OUTAGE, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(
+            follow, _OUTAGE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
         .select(
             "conn_id",
             period_start("first", _MINUTE_SECONDS).alias("outage_start"),
@@ -54,8 +57,8 @@ def report_outages(pings: DataFrame, run: StreamRun, give_up_minutes: int = 5) -
 
 def keepalive_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alarm for each run of minutes in which a connection's pings went unanswered."""
-    replay = Replay(spark, data_dir, out_dir, "keepalive_outages")
-    return replay.through(report_outages, "relay_pings", in_order_of("sent_at"))
+    replay = Replay(spark, data_dir, out_dir, "keepalive_outages", bytes_per_task=PYTHON_TASK_BYTES)
+    return replay.on_schedule(report_outages, relay_pings=in_order_of("sent_at"))
 
 
 @portable

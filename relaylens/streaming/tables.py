@@ -46,16 +46,20 @@ class MergedTable:
     ``partition`` must have few values, each a number or a date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | int = 0
+    ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._partition = partition.cast("string").alias("part")
+        self._partition = F.lit(partition).cast("string").alias("part")
         self._commits = Folder(spark, f"{path}/commits")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
         return [row.part for row in rows.select(self._partition).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, before: int | None = None
+    ) -> DataFrame:
         """The table, or some of its partitions, now or as it was before a batch."""
         paths = [
             self._version_path(partition, version)
@@ -66,9 +70,14 @@ class MergedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
-        if self._commits.has(str(batch_id)):
+        last = max(self._committed(), default=-1)
+        if batch_id < last:
+            raise RuntimeError(f"{self._path} is at batch {last}; it belongs to another checkpoint")
+        if batch_id == last:
+            # Stateful steps save their state only when their output is read.
+            rows.write.format("noop").mode("overwrite").save()
             return
-        folder = Folder(self._spark, f"{self._path}/version={batch_id}")
+        folder = self._version_folder(batch_id)
         gathered = rows.select("*", self._partition).hint("rebalance", "part")
         writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("part").parquet(folder.path)
@@ -76,6 +85,10 @@ class MergedTable:
         written = dict.fromkeys(_values_of("part", folder), batch_id)
         self._commits.publish_text(str(batch_id), json.dumps(untouched | written))
 
+    def overwrite(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self.replace(self._versions(), rows, batch_id)
+
     def merge(
         self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -100,7 +113,7 @@ class MergedTable:
         return [
             self._version_path(partition, version)
             for version in map(int, _values_of("version", Folder(self._spark, self._path)))
-            for partition in _values_of("part", Folder(self._spark, f"{self._path}/version={version}"))
+            for partition in _values_of("part", self._version_folder(version))
             if version < last and (partition, version) not in needed
         ]
 
@@ -111,6 +124,9 @@ class MergedTable:
         batches = [batch for batch in self._committed() if before is None or batch < before]
         return json.loads(self._commits.read_text(str(max(batches)))) if batches else {}
 
+    def _version_folder(self, version: int) -> Folder:
+        return Folder(self._spark, f"{self._path}/version={version}")
+
     def _version_path(self, partition: str, version: int) -> str:
         return f"{self._path}/version={version}/part={partition}"
 

@@ -17,7 +17,9 @@ from relaylens.streaming.tables import KeyLedger, MergedTable, id_partition
 
 def keep_latest_statements(statements: DataFrame, run: StreamRun) -> DataFrame:
     """Keep a table of each session's latest statement."""
-    reports = statements.select("request_id", "statement_id", "submitted_at", "status", "duration_ms")
+    reports = statements.select(
+        "request_id", "statement_id", "submitted_at", "status", "duration_ms"
+    )
     table = MergedTable(
         reports.sparkSession, run.path("sessions"), reports.schema, id_partition("request_id")
     )
@@ -88,7 +90,7 @@ def keep_daily_traffic(chunks: DataFrame, run: StreamRun) -> DataFrame:
 def keep_application_records(
     statements: DataFrame, run: StreamRun, idle_hours: int = 72
 ) -> DataFrame:
-    """Keep a record per application, flagged once the feed is ``idle_hours`` past its last statement.
+    """Keep a record per application, flagged once it has been silent for ``idle_hours``.
 
     The counts are pre-aggregated streaming state. Every batch judges all records against the feed's
     latest time, so a silent application is flagged too. An event-time timeout could do that, but it
@@ -100,14 +102,14 @@ def keep_application_records(
         F.max("submitted_at").alias("last_submitted_at"),
     )
     schema = records.withColumn("idle", F.lit(False)).schema
-    table = MergedTable(statements.sparkSession, run.path("applications"), schema, F.lit(0))
+    table = MergedTable(statements.sparkSession, run.path("applications"), schema)
     last_second = period_number("last_submitted_at", 1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             now = batch.agg(F.max(last_second)).first()[0]
             idle = F.lit(now) - last_second > idle_hours * SECONDS_PER_HOUR
-            table.replace(["0"], batch.withColumn("idle", idle), batch_id)
+            table.overwrite(batch.withColumn("idle", idle), batch_id)
 
     run.preferring(LARGE_STATE).for_each_batch(records, publish, "complete")
     return table.read()
@@ -118,22 +120,28 @@ def latest_statement_per_session(
 ) -> DataFrame:
     """Upsert each session's latest statement into a stored table, batch by batch."""
     replay = Replay(spark, data_dir, out_dir, "latest_statement_per_session")
-    return replay.through(keep_latest_statements, "sql_statements", scattered_by("statement_id"))
+    return replay.in_any_order(
+        keep_latest_statements, "sql_statements", scattered_by("statement_id")
+    )
 
 
 def current_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each home's current profiles as versions of its file arrive."""
     replay = Replay(spark, data_dir, out_dir, "current_profiles")
-    return replay.through(keep_current_profiles, "profile_files", scattered_by("file_id"))
+    return replay.in_any_order(keep_current_profiles, "profile_files", scattered_by("file_id"))
 
 
 def daily_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge deliveries of late and repeated chunks into a stored table of daily traffic."""
     replay = Replay(spark, data_dir, out_dir, "daily_traffic")
-    return replay.through(keep_daily_traffic, "relay_chunks", in_order_of("shipped_at"))
+    return replay.in_any_order(keep_daily_traffic, "relay_chunks", in_order_of("shipped_at"))
 
 
-def application_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def application_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a running record per application from the statement stream, and flag the idle ones."""
     replay = Replay(spark, data_dir, out_dir, "application_records")
-    return replay.through(keep_application_records, "sql_statements", scattered_by("statement_id"))
+    return replay.in_any_order(
+        keep_application_records, "sql_statements", scattered_by("statement_id")
+    )

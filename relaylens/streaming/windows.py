@@ -51,10 +51,10 @@ def keep_busy_spells(statements: DataFrame, run: StreamRun, gap: str = "30 minut
         .select("app_id", "spell.start", "spell.end", "count")
         .toDF("app_id", "spell_start", "spell_end", "n_statements")
     )
-    table = MergedTable(statements.sparkSession, run.path("spells"), spells.schema, F.lit(0))
+    table = MergedTable(statements.sparkSession, run.path("spells"), spells.schema)
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     run = run.preferring(LARGE_STATE | merge_early)
-    run.for_each_batch(spells, partial(table.replace, ["0"]), "complete")
+    run.for_each_batch(spells, table.overwrite, "complete")
     return table.read()
 
 
@@ -73,19 +73,19 @@ def publish_final_hours(chunks: DataFrame, run: StreamRun, patience: str = "1 ho
 def hourly_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep hourly totals of delivered traffic per direction from the chunk stream."""
     replay = Replay(spark, data_dir, out_dir, "hourly_traffic")
-    return replay.through(keep_hourly_traffic, "relay_chunks", scattered_by(*CHUNK_KEY))
+    return replay.in_any_order(keep_hourly_traffic, "relay_chunks", scattered_by(*CHUNK_KEY))
 
 
 def ping_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the stream of pings over two-hour windows that advance every hour."""
     replay = Replay(spark, data_dir, out_dir, "ping_health")
-    return replay.through(keep_ping_health, "relay_pings", scattered_by("conn_id", "sent_at"))
+    return replay.in_any_order(keep_ping_health, "relay_pings", scattered_by("conn_id", "sent_at"))
 
 
 def busy_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each application's stream of statements into spells that end after 30 idle minutes."""
     replay = Replay(spark, data_dir, out_dir, "busy_spells")
-    return replay.through(keep_busy_spells, "sql_statements", scattered_by("statement_id"))
+    return replay.in_any_order(keep_busy_spells, "sql_statements", scattered_by("statement_id"))
 
 
 def final_hourly_traffic(
@@ -106,19 +106,22 @@ def final_hourly_traffic(
         .otherwise(2)
     )
     replay = Replay(spark, data_dir, out_dir, "final_hourly_traffic")
-    return replay.through(publish_final_hours, "relay_chunks", lambda rows: delivery)
+    return replay.on_schedule(publish_final_hours, relay_chunks=lambda rows: delivery)
 
 
 def _traffic() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.sum(F.length("chunk")).alias("n_bytes")]
 
 
-def _keep_window_totals(totals: DataFrame, run: StreamRun, keys: list[str], count: str) -> DataFrame:
+def _keep_window_totals(
+    totals: DataFrame, run: StreamRun, keys: list[str], count: str
+) -> DataFrame:
     """Upsert the windows that each batch changes. Their state grows with time, not with rows.
 
     A window's ``count`` only rises, which tells the newer of two versions.
     """
-    flat = totals.select(F.col("window.start").alias("window_start"), *totals.drop("window").columns)
+    others = totals.drop("window").columns
+    flat = totals.select(F.col("window.start").alias("window_start"), *others)
     month = F.trunc(day_of("window_start"), "month")
     table = MergedTable(totals.sparkSession, run.path("totals"), flat.schema, month)
     upsert = partial(table.upsert, keys=["window_start", *keys], order=[count])

@@ -14,12 +14,13 @@ MICROSECOND = datetime.timedelta(microseconds=1)
 
 APPS = ["hot"] * 5 + ["a", "A", "a ", "", "b", "ü", "unlisted"]
 CLUSTERS = ["c1", "c1", "c2", "c3", "C1", "retired"]
+OUTCOMES = [None, "closed", "dropped", "dropped", "refused", "Closed"]
 PROFILES = ["default", "default", "prod", "Prod", "", "a]", " x"]
 TOKENS = ["t1", "t1", "T1", "", " t1", "123456789", "12345678", "🙂" * 9, "x=="]
 FILE_LINES = [
     *(f"[{name}]" for name in PROFILES),
     *["[default", "[prod] \u2003", " [indented]", "[a=b]", "\ufeff[default]", "[", "[]]"],
-    *["token = t1", "token=t1", "token=", "Token = t9", "\x1ctoken\xa0=\x85t2\u3000", "token = x=="],
+    *["token = t1", "token=t1", "token=", "Token = t9", "\x1ctoken\xa0=\x85t2\u3000", "token=x=="],
     *["account = a1", "account=a2\u2028z", "=", "# note = 1", "note", "", "k\ufeff = \u200bv"],
 ]
 SQL_PIECES = [
@@ -34,11 +35,21 @@ OPTION_VALUES = [
 ]
 URLS = [
     *["wss://h", "WS://H.example:8443/a%20b?accountId=a+b%2B&accountId=2#f?x#y", "wss://h?", "h/x"],
-    *["wss://h#", "wss://h:123456", "wss://h/%zz", "wss://h/?x=1&accountId=", "wss://h\n", " ws://h"],
-    *["wss://h?AccountId=1&xaccountId=2#accountId=3", "wſs://h", "https://h/ü", "", None],
+    *["wss://h#", "wss://h:123456", "wss://h/%zz", "wss://h/?x=1&accountId=", "wss://h\n"],
+    *[
+        "wss://h?AccountId=1&xaccountId=2#accountId=3",
+        "wſs://h",
+        "https://h/ü",
+        " ws://h",
+        "",
+        None,
+    ],
 ]
 LOG_PIECES = [
-    ["2025-03-09T02:30:00.250"] * 6 + ["2025-02-30T01:00:00.000", "2025-03-01T24:00:00.000", "2025"],
+    [
+        *["2025-03-09T02:30:00.250"] * 6,
+        *["2025-02-30T01:00:00.000", "2025-03-01T24:00:00.000", "2025-03-01T01:00:60.000", "2025"],
+    ],
     ["DEBUG", "DEBUG", "ERROR", "ERROR", "debug"],
     ["", "", "('::1', 5)", "()", "(a) b)", "(a\nb)"],
     [
@@ -150,7 +161,13 @@ class _Maker(random.Random):
             "use_java": self.pick(None, False, False, True),
             "configs": self.maybe(options),
         }
-        busy = {"retry_of": None, "ping_interval": 40.0, "use_java": None, "port": 1, "bind_address": ""}
+        busy = {
+            "retry_of": None,
+            "ping_interval": 40.0,
+            "use_java": None,
+            "port": 1,
+            "bind_address": "",
+        }
         return request | busy if number == 0 else request
 
     def launch(self, number: int) -> dict:
@@ -174,7 +191,7 @@ class _Maker(random.Random):
             "peer": self.maybe({"host": host, "port": self.pick(None, 5)}),
             "opened_at": opened_at,
             "closed_at": self.maybe(self.later(opened_at)),
-            "outcome": self.pick(None, "closed", "dropped", "dropped", "refused", "Closed") if number else None,
+            "outcome": self.choice(OUTCOMES) if number else None,
         }
 
     def chunks(self) -> list[dict]:
@@ -201,7 +218,9 @@ class _Maker(random.Random):
         }
 
     def ping(self) -> dict:
-        rtt_ms = self.pick(None, NAN, INF, -INF, 0.0, 5.0, *(self.uniform(-5, 90) for _ in range(9)))
+        rtt_ms = self.pick(
+            None, NAN, INF, -INF, 0.0, 5.0, *(self.uniform(-5, 90) for _ in range(9))
+        )
         return {"conn_id": self.skewed(60), "sent_at": self.time(), "rtt_ms": rtt_ms}
 
     def log(self, number: int) -> dict:
@@ -215,8 +234,8 @@ class _Maker(random.Random):
 
     def payloads(self) -> list[dict]:
         sizes = (1, 57, 58, 65_535, 65_536, 65_537, 131_072)
-        texts = [None, b"", b"a" * 9, b"a" * 9, "é🙂".encode() * 30_000, b"\xed\xa0\x80", b"\xc0\x80"]
-        contents = [*texts, *map(self.randbytes, sizes)]
+        texts = [None, b"", b"a" * 9, b"a" * 9, "é🙂".encode() * 30_000]
+        contents = [*texts, b"\xed\xa0\x80", b"\xc0\x80", *map(self.randbytes, sizes)]
         return [{"payload_id": number, "payload": data} for number, data in enumerate(contents)]
 
     def statement(self, number: int) -> dict:
@@ -231,9 +250,13 @@ class _Maker(random.Random):
             "kind": self.pick("select", "select", "insert", "describe", "SELECT", "", None),
             "status": self.pick("ok", "ok", "ok", "failed", "cancelled", "OK", "", None),
             "sql_text": self.maybe("".join(self.some(SQL_PIECES, 14))),
-            "args": self.pick(None, "", "{}", "[1]", '{"batch": 7, "filter": {"zone": "🙂", "steps": [1]}}'),
+            "args": self.pick(
+                None, "", "{}", "[1]", '{"batch": 7, "filter": {"zone": "🙂", "steps": [1]}}'
+            ),
             "tables_read": self.maybe(self.some(tables, 4)),
-            "duration_ms": self.pick(None, -150, 0, 100, 500, 500, 500, 60_000, self.randrange(70_000)),
+            "duration_ms": self.pick(
+                None, -150, 0, 100, 500, 500, 500, 60_000, self.randrange(70_000)
+            ),
             "input_bytes": self.pick(None, -65_537, 0, 65_536, 65_537, self.randrange(10**12)),
             "result_rows": self.pick(None, -1, 0, 2**53 + 1),
             "cpu_seconds": self.pick(None, NAN, INF, -INF, 0.1, 1e-300, 7.0),
@@ -252,7 +275,11 @@ class _Maker(random.Random):
             "nation": [{"n_nationkey": key, "n_regionkey": key % 3} for key in range(5)],
             "customer": [{"c_custkey": key, "c_nationkey": self.maybe(key)} for key in range(6)],
             "orders": [
-                {"o_orderkey": key, "o_custkey": self.skewed(7), "o_orderdate": self.maybe(at(days=key * 50))}
+                {
+                    "o_orderkey": key,
+                    "o_custkey": self.skewed(7),
+                    "o_orderdate": self.maybe(at(days=key * 50)),
+                }
                 for key in range(20)
             ],
             "lineitem": [{name: self.choice(line[name]) for name in line} for _ in range(200)],

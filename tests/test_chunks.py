@@ -68,7 +68,10 @@ def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, part
     ]
     assert_same_rows(
         described.collect(),
-        [(key, n, len(data), hashlib.md5(data).hexdigest(), *flags) for key, n, data, *flags in expected],
+        [
+            (key, n, len(data), hashlib.md5(data).hexdigest(), *flags)
+            for key, n, data, *flags in expected
+        ],
     )
 
 
@@ -77,12 +80,15 @@ def test_a_long_stream_is_stored_in_bounded_parts_and_digested_whole(spark):
     data = random.Random(1).randbytes(300_000)
     parts = chunks.assemble_parts(split(spark, [data], size=10), ["id"], part_chunks=2)
     assert max(len(part.payload) for part in parts.collect()) == 20
-    assert chunks.describe_payloads(parts, ["id"]).first().payload_md5 == hashlib.md5(data).hexdigest()
+    [described] = chunks.describe_payloads(parts, ["id"]).collect()
+    assert described.payload_md5 == hashlib.md5(data).hexdigest()
 
 
 def test_a_vast_gap_is_one_row(spark):
     last = 2**63 - 1
-    rows = chunk_rows(spark, [(1, -5, b"x"), (1, 2, b"x"), (1, last, b"x"), (2, 1, b""), (2, 9, b"x")])
+    rows = chunk_rows(
+        spark, [(1, -5, b"x"), (1, 2, b"x"), (1, last, b"x"), (2, 1, b""), (2, 9, b"x")]
+    )
     assert_same_rows(
         chunks.missing_ranges(rows, ["id"]).collect(),
         [(1, 0, 1, 2), (1, 3, last - 1, last - 3), (2, 0, 0, 1)],

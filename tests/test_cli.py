@@ -19,7 +19,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_takes_options_and_stores_its_tables(spark, data_folder, tmp_path):
     data = data_folder(payloads=[{"payload_id": 1, "payload": b"abcde"}])
-    run_command(spark, "run", "payload_chunks", "--data", data, "--out", tmp_path, "--set", "size=2")
+    run_command(
+        spark, "run", "payload_chunks", "--data", data, "--out", tmp_path, "--set", "size=2"
+    )
     for table in ("payload_chunks", "result"):
         assert spark.read.parquet(str(tmp_path / table)).count() == 3
 

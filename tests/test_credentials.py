@@ -89,7 +89,9 @@ def requests_folder(data_folder):
     common = {"home_id": 1, "file_id": 1, "requested_at": at(), "app_id": "x", "cluster_id": "c"}
     return data_folder(
         profile_files=[{"file_id": 1, "home_id": 1, "saved_at": at(), "text": text}],
-        session_requests=[common | given | {"request_id": n} for n, (given, _) in enumerate(REQUESTS)],
+        session_requests=[
+            common | given | {"request_id": n} for n, (given, _) in enumerate(REQUESTS)
+        ],
     )
 
 
@@ -99,7 +101,9 @@ def test_requests_get_the_first_rule_they_break(spark, requests_folder):
     assert [row.account_id for row in labelled[-3:]] == ["a", "own", ""]
 
 
-def test_each_request_is_planned_or_set_aside_once_even_after_a_rerun(spark, requests_folder, tmp_path):
+def test_each_request_is_planned_or_set_aside_once_even_after_a_rerun(
+    spark, requests_folder, tmp_path
+):
     for _ in range(2):
         plans = sessions.connection_plans(spark, requests_folder, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "rejected_requests"))

@@ -60,7 +60,9 @@ def test_active_counts_are_within_five_percent(spark, chunk_data):
 def test_repeated_and_reordered_rows_leave_the_estimates_alone(spark, crowded_data, tmp_path):
     chunks = read_table(spark, crowded_data, "relay_chunks")
     doubled = rewritten(chunks.union(chunks), "relay_chunks", tmp_path)
-    once, twice = (estimates.estimated_active_counts(spark, data) for data in (crowded_data, doubled))
+    once, twice = (
+        estimates.estimated_active_counts(spark, data) for data in (crowded_data, doubled)
+    )
     assert_same_rows(once.drop("n_rows").collect(), twice.drop("n_rows").collect())
 
 

@@ -70,10 +70,18 @@ def damaged(text, chance):
 def test_arguments_are_read_as_a_standard_json_parser_reads_them(spark, data_folder):
     chance = random.Random(1)
     long_text = json.dumps({"filter": {"zone": 'ab"\\' * 50_000}})
-    texts = [*JSON_TEXTS, long_text, *(damaged(chance.choice(JSON_TEXTS[-2:]), chance) for _ in range(4_000))]
-    folder = data_folder(sql_statements=[{"statement_id": n, "args": t} for n, t in enumerate(texts)])
+    texts = [
+        *JSON_TEXTS,
+        long_text,
+        *(damaged(chance.choice(JSON_TEXTS[-2:]), chance) for _ in range(4_000)),
+    ]
+    folder = data_folder(
+        sql_statements=[{"statement_id": n, "args": t} for n, t in enumerate(texts)]
+    )
     found = nested.statement_arguments(spark, folder).collect()
-    assert {texts[row[0]]: row[1:] for row in found} == {text: read_arguments(text) for text in texts}
+    assert {texts[row[0]]: row[1:] for row in found} == {
+        text: read_arguments(text) for text in texts
+    }
 
 
 def test_arguments_of_the_generated_statements(spark, medium_data):
@@ -103,7 +111,17 @@ def name_forms(name):
 
 
 def test_application_names_follow_full_unicode_case_rules(spark, medium_data, data_folder):
-    names = [None, "", "  ", "\tstraße  ǆ ", "ΟΔΟΣ Σ", "İi", "ﬃ" * 20, "🙂 e\u0301", "Norl  Notebook"]
+    names = [
+        None,
+        "",
+        "  ",
+        "\tstraße  ǆ ",
+        "ΟΔΟΣ Σ",
+        "İi",
+        "ﬃ" * 20,
+        "🙂 e\u0301",
+        "Norl  Notebook",
+    ]
     odd_data = data_folder(spark_apps=[{"app_id": repr(name), "app_name": name} for name in names])
     for folder in (medium_data, odd_data):
         apps = read_table(spark, folder, "spark_apps").collect()

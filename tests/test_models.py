@@ -32,15 +32,21 @@ def test_run_times_are_predicted_better_than_by_input_size_alone(spark, request,
 
     stored = tmp_path / "statement_runtime_model"
     assert PipelineModel.load(str(stored / "model")).stages
-    assert spark.read.parquet(str(stored / "metrics")).first() == (len(scored), pytest.approx(error))
+    assert spark.read.parquet(str(stored / "metrics")).first() == (
+        len(scored), pytest.approx(error)
+    )
 
 
 @pytest.mark.parametrize(("data", "allowance"), [("medium_data", 1.1), ("large_data", 1.0)])
-def test_drops_are_predicted_as_well_as_by_keepalive_alone(spark, request, data, allowance, tmp_path):
+def test_drops_are_predicted_as_well_as_by_keepalive_alone(
+    spark, request, data, allowance, tmp_path
+):
     folder = request.getfixturevalue(data)
     connections = duckdb_over(folder).execute("""
-        SELECT conn_id, opened_at, CASE outcome WHEN 'dropped' THEN 1.0 WHEN 'closed' THEN 0 END AS y,
-               (isfinite(ping_interval) AND ping_interval > 0 AND use_java IS NOT TRUE) IS TRUE AS side
+        SELECT conn_id, opened_at,
+               CASE outcome WHEN 'dropped' THEN 1.0 WHEN 'closed' THEN 0 END AS y,
+               (isfinite(ping_interval) AND ping_interval > 0 AND use_java IS NOT TRUE) IS TRUE
+                   AS side
         FROM relay_connections LEFT JOIN session_requests USING (request_id)""").df()
     past = connections[connections.opened_at < CUTOFF].groupby("side").y
     later = connections[connections.opened_at >= CUTOFF]
@@ -62,7 +68,9 @@ def test_drops_are_predicted_as_well_as_by_keepalive_alone(spark, request, data,
     ("model", "ceiling"),
     [(models.statement_runtime_model, float("inf")), (models.connection_drop_model, 1)],
 )
-def test_predictions_are_in_range_and_ignore_later_labels(spark, awkward_data, data_folder, model, ceiling):
+def test_predictions_are_in_range_and_ignore_later_labels(
+    spark, awkward_data, data_folder, model, ceiling
+):
     tables = awkward_tables(seed=1)
     for statement in tables["sql_statements"]:
         if statement["submitted_at"] >= CUTOFF:

@@ -26,7 +26,9 @@ def test_a_scan_gets_its_filter_and_skips_the_bytes(spark, small_data):
 
 
 def test_bound_values_reach_the_scan(spark, small_data):
-    [pushed] = re.findall("PushedFilters.*", physical_plan(sql_text.statement_search(spark, small_data)))
+    [pushed] = re.findall(
+        "PushedFilters.*", physical_plan(sql_text.statement_search(spark, small_data))
+    )
     assert "EqualTo(status,ok)" in pushed and "GreaterThanOrEqual(submitted_at" in pushed
 
 
@@ -54,11 +56,19 @@ def test_files_are_parsed_and_payloads_cut_where_they_are_read(spark, small_data
 
 @pytest.mark.parametrize(
     ("strategy", "operator"),
-    [("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")],
+    [
+        ("broadcast", "BroadcastHashJoin"),
+        ("merge", "SortMergeJoin"),
+        ("shuffle_hash", "ShuffledHashJoin"),
+    ],
 )
-def test_the_chosen_join_strategy_is_followed_and_changes_no_row(spark, small_data, strategy, operator):
+def test_the_chosen_join_strategy_is_followed_and_changes_no_row(
+    spark, small_data, strategy, operator
+):
     chosen = joins.traffic_by_cluster_and_version(spark, small_data, strategy)
-    assert set(chosen.collect()) == set(joins.traffic_by_cluster_and_version(spark, small_data).collect())
+    assert set(chosen.collect()) == set(
+        joins.traffic_by_cluster_and_version(spark, small_data).collect()
+    )
     assert set(re.findall(r"\w+Join", physical_plan(chosen))) == {operator}
 
 

@@ -121,7 +121,14 @@ def test_a_lookup_refuses_joins_that_salting_would_falsify(readings):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_as_of_join_equals_a_search_of_all_pairs(spark, readings):
-    offers = [("hot", 3, 1), ("hot", 3, 2), ("hot", 10, 0), ("hot", None, 9), (None, 0, 3), ("k1", 5, 4)]
+    offers = [
+        ("hot", 3, 1),
+        ("hot", 3, 2),
+        ("hot", 10, 0),
+        ("hot", None, 9),
+        (None, 0, 3),
+        ("k1", 5, 4),
+    ]
     right = spark.createDataFrame(offers, "key STRING, since BIGINT, offer BIGINT")
 
     def latest(row):

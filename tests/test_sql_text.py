@@ -40,7 +40,9 @@ def test_a_failing_statement_leaves_no_views(spark, small_data, text, error):
 
 def test_a_view_of_the_caller_is_back_afterwards(spark, small_data):
     spark.range(1).createOrReplaceTempView("region")
-    counted = sql_text.run_sql(spark, "SELECT count(*) FROM IDENTIFIER(:t)", small_data, {"t": "region"})
+    counted = sql_text.run_sql(
+        spark, "SELECT count(*) FROM IDENTIFIER(:t)", small_data, {"t": "region"}
+    )
     assert counted.first()[0] == 5
     assert spark.table("region").columns == ["id"]
     spark.catalog.dropTempView("region")
@@ -51,7 +53,9 @@ def test_bound_values_are_only_data(spark, data_folder, fragment):
     common = {"status": "ok", "duration_ms": 500, "submitted_at": at()}
     texts = ["plain", f"a{fragment}b"]
     statements = [common | {"statement_id": n, "sql_text": text} for n, text in enumerate(texts)]
-    found = sql_text.statement_search(spark, data_folder(sql_statements=statements), fragment=fragment)
+    found = sql_text.statement_search(
+        spark, data_folder(sql_statements=statements), fragment=fragment
+    )
     assert [row.statement_id for row in found.collect()] == [1]
 
 

@@ -30,7 +30,9 @@ def garbled(spark):
         (text, chance.choice(numbers), at(microseconds=n), chance.choice([None, "", text]))
         for n, text in enumerate(texts)
     ]
-    return spark.createDataFrame(rows, "first STRING, number DOUBLE, time TIMESTAMP_NTZ, last STRING")
+    return spark.createDataFrame(
+        rows, "first STRING, number DOUBLE, time TIMESTAMP_NTZ, last STRING"
+    )
 
 
 @pytest.mark.parametrize("kind", ["csv", "json", "orc"])
@@ -65,7 +67,9 @@ def test_a_day_without_successes_vanishes_and_files_are_in_time_order(spark, dat
         {"statement_id": n, "submitted_at": at(days=day, hours=9 - n), "status": status}
         for n, (day, status) in enumerate(reports)
     ]
-    days = storage.statements_by_day_folder(spark, data_folder(sql_statements=statements), str(tmp_path))
+    days = storage.statements_by_day_folder(
+        spark, data_folder(sql_statements=statements), str(tmp_path)
+    )
     assert days.collect() == [(at(days=1).date(), 3, 2, at(days=1, hours=6))]
     for file in tmp_path.rglob("*.parquet"):
         times = pq.ParquetFile(file).read()["submitted_at"].to_pylist()
@@ -85,7 +89,9 @@ def test_replacing_or_reading_one_day_leaves_the_others_alone(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in physical_plan(one_day)
 
 
-def test_the_bucketed_table_is_replaced_by_a_rerun_and_spares_the_shuffle(spark, small_data, tmp_path):
+def test_the_bucketed_table_is_replaced_by_a_rerun_and_spares_the_shuffle(
+    spark, small_data, tmp_path
+):
     for _ in range(2):
         totals = storage.chunks_in_bucketed_table(spark, small_data, str(tmp_path))
     assert "Exchange" not in physical_plan(totals)

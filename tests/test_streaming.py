@@ -1,14 +1,15 @@
 """Streams fed by hand, stopped and resumed after every delivery, and broken off in mid-batch."""
 
+import itertools
 import json
-from itertools import count
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from relaylens.sources.folders import Folder
-from relaylens.streaming import forwarding, ingest, upserts, windows
+from relaylens.streaming import forwarding, ingest, outages, upserts, windows
 from relaylens.streaming.feeds import read_feed
 from relaylens.streaming.runs import StreamRun
 from relaylens.streaming.tables import MergedTable
@@ -20,7 +21,7 @@ class Rehearsal:
     """An inbox per table and one job folder."""
 
     def __init__(self, spark, folder):
-        self.spark, self.folder, self.numbers = spark, folder, count()
+        self.spark, self.folder, self.numbers = spark, folder, itertools.count()
         self.run = StreamRun(str(folder / "job"))
 
     def deliver(self, table, *rows):
@@ -102,7 +103,18 @@ def test_daily_totals_count_copies_once_and_leave_other_days_alone(stream, break
     assert files_of_first_day(table) == before != []
 
 
-def test_a_batch_that_the_checkpoint_has_not_recorded_changes_nothing_twice(stream, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "table", "make_row", "count"),
+    [
+        (upserts.keep_daily_traffic, "relay_chunks", chunk, "n_chunks"),
+        (windows.keep_hourly_traffic, "relay_chunks", chunk, "n_rows"),
+        (windows.keep_busy_spells, "sql_statements", statement, "n_statements"),
+        (upserts.keep_application_records, "sql_statements", statement, "n_reports"),
+    ],
+)
+def test_a_batch_stored_but_not_checkpointed_counts_once(
+    stream, monkeypatch, job, table, make_row, count
+):
     replace = MergedTable.replace
 
     def replace_then_stop(*arguments):
@@ -111,9 +123,9 @@ def test_a_batch_that_the_checkpoint_has_not_recorded_changes_nothing_twice(stre
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(MergedTable, "replace", replace_then_stop)
-        stream.after(upserts.keep_daily_traffic, "relay_chunks", chunk(0))
-    totals = stream.after(upserts.keep_daily_traffic, "relay_chunks")
-    assert totals == [(at().date(), "a", "up", 1, 1, at())]
+        stream.after(job, table, make_row(0))
+    totals = job(stream.deliver(table, make_row(1)), stream.run)
+    assert totals.select(count).collect() == [(2,)]
 
 
 def test_an_older_file_cannot_bring_deleted_profiles_back(stream):
@@ -151,7 +163,9 @@ def test_a_silent_application_goes_idle_and_still_counts_late_rows(stream):
 
 def test_a_late_statement_joins_two_spells_at_exactly_the_gap(stream):
     def spells(*statements):
-        return [row[1:] for row in stream.after(windows.keep_busy_spells, "sql_statements", *statements)]
+        return [
+            row[1:] for row in stream.after(windows.keep_busy_spells, "sql_statements", *statements)
+        ]
 
     assert len(spells(statement(1), statement(2, minutes=60))) == 2
     assert spells(statement(1), statement(3, minutes=30)) == [(at(), at(minutes=90), 3)]
@@ -163,12 +177,15 @@ def test_a_final_hour_is_published_once_and_ignores_later_rows(stream):
 
     assert hours(chunk(0), chunk(1, hours=2, microseconds=-1)) == []
     assert hours(chunk(2), chunk(3, hours=2)) == [(at(), 2, 2)]
-    assert hours(chunk(4), chunk(5, hours=1), chunk(6, hours=3)) == [(at(), 2, 2), (at(hours=1), 2, 2)]
+    published = hours(chunk(4), chunk(5, hours=1), chunk(6, hours=3))
+    assert published == [(at(), 2, 2), (at(hours=1), 2, 2)]
 
 
 def test_redeliveries_are_dropped_and_old_ids_forgotten(stream):
     def ids(*statements):
-        return [row[0] for row in stream.after(ingest.drop_redeliveries, "sql_statements", *statements)]
+        return [
+            row[0] for row in stream.after(ingest.drop_redeliveries, "sql_statements", *statements)
+        ]
 
     almost_an_hour = statement(2, hours=1, microseconds=-1)
     assert ids(statement(1), almost_an_hour) == [1, 2]
@@ -180,8 +197,9 @@ def test_redeliveries_are_dropped_and_old_ids_forgotten(stream):
 
 def test_pairs_are_found_whichever_feed_is_ahead_and_old_rows_forgotten(stream):
     def pairs(connections, statements):
-        feeds = stream.deliver("relay_connections", *connections), stream.deliver("sql_statements", *statements)
-        found = ingest.pair_with_early_statements(*feeds, stream.run).collect()
+        opened = stream.deliver("relay_connections", *connections)
+        sent = stream.deliver("sql_statements", *statements)
+        found = ingest.pair_with_early_statements(opened, sent, stream.run).collect()
         return sorted((row.conn_id, row.statement_id) for row in found)
 
     on_the_minute = statement(1, seconds=90)
@@ -224,3 +242,23 @@ def test_a_merged_table_drops_emptied_partitions_and_names_what_is_superseded(sp
     assert sorted(table.read(before=2).collect()) == [(0,), (2,), (5,)]
     assert json.loads((tmp_path / "commits" / "2").read_text()) == {"0": 0}
     assert table.superseded_folders() == [f"{tmp_path}/version=0/part=1"]
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        table.replace(["0"], spark.range(0), 0)
+
+
+def test_a_file_with_an_old_modification_time_is_still_taken(stream):
+    stream.after(ingest.store_chunks, "relay_chunks", chunk(0))
+    feed = stream.deliver("relay_chunks", chunk(1))
+    os.utime(stream.folder / "relay_chunks" / "1.parquet", (86_400, 86_400))
+    assert ingest.store_chunks(feed, stream.run).count() == 2
+
+
+def test_an_outage_ends_by_timeout_when_only_other_connections_ping(stream):
+    def found(*pings):
+        rows = [{"conn_id": key, "sent_at": at(minutes=n), "rtt_ms": rtt} for key, n, rtt in pings]
+        return stream.after(outages.report_outages, "relay_pings", *rows)
+
+    assert found((1, 0, None), (1, 2, None), (2, 0, None), (3, 0, None)) == []
+    assert found((2, 0.5, 9.0), (3, 5, 9.0), (4, 66, 9.0)) == [(3, at(), at(minutes=1), 1, True)]
+    assert found((4, 68, 9.0))[0] == (1, at(), at(minutes=3), 2, False)
+    assert stream.state().count() == 1
