@@ -1,5 +1,6 @@
 """Starting streaming queries so that they can be stopped and resumed at any point."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -20,6 +21,9 @@ LARGE_STATE = {
 # For output that waits for the watermark: publish it without waiting for further rows as well.
 PUBLISH_AT_ONCE = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
+# Keeps jobs that start in different threads from seeing each other's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -56,7 +60,7 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint"))
         # A query takes its own copy of the settings when it starts.
-        with scoped_settings(spark, self.settings):
+        with _STARTING, scoped_settings(spark, self.settings):
             query = writer.start()
         try:
             query.awaitTermination()

@@ -28,16 +28,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
-    """Check names, types and rows against the job's SQL, and return the number of rows."""
+def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
+    assert_rows_match_sql(result.dtypes, result.collect(), job, data_dir)
+
+
+def assert_rows_match_sql(columns: list[tuple], rows: list, job: Job, data_dir: str) -> None:
+    """Check column names, types and rows against the job's SQL."""
     with duckdb_over(data_dir) as connection:
         stated = connection.sql(duckdb_sql(job))
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in stated.types]
-        columns = list(zip(stated.columns, types))
-        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        expected = stated.fetchall()
-    assert_same_rows(result.collect(), expected)
-    return len(expected)
+        stated_columns = list(zip(stated.columns, types))
+        assert columns == stated_columns, f"{columns} != {stated_columns}"
+        assert_same_rows(rows, stated.fetchall())
 
 
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:

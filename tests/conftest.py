@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from relaylens.operators.skew import PIECE_ROWS_SETTING
 from relaylens.session import build_session, scoped_settings
 from tests.awkward import awkward_tables
+from tests.settings import AS_IF_LARGE, IN_NEW_YORK
 from tests.tables import write_tables
 
 
@@ -12,6 +12,8 @@ from tests.tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,18 +56,11 @@ def data_folder(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths of huge ones: no broadcasts, many tasks, groups cut."""
-    settings = {
-        PIECE_ROWS_SETTING: "8",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def in_new_york(spark):
-    """A session zone whose clocks skip an hour on 2025-03-09."""
-    with scoped_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with scoped_settings(spark, IN_NEW_YORK):
         yield

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from relaylens.catalog import all_jobs
 from relaylens.jobs.credentials import parse_entries
 from relaylens.operators import joins as join_operators
 from relaylens.operators.chunks import split_payloads
@@ -12,8 +11,6 @@ from relaylens.plans.explain import physical_plan
 from relaylens.queries import joins, nested, ordering, rows, scalars, sql_text, storage
 from relaylens.sources.tables import read_table
 
-BATCH_JOBS = [job for job in all_jobs().values() if ".streaming." not in job.__module__]
-
 
 def job_name(job):
     return job.__name__
@@ -95,10 +92,3 @@ def test_groups_are_trimmed_before_the_shuffle(spark, small_data, job):
 def test_pages_avoid_a_full_sort(spark, small_data, job):
     plan = physical_plan(job(spark, small_data))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", BATCH_JOBS, ids=job_name)
-def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, small_data, job):
-    plan = physical_plan(job(spark, small_data))
-    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython\b", plan)

@@ -1,35 +1,51 @@
-"""Every job that has SQL must return exactly what DuckDB computes with it."""
+"""Every job on three sets of tables. One that has SQL must return what DuckDB computes with it.
 
-import pytest
-
-from relaylens.catalog import all_jobs, duckdb_sql
-from tests.compare import assert_matches_sql
-
-
-def each(jobs):
-    return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
-
-
-each_job_with_sql = each(filter(duckdb_sql, all_jobs().values()))
-each_job_without_sql = each(job for job in all_jobs().values() if not duckdb_sql(job))
+Small jobs mostly wait for planning, so they run side by side, each on a session of its own.
+"""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 
-@each_job_with_sql
-def test_on_generated_tables(spark, medium_data, job):
-    assert assert_matches_sql(job(spark, medium_data), job, medium_data) > 0
-
-
-@each_job_with_sql
-@pytest.mark.usefixtures("as_if_large", "in_new_york")
-def test_on_awkward_tables_with_hot_groups_cut(spark, awkward_data, job):
-    assert assert_matches_sql(job(spark, awkward_data), job, awkward_data) > 0
-
-
-@each_job_with_sql
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), job, empty_data)
-
+import pytest
 
-@each_job_without_sql
-def test_other_jobs_make_nothing_of_empty_tables(spark, empty_data, job):
-    assert job(spark, empty_data).collect() == []
+from relaylens.catalog import all_jobs, duckdb_sql
+from relaylens.plans.explain import physical_plan
+from tests.compare import assert_rows_match_sql
+from tests.settings import AS_IF_LARGE, IN_NEW_YORK
+
+SCENARIOS = {"medium_data": {}, "awkward_data": AS_IF_LARGE | IN_NEW_YORK, "empty_data": {}}
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Starts the jobs of all selected tests, and maps each to its future result and rows."""
+
+    def run(job, data_dir, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        result = job(session, data_dir)
+        return result, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (job, data): pool.submit(run, job, request.getfixturevalue(data), SCENARIOS[data])
+        for job, data in ((case["job"], case["data"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", all_jobs().values(), ids=list(all_jobs()))
+@pytest.mark.parametrize("data", SCENARIOS)
+def test_result(request, outcomes, data, job):
+    result, rows = outcomes[job, data].result()
+    assert not re.search(
+        r"CartesianProduct|NestedLoopJoin|BatchEvalPython\b", physical_plan(result)
+    )
+    if data != "empty_data":
+        assert rows
+    if duckdb_sql(job):
+        assert_rows_match_sql(result.dtypes, rows, job, request.getfixturevalue(data))
+    elif data == "empty_data":
+        assert rows == []
