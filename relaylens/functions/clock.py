@@ -31,8 +31,8 @@ def day_of(time: ColumnOrName) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in microseconds."""
-    elapsed_seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (elapsed_seconds * MICROS_PER_SECOND).cast("long")
+    elapsed = as_column(end) - as_column(start)
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_micros(time: ColumnOrName) -> Column:

@@ -30,6 +30,7 @@ _COSTLY_CLAUSES = ("join", "group by")
 # Predictions stay between a microsecond and a few thousand years, whatever the inputs.
 _LOG_MS_RANGE = (-7.0, 32.0)
 _PROBABILITY_RANGE = (1e-6, 1 - 1e-6)
+_SCORE_PLACES = 6
 # How many connections' worth of evidence hold each effect at zero until the data says otherwise.
 _DROP_PRIOR_WEIGHT = 8.0
 _FEATURE_SLOTS = 4_096
@@ -53,7 +54,7 @@ def statement_runtime_model(
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         regression = LinearRegression(solver="normal", regParam=1e-3)
         model = _fit_and_store(Pipeline(stages=[assembler, regression]), training, folder)
-        scored = model.transform(later).withColumn("log_ms", _clamp("prediction", _LOG_MS_RANGE))
+        scored = model.transform(later).withColumn("log_ms", _settle("prediction", _LOG_MS_RANGE))
 
     stored = write_table(
         scored.select("statement_id", F.exp("log_ms").alias("predicted_ms"), "duration_ms"),
@@ -86,7 +87,7 @@ def connection_drop_model(
     )
     model = _fit_and_store(Pipeline(stages=[hasher, regression]), counts, folder)
 
-    probability = _clamp(vector_to_array(F.col("probability"))[1], _PROBABILITY_RANGE)
+    probability = _settle(vector_to_array(F.col("probability"))[1], _PROBABILITY_RANGE)
     scored = model.transform(examples.where(~F.col("is_past")))
     stored = write_table(
         scored.select("conn_id", probability.alias("drop_probability"), "label"),
@@ -164,9 +165,10 @@ def _fit_and_store(pipeline: Pipeline, training: DataFrame, folder: str) -> Pipe
     return PipelineModel.load(f"{folder}/model")
 
 
-def _clamp(value: Column | str, bounds: tuple[float, float]) -> Column:
+def _settle(value: Column | str, bounds: tuple[float, float]) -> Column:
+    """Keep a score in bounds, and drop the last digits, which vary with the order of summing."""
     low, high = bounds
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.round(F.least(F.greatest(value, F.lit(low)), F.lit(high)), _SCORE_PLACES)
 
 
 def _report(scored: DataFrame, folder: str, **metrics: Column) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from relaylens.functions.columns import bind
 from relaylens.functions.numbers import or_zero, quotient, quotient_up
 from relaylens.operators.joins import lookup
 from relaylens.operators.user_code import portable
@@ -23,7 +24,6 @@ READ_SIZE = 65_536
 # A stored part spans this many positions: at most 128 MiB of full reads.
 PART_CHUNKS = 2_048
 
-_CHUNKS_PER_CUT = 32
 _DIGESTS_PER_BATCH = 1_024
 
 
@@ -36,14 +36,16 @@ def split_payloads(
     """
     if size < 1:
         raise ValueError("The chunk size must be at least one byte")
-    # Spark copies a binary value each time it is read, so long payloads are first cut coarsely.
-    span = min(size * _CHUNKS_PER_CUT, 2**31 - 1)
-    spans = payloads.where(F.col(payload).isNotNull()).select(
-        *keys, F.posexplode(_cut(F.col(payload), span)).alias("_span_no", "_span")
-    )
-    chunks = spans.select("*", F.posexplode(_cut(F.col("_span"), size)).alias("_place", "chunk"))
-    seq = F.col("_span_no").cast("long") * _CHUNKS_PER_CUT + F.col("_place")
-    return chunks.select(*keys, seq.alias("seq"), "chunk")
+
+    def cut(data: Column) -> Column:
+        last = F.greatest(quotient_up(F.length(data), size) - 1, F.lit(0)).cast("int")
+        numbers = F.sequence(F.lit(0), last)
+        return F.transform(numbers, lambda n: F.substring(data, n * size + 1, size))
+
+    # Unbound, the whole payload would be copied out of its row once for every chunk.
+    chunks = F.posexplode(bind(F.col(payload), cut)).alias("seq", "chunk")
+    numbered = payloads.where(F.col(payload).isNotNull()).select(*keys, chunks)
+    return numbered.withColumn("seq", F.col("seq").cast("long"))
 
 
 def assemble_parts(
@@ -120,11 +122,6 @@ def _is_end(chunk: Column) -> Column:
     return chunk == F.lit(b"")
 
 
-def _cut(data: Column, size: int) -> Column:
-    last = F.greatest(quotient_up(F.length(data), size) - 1, F.lit(0)).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda n: F.substring(data, n * size + 1, size))
-
-
 def _parts_up_to_the_end(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The parts that do not lie wholly after their stream's end mark, with ``is_whole``."""
     part_no = F.col("part_no")

@@ -129,7 +129,7 @@ def with_each_option(rows: DataFrame, options: DataFrame, identity: Sequence[str
     """
     if fits_broadcast(options):
         listed = options.agg(F.collect_list(F.struct(*options.columns))).scalar()
-        return rows.withColumn("_options", listed).select(*rows.columns, F.inline("_options"))
+        return rows.select("*", F.inline(listed))
     tiles = shuffle_partitions(rows.sparkSession)
     dealt = options.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     tiled = rows.withColumn("_tile", F.pmod(F.hash(*identity), tiles))

@@ -131,8 +131,9 @@ class Salts:
 def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """A uniform sample of distinct points, ``_SAMPLES_PER_PIECE`` for each piece wanted.
 
-    A filter on the hash thins the rows; being deterministic, it is pushed below any ``distinct``
-    in ``rows``. The rest compete for a fixed number of slots, so no row count is needed.
+    A filter on the hash thins the rows, and the rest compete for a fixed number of slots, so no row
+    count is needed. Copies cannot change a minimum, so Spark skips a ``distinct`` that ends
+    ``rows`` and reads only the key and order columns.
     """
     spark = rows.sparkSession
     piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
@@ -142,7 +143,7 @@ def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return (
         rows.where(F.pmod(ticket, thinning) == 0)
         .groupBy(F.pmod(F.shiftright(ticket, 32), slots))
-        .agg(F.min_by(_point(keys, order), ticket).alias("point"))
+        .agg(F.min(F.struct(ticket, _point(keys, order).alias("point")))["point"].alias("point"))
     )
 
 

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.columns import ColumnOrName
 from relaylens.functions.numbers import finite
+from relaylens.session import shuffle_partitions
 
 # 2^14 hashes: exact up to that many values, then a standard error of 0.8%, in 128 KiB.
 _SKETCH_BITS = 14
 # A frequent-items sketch with m counters errs by at most 3.5 / m of all rows.
 _COUNTERS_PER_ERROR = 3.5
-_SKETCH_SHARDS = 64
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in no more tasks than keep the cluster busy.
+
+    One task merges the sketches that all others made of a group, so their number must follow the
+    size of the cluster and not the number of files.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -48,20 +58,11 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     error = share / 4
     counters, most_reported = int(2 * _COUNTERS_PER_ERROR / error), int(2 / share) + 1
-    accumulate = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
-    combine = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
-    # Merging in two steps spares one task from receiving a sketch from every other.
-    shards = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.spark_partition_id() % _SKETCH_SHARDS)
-        .agg(accumulate.alias("sketch"), F.count("*").alias("n_rows"))
-    )
-    # Without a grouping key, a task that has no sketch would fail to pass on its empty state.
-    everything = shards.groupBy(F.lit(True))
-    merged = everything.agg(combine.alias("sketch"), F.sum("n_rows").alias("n_rows"))
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most_reported), F.lit(counters))
     return (
-        merged.select("n_rows", F.inline(top))
+        for_sketching(rows.where(F.col(column).isNotNull()))
+        .agg(top.alias("top"), F.count("*").alias("n_rows"))
+        .select("n_rows", F.inline("top"))
         .where(F.col("count") >= (share - error) * F.col("n_rows"))
         .select(F.col("item").alias(column), F.col("count").alias("approx_rows"))
     )

@@ -173,23 +173,25 @@ class NthKnown(Measure):
         self.n = n
 
     def within(self, rows):
-        return self._nth(self.n, rows)
+        return self._first_n(self.value, rows)[self.n - 1]
 
     def contribution(self, rows):
-        return F.array(*(self._nth(place, rows) for place in range(1, self.n + 1)))
+        return self._first_n(self.value, rows)
 
     def summary(self, contribution, position):
-        return F.array_compact(F.first(contribution))
+        known = F.array_compact(F.first(contribution))
+        return F.when(F.size(known) > 0, known)
 
     def carry(self, summary, slices):
-        leaders = F.collect_list(summary).over(slices.rowsBetween(_START, _END))
-        return F.get(F.flatten(leaders), self.n - 1)
+        return F.get(F.flatten(F.array_compact(self._first_n(summary, slices))), self.n - 1)
 
     def result(self, within, carry):
         return F.coalesce(carry, within)
 
-    def _nth(self, place: int, rows: WindowSpec) -> Column:
-        return F.nth_value(self.value, place, True).over(rows.rowsBetween(_START, _END))
+    def _first_n(self, value: Column, window: WindowSpec) -> Column:
+        """The first ``n`` non-null values, padded with nulls."""
+        whole = window.rowsBetween(_START, _END)
+        return F.array(*(F.nth_value(value, n + 1, True).over(whole) for n in range(self.n)))
 
 
 class MovingMean(Measure):

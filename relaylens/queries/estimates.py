@@ -7,6 +7,7 @@ from relaylens.functions.clock import day_of, micros_between
 from relaylens.operators.summaries import (
     distinct_sketch,
     estimated_count,
+    for_sketching,
     frequent_values,
     with_trailing_estimate,
 )
@@ -20,7 +21,7 @@ _RANK_ACCURACY = 10_000
 def estimated_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's active connections, and the applications of its trailing week."""
     daily = (
-        read_chunks(spark, data_dir)
+        for_sketching(read_chunks(spark, data_dir))
         .groupBy(day_of("read_at").alias("read_day"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -37,7 +38,7 @@ def estimated_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = micros_between("read_at", "shipped_at")
     quantiles = F.percentile_approx(delay, list(_DELAY_SHARES.values()), _RANK_ACCURACY)
     return (
-        read_chunks(spark, data_dir)
+        for_sketching(read_chunks(spark, data_dir))
         .groupBy(day_of("read_at").alias("read_day"))
         .agg(
             F.count("*").alias("n_rows"),

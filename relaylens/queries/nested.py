@@ -49,9 +49,14 @@ def effective_options(spark: SparkSession, data_dir: str) -> DataFrame:
     named = F.filter("configs", lambda option: option["conf_name"].isNotNull())
     latest = F.map_from_entries(last_per_key(named, "conf_name"))
     in_force = F.map_filter(latest, lambda _, value: value.isNotNull())
-    requests = read_table(spark, data_dir, "session_requests").withColumn("in_force", in_force)
-    return requests.withColumn("n_settings", F.size("in_force").cast("long")).select(
-        "request_id", F.explode("in_force").alias("conf_name", "conf_value"), "n_settings"
+    # A plain explode would add a test for emptiness that builds each map two more times.
+    return (
+        read_table(spark, data_dir, "session_requests")
+        .withColumn("in_force", in_force)
+        .withColumn("n_settings", F.size("in_force").cast("long"))
+        .select("*", F.explode_outer("in_force").alias("conf_name", "conf_value"))
+        .where(F.col("conf_name").isNotNull())
+        .select("request_id", "conf_name", "conf_value", "n_settings")
     )
 
 

@@ -120,7 +120,8 @@ def slow_statements_in_dropped_sessions(
     lookups, because Spark would turn subqueries there into joins that a hot key overloads.
     """
     timed = distinct_statements(spark, data_dir, "app_id", "request_id", "duration_ms").where(
-        F.col("duration_ms").isNotNull()
+        # With all null checks made here, both uses of these rows share one scan and one shuffle.
+        "app_id IS NOT NULL AND request_id IS NOT NULL AND duration_ms IS NOT NULL"
     )
     is_large = read_table(spark, data_dir, "spark_apps").where(
         (F.col("app_id") == F.col("mean.app_id").outer()) & (F.col("executors") >= least_executors)

@@ -33,24 +33,13 @@ class Forwarder:
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         """Starts from the tables as they were before this batch, so it can stop and run again."""
-        touched = self.cursors.partitions_of(batch)
-        cursors = self.cursors.read(touched, before=batch_id)
-        pool = self.held.read(touched, before=batch_id).unionByName(batch)
-        seq = F.col("seq")
-        passes = (seq >= F.col("start")) & (seq < F.col("stop"))
-        waits = (seq > F.col("stop")) & ~F.col("ended")
-        with cached(_moves(pool, cursors)) as moves:
-            # Filling the cache gives the lookup's size check a true figure.
-            moves.count()
-            with cached(lookup(pool.distinct(), moves, STREAM_KEY, ["seq"], "inner")) as routed:
-                passing = routed.where(passes).sortWithinPartitions(CHUNK_KEY)
-                self.forwarded.append(passing, batch_id)
-                self.held.replace(touched, routed.where(waits).select(batch.columns), batch_id)
-                progress = routed.groupBy(STREAM_KEY).agg(
-                    sum_if(passes, F.length("chunk")).alias("n_bytes"),
-                    F.count_if(waits).alias("n_waiting"),
-                )
-                self.cursors.replace(touched, _moved_cursors(moves, progress), batch_id)
+        with cached(batch):
+            touched = self.cursors.partitions_of(batch)
+            pool = self.held.read(touched, before=batch_id).unionByName(batch)
+            with cached(_moves(pool, self.cursors.read(touched, before=batch_id))) as moves:
+                # Filling the cache gives the lookup's size check a true figure.
+                moves.count()
+                self._store(pool, moves, touched, batch_id)
 
     def stream_states(self) -> DataFrame:
         """Each stream's progress, and whether it has ended, is waiting for a chunk, or is open."""
@@ -63,6 +52,20 @@ class Forwarder:
             "n_waiting",
         )
 
+    def _store(self, pool: DataFrame, moves: DataFrame, touched: list[str], batch_id: int) -> None:
+        """Forward the chunks that a cursor passes, hold those ahead of it, and drop the rest."""
+        seq = F.col("seq")
+        passes = (seq >= F.col("start")) & (seq < F.col("stop"))
+        waits = (seq > F.col("stop")) & ~F.col("ended")
+        with cached(lookup(pool.distinct(), moves, STREAM_KEY, ["seq"], "inner")) as routed:
+            self.forwarded.append(routed.where(passes).sortWithinPartitions(CHUNK_KEY), batch_id)
+            self.held.replace(touched, routed.where(waits).select(pool.columns), batch_id)
+            progress = routed.groupBy(STREAM_KEY).agg(
+                sum_if(passes, F.length("chunk")).alias("n_bytes"),
+                F.count_if(waits).alias("n_waiting"),
+            )
+            self.cursors.replace(touched, _moved_cursors(moves, progress), batch_id)
+
 
 def forward_in_order(chunks: DataFrame, run: StreamRun) -> DataFrame:
     """Append each chunk to the ``forwarded`` table once all before it are there."""

@@ -1,7 +1,7 @@
 """Parquet tables that a ``foreachBatch`` function changes exactly once per batch."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +22,18 @@ def id_partition(column: str) -> Column:
 
 
 class AppendedTable:
-    """Each batch writes a folder of its own, so a repeated batch replaces only its own rows."""
+    """Each batch writes a folder of its own, and does so again only if it did not finish."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.select(self._schema.names).write.mode("overwrite")
-        writer.parquet(f"{self._path}/batch={batch_id}")
+        if not self._folder.has(f"batch={batch_id}/_SUCCESS"):
+            writer = rows.select(self._schema.names).write.mode("overwrite")
+            writer.parquet(f"{self._folder.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        paths = [self._path] if Folder(self._spark, self._path).has("batch=0") else []
+        paths = [self._folder.path] if self._folder.has("batch=0") else []
         return self._spark.read.schema(self._schema).parquet(*paths).select(self._schema.names)
 
 
@@ -89,19 +90,14 @@ class MergedTable:
         """Make ``rows`` the whole content of the table."""
         self.replace(self._versions(), rows, batch_id)
 
-    def merge(
-        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the touched partitions by ``combine`` of their rows and the changes together."""
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace(touched, combine(self.read(touched).unionByName(changes)), batch_id)
-
     def upsert(
         self, changes: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str]
     ) -> None:
         """Keep, for each key, the stored or changed row that comes last in ``order``."""
-        self.merge(changes, batch_id, lambda rows: latest_per_key(rows, keys, order))
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            together = self.read(touched).unionByName(changes)
+            self.replace(touched, latest_per_key(together, keys, order), batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a repeat of its last batch needs.

@@ -6,10 +6,12 @@ import pytest
 
 from relaylens.jobs.credentials import parse_entries
 from relaylens.operators import joins as join_operators
+from relaylens.operators import skew
 from relaylens.operators.chunks import split_payloads
 from relaylens.plans.explain import physical_plan
 from relaylens.queries import joins, nested, ordering, rows, scalars, sql_text, storage
-from relaylens.sources.tables import read_table
+from relaylens.sources.schemas import CHUNK_KEY
+from relaylens.sources.tables import distinct_chunks, read_table
 
 
 def job_name(job):
@@ -92,3 +94,9 @@ def test_groups_are_trimmed_before_the_shuffle(spark, small_data, job):
 def test_pages_avoid_a_full_sort(spark, small_data, job):
     plan = physical_plan(job(spark, small_data))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_the_sample_for_cut_points_skips_the_removal_of_copies_and_the_bytes(spark, small_data):
+    chunks = distinct_chunks(spark, small_data, "app_id", "n_bytes")
+    plan = physical_plan(skew._sample(chunks, ["app_id"], CHUNK_KEY), "simple")
+    assert plan.count("Exchange") == 1 and "chunk#" not in plan
