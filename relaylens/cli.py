@@ -61,7 +61,13 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             metavar="NAME=VALUE",
             help="an option of the job, or a :NAME in the SQL; VALUE is JSON or plain text",
         )
-    return parser.parse_args(argv)
+
+    arguments = parser.parse_args(argv)
+    if "job" in arguments:
+        job = (catalog.all_jobs() | catalog.live_jobs())[arguments.job]
+        if unknown := dict(arguments.set).keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    return arguments
 
 
 def _assignment(text: str) -> tuple[str, object]:

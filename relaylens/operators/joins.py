@@ -32,6 +32,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
+    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"Cast {keys} to the same types on both sides; salts depend on them")
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
     salts = Salts.sampled_from(facts, keys, identity)

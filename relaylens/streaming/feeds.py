@@ -76,11 +76,11 @@ class Replay:
 
         Only a table with too few files for that is copied into deliveries first.
         """
-        path = table_path(self._data_dir, table)
-        n_files = len(self._read(table).inputFiles())
-        if n_files < DELIVERIES:
+        share = len(self._read(table).inputFiles()) // DELIVERIES
+        if not share or Folder(self._spark, self._folder).has("replay"):
             return self.on_schedule(job, **{table: otherwise})
-        feed = read_feed(self._spark, table, path, maxFilesPerTrigger=str(n_files // DELIVERIES))
+        options = {"maxFilesPerTrigger": str(share), "recursiveFileLookup": "false"}
+        feed = read_feed(self._spark, table, table_path(self._data_dir, table), **options)
         return job(feed, self._run_for(table))
 
     def _deliveries(self, table: str, schedule: Schedule) -> Iterator[DataFrame]:

@@ -19,6 +19,7 @@ from relaylens.streaming.tables import AppendedTable
 _DISORDER = f"{DISORDER_MINUTES} minutes"
 _OWNER_COLUMNS = ["cluster_id", "account_id", "cloud_region"]
 
+_ADAPTIVE = {"spark.sql.adaptive.streaming.stateless.enabled": "true"}
 # Where no output waits for the watermark, forgetting can wait for the next batch that has rows.
 _RECENT_STATE = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _JOIN_STATE = _RECENT_STATE | {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
@@ -45,14 +46,16 @@ def drop_redeliveries(statements: DataFrame, run: StreamRun) -> DataFrame:
 def add_owners(statements: DataFrame, run: StreamRun, inventory_dir: str) -> DataFrame:
     """Append each statement with its cluster, account and region from ``inventory_dir``.
 
-    The query has no state, so adaptive execution splits a hot application in each batch.
+    Since Spark 4.1 a query without state runs adaptively: each batch broadcasts the inventory if
+    it is small, and otherwise splits the hot applications.
     """
     apps, clusters = (
         read_table(statements.sparkSession, inventory_dir, name)
         for name in ("spark_apps", "compute_clusters")
     )
     owners = with_owners(apps, clusters).select("app_id", *_OWNER_COLUMNS)
-    return run.append(statements.join(owners, "app_id", "left"), "statements")
+    enriched = statements.join(owners, "app_id", "left")
+    return run.preferring(_ADAPTIVE).append(enriched, "statements")
 
 
 def pair_with_early_statements(

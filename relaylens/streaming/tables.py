@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from relaylens.functions.numbers import quotient
 from relaylens.operators.ranking import latest_per_key
 from relaylens.plans.lineage import cached
+from relaylens.plans.sizing import fits_broadcast
 from relaylens.sources.folders import Folder
 
 _IDS_PER_RANGE = 65_536
@@ -53,6 +54,9 @@ class MergedTable:
         self._spark, self._path, self._schema = spark, path, schema
         self._partition = F.lit(partition).cast("string").alias("part")
         self._commits = Folder(spark, f"{path}/commits")
+        self._known = max(
+            (int(name) for name in self._commits.names() if name.isdigit()), default=-1
+        )
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -71,8 +75,8 @@ class MergedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
-        last = max(self._committed(), default=-1)
-        if batch_id < last:
+        last = self._last_batch()
+        if batch_id not in (last, last + 1):
             raise RuntimeError(f"{self._path} is at batch {last}; it belongs to another checkpoint")
         if batch_id == last:
             # Stateful steps save their state only when their output is read.
@@ -104,7 +108,7 @@ class MergedTable:
 
         They are left for a retention job to remove once no reader is using them.
         """
-        last = max(self._committed(), default=0)
+        last = self._last_batch()
         needed = {*self._versions().items(), *self._versions(before=last).items()}
         return [
             self._version_path(partition, version)
@@ -113,12 +117,15 @@ class MergedTable:
             if version < last and (partition, version) not in needed
         ]
 
-    def _committed(self) -> list[int]:
-        return [int(name) for name in self._commits.names() if name.isdigit()]
+    def _last_batch(self) -> int:
+        """Batches commit in order from 0, so the ever longer list of commits is read only once."""
+        while self._commits.has(str(self._known + 1)):
+            self._known += 1
+        return self._known
 
     def _versions(self, before: int | None = None) -> dict[str, int]:
-        batches = [batch for batch in self._committed() if before is None or batch < before]
-        return json.loads(self._commits.read_text(str(max(batches)))) if batches else {}
+        batch = self._last_batch() if before is None else min(self._last_batch(), before - 1)
+        return json.loads(self._commits.read_text(str(batch))) if batch >= 0 else {}
 
     def _version_folder(self, version: int) -> Folder:
         return Folder(self._spark, f"{self._path}/version={version}")
@@ -145,8 +152,12 @@ class KeyLedger:
             return rows
         paths = [f"{self._folder.path}/{self._day}={day}" for day in recorded]
         schema = rows.select(*self._keys, F.lit(0).cast("long").alias("batch")).schema
-        seen = self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-        return rows.join(seen.where(F.col("batch") < batch_id), self._keys, "left_anti")
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        seen = reader.parquet(*paths).where(F.col("batch") < batch_id)
+        if fits_broadcast(wanted := rows.select(self._keys)):
+            # A small batch picks its keys out of the ledger, which then needs no shuffle.
+            seen = seen.join(F.broadcast(wanted), self._keys, "left_semi")
+        return rows.join(seen, self._keys, "left_anti")
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """File the keys of a batch's unseen rows; a repeated batch replaces its own entries."""

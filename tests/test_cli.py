@@ -41,7 +41,10 @@ def test_following_an_inbox_resumes_where_it_stopped(spark, tmp_path, capsys):
     assert "12.5" in capsys.readouterr().out
 
 
-def test_an_option_without_a_value_is_refused(capsys):
+@pytest.mark.parametrize(
+    ("option", "complaint"), [("size", "expected NAME=VALUE"), ("sise=3", "has no option sise")]
+)
+def test_a_bad_option_is_refused_before_a_session_starts(capsys, option, complaint):
     with pytest.raises(SystemExit):
-        cli.parse_arguments(["run", "payload_chunks", "--data", "d", "--set", "size"])
-    assert "expected NAME=VALUE" in capsys.readouterr().err
+        cli.parse_arguments(["run", "payload_chunks", "--data", "d", "--set", option])
+    assert complaint in capsys.readouterr().err

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from relaylens.functions.clock import period_start
 from relaylens.functions.numbers import quotient
 from relaylens.operators import joins, windows
-from relaylens.operators.ranking import with_ranks
-from relaylens.operators.sequences import join_in_order, numbers_between
+from relaylens.operators.ranking import contenders, page, with_ranks
+from relaylens.operators.sequences import join_in_order, numbers_between, with_trailing_sums
 from relaylens.operators.skew import Salts, Slices
 from relaylens.plans.explain import physical_plan
 from relaylens.session import scoped_settings
@@ -117,6 +118,8 @@ def test_salted_lookups_equal_plain_joins(spark, readings, how):
 def test_a_lookup_refuses_joins_that_salting_would_falsify(readings):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(readings, readings, ["key"], ["id"], "full")
+    with pytest.raises(TypeError, match="same types"):
+        joins.lookup(readings, readings.select(F.col("time").cast("int")), ["time"], ["id"])
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -153,3 +156,23 @@ def test_numbers_run_on_across_blocks(spark):
     spans = spark.createDataFrame([(-3, 9_000), (5, 4), (None, None)], "first BIGINT, last BIGINT")
     numbers = numbers_between(spans, "first", "last", "n").collect()
     assert sorted(row.n for row in numbers) == list(range(-3, 9_001))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_trailing_sums_equal_a_range_frame(readings):
+    timed = readings.withColumn("at", period_start("time", 1))
+    frame = Window.partitionBy("key").orderBy("time").rangeBetween(-3, 0)
+    assert_same_rows(
+        with_trailing_sums(timed, ["key"], "at", ["id"], 3, {"sum": F.col("value")}).collect(),
+        timed.select("*", F.coalesce(F.sum("value").over(frame), F.lit(0))).collect(),
+    )
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("count", [1, 45, 399, 1_000])
+def test_contenders_include_the_whole_page_despite_ties_and_copies(readings, count, descending):
+    rows = readings.select("*", F.explode(F.lit([0] * 5))).drop("col")
+    order = [F.desc("time") if descending else F.asc("time"), "id"]
+    kept = contenders(rows, "time", "id", count, descending).distinct()
+    assert_same_rows(page(kept, order, count).collect(), page(readings, order, count).collect())
+    assert kept.count() <= 2 * count + 60

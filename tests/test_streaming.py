@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from relaylens.sources.folders import Folder
 from relaylens.streaming import forwarding, ingest, outages, upserts, windows
+from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import read_feed
 from relaylens.streaming.runs import StreamRun
 from relaylens.streaming.tables import MergedTable
@@ -262,3 +263,26 @@ def test_an_outage_ends_by_timeout_when_only_other_connections_ping(stream):
     assert found((2, 0.5, 9.0), (3, 5, 9.0), (4, 66, 9.0)) == [(3, at(), at(minutes=1), 1, True)]
     assert found((4, 68, 9.0))[0] == (1, at(), at(minutes=3), 2, False)
     assert stream.state().count() == 1
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    ids = F.when(F.col("id") % 1_000 == 0, F.col("id")).otherwise(-1)
+    thinned = thin_copies(spark.range(0, 100_000, 1, 2).select(ids.alias("id")), "id").collect()
+    assert {row.id for row in thinned} == {-1, *range(0, 100_000, 1_000)}
+    assert len(thinned) <= 110
+
+
+def test_a_hot_application_is_enriched_by_several_tasks(spark, stream, data_folder):
+    inventory = data_folder(spark_apps=[{"app_id": "hot", "cluster_id": "c"}])
+    for first in range(0, 40_000, 5_000):
+        rows = [statement(n, "hot" if n % 2 else str(n)) for n in range(first, first + 5_000)]
+        feed = stream.deliver("sql_statements", *rows)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    stored = ingest.add_owners(feed, stream.run.preferring(scaled_down), inventory)
+    per_file = stored.where("cluster_id = 'c'").groupBy("_metadata.file_name").count().collect()
+    assert len(per_file) > 2 and sum(count for _, count in per_file) == 20_000
