@@ -105,22 +105,21 @@ def join_ranges(
     low: str,
     high: str,
     cell_of: Callable[[Column], Column],
+    identity: Sequence[str],
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point with the ranges of its key that hold it, both ends included.
 
     ``cell_of`` maps values to whole numbers without changing their order. A range is listed under
     each cell that it touches, which turns a nested loop into an equi-join and spreads a hot key
-    over its cells. Cells about as wide as the ranges work best.
+    over its cells. Cells about as wide as the ranges work best; a crowded one is salted by the
+    points' ``identity``.
     """
     cells = F.sequence(cell_of(F.col(low)), cell_of(F.col(high)))
     listed = ranges.where(F.col(low) <= F.col(high)).withColumn("_cell", F.explode(cells))
-    return (
-        points.withColumn("_cell", cell_of(F.col(value)))
-        .join(listed, [*keys, "_cell"])
-        .where(F.col(value).between(F.col(low), F.col(high)))
-        .drop("_cell")
-    )
+    placed = points.withColumn("_cell", cell_of(F.col(value)))
+    candidates = lookup(placed, listed, [*keys, "_cell"], identity, "inner")
+    return candidates.where(F.col(value).between(F.col(low), F.col(high))).drop("_cell")
 
 
 def with_each_option(rows: DataFrame, options: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -28,8 +28,14 @@ def with_trailing_sums(
     """
     enters, reads, leaves = 1, 0, -1
     at, step, span = F.col("_at"), F.col("_step"), span_seconds * MICROS_PER_SECOND
-    timed = rows.withColumns({"_at": epoch_micros(time), "_step": F.lit(reads)})
-    slices = Slices.sampled_from(timed, keys, [at, -step, *identity])
+    timed = rows.withColumn("_at", epoch_micros(time))
+
+    def as_events(groups: DataFrame, steps: Column) -> DataFrame:
+        event_time = F.when(step == leaves, at + span).otherwise(at)
+        return groups.withColumn("_step", steps).withColumn("_at", event_time)
+
+    one_event_each = as_events(timed, F.pmod(F.hash(*identity), 3) - 1)
+    slices = Slices.sampled_from(one_event_each, keys, [at, -step, *identity])
 
     def subtract_totals(groups: DataFrame) -> DataFrame:
         """The total up to now, less the total before the span."""
@@ -45,12 +51,11 @@ def with_trailing_sums(
 
     def sweep(groups: DataFrame) -> DataFrame:
         """Each row enters one running total, reads it, and leaves it; that can be cut anywhere."""
-        steps = groups.withColumn("_step", F.explode(F.lit([enters, reads, leaves])))
-        events = steps.withColumn("_at", F.when(step == leaves, at + span).otherwise(at))
+        events = as_events(groups, F.explode(F.lit([enters, reads, leaves])))
         totals = {name: RunningSum(step * value) for name, value in sums.items()}
-        return over_slices(events, slices, totals).where(step == reads)
+        return over_slices(events, slices, totals).where(step == reads).drop("_step")
 
-    return slices.by_size(timed, subtract_totals, sweep).drop("_at", "_step")
+    return slices.by_size(timed, subtract_totals, sweep).drop("_at")
 
 
 def join_in_order(

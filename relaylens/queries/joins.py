@@ -148,7 +148,9 @@ def traffic_by_size_band(
     ranges = bands.toDF("band", "low", "high").fillna(_LONGEST_VALUE, "high")
     sizes = distinct_chunks(spark, data_dir, "n_bytes").groupBy("direction", "n_bytes").count()
     return (
-        join_ranges(sizes, ranges, "n_bytes", "low", "high", binary_digits)
+        join_ranges(
+            sizes, ranges, "n_bytes", "low", "high", binary_digits, ["direction", "n_bytes"]
+        )
         .groupBy("band", "direction")
         .agg(
             F.sum("count").alias("n_chunks"),
@@ -179,6 +181,7 @@ def statements_before_drops(
         low="lead_from",
         high="closed_at",
         cell_of=lambda time: period_number(time, max(lead_seconds, 1)),
+        identity=["statement_id"],
         keys=["app_id"],
     )
     return pairs.select(

@@ -130,7 +130,8 @@ def slow_statements_in_dropped_sessions(
         timed.groupBy("app_id")
         .agg((F.sum("duration_ms") / F.count("*")).alias("app_mean_ms"))
         .alias("mean")
-        .where(is_large.exists())
+        # As a filter, the subquery would be pushed below the aggregate, to the skewed statements.
+        .withColumn("app_mean_ms", F.when(is_large.exists(), F.col("app_mean_ms")))
     )
     dropped_sessions = (
         read_table(spark, data_dir, "relay_connections")

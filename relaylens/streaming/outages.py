@@ -5,7 +5,9 @@ dead minutes. It ends when a ping is answered again, or when the pings themselve
 arrives to say that, so this job keeps its own state per connection, with event-time timeouts.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relaylens.functions.clock import period_number, period_start
-from relaylens.functions.numbers import finite
+from relaylens.functions.numbers import finite, quotient
 from relaylens.operators.user_code import portable
 from relaylens.plans.sizing import PYTHON_TASK_BYTES
 from relaylens.streaming.copies import thin_copies
@@ -24,7 +26,10 @@ from relaylens.streaming.runs import LARGE_STATE, PUBLISH_AT_ONCE, StreamRun
 _MINUTE_SECONDS, _MINUTE_MS = 60, 60_000
 _OUTAGE_COLUMNS = ["conn_id", "first", "last", "n_dead_minutes", "recovered"]
 _OUTAGE = "conn_id BIGINT, first BIGINT, last BIGINT, n_dead_minutes BIGINT, recovered BOOLEAN"
-_STATE = "minutes ARRAY<BIGINT>, answered ARRAY<BOOLEAN>, outage ARRAY<BIGINT>"
+_STATE = """connections ARRAY<STRUCT<
+    conn_id: BIGINT, pending: MAP<BIGINT, BOOLEAN>, outage: ARRAY<BIGINT>>>"""
+# A call into Python costs far more than one connection's work, so neighbouring ids share a call.
+_CONNECTIONS_PER_KEY = 128
 
 
 def report_outages(pings: DataFrame, run: StreamRun, give_up_minutes: int = 5) -> DataFrame:
@@ -35,12 +40,13 @@ def report_outages(pings: DataFrame, run: StreamRun, give_up_minutes: int = 5) -
     """
     minute = period_number("sent_at", _MINUTE_SECONDS).alias("minute")
     minutes = pings.select("conn_id", minute, finite("rtt_ms").isNotNull().alias("answered"))
-    follow = partial(_follow_connection, give_up_minutes=give_up_minutes)
+    follow = partial(_follow_connections, give_up_minutes=give_up_minutes)
     outages = (
         thin_copies(minutes, *minutes.columns)
         .withColumn("minute_end", F.timestamp_seconds((F.col("minute") + 1) * _MINUTE_SECONDS))
         .withWatermark("minute_end", f"{DISORDER_MINUTES + 1} minutes")
-        .groupBy("conn_id")
+        .withColumn("neighbourhood", quotient("conn_id", _CONNECTIONS_PER_KEY))
+        .groupBy("neighbourhood")
         .applyInPandasWithState(
             follow, _OUTAGE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
@@ -61,33 +67,60 @@ def keepalive_outages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay.on_schedule(report_outages, relay_pings=in_order_of("sent_at"))
 
 
+@dataclass
+class _Connection:
+    """Whether each unsettled minute had an answer, and the open outage as first, last and count."""
+
+    pending: dict[int, bool] = field(default_factory=dict)
+    outage: list[int] | None = None
+
+    def next_decision(self, give_up_minutes: int) -> int | None:
+        """The next minute that will matter once it is final; None if nothing is left to decide."""
+        deadlines = [self.outage[1] + give_up_minutes] if self.outage else []
+        return min([*self.pending, *deadlines], default=None)
+
+    def settle(self, last_final: int, give_up_minutes: int) -> Iterator[tuple[int, int, int, bool]]:
+        """Work through the final minutes, yielding each outage that ends and if it recovered."""
+        for minute in sorted({*self.pending, last_final}):
+            if minute > last_final:
+                break
+            if self.outage and minute > self.outage[1] + give_up_minutes:
+                yield self._close(recovered=False)
+            answered = self.pending.pop(minute, None)
+            if answered is False:
+                first, _, n_dead = self.outage or (minute, minute, 0)
+                self.outage = [first, minute, n_dead + 1]
+            if self.outage and (answered or minute == self.outage[1] + give_up_minutes):
+                yield self._close(recovered=bool(answered))
+
+    def _close(self, recovered: bool) -> tuple[int, int, int, bool]:
+        outage, self.outage = self.outage, None
+        return *outage, recovered
+
+
 @portable
-def _follow_connection(
+def _follow_connections(
     key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState, give_up_minutes: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in a connection's new minutes, settle the final ones, and wait for the next decision."""
-    minutes, answers, outage = state.getOption or ([], [], None)
-    pending = dict(zip(minutes, answers))
+    """Take in new minutes, settle the final ones, and ask to be woken for the next decision."""
+    connections = defaultdict(_Connection)
+    for conn_id, pending, outage in state.get[0] if state.exists else ():
+        connections[conn_id] = _Connection(dict(pending), outage)
     for batch in () if state.hasTimedOut else batches:
-        for minute, answered in zip(batch["minute"].tolist(), batch["answered"].tolist()):
-            pending[minute] = answered or pending.get(minute, False)
+        for ping in batch[["conn_id", "minute", "answered"]].itertuples():
+            pending = connections[ping.conn_id].pending
+            pending[ping.minute] = ping.answered or pending.get(ping.minute, False)
 
     last_final = state.getCurrentWatermarkMs() // _MINUTE_MS - 1
-    ended = []
-    while pending or outage:
-        deadlines = [outage[1] + give_up_minutes] if outage else []
-        minute = min([*pending, *deadlines])
-        if minute > last_final:
-            state.update((list(pending), list(pending.values()), outage))
-            state.setTimeoutTimestamp((minute + 1) * _MINUTE_MS - 1)
-            break
-        answered = pending.pop(minute, None)
-        if answered is False:
-            first, _, n_dead = outage or (minute, minute, 0)
-            outage = [first, minute, n_dead + 1]
-        elif outage:
-            ended.append((*key, *outage, answered is True))
-            outage = None
+    ended, unsettled, decisions = [], [], []
+    for conn_id, connection in connections.items():
+        ended += [(conn_id, *outage) for outage in connection.settle(last_final, give_up_minutes)]
+        if (minute := connection.next_decision(give_up_minutes)) is not None:
+            unsettled.append((conn_id, connection.pending, connection.outage))
+            decisions.append(minute)
+    if unsettled:
+        state.update((unsettled,))
+        state.setTimeoutTimestamp((min(decisions) + 1) * _MINUTE_MS - 1)
     else:
         state.remove()
     if ended:

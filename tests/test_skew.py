@@ -147,7 +147,9 @@ def test_as_of_join_equals_a_search_of_all_pairs(spark, readings):
 def test_range_join_equals_a_nested_loop(spark, readings):
     spans = [(-9, 0), (0, 11), (3, 3), (4, 7), (8, 2), (None, 5)]
     ranges = spark.createDataFrame(spans, "low BIGINT, high BIGINT")
-    paired = joins.join_ranges(readings, ranges, "time", "low", "high", lambda n: quotient(n, 4))
+    paired = joins.join_ranges(
+        readings, ranges, "time", "low", "high", lambda n: quotient(n, 4), ["id"]
+    )
     looped = readings.join(ranges, F.col("time").between(F.col("low"), F.col("high")))
     assert_same_rows(paired.collect(), looped.collect())
 
