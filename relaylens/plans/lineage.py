@@ -5,9 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from relaylens.session import scoped_settings
 from relaylens.sources.folders import scratch_folder, shared_root
 from relaylens.sources.tables import write_table
 
+# By default Spark neither merges the small nor splits the skewed last tasks of a cached plan.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and continue from there.
@@ -27,7 +31,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside a ``with`` block; lost blocks are computed again."""
-    rows.persist()
+    with scoped_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

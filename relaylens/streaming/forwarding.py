@@ -1,25 +1,27 @@
 """Passing on a feed of shuffled and repeated chunks in order, exactly once per byte stream.
 
-Each stream has a cursor, the next position to forward. Chunks beyond a missing position are held
-until it comes, however late. Both live in tables and not in per-key streaming state, because one
-lost chunk can leave a hot stream with more held bytes than any task could take.
+Each stream has a cursor, the number of chunks forwarded so far. Chunks beyond a missing position
+are held until it comes, however late. Both live in tables and not in per-key streaming state,
+because one lost chunk can leave a hot stream with more held bytes than any task could take.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions.columns import first_match
-from relaylens.functions.numbers import sum_if
+from relaylens.functions.numbers import or_zero, sum_if
 from relaylens.operators.joins import lookup
+from relaylens.operators.windows import RowNumber, RunningSum, over_groups
 from relaylens.plans.lineage import cached
 from relaylens.sources.schemas import CHUNK_KEY, STREAM_KEY
 from relaylens.streaming.feeds import Replay, in_order_of
 from relaylens.streaming.runs import StreamRun
 from relaylens.streaming.tables import AppendedTable, MergedTable, id_partition
 
+# ``start`` is where the cursor stood before the batch that wrote it.
 _CURSORS = """
-    conn_id BIGINT, direction STRING, n_forwarded BIGINT, bytes_forwarded BIGINT, ended BOOLEAN,
-    n_waiting BIGINT"""
+    conn_id BIGINT, direction STRING, start BIGINT, n_forwarded BIGINT, bytes_forwarded BIGINT,
+    ended BOOLEAN, n_waiting BIGINT"""
 
 
 class Forwarder:
@@ -32,14 +34,23 @@ class Forwarder:
         self.cursors = MergedTable(spark, run.path("cursors"), _CURSORS, partition)
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """Starts from the tables as they were before this batch, so it can stop and run again."""
+        """Move the cursors, forward the chunks that they pass, and hold those still ahead.
+
+        It starts from the tables as they were before this batch, so it can stop and run again.
+        """
+        seq, cursor = F.col("seq"), F.col("n_forwarded")
         with cached(batch):
             touched = self.cursors.partitions_of(batch)
             pool = self.held.read(touched, before=batch_id).unionByName(batch)
-            with cached(_moves(pool, self.cursors.read(touched, before=batch_id))) as moves:
-                # Filling the cache gives the lookup's size check a true figure.
-                moves.count()
-                self._store(pool, moves, touched, batch_id)
+            moved = _move_cursors(self.cursors.read(touched, before=batch_id), pool)
+            self.cursors.replace(touched, moved, batch_id)
+
+            routed = lookup(pool.distinct(), self.cursors.read(touched), STREAM_KEY, ["seq"])
+            with cached(routed):
+                passed = routed.where((seq >= F.col("start")) & (seq < cursor))
+                self.forwarded.append(passed.sortWithinPartitions(CHUNK_KEY), batch_id)
+                waiting = routed.where((seq > cursor) & ~F.col("ended"))
+                self.held.replace(touched, waiting.select(batch.columns), batch_id)
 
     def stream_states(self) -> DataFrame:
         """Each stream's progress, and whether it has ended, is waiting for a chunk, or is open."""
@@ -52,20 +63,6 @@ class Forwarder:
             "n_waiting",
         )
 
-    def _store(self, pool: DataFrame, moves: DataFrame, touched: list[str], batch_id: int) -> None:
-        """Forward the chunks that a cursor passes, hold those ahead of it, and drop the rest."""
-        seq = F.col("seq")
-        passes = (seq >= F.col("start")) & (seq < F.col("stop"))
-        waits = (seq > F.col("stop")) & ~F.col("ended")
-        with cached(lookup(pool.distinct(), moves, STREAM_KEY, ["seq"], "inner")) as routed:
-            self.forwarded.append(routed.where(passes).sortWithinPartitions(CHUNK_KEY), batch_id)
-            self.held.replace(touched, routed.where(waits).select(pool.columns), batch_id)
-            progress = routed.groupBy(STREAM_KEY).agg(
-                sum_if(passes, F.length("chunk")).alias("n_bytes"),
-                F.count_if(waits).alias("n_waiting"),
-            )
-            self.cursors.replace(touched, _moved_cursors(moves, progress), batch_id)
-
 
 def forward_in_order(chunks: DataFrame, run: StreamRun) -> DataFrame:
     """Append each chunk to the ``forwarded`` table once all before it are there."""
@@ -80,56 +77,33 @@ def forwarded_streams(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay.in_any_order(forward_in_order, "relay_chunks", in_order_of("shipped_at"))
 
 
-def _moves(pool: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Per stream: its cursor at the ``start``, where it must ``stop``, and if it has ``ended``.
+def _move_cursors(cursors: DataFrame, pool: DataFrame) -> DataFrame:
+    """Move each cursor over the unbroken run of chunks ahead of it, from their sizes alone.
 
-    A cursor stops at the first position from its start that has no data. Only the start itself, an
-    end mark, or the position after a chunk can be that one, so a minimum finds it without a sort.
+    A chunk is in that run if its distance from the cursor equals its place among those ahead.
     """
-    known = cursors.select(*STREAM_KEY, "n_forwarded", "bytes_forwarded", "ended")
-    fresh = pool.select(*STREAM_KEY, F.lit(0), F.lit(0), F.lit(False))
-    starts = (
-        known.union(fresh)
+    seq, n_bytes = F.col("seq"), F.col("n_bytes")
+    before = cursors.drop("n_waiting").withColumn("start", F.col("n_forwarded"))
+    sizes = pool.select(*CHUNK_KEY, F.length("chunk").alias("n_bytes")).distinct()
+    located = lookup(sizes, before.select(*STREAM_KEY, "start", "ended"), STREAM_KEY, ["seq"])
+
+    start = or_zero("start")
+    ahead = (seq >= start) & ~F.col("ended").eqNullSafe(True)
+    counts = {"place": RowNumber(), "n_marks": RunningSum((n_bytes == 0).cast("long"))}
+    placed = over_groups(located.withColumn("ahead", ahead), [*STREAM_KEY, "ahead"], [seq], counts)
+    reached = F.when(F.col("ahead"), seq - start == F.col("place") - 1)
+    passes = reached & (F.col("n_marks") == 0)
+
+    ended = F.count_if(F.col("ended") | (reached & (n_bytes == 0))) > 0
+    bytes_forwarded = or_zero(F.max("bytes_forwarded")) + sum_if(passes, n_bytes)
+    return (
+        placed.unionByName(before, allowMissingColumns=True)
         .groupBy(STREAM_KEY)
         .agg(
-            F.max("n_forwarded").alias("start"),
-            F.max("bytes_forwarded").alias("bytes_before"),
-            F.max("ended").alias("ended_before"),
-        )
-    )
-    no_chunk, next_seq = F.lit(None).cast("int"), F.try_add("seq", F.lit(1))
-    here_and_next = F.stack(F.lit(2), "seq", F.length("chunk"), next_seq, no_chunk)
-    without_data = (
-        pool.select(*STREAM_KEY, here_and_next.alias("seq", "n_bytes"))
-        .union(starts.select(*STREAM_KEY, "start", no_chunk))
-        .groupBy(CHUNK_KEY)
-        .agg(F.max("n_bytes").alias("n_bytes"))
-        .where(F.col("n_bytes").isNull() | (F.col("n_bytes") == 0))
-    )
-    stops = (
-        lookup(without_data, starts.where(~F.col("ended_before")), STREAM_KEY, ["seq"], "inner")
-        .where(F.col("seq") >= F.col("start"))
-        .groupBy(STREAM_KEY)
-        .agg(F.min("seq").alias("stop"), F.min_by("n_bytes", "seq").isNotNull().alias("at_mark"))
-    )
-    return starts.join(stops, STREAM_KEY, "left").select(
-        *STREAM_KEY,
-        "start",
-        "bytes_before",
-        F.coalesce("stop", "start").alias("stop"),
-        F.coalesce("at_mark", "ended_before").alias("ended"),
-    )
-
-
-def _moved_cursors(moves: DataFrame, progress: DataFrame) -> DataFrame:
-    return (
-        moves.join(progress, STREAM_KEY, "left")
-        .fillna(0, ["n_bytes", "n_waiting"])
-        .select(
-            *STREAM_KEY,
-            F.col("stop").alias("n_forwarded"),
-            (F.col("bytes_before") + F.col("n_bytes")).alias("bytes_forwarded"),
-            "ended",
-            "n_waiting",
+            F.max(start).alias("start"),
+            (F.max(start) + F.count_if(passes)).alias("n_forwarded"),
+            bytes_forwarded.alias("bytes_forwarded"),
+            ended.alias("ended"),
+            F.when(ended, 0).otherwise(F.count_if(~reached)).alias("n_waiting"),
         )
     )

@@ -15,6 +15,8 @@ from relaylens.sources.folders import Folder
 
 _IDS_PER_RANGE = 65_536
 _ID_PARTITIONS = 256
+# Up to this many files per writing task are cheaper than a shuffle that gathers each partition.
+_FILES_PER_TASK = 4
 
 
 def id_partition(column: str) -> Column:
@@ -83,8 +85,10 @@ class MergedTable:
             rows.write.format("noop").mode("overwrite").save()
             return
         folder = self._version_folder(batch_id)
-        gathered = rows.select("*", self._partition).hint("rebalance", "part")
-        writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        labelled = rows.select("*", self._partition)
+        if len(partitions) > _FILES_PER_TASK:
+            labelled = labelled.hint("rebalance", "part")
+        writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("part").parquet(folder.path)
         untouched = {part: v for part, v in self._versions().items() if part not in partitions}
         written = dict.fromkeys(_values_of("part", folder), batch_id)

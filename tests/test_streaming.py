@@ -71,12 +71,13 @@ def connection(number, **when):
     return {"conn_id": number, "request_id": 1, "app_id": "a", "opened_at": at(**when)}
 
 
-def test_chunks_wait_for_their_turn_and_pass_once_despite_a_failure(spark, stream, break_commit):
+@pytest.mark.parametrize("table", ["cursors", "held"])
+def test_chunks_wait_their_turn_and_pass_once_despite_a_failure(spark, stream, break_commit, table):
     def after(*chunks):
         return stream.after(forwarding.forward_in_order, "relay_chunks", *chunks)[0][2:]
 
     assert after(chunk(0), chunk(2, b"cc"), chunk(2, b"cc"), chunk(-1)) == (1, 1, "waiting", 1)
-    break_commit("cursors")
+    break_commit(table)
     with pytest.raises(StreamingQueryException, match="stopped before committing"):
         after(chunk(1), chunk(0))
     assert after() == (3, 4, "open", 0)
