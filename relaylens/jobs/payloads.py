@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from relaylens.operators import chunks
 from relaylens.sources.folders import output_folder
 from relaylens.sources.schemas import STREAM_KEY
-from relaylens.sources.tables import read_table, write_table
+from relaylens.sources.tables import LARGE_VALUES, read_table, write_table
 
 
 def payload_chunks(
@@ -27,16 +27,16 @@ def reassembled_payloads(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    part_chunks: int = chunks.PART_CHUNKS,
+    whole_bytes: int = chunks.WHOLE_BYTES,
 ) -> DataFrame:
     """Rebuild and store the bytes of each direction of each connection, and describe them.
 
-    A stream's bytes are the ``payload`` values of its stored rows in order of ``part_no``.
+    A stream of more than ``whole_bytes`` is stored as several rows, in order of ``part_no``.
     """
     received = read_table(spark, data_dir, "relay_chunks")
-    parts = chunks.assemble_parts(received, STREAM_KEY, part_chunks)
-    stored = write_table(parts, f"{output_folder(spark, out_dir)}/reassembled_payloads")
-    return chunks.describe_payloads(stored, STREAM_KEY)
+    parts = chunks.assemble_parts(received, STREAM_KEY, whole_bytes)
+    path = f"{output_folder(spark, out_dir)}/reassembled_payloads"
+    return chunks.describe_payloads(write_table(parts, path, LARGE_VALUES), STREAM_KEY)
 
 
 def chunk_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

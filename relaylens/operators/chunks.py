@@ -18,13 +18,21 @@ from relaylens.functions.numbers import or_zero, quotient, quotient_up
 from relaylens.operators.joins import lookup
 from relaylens.operators.user_code import portable
 from relaylens.operators.windows import Previous, RunningSum, over_groups
+from relaylens.plans.lineage import materialize
+from relaylens.session import scoped_settings
 
 # The most bytes that a relay takes from its caller in one read.
 READ_SIZE = 65_536
-# A stored part spans this many positions: at most 128 MiB of full reads.
-PART_CHUNKS = 2_048
+# A stream of up to this many bytes is kept as one value, and a longer one in parts.
+WHOLE_BYTES = 8 * 1024 * 1024
+# A part spans this many positions, which is 4 MiB of full reads.
+PART_CHUNKS = 64
 
+# What a gathered chunk takes in memory besides its bytes.
+_CHUNK_OVERHEAD = 64
 _DIGESTS_PER_BATCH = 1_024
+# Spark's usual batch of 4,096 rows would not fit in memory if they are all large parts.
+_FEW_PARTS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 
 def split_payloads(
@@ -49,52 +57,50 @@ def split_payloads(
 
 
 def assemble_parts(
-    chunks: DataFrame, keys: Sequence[str], part_chunks: int = PART_CHUNKS
+    chunks: DataFrame,
+    keys: Sequence[str],
+    whole_bytes: int = WHOLE_BYTES,
+    part_chunks: int = PART_CHUNKS,
 ) -> DataFrame:
     """Join each stream's chunks in order up to its first end mark, skipping lost positions.
 
-    A stream can outgrow any one value, so its bytes come as rows of ``part_no`` and ``payload``,
-    each covering ``part_chunks`` positions. Most streams have one part, marked ``is_whole``.
-    ``n_chunks`` counts a part's chunks and ``n_expected`` those at positions from 0. ``end_seq`` is
-    the position of the end mark, on the part that holds it. The bytes are shuffled once.
+    Most streams become one row, marked ``is_whole``. One that was delivered as more than about
+    ``whole_bytes`` could outgrow any one value, so it gets a row per ``part_chunks`` positions, to
+    be read in order of ``part_no``. Each row has its ``payload`` with ``n_bytes`` and
+    ``payload_md5``, ``n_chunks``, ``n_expected`` (those at positions from 0), and ``end_seq`` if it
+    holds the end mark.
     """
-    part_key = [*keys, "part_no"]
-    placed = chunks.withColumn("part_no", quotient("seq", part_chunks))
-    ordered = F.sort_array(F.collect_set(F.struct("seq", "chunk"))).alias("chunks")
-    gathered = placed.groupBy(*part_key).agg(ordered)
-
-    end_seq = F.get(F.filter("chunks", lambda row: _is_end(row["chunk"])), 0)["seq"]
-    before_end = F.filter(
-        "chunks", lambda row: F.isnull("end_seq") | (row["seq"] < F.col("end_seq"))
-    )
-    # The casts only relabel the bytes; joining is not offered for binary arrays.
-    payload = F.array_join(F.col("chunks.chunk").cast("array<string>"), "").cast("binary")
-    return (
-        gathered.withColumn("end_seq", end_seq)
-        .withColumn("chunks", before_end)
-        .select(
-            *part_key,
-            payload.alias("payload"),
-            F.size("chunks").cast("long").alias("n_chunks"),
-            F.size(F.filter("chunks.seq", lambda seq: seq >= 0)).alias("n_expected"),
-            "end_seq",
+    seq = F.col("seq")
+    long_streams = materialize(
+        chunks.groupBy(*keys)
+        .agg(
+            F.sum(F.length("chunk") + _CHUNK_OVERHEAD).alias("weight"),
+            F.min(F.when(_is_end(F.col("chunk")), seq)).alias("last_seq"),
         )
-        .join(_parts_up_to_the_end(placed, keys), part_key)
+        .where(F.col("weight") > whole_bytes)
+    )
+    is_whole = F.col("weight").isNull()
+    part_no = F.when(is_whole, 0).otherwise(quotient(seq, part_chunks))
+    gathered = (
+        lookup(chunks, long_streams, keys, ["seq"])
+        .where(seq <= F.coalesce("last_seq", seq))
+        .groupBy(*keys, part_no.alias("part_no"), is_whole.alias("is_whole"))
+        .agg(F.sort_array(F.collect_set(F.struct("seq", "chunk"))).alias("chunks"))
     )
+    return _join_up_to_the_end(gathered)
 
 
 def describe_payloads(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per stream of ``assemble_parts``: its size and MD5, and if it ended and is complete."""
-    sized = parts.withColumn("n_bytes", F.length("payload").cast("long"))
-    streams = sized.where("is_whole").withColumn("payload_md5", F.md5("payload"))
-    pieces = sized.where(~F.col("is_whole"))
+    streams, pieces = parts.where("is_whole"), parts.where("NOT is_whole")
     if not pieces.isEmpty():
         totals = pieces.groupBy(*keys).agg(
             *(F.sum(name).alias(name) for name in ("n_chunks", "n_bytes", "n_expected")),
             F.min("end_seq").alias("end_seq"),
         )
-        long_streams = totals.join(_digests_across_parts(pieces, keys), list(keys))
-        streams = streams.unionByName(long_streams, allowMissingColumns=True)
+        with scoped_settings(parts.sparkSession, _FEW_PARTS_AT_A_TIME):
+            digests = materialize(_digests_across_parts(pieces, keys))
+        streams = streams.unionByName(totals.join(digests, list(keys)), allowMissingColumns=True)
     ended = F.col("end_seq").isNotNull()
     flags = {"ended": ended, "complete": ended & (F.col("n_expected") >= F.col("end_seq"))}
     return streams.withColumns(flags).select(*keys, "n_chunks", "n_bytes", "payload_md5", *flags)
@@ -122,18 +128,24 @@ def _is_end(chunk: Column) -> Column:
     return chunk == F.lit(b"")
 
 
-def _parts_up_to_the_end(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The parts that do not lie wholly after their stream's end mark, with ``is_whole``."""
-    part_no = F.col("part_no")
-    parts = placed.groupBy(*keys, part_no).agg(F.bool_or(_is_end(F.col("chunk"))).alias("has_end"))
-    extents = parts.groupBy(*keys).agg(
-        F.min(part_no).alias("first"),
-        F.coalesce(F.min(F.when(F.col("has_end"), part_no)), F.max(part_no)).alias("last"),
+def _join_up_to_the_end(gathered: DataFrame) -> DataFrame:
+    """Replace each row's sorted ``chunks`` by the bytes before their first end mark."""
+    end_seq = F.get(F.filter("chunks", lambda row: _is_end(row["chunk"])), 0)["seq"]
+    before_end = F.filter(
+        "chunks", lambda row: F.isnull("end_seq") | (row["seq"] < F.col("end_seq"))
     )
+    contents = {
+        # The casts only relabel the bytes; joining is not offered for binary arrays.
+        "payload": F.array_join(F.col("chunks.chunk").cast("array<string>"), "").cast("binary"),
+        "n_chunks": F.size("chunks").cast("long"),
+        "n_expected": F.size(F.filter("chunks.seq", lambda seq: seq >= 0)),
+    }
     return (
-        lookup(parts, extents, keys, ["part_no"], "inner")
-        .where(part_no <= F.col("last"))
-        .select(*keys, part_no, (F.col("first") == F.col("last")).alias("is_whole"))
+        gathered.withColumn("end_seq", end_seq)
+        .withColumn("chunks", before_end)
+        .withColumns(contents)
+        .withColumns({"n_bytes": F.length("payload").cast("long"), "payload_md5": F.md5("payload")})
+        .drop("chunks")
     )
 
 

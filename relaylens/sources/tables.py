@@ -1,11 +1,17 @@
 """A data folder holds one ``<name>.parquet`` file or directory per table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.sources.folders import Folder
 from relaylens.sources.schemas import CHUNK_KEY, SCHEMAS
 
+# Write options for values of megabytes: Parquet otherwise checks its buffers only every 100 to
+# 10,000 rows.
+LARGE_VALUES = {"parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "16"}
+
 _SUFFIX = ".parquet"
 
 
@@ -25,9 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Store ``rows`` at ``path`` in place of an earlier run's, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -44,12 +44,12 @@ def test_a_chunk_size_below_one_is_refused(spark):
 def test_splitting_and_assembling_give_back_the_payloads(spark, contents, size):
     contents = [*contents, "é🙂".encode() * 60]
     cut = split(spark, contents, size=size)
-    parts = chunks.assemble_parts(cut.union(cut).repartition(3), ["id"], part_chunks=7)
+    parts = chunks.assemble_parts(cut.union(cut).repartition(3), ["id"], 2_000, part_chunks=7)
     assert joined(parts) == dict(enumerate(contents))
 
 
-@pytest.mark.parametrize("part_chunks", [1, 2, 1_000])
-def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, part_chunks):
+@pytest.mark.parametrize("limits", [(0, 1), (0, 2), (0, 1_000), (200, 2), ()])
+def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, limits):
     streams = {
         1: [(0, b"ab"), (1, b""), (2, b"cd"), (7, b"")],
         2: [(0, b"")],
@@ -58,7 +58,7 @@ def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, part
         5: [(-1, b"z"), (1, b"b"), (2, b"")],
     }
     rows = chunk_rows(spark, [(key, *row) for key, stream in streams.items() for row in stream])
-    described = chunks.describe_payloads(chunks.assemble_parts(rows, ["id"], part_chunks), ["id"])
+    described = chunks.describe_payloads(chunks.assemble_parts(rows, ["id"], *limits), ["id"])
     expected = [
         (1, 1, b"ab", True, True),
         (2, 0, b"", True, True),
@@ -78,7 +78,7 @@ def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, part
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_stream_is_stored_in_bounded_parts_and_digested_whole(spark):
     data = random.Random(1).randbytes(300_000)
-    parts = chunks.assemble_parts(split(spark, [data], size=10), ["id"], part_chunks=2)
+    parts = chunks.assemble_parts(split(spark, [data], size=10), ["id"], 100_000, part_chunks=2)
     assert max(len(part.payload) for part in parts.collect()) == 20
     [described] = chunks.describe_payloads(parts, ["id"]).collect()
     assert described.payload_md5 == hashlib.md5(data).hexdigest()
