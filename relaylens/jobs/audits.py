@@ -10,7 +10,7 @@ from relaylens.jobs import settings
 from relaylens.operators.joins import lookup
 from relaylens.operators.windows import Previous, RunningSum, over_groups
 from relaylens.plans.lineage import materialize
-from relaylens.sources.tables import distinct_chunks, read_chunks, read_table
+from relaylens.sources.tables import chunks_for_totals, distinct_chunks, read_chunks, read_table
 
 # A silence of more than this many ping intervals means that a ping is overdue.
 OVERDUE_INTERVALS = 1.5
@@ -110,7 +110,7 @@ def exposed_relay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         settings.was_served() & (host != "::1") & ~host.startswith("127.")
     )
     downloads = (
-        distinct_chunks(spark, data_dir, "n_bytes")
+        chunks_for_totals(spark, data_dir, "n_bytes")
         .where(F.col("direction") == "down")
         .groupBy("conn_id")
         .agg(F.sum("n_bytes").alias("n_bytes"))

@@ -10,7 +10,7 @@ from relaylens.functions.numbers import descending, or_zero, sum_if
 from relaylens.operators.joins import lookup
 from relaylens.operators.windows import RunningSum, over_groups
 from relaylens.sources.folders import output_folder
-from relaylens.sources.tables import distinct_chunks, distinct_statements, read_table, write_table
+from relaylens.sources.tables import chunks_for_totals, distinct_statements, read_table, write_table
 
 
 def with_owners(apps: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def account_usage_report(
             statement_ms=sum_if(F.col("duration_ms") > 0, "duration_ms"),
         ),
         _per_app_and_day(
-            distinct_chunks(spark, data_dir, "app_id", "read_at", "n_bytes"),
+            chunks_for_totals(spark, data_dir, "app_id", "read_at", "n_bytes"),
             "read_at",
             n_bytes=F.sum("n_bytes"),
         ),

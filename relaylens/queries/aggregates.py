@@ -14,7 +14,13 @@ from relaylens.operators.sequences import join_in_order, numbers_between
 from relaylens.operators.summaries import profile_columns, with_total_if_empty
 from relaylens.plans.lineage import checkpoint, materialize
 from relaylens.queries.rows import STATEMENT_MEASURES
-from relaylens.sources.tables import distinct_chunks, distinct_statements, read_chunks, read_table
+from relaylens.sources.tables import (
+    chunks_for_totals,
+    distinct_chunks,
+    distinct_statements,
+    read_chunks,
+    read_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +31,7 @@ STATUSES = ["ok", "failed", "cancelled"]
 def traffic_by_application(spark: SparkSession, data_dir: str, least_chunks: int = 10) -> DataFrame:
     """Summarize traffic per application and direction, keeping groups with real activity."""
     return (
-        distinct_chunks(spark, data_dir, "app_id", "read_at", "n_bytes")
+        chunks_for_totals(spark, data_dir, "app_id", "read_at", "n_bytes")
         .groupBy("app_id", "direction")
         .agg(
             F.count("*").alias("n_chunks"),

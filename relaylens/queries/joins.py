@@ -18,7 +18,7 @@ from relaylens.operators.joins import (
     with_each_option,
 )
 from relaylens.operators.ranking import first_per_group
-from relaylens.sources.tables import distinct_chunks, distinct_statements, read_chunks, read_table
+from relaylens.sources.tables import chunks_for_totals, distinct_statements, read_chunks, read_table
 
 # A band's name, and its least and greatest chunk length in bytes; None leaves it open.
 Band = tuple[str, int, int | None]
@@ -124,7 +124,7 @@ def traffic_by_cluster_and_version(
     Chunks are totalled per application first, so no strategy ever meets their skew.
     """
     traffic = (
-        distinct_chunks(spark, data_dir, "app_id", "n_bytes")
+        chunks_for_totals(spark, data_dir, "app_id", "n_bytes")
         .groupBy("app_id")
         .agg(F.count("*").alias("n_chunks"), F.sum("n_bytes").alias("n_bytes"))
     )
@@ -146,7 +146,7 @@ def traffic_by_size_band(
         ]
         bands = spark.tvf.inline(F.array(*rows))
     ranges = bands.toDF("band", "low", "high").fillna(_LONGEST_VALUE, "high")
-    sizes = distinct_chunks(spark, data_dir, "n_bytes").groupBy("direction", "n_bytes").count()
+    sizes = chunks_for_totals(spark, data_dir, "n_bytes").groupBy("direction", "n_bytes").count()
     return (
         join_ranges(
             sizes, ranges, "n_bytes", "low", "high", binary_digits, ["direction", "n_bytes"]

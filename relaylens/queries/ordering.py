@@ -7,7 +7,7 @@ from relaylens.functions.numbers import descending
 from relaylens.functions.text import preview_cell
 from relaylens.operators.ranking import contenders, first_per_group, page
 from relaylens.operators.windows import RowNumber, over_groups
-from relaylens.sources.tables import distinct_chunks, distinct_statements, read_table
+from relaylens.sources.tables import chunks_for_totals, distinct_statements, read_table
 
 
 def statement_preview(
@@ -48,7 +48,7 @@ def statement_page(
 def busiest_connections(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find the connections that carried the most bytes."""
     traffic = (
-        distinct_chunks(spark, data_dir, "n_bytes")
+        chunks_for_totals(spark, data_dir, "n_bytes")
         .groupBy("conn_id")
         .agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_chunks"))
     )

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.sources.folders import Folder
-from relaylens.sources.schemas import CHUNK_KEY, SCHEMAS
+from relaylens.sources.schemas import CHUNK_KEY, SCHEMAS, STREAM_KEY
 
 # Write options for values of megabytes: Parquet otherwise checks its buffers only every 100 to
 # 10,000 rows.
 LARGE_VALUES = {"parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "16"}
 
 _SUFFIX = ".parquet"
+_CHUNKS_PER_PACK = 8
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
@@ -52,6 +53,26 @@ def distinct_chunks(spark: SparkSession, data_dir: str, *columns: Column | str)
     return read_chunks(spark, data_dir).select(*CHUNK_KEY, *columns).distinct()
 
 
+def chunks_for_totals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of ``distinct_chunks``, with less to shuffle when an aggregate follows.
+
+    Neighbouring chunks of a stream cross the shuffle packed into one row, and come out side by
+    side, so the next aggregate combines them before its own shuffle. Filters on ``seq``, sizes and
+    times are not pushed through the packing, which is why work that samples its rows avoids it.
+    """
+    chunks = read_chunks(spark, data_dir).select(*CHUNK_KEY, *columns)
+    # Text as an aggregate's value would turn the hash aggregate into a sort.
+    shared = [name for name, kind in chunks.dtypes if name in STREAM_KEY or kind == "string"]
+    own, slot = chunks.drop(*shared).columns, F.pmod("seq", _CHUNKS_PER_PACK)
+
+    def chunk_in(number: int) -> Column:
+        return F.struct(*(F.max(F.when(slot == number, F.col(name))).alias(name) for name in own))
+
+    pack = F.array(*map(chunk_in, range(_CHUNKS_PER_PACK))).alias("pack")
+    packs = chunks.groupBy(*shared, F.col("seq") - slot).agg(pack)
+    return packs.select("*", F.inline("pack")).where("seq IS NOT NULL").select(chunks.columns)
+
+
 def distinct_statements(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """The id and the given columns of each statement, once, however often it was reported."""
     statements = read_table(spark, data_dir, "sql_statements")

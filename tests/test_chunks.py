@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from relaylens.jobs import payloads
 from relaylens.operators import chunks
+from relaylens.sources.tables import chunks_for_totals, distinct_chunks
 from tests.compare import assert_same_rows
 
 
@@ -101,3 +102,11 @@ def test_a_rerun_replaces_the_stored_chunks(spark, data_folder, tmp_path):
     payloads.payload_chunks(spark, folder, str(tmp_path), size=3)
     stored = spark.read.parquet(str(tmp_path / "payload_chunks"))
     assert_same_rows(stored.collect(), [(1, 0, b"abc"), (1, 1, b"de")])
+
+
+def test_packed_removal_of_copies_equals_the_plain_one(spark, awkward_data):
+    columns = ["app_id", "read_at", "n_bytes"]
+    assert_same_rows(
+        chunks_for_totals(spark, awkward_data, *columns).collect(),
+        distinct_chunks(spark, awkward_data, *columns).collect(),
+    )
