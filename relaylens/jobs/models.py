@@ -4,6 +4,7 @@ Each job stores a Spark ML ``PipelineModel``, its predictions, and its error on
 """
 
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -27,8 +28,8 @@ DEFAULT_CUTOFF = "2025-03-17"
 
 _KINDS = ("insert", "create", "describe")
 _COSTLY_CLAUSES = ("join", "group by")
-# Predictions stay between a microsecond and a few thousand years, whatever the inputs.
-_LOG_MS_RANGE = (-7.0, 32.0)
+# The input sizes at which the effect of size may change its slope.
+_SIZE_KNOTS = {"64kb": 2**16, "4mb": 2**22, "256mb": 2**28}
 _PROBABILITY_RANGE = (1e-6, 1 - 1e-6)
 _SCORE_PLACES = 6
 # How many connections' worth of evidence hold each effect at zero until the data says otherwise.
@@ -42,19 +43,21 @@ def statement_runtime_model(
     """Learn how long statements run, and predict it for those submitted from ``cutoff`` on.
 
     The logarithm of the duration is linear in what is known on submission. The normal equations
-    need one pass over the training rows. Without any, the predictions are null.
+    need one pass over the training rows. Predictions stay within the durations of those rows, and
+    are null if there are none.
     """
     folder = f"{output_folder(spark, out_dir)}/statement_runtime_model"
     examples, features = _runtime_examples(spark, data_dir, cutoff)
     training = examples.where(F.col("is_past") & F.col("label").isNotNull())
     later = examples.where(~F.col("is_past"))
-    if training.isEmpty():
+    seen = training.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
+    if seen.low is None:
         scored = later.withColumn("log_ms", F.lit(None).cast("double"))
     else:
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         regression = LinearRegression(solver="normal", regParam=1e-3)
         model = _fit_and_store(Pipeline(stages=[assembler, regression]), training, folder)
-        scored = model.transform(later).withColumn("log_ms", _settle("prediction", _LOG_MS_RANGE))
+        scored = model.transform(later).withColumn("log_ms", _settle("prediction", seen))
 
     stored = write_table(
         scored.select("statement_id", F.exp("log_ms").alias("predicted_ms"), "duration_ms"),
@@ -105,8 +108,10 @@ def _runtime_examples(
     log_bytes = F.log1p(F.greatest("input_bytes", F.lit(0)))
     of_statement = {
         "log_bytes": log_bytes,
-        "log_bytes_squared": log_bytes**2,
-        "log_bytes_cubed": log_bytes**3,
+        **{
+            f"log_bytes_over_{name}": F.greatest(log_bytes - math.log(size), F.lit(0))
+            for name, size in _SIZE_KNOTS.items()
+        },
         "bytes_unknown": F.col("input_bytes").isNull(),
         "log_tables": F.log1p(F.array_size("tables_read")),
         **{f"is_{kind}": F.col("kind").rlike(rf"(?i)\A{kind}\z") for kind in _KINDS},

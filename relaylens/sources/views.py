@@ -1,6 +1,7 @@
 """Making tables available to SQL text by name, for as long as it takes to analyze that text."""
 
 import re
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.sources.tables import read_table, table_names
 
+# View names belong to the whole session, so threads take turns in borrowing them.
+_NAMING = threading.RLock()
+
 
 @contextmanager
 def temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
     """Define views inside a ``with`` block. Afterwards, any views that they hid are back."""
-    with ExitStack() as cleanup:
+    with _NAMING, ExitStack() as cleanup:
         for name, rows in views.items():
             quoted = "`" + name.replace("`", "``") + "`"
             if spark.catalog.tableExists(quoted) and spark.catalog.getTable(quoted).isTemporary:

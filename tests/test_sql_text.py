@@ -1,9 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import Observation
 
 from relaylens.queries import aggregates, sql_text, user_rules
 from relaylens.sources.tables import read_table
+from relaylens.sources.views import sql_over_folder
 from tests.tables import at
 
 
@@ -80,3 +83,13 @@ def test_the_profile_reports_the_rows_that_it_read(spark, small_data):
     observation = Observation()
     aggregates.statement_column_profile(spark, small_data, observation)
     assert observation.get == {"rows_read": read_table(spark, small_data, "sql_statements").count()}
+
+
+def test_threads_can_query_different_folders_on_one_session(spark, small_data, medium_data):
+    def count(folder):
+        return sql_over_folder(spark, "SELECT count(*) FROM spark_apps", folder).first()[0]
+
+    folders = [small_data, medium_data] * 6
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(count, folders))
+    assert counts == [read_table(spark, folder, "spark_apps").count() for folder in folders]
