@@ -14,13 +14,7 @@ from relaylens.operators.sequences import join_in_order, numbers_between
 from relaylens.operators.summaries import profile_columns, with_total_if_empty
 from relaylens.plans.lineage import checkpoint, materialize
 from relaylens.queries.rows import STATEMENT_MEASURES
-from relaylens.sources.tables import (
-    chunks_for_totals,
-    distinct_chunks,
-    distinct_statements,
-    read_chunks,
-    read_table,
-)
+from relaylens.sources.tables import chunks_for_totals, distinct_statements, read_chunks, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -171,9 +165,10 @@ def duration_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exact quantiles of the size of each application's non-empty chunks."""
-    chunks = distinct_chunks(spark, data_dir, "app_id", "n_bytes").where(F.col("n_bytes") > 0)
+    chunks = chunks_for_totals(spark, data_dir, "app_id", "n_bytes").where(F.col("n_bytes") > 0)
     shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    sizes = histogram(chunks, ["app_id"], "n_bytes")
+    # The quantiles read their counts more than once; the bytes behind them are read only here.
+    sizes = materialize(histogram(chunks, ["app_id"], "n_bytes"))
     quantiles = interpolated_quantiles(sizes, ["app_id"], "n_bytes", shares)
     return quantiles.withColumnRenamed("count", "n_chunks")
 
