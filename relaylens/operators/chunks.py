@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from relaylens.functions.columns import bind
 from relaylens.functions.numbers import or_zero, quotient, quotient_up
 from relaylens.operators.joins import lookup
-from relaylens.operators.user_code import portable
+from relaylens.operators.batches import portable
 from relaylens.operators.windows import Previous, RunningSum, over_groups
 from relaylens.plans.lineage import materialize
 from relaylens.session import scoped_settings

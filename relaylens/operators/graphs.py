@@ -1,24 +1,29 @@
 """Following links of any length, in a number of passes that grows with its logarithm."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaylens.operators.batches import portable, whole_groups
 from relaylens.operators.joins import lookup
-from relaylens.operators.user_code import portable
-from relaylens.plans.lineage import materialize
+from relaylens.plans.lineage import handed_over, materialize, release
+
+# Python sees about this many links at a time, which takes some 50 MB.
+BLOCK_ROWS = 1 << 19
 
 _PATH = "start BIGINT, root BIGINT, depth BIGINT, arrived BOOLEAN"
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, one_end: str, other_end: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """``(node, component)`` for each node but the least of its component, which names it.
 
     Nodes are 64-bit numbers. Every link points from a node to a smaller one. Passes alternate
-    between merging the links that meet in a task and moving each link on to its target's least
+    between merging the links that meet in a block and moving each link on to its target's least
     parent, until only stars remain (the small-star and large-star steps of Kiveris et al., 2014).
     No step gathers a node's neighbours, so hubs of any size are fine.
     """
@@ -26,17 +31,24 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).cast("long").alias("node"),
         F.least(one_end, other_end).cast("long").alias("parent"),
     )
+    stored = []
     while True:
-        # Merging before the shuffle leaves a node at most one link per task to send.
-        links = materialize(_merge_within_tasks(_merge_within_tasks(links).repartition("node")))
+        # Merging before the shuffle leaves a node at most one link per block to send.
+        sent = _merge_within_blocks(links, [], block_rows)
+        received = sent.repartition("node").sortWithinPartitions("node")
+        links = materialize(_merge_within_blocks(received, ["node"], block_rows))
+        release(*stored)
+        stored = [links]
         if _only_stars(links):
-            return links.distinct().withColumnRenamed("parent", "component")
+            return handed_over(links, links.distinct().withColumnRenamed("parent", "component"))
         onward = links.groupBy(F.col("node").alias("target")).agg(F.min("parent").alias("onward"))
         moved = lookup(links.withColumnRenamed("parent", "target"), onward, ["target"], ["node"])
         links = moved.select("node", F.coalesce("onward", "target").alias("parent"))
 
 
-def chain_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+def chain_roots(
+    nodes: DataFrame, node: str, parent: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Add to each node the ``root`` that its parents lead to and its ``depth`` below it.
 
     Nodes are 64-bit numbers. One whose parent is null or unknown is a root. Both columns are null
@@ -48,17 +60,17 @@ def chain_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
     known = lookup(steps, nodes.select(F.col(node).alias("root")), ["root"], ["start"], "left_semi")
     nearby = known.select("start", "root").repartitionByRange("start").sortWithinPartitions("start")
-    unfinished = materialize(nearby.mapInArrow(_follow_within_task, _PATH))
-    finished, n_unfinished, n_before = unfinished.limit(0), unfinished.count(), None
+    paths = materialize(_follow_within_blocks(nearby, block_rows))
+    n_unfinished, n_before = paths.count(), None
     # While any path can still reach a root, every pass brings at least one there.
     while n_unfinished and n_unfinished != n_before:
-        paths = materialize(_extend(unfinished, unfinished.union(finished)))
-        finished, unfinished = finished.union(paths.where("arrived")), paths.where("NOT arrived")
-        n_unfinished, n_before = unfinished.count(), n_unfinished
+        earlier, extended = paths, _extend(paths.where("NOT arrived"), paths)
+        paths = materialize(extended.union(paths.where("arrived")))
+        release(earlier)
+        n_unfinished, n_before = paths.where("NOT arrived").count(), n_unfinished
 
     is_root, arrived = F.col("arrived").isNull(), F.col("arrived")
-    paths = finished.union(unfinished).withColumnRenamed("start", node)
-    return nodes.join(paths, node, "left").select(
+    return nodes.join(paths.withColumnRenamed("start", node), node, "left").select(
         *nodes.columns,
         F.when(is_root, F.col(node)).when(arrived, F.col("root")).alias("root"),
         F.when(is_root, 0).when(arrived, F.col("depth")).alias("depth"),
@@ -95,44 +107,55 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.where(F.col("two_parents") | F.col("parent_and_child")).isEmpty()
 
 
-def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_links_to_least, "node BIGINT, parent BIGINT")
+def _merge_within_blocks(links: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+    """Replace each block's links by one from each node to the least that they connect it to."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, keys, block_rows):
+            nodes, ends = np.unique(_pairs(block), return_inverse=True)
+            least = least_connected(np.arange(len(nodes)), ends.reshape(2, -1))
+            moved = least != np.arange(len(nodes))
+            yield pa.record_batch({"node": nodes[moved], "parent": nodes[least[moved]]})
+
+    return links.mapInArrow(merge, "node BIGINT, parent BIGINT")
 
 
 @portable
-def _links_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's links by a link from each node to the least that they connect it to."""
-    nodes, ends = np.unique(_pairs(batches), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    least = np.arange(len(nodes))
-    while ends.size:
+def least_connected(least: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Add links, given as two rows of ``ends``, to nodes that each know the ``least`` they reach."""
+    least = least.copy()
+    while True:
+        ends = least[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return least
         np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(further := least[least], least):
             least = further
-        ends = least[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    moved = least != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[moved], "parent": nodes[least[moved]]})
 
 
-@portable
-def _follow_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow one task's steps, sorted by start, until they leave it. Cycles keep their one step."""
-    starts, parents = _pairs(batches)
-    itself = np.arange(len(starts))
-    onward = np.searchsorted(starts, parents).clip(max=len(starts) - 1)
-    leaves = starts[onward] != parents
-    last, distance = np.where(leaves, itself, onward), (~leaves).astype(np.int64)
-    for _ in range(len(starts).bit_length()):
-        last, distance = last[last], distance + distance[last]
-    last, distance = np.where(leaves[last], last, itself), np.where(leaves[last], distance, 0)
-    arrived = np.zeros(len(starts), bool)
-    yield pa.record_batch(
-        {"start": starts, "root": parents[last], "depth": distance + 1, "arrived": arrived}
-    )
+def _follow_within_blocks(steps: DataFrame, block_rows: int) -> DataFrame:
+    """Follow steps, sorted by start, until they leave their block. Cycles keep their one step."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, [], block_rows):
+            starts, parents = _pairs(block)
+            itself = np.arange(len(starts))
+            onward = np.searchsorted(starts, parents).clip(max=len(starts) - 1)
+            leaves = starts[onward] != parents
+            last, distance = np.where(leaves, itself, onward), (~leaves).astype(np.int64)
+            for _ in range(len(starts).bit_length()):
+                last, distance = last[last], distance + distance[last]
+            roots = parents[np.where(leaves[last], last, itself)]
+            depths = np.where(leaves[last], distance, 0) + 1
+            arrived = np.zeros(len(starts), bool)
+            yield pa.record_batch(
+                {"start": starts, "root": roots, "depth": depths, "arrived": arrived}
+            )
+
+    return steps.mapInArrow(follow, _PATH)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """A task's rows of two numbers, as an array with one row per column."""
-    blocks = [[column.to_numpy() for column in batch.columns] for batch in batches]
-    return np.concatenate([np.empty((2, 0), np.int64), *blocks], axis=1)
+def _pairs(block: pa.RecordBatch) -> np.ndarray:
+    """Rows of two numbers, as an array with one row per column."""
+    return np.array([column.to_numpy() for column in block.columns])

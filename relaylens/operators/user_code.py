@@ -1,32 +1,23 @@
 """Running a user's Python rules on executors."""
 
-import sys
 from collections.abc import Callable, Mapping, Sequence
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from relaylens.operators.batches import portable
 from relaylens.plans.sizing import PYTHON_TASK_BYTES, task_count
 
-Rule = TypeVar("Rule")
 # Rows as columns of equal length. A rule is given arrays and may answer with lists.
 Group = Mapping[str, np.ndarray | list]
 
 _BUNDLES_PER_TASK = 16
 
 
-def portable(rule: Rule) -> Rule:
-    """Send a function or class to executors with the task, so they need not import its module."""
-    cloudpickle.register_pickle_by_value(sys.modules[rule.__module__])
-    return rule
-
-
 @portable
 def map_groups(
     tables: Sequence[DataFrame],

@@ -1,25 +1,55 @@
 """Computing a result once for several uses, in ways that survive the loss of executors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from relaylens.session import scoped_settings
-from relaylens.sources.folders import scratch_folder, shared_root
+from relaylens.sources.folders import ScratchFolder, shared_root
 from relaylens.sources.tables import write_table
 
 # By default Spark neither merges the small nor splits the skewed last tasks of a cached plan.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Nothing reads the shuffle files behind a stored table again.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and continue from there.
 
     Unlike a checkpoint, the table has a true size for later join decisions, and its readers skip
-    the columns they do not need. It lasts as long as this process.
+    the columns they do not need. It lasts until it is released or this process ends; a failed
+    computation leaves nothing behind.
+    """
+    folder = ScratchFolder(rows.sparkSession)
+    try:
+        with scoped_settings(rows.sparkSession, _DROP_SHUFFLES):
+            table = write_table(rows, f"{folder.path}/rows", options)
+    except BaseException:
+        folder.remove()
+        raise
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once their last reader is done.
+
+    Any other DataFrame, or one released before, is left alone.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def handed_over(table: DataFrame, view: DataFrame) -> DataFrame:
+    """``view``, a query over a materialized ``table``, as the handle that releases the table."""
+    _folders[view] = _folders.pop(table)
+    return view
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -33,14 +33,6 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder below the shared root that goes away when this process ends."""
-    root, name = Folder(spark, shared_root(spark)), f"scratch-{uuid.uuid4().hex}"
-    root.make(name)
-    root._files.deleteOnExit(root._entry(name))
-    return f"{root.path}/{name}"
-
-
 class Folder:
     """Listing, renaming and small text files on any file system that Spark can read."""
 
@@ -85,3 +77,16 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new folder below the shared root, which goes away when this process ends at the latest."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}")
+        self._own = self._hadoop_path(self.path)
+        self._files.mkdirs(self._own)
+        self._files.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._files.delete(self._own, True)

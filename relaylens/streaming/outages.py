@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relaylens.functions.clock import period_number, period_start
 from relaylens.functions.numbers import finite, quotient
-from relaylens.operators.user_code import portable
+from relaylens.operators.batches import portable
 from relaylens.plans.sizing import PYTHON_TASK_BYTES
 from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import DISORDER_MINUTES, Replay, in_order_of
