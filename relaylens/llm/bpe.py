@@ -28,27 +28,27 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Byte b is written as this code point plus b: letters all, which sentencepiece leaves alone.
 _FIRST_CHARACTER = 0x100
-_CACHED_PRE_TOKENS = 400_000
+# The more text is encoded at a time, the fewer of its words are new.
+_BYTES_PER_ENCODING = 1 << 23
+_PRE_TOKENS_PER_CALL = 1 << 10
 _ROWS_PER_DECODING = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token in order of rank, which is also its id, and the split pattern."""
+    """The bytes of each token in order of rank, which is also its id."""
 
     tokens: list[bytes]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_file(cls, path: str | None = None) -> "Vocabulary":
         """Read lines of a Base64 token and its rank, by default from ``$TOKENIZER_DIR``.
 
         Only this process reads the file; executors get the tokens with their tasks.
         """
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)) as lines:
             ranked = {int(rank): token for token, rank in filter(None, map(str.split, lines))}
-        tokens = [base64.b64decode(ranked.get(rank, "")) for rank in range(max(ranked) + 1)]
-        return cls(tokens, pattern)
+        return cls([base64.b64decode(ranked.get(rank, "")) for rank in range(max(ranked) + 1)])
 
     def __post_init__(self):
         if len({token for token in self.tokens if len(token) == 1}) < 256:
@@ -59,7 +59,7 @@ class Vocabulary:
         normal, unknown, control, bpe = 1, 2, 3, 2
         named = [
             (piece, normal) if piece else (f"<unused {rank}>", control)
-            for rank, piece in enumerate(_as_pieces(self.tokens))
+            for rank, piece in enumerate(_as_pieces(pa.array(self.tokens)))
         ]
         pieces = [
             _field(1, _field(1, piece.encode()) + _field(2, -float(rank)) + _field(3, kind))
@@ -82,8 +82,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def with_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the binary column ``text`` by its ``ids``."""
-    encoder = _Encoder(vocabulary.model(), vocabulary.pattern)
-    return map_texts(rows, lambda texts: {"ids": encoder.encode(texts)}, "ids ARRAY<INT>")
+    encoder = _Encoder(vocabulary)
+    return map_texts(
+        rows, lambda texts: {"ids": encoder.encode(texts)}, "ids ARRAY<INT>", _BYTES_PER_ENCODING
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,30 +110,58 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Encoder:
-    """Encodes each distinct pre-token once, and remembers a bounded number of them."""
+    """Splits each distinct word of a block once, and encodes each distinct pre-token once."""
 
-    def __init__(self, model: bytes, pattern: str):
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pattern = regex.compile(pattern)
-        self._known: dict[str, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary):
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model())
+        pieces = _as_pieces(pa.array(vocabulary.tokens))
+        merged = enumerate(zip(pieces, self._processor.encode(pieces, num_threads=1)))
+        # A pre-token that is a token stays whole, even if no order of merges leads to it.
+        self._unreachable = {piece: [rank] for rank, (piece, ids) in merged if ids != [rank]}
 
     def encode(self, texts: Strings) -> pa.Array:
-        split = [self._pattern.findall(text.decode(errors="surrogateescape")) for text in texts]
-        if len(self._known) > _CACHED_PRE_TOKENS:
-            self._known.clear()
-        if new := list(set(chain.from_iterable(split)).difference(self._known)):
-            pieces = _as_pieces([pre_token.encode(errors="surrogateescape") for pre_token in new])
-            encoded = self._processor.encode(pieces, num_threads=1)
-            ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-            offsets = ids.itemsize * offsets_of(list(map(len, encoded)))
-            self._known.update(zip(new, Strings(ids.view(np.uint8), offsets)))
-        packed = Strings.of(pa.array([b"".join(map(self._known.get, parts)) for parts in split]))
-        ids = packed.data.view(np.int32)
-        return as_lists(ids, packed.offsets // ids.itemsize)
-
-
-def _as_pieces(tokens: list[bytes]) -> list[str]:
-    raw = Strings.of(pa.array(tokens))
+        cuts = _certain_cuts(texts)
+        words = Strings(texts.data, cuts).to_arrow().dictionary_encode()
+        split = regex.compile(SPLIT_PATTERN).findall
+        pre_tokens, offsets = [], [0]
+        for word in Strings.of(words.dictionary):
+            pre_tokens += split(word.decode(errors="surrogateescape"))
+            offsets.append(len(pre_tokens))
+        raw = [pre_token.encode(errors="surrogateescape") for pre_token in pre_tokens]
+        parts = pa.array(raw, pa.large_binary()).dictionary_encode()
+        by_word = _concatenate(self._merge(parts.dictionary).take(parts.indices), np.array(offsets))
+        return _concatenate(by_word.take(words.indices), np.searchsorted(cuts, texts.offsets))
+
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+        found = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
+            pieces = _as_pieces(pre_tokens.slice(start, _PRE_TOKENS_PER_CALL))
+            merged = self._processor.encode(pieces, num_threads=1)
+            found.append(pa.array(map(self._unreachable.get, pieces, merged), found[0].type))
+        return pa.concat_arrays(found)
+
+
+def _certain_cuts(texts: Strings) -> np.ndarray:
+    """Offsets that no pre-token spans: the ends of texts, and spaces after a visible character.
+
+    It is enough to know the visible characters of ASCII and those of two bytes from U+00C0 on.
+    """
+    data = texts.data
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0) & (data[1:] >= 0x80)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    cuts[texts.offsets] = True
+    return np.flatnonzero(cuts)
+
+
+def _concatenate(lists: pa.ListArray, offsets: np.ndarray) -> pa.Array:
+    """Join the lists from each offset up to the next."""
+    return as_lists(lists.values, lists.offsets.to_numpy()[offsets])
+
+
+def _as_pieces(tokens: pa.Array) -> list[str]:
+    raw = Strings.of(tokens)
     mapped = (raw.data.astype("<u2") + _FIRST_CHARACTER).tobytes().decode("utf-16-le")
     return [mapped[start:stop] for start, stop in pairwise(raw.offsets.tolist())]
 
