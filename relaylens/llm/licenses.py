@@ -56,7 +56,7 @@ class Notices:
 
     @cached_property
     def stride(self) -> int:
-        """Blocks start this many words apart and are twice as long, so no notice is cut in all."""
+        """Blocks start this many tokens apart and have twice as many, so one holds any notice whole."""
         return math.ceil(max(len(_words(text)) for text in self.templates) / self.threshold)
 
 

@@ -3,14 +3,15 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
-found AS (
-    SELECT doc_id, len(words) AS n_words, list_filter(
-        list_transform(range(len(words)), lambda i: {'word': i, 'label': CASE
-            WHEN words[i + 1:i + 4] = ['under', 'the', 'mit', 'license'] THEN 'mit'
-            WHEN words[i + 1:i + 4] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
-            WHEN words[i + 1:i + 3] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END}),
-        lambda place: place.label IS NOT NULL) AS places
-    FROM texts)
-SELECT doc_id, n_words, len(places) AS n_base, places[1].word AS first_word, places[-1].word AS last_word,
-    coalesce(array_to_string(list_sort(list_distinct([p.label FOR p IN places])), ','), '') AS base_labels
-FROM found
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
+places AS (
+    SELECT doc_id, place, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS three,
+        CASE WHEN three = 'under the mit' AND lead(word, 3) OVER w = 'license' THEN 'mit'
+             WHEN three = 'apache license version' AND lead(word, 3) OVER w = '2' THEN 'apache-2'
+             WHEN three = 'cc by nc' THEN 'cc-by-nc' END AS label
+    FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(place) AS n_words, count(label) AS n_base,
+    min(place) FILTER (label IS NOT NULL) AS first_word, max(place) FILTER (label IS NOT NULL) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM documents LEFT JOIN places USING (doc_id)
+GROUP BY doc_id
