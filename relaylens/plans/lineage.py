@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
 
 
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -26,16 +28,29 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     computation leaves nothing behind.
     """
     folder = ScratchFolder(rows.sparkSession)
-    try:
-        with scoped_settings(rows.sparkSession, _DROP_SHUFFLES):
-            table = write_table(rows, f"{folder.path}/rows", options)
-    except BaseException:
-        folder.remove()
-        raise
+    with folder.removed_on_failure(), scoped_settings(rows.sparkSession, _DROP_SHUFFLES):
+        table = write_table(rows, f"{folder.path}/rows", options)
     _folders[table] = folder
+    _made_in_scope.get([]).append(folder)
     return table
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when a ``with`` block ends or fails, every table that was materialized inside it.
+
+    It suits a job that stores its result elsewhere and calls operators whose tables it cannot name.
+    """
+    made: list[ScratchFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once their last reader is done.
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from relaylens.session import shuffle_partitions
 
+# The least input that is worth a task.
+TASK_BYTES = 1024 * 1024
 # Python does so much less per second that far fewer bytes are worth a task.
 PYTHON_TASK_BYTES = 32 * 1024
 
@@ -19,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
-def task_count(rows: DataFrame, bytes_per_task: int = 1024 * 1024) -> int:
+def task_count(rows: DataFrame, bytes_per_task: int = TASK_BYTES) -> int:
     """A number of tasks for a step that adaptive execution cannot size, such as a stateful one.
 
     It is the session's setting, unless that would leave a task with less than ``bytes_per_task``.

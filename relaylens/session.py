@@ -41,6 +41,22 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def side_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session with the settings of ``spark`` but views of its own, for a ``with`` block.
+
+    Its views are dropped at the end, which also frees those that were cached.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    try:
+        yield session
+    finally:
+        for view in session.sql("SHOW VIEWS").where("isTemporary").collect():
+            session.catalog.dropTempView(view.viewName)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

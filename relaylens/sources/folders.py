@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,9 +43,9 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The folder's entries in sorted order; none if it does not exist."""
-        folder = self._hadoop_path(self.path)
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder or a subfolder in sorted order; none if it does not exist."""
+        folder = self._entry(subfolder)
         if not self._files.exists(folder):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
@@ -51,6 +53,16 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def is_same_as(self, path: str) -> bool:
+        """Whether ``path`` is another spelling of this folder's."""
+        own, other = self._hadoop_path(self.path), self._hadoop_path(path)
+        other_files = other.getFileSystem(self._files.getConf())
+        return self._files.makeQualified(own).equals(other_files.makeQualified(other))
+
+    def n_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 
@@ -79,14 +91,31 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-class ScratchFolder(Folder):
-    """A new folder below the shared root, which goes away when this process ends at the latest."""
+class OwnFolder(Folder):
+    """A folder that this process has just made under a new name. No other kind can be removed."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._own = self._hadoop_path(self.path)
         self._files.mkdirs(self._own)
-        self._files.deleteOnExit(self._own)
 
-    def remove(self) -> None:
-        self._files.delete(self._own, True)
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder, or one of its entries."""
+        self._files.delete(self._entry(entry) if entry else self._own, True)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise
+
+
+class ScratchFolder(OwnFolder):
+    """A new folder below the shared root, which goes away when this process ends at the latest."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_root(spark), "scratch")
+        self._files.deleteOnExit(self._own)

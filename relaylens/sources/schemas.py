@@ -20,6 +20,8 @@ SCHEMAS = {
     "relay_launches": """
         launch_id BIGINT, home_id BIGINT, launched_at TIMESTAMP_NTZ, url STRING, token STRING,
         port STRING, listen_address STRING""",
+    "launch_stops": """
+        launch_id BIGINT, stopped_at TIMESTAMP_NTZ""",
     "relay_connections": """
         conn_id BIGINT, request_id BIGINT, app_id STRING, peer STRUCT<host: STRING, port: INT>,
         opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ, outcome STRING""",
@@ -28,6 +30,9 @@ SCHEMAS = {
         shipped_at TIMESTAMP_NTZ, chunk BINARY""",
     "relay_pings": """
         conn_id BIGINT, sent_at TIMESTAMP_NTZ, rtt_ms DOUBLE""",
+    "ping_reports": """
+        report_id BIGINT, conn_id BIGINT, sent_at TIMESTAMP_NTZ, shipped_at TIMESTAMP_NTZ,
+        rtt_ms DOUBLE""",
     "relay_logs": """
         line_id BIGINT, home_id BIGINT, log_line STRING""",
     "payloads": """

@@ -66,7 +66,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
-        return {
+        tables = {
             "compute_clusters": [self.cluster(name) for name in ("c1", "c2", "c3", "C1", "idle")],
             "spark_apps": [self.app(name) for name in [*APPS[4:-1], *map(str, range(40))]],
             "profile_files": [self.file(number) for number in range(120)],
@@ -80,6 +80,15 @@ class _Maker(random.Random):
             "sql_statements": self.with_copies([self.statement(number) for number in range(400)]),
             **self.sales(),
         }
+        for customer, balance in zip(tables["customer"], [9.0, 1.005, NAN, 7.0, None, -3.0]):
+            customer["c_acctbal"] = balance
+        tables["customer"] += [self.customer(number) for number in range(10, 40)]
+        tables["orders"] += [self.old_order(number) for number in range(20, 60)]
+        tables["sql_statements"] += self.with_copies([self.write(n) for n in range(400, 460)])
+        return tables | {
+            "launch_stops": [{"launch_id": n, "stopped_at": self.time()} for n in range(9, 99)],
+            "ping_reports": [self.report(*ping) for ping in enumerate(tables["relay_pings"])],
+        }
 
     def pick(self, *values):
         return self.choice(values)
@@ -223,6 +232,9 @@ class _Maker(random.Random):
         )
         return {"conn_id": self.skewed(60), "sent_at": self.time(), "rtt_ms": rtt_ms}
 
+    def report(self, number: int, ping: dict) -> dict:
+        return ping | {"report_id": number, "shipped_at": self.later(ping["sent_at"])}
+
     def log(self, number: int) -> dict:
         line = " ".join(map(self.choice, LOG_PIECES))
         damaged = [None, "", "\n", "\ufeff" + line]
@@ -263,6 +275,22 @@ class _Maker(random.Random):
             "stage_ms": self.maybe(self.some([None, -5, 0, 1_000, 1_001], 4)),
         }
 
+    def write(self, number: int) -> dict:
+        verbs = ["insert into", "CREATE\t table", "insert\x0binto", "select 1; Insert\ninto", "';"]
+        names = ["a", "B", "c.d", "e_1(", "fé", "g'x;'"]
+        commands = [f"{self.choice(verbs)} {self.choice(names)}" for _ in range(2)]
+        read = self.some(["A", "b", "c.d", "e_1", "f", "g", "É", None], 2)
+        return self.statement(number) | {"sql_text": ";".join(commands), "tables_read": read}
+
+    def customer(self, number: int) -> dict:
+        balance = [None, INF, -5.0, 0.004, 1.005, 800.0, 900.0][number % 7]
+        return {"c_custkey": number, "c_nationkey": self.pick(None, 0, 1), "c_acctbal": balance}
+
+    def old_order(self, number: int) -> dict:
+        date = self.maybe(at(days=self.pick(0, 0, 100, 200, 584, 585), hours=self.pick(0, 23)))
+        customer = self.maybe(self.randrange(10, 42))
+        return {"o_orderkey": number, "o_custkey": customer, "o_orderdate": date}
+
     def sales(self) -> dict[str, list[dict]]:
         line = {
             "l_orderkey": range(22),

@@ -14,7 +14,7 @@ from relaylens.sources.schemas import SCHEMAS
 ALL_SCHEMAS = SCHEMAS | {
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_regionkey INT",
-    "customer": "c_custkey BIGINT, c_nationkey INT",
+    "customer": "c_custkey BIGINT, c_nationkey INT, c_acctbal DOUBLE",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderdate TIMESTAMP_NTZ",
     "lineitem": "l_orderkey BIGINT, l_extendedprice DOUBLE, l_discount DOUBLE, l_returnflag STRING",
 }

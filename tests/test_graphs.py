@@ -25,7 +25,8 @@ def components_by_merging(edges):
     return [(node, min(group)) for node, group in group_of.items() if node != min(group)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, passes):
+@pytest.mark.parametrize("block_rows", [40, graphs.BLOCK_ROWS])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, passes, block_rows):
     chance = random.Random(1)
     chain = chance.sample(range(-1_000, 1_000), 2_000)
     edges = [
@@ -35,7 +36,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, passes):
         *[(9_000, 9_000), (9_001, 9_002), (9_002, 9_001)],
     ]
     table = spark.createDataFrame(chance.sample(edges, len(edges)), "a BIGINT, b BIGINT")
-    found = graphs.connected_components(table, "a", "b")
+    found = graphs.connected_components(table, "a", "b", block_rows)
     assert_same_rows(found.collect(), components_by_merging(edges))
     assert len(passes) <= 12
 
@@ -55,7 +56,7 @@ def test_roots_of_a_long_chain_with_cycles_and_dangling_parents(spark, passes):
 
     nodes = spark.createDataFrame(list(parents.items()), "id BIGINT, parent BIGINT")
     assert_same_rows(
-        graphs.chain_roots(nodes, "id", "parent").collect(),
+        graphs.chain_roots(nodes, "id", "parent", block_rows=10).collect(),
         [(node, parent, *trace(node)) for node, parent in parents.items()],
     )
     assert len(passes) <= 12
