@@ -48,6 +48,8 @@ def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     differs[:1] = True
     for name in keys:
         before, after = rows[name][:-1], rows[name][1:]
-        unequal = pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null()))
+        unequal = pc.coalesce(
+            pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null())
+        )
         differs[1:] |= unequal.to_numpy(zero_copy_only=False)
     return np.flatnonzero(differs)

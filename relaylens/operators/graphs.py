@@ -122,7 +122,7 @@ def _merge_within_blocks(links: DataFrame, keys: Sequence[str], block_rows: int)
 
 @portable
 def least_connected(least: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Add links, given as two rows of ``ends``, to nodes that each know the ``least`` they reach."""
+    """Add links, given as two rows of ``ends``, to nodes that know the ``least`` they reach."""
     least = least.copy()
     while True:
         ends = least[ends]

@@ -1,21 +1,147 @@
-"""Running a user's Python rules on executors."""
+"""Running a user's Python rules over groups of rows, also groups that are too large for one task.
 
-from collections.abc import Callable, Mapping, Sequence
+A hot group is cut into consecutive slices of its order, and any other group is a single slice. A
+rule says what a slice amounts to and how two neighbouring summaries combine, so it alone decides
+the result, for groups of every size. Rules reach the executors by pickle; see ``portable``.
+"""
+
+import pickle
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import accumulate, chain, pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from relaylens.operators.batches import portable
+from relaylens.operators.batches import group_starts, portable, whole_groups
+from relaylens.operators.skew import Slices
+from relaylens.plans.lineage import materialize
 from relaylens.plans.sizing import PYTHON_TASK_BYTES, task_count
 
 # Rows as columns of equal length. A rule is given arrays and may answer with lists.
 Group = Mapping[str, np.ndarray | list]
 
-_BUNDLES_PER_TASK = 16
+_BLOCK_ROWS = 1 << 14
+_SLICE, _TABLE = "_slice", "_table"
+
+
+@dataclass(frozen=True)
+class Again:
+    """An aggregate's request to see its group's rows once more, with a new ``question``."""
+
+    question: Any
+
+
+class GroupRule(ABC):
+    """What all rules over groups have: the ``columns`` of the result, and a way to merge."""
+
+    columns: str
+
+    @abstractmethod
+    def merge(self, earlier: Any, later: Any) -> Any:
+        """The summary of two neighbouring stretches of a group. It must not change them."""
+
+
+class Aggregate(GroupRule):
+    """Reduces a group, of one table or of several, to a few rows.
+
+    What no small summary can tell at once, such as an exact median, is narrowed down over several
+    passes by answering ``Again``. The question of the first pass is None.
+    """
+
+    @abstractmethod
+    def summarize(self, question: Any, *tables: Group) -> Any:
+        """The summary of one slice, in which a table may have no rows."""
+
+    @abstractmethod
+    def finish(self, question: Any, summary: Any) -> Group | Again:
+        """The result, from the summary of the whole group."""
+
+
+class Scan(GroupRule):
+    """Turns a group's rows into others that may depend on all rows before them."""
+
+    @abstractmethod
+    def summarize(self, rows: Group) -> Any:
+        """What later slices need to know of this one."""
+
+    @abstractmethod
+    def apply(self, before: Any, rows: Group) -> Group:
+        """A slice's result, given the summary of all earlier ones; None for the first."""
+
+
+def aggregate_groups(
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: Aggregate,
+    only_matched: bool = False,
+) -> DataFrame:
+    """The keys and the rule's result for each group; with ``only_matched``, if all tables have it.
+
+    The keys and ``order`` must be columns of every table. Rows that tie in order share a slice.
+    """
+    points = reduce(DataFrame.union, (table.select(*keys, *order) for table in tables))
+    number = Slices.sampled_from(points, keys, order).number()
+    sliced, piece = [table.withColumn(_SLICE, number) for table in tables], [*keys, _SLICE]
+    names = StructType.fromDDL(rule.columns).names
+
+    def summarize(asked: Group, *rows: Group) -> Group:
+        present = sum(1 << n for n, table in enumerate(rows) if len(table[order[0]]))
+        question = _note(asked)
+        note = _pickled((question, rule.summarize(question, *rows)))
+        return {"_note": [note], "_present": [present]}
+
+    def finish(slices: Group) -> Group:
+        if only_matched and np.bitwise_or.reduce(slices["_present"]) != every_table:
+            return {}
+        questions, summaries = zip(*map(pickle.loads, slices["_note"]))
+        answer = rule.finish(questions[0], reduce(rule.merge, summaries))
+        if isinstance(answer, Again):
+            return {_SLICE: slices[_SLICE], "_note": [_pickled(answer.question)] * len(summaries)}
+        return answer
+
+    every_table, answers = (1 << len(tables)) - 1, []
+    asked, rows = sliced[0].select(*piece, F.lit(b"").alias("_note")).limit(0), sliced
+    while not answers or not asked.isEmpty():
+        notes = map_groups([asked, *rows], piece, order, summarize, "_note BINARY, _present INT")
+        columns = f"{_SLICE} INT, _note BINARY, {rule.columns}"
+        replies = materialize(map_groups([notes], keys, [_SLICE], finish, columns))
+        answers.append(replies.where("_note IS NULL").select(*keys, *names))
+        asked = replies.where("_note IS NOT NULL").select(*piece, "_note")
+        rows = [_within(table, asked, piece) for table in sliced]
+    return reduce(DataFrame.union, answers)
+
+
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Scan
+) -> DataFrame:
+    """The keys and the rows that the rule makes of each group, taken in ``order``."""
+    slices = Slices.sampled_from(rows, keys, order)
+    sliced, piece = rows.withColumn(_SLICE, slices.number()), [*keys, _SLICE]
+
+    def summarize(slice_rows: Group) -> Group:
+        return {"_note": [_pickled(rule.summarize(slice_rows))]}
+
+    def hand_on(summaries: Group) -> Group:
+        so_far = accumulate(map(pickle.loads, summaries["_note"][:-1]), rule.merge)
+        return {_SLICE: summaries[_SLICE][1:], "_note": list(map(_pickled, so_far))}
+
+    def apply(before: Group, slice_rows: Group) -> Group:
+        return rule.apply(_note(before), slice_rows)
+
+    # Nothing comes after the only slice of a group, so nobody needs its summary.
+    notes = map_groups([sliced.where(slices.is_hot())], piece, order, summarize, "_note BINARY")
+    carried = map_groups([notes], keys, [_SLICE], hand_on, f"{_SLICE} INT, _note BINARY")
+    return map_groups([carried, sliced], piece, order, apply, rule.columns).drop(_SLICE)
 
 
 @portable
@@ -25,61 +151,70 @@ def map_groups(
     order: Sequence[str],
     rule: Callable[..., Group],
     columns: str,
+    block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
-    """Call ``rule`` with each key's rows, in ``order``, of one table or of two.
+    """Call ``rule`` with each key's rows of every table, in ``order``. Groups must be bounded.
 
-    The result has the keys and the ``columns`` that the rule returns. Every group must fit in a
-    task, so cut hot ones with ``Slices`` first. Spark spends far longer on handing Python a small
-    group than a rule spends on it, so groups travel in bundles and are taken apart there.
+    The result has the keys and the ``columns`` that the rule returns; one that it leaves out is
+    null. Spark spends far longer on handing Python a small group than a rule spends on it, so a
+    task's sorted rows stream through in blocks of about ``block_rows`` and are taken apart there.
     """
     key_fields, rule_fields = tables[0].select(*keys).schema, StructType.fromDDL(columns)
     schema = StructType([*key_fields, *rule_fields]).toNullable()
     arrow_schema = to_arrow_schema(schema)
+    own_columns = [table.drop(*keys).columns for table in tables]
 
-    def apply_to_bundle(*bundles: pa.Table) -> pa.Table:
-        unpacked = [_unpack(bundle, keys, order) for bundle in bundles]
-        found = dict.fromkeys(key for _, spans in unpacked for key in spans)
-        answers = {key: rule(*(_rows_of(key, *table) for table in unpacked)) for key in found}
-        return _pack(answers, keys, arrow_schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, keys, block_rows):
+            starts = group_starts(block, keys)
+            groups = (_groups_of(block, starts, *table) for table in enumerate(own_columns))
+            yield _pack(block.select(keys).take(starts), list(map(rule, *groups)), arrow_schema)
 
+    tagged = (table.withColumn(_TABLE, F.lit(number)) for number, table in enumerate(tables))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     # Adaptive execution would merge these tasks by their bytes, which understate Python's cost.
-    tasks = max(task_count(table, PYTHON_TASK_BYTES) for table in tables)
-    bundle = F.pmod(F.xxhash64(*keys), tasks * _BUNDLES_PER_TASK)
-    first, *others = (
-        table.withColumn("_bundle", bundle).repartition(tasks, "_bundle").groupBy("_bundle")
-        for table in tables
-    )
-    if others:
-        return first.cogroup(*others).applyInArrow(lambda a, b: apply_to_bundle(a, b), schema)
-    return first.applyInArrow(lambda a: apply_to_bundle(a), schema)
-
-
-def _unpack(
-    bundle: pa.Table, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Group, dict[tuple, slice]]:
-    """A bundle's other columns in sorted order, and the span that each key takes up in them."""
-    by_key = [(name, "ascending") for name in keys]
-    ordered = bundle.sort_by(by_key + [(name, "ascending") for name in order])
-    sizes = ordered.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-    groups = sizes.sort_by(by_key)
-    ends = groups["count_all"].to_numpy().cumsum().tolist()
-    spans = zip(zip(*(groups[name].to_pylist() for name in keys)), map(slice, [0, *ends], ends))
-    others = ordered.drop_columns([*keys, "_bundle"])
-    return {name: others[name].to_numpy() for name in others.column_names}, dict(spans)
-
-
-def _rows_of(key: tuple, columns: Group, spans: Mapping[tuple, slice]) -> Group:
-    span = spans.get(key, slice(0))
-    return {name: values[span] for name, values in columns.items()}
-
-
-def _pack(answers: Mapping[tuple, Group], keys: Sequence[str], schema: pa.Schema) -> pa.Table:
-    """One table of all answers, with each key repeated for the rows of its answer."""
-    names = schema.names[len(keys) :]
-    sizes = {key: size for key, answer in answers.items() if (size := len(answer[names[0]]))}
-    if not sizes:
-        return schema.empty_table()
-    owners = np.repeat(np.arange(len(sizes)), list(sizes.values()))
-    key_columns = [pa.array(values).take(owners) for values in zip(*sizes)]
-    rule_columns = [np.concatenate([answers[key][name] for key in sizes]) for name in names]
-    return pa.table(key_columns + rule_columns, schema=schema)
+    spread = stacked.repartition(task_count(stacked, PYTHON_TASK_BYTES), *keys)
+    return spread.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+
+
+def _groups_of(
+    block: pa.RecordBatch, starts: np.ndarray, table: int, names: Sequence[str]
+) -> Iterator[Group]:
+    """One table's rows of each group in the block."""
+    own = np.flatnonzero(block[_TABLE].to_numpy() == table)
+    columns = {name: block[name].take(own).to_numpy(zero_copy_only=False) for name in names}
+    for start, stop in pairwise([*np.searchsorted(own, starts).tolist(), len(own)]):
+        yield {name: values[start:stop] for name, values in columns.items()}
+
+
+def _pack(keys: pa.RecordBatch, answers: list[Group], schema: pa.Schema) -> pa.RecordBatch:
+    """All answers in one batch, with each key repeated for the rows of its answer."""
+    sizes = [len(next(iter(answer.values()), ())) for answer in answers]
+
+    def column(field: pa.Field) -> pa.Array:
+        name = field.name
+        parts = [one[name] if name in one else [None] * n for one, n in zip(answers, sizes) if n]
+        if parts and all(isinstance(part, np.ndarray) for part in parts):
+            return pa.array(np.concatenate(parts), field.type)
+        return pa.array(list(chain.from_iterable(parts)), field.type)
+
+    repeated = keys.take(np.repeat(np.arange(len(sizes)), sizes)).columns
+    return pa.record_batch([*repeated, *map(column, list(schema)[len(repeated) :])], schema=schema)
+
+
+def _within(rows: DataFrame, pieces: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """The rows that lie in one of ``pieces``. As a struct, a null key matches too."""
+    wanted = pieces.select(F.struct(*piece).alias("_piece"))
+    return rows.withColumn("_piece", F.struct(*piece)).join(wanted, "_piece", "semi").drop("_piece")
+
+
+def _pickled(value: Any) -> bytes:
+    """Plain values by the fast pickler; classes that came with the task need the other."""
+    try:
+        return pickle.dumps(value)
+    except (pickle.PicklingError, AttributeError):
+        return cloudpickle.dumps(value)
+
+
+def _note(rows: Group) -> Any:
+    return pickle.loads(rows["_note"][0]) if len(rows["_note"]) else None

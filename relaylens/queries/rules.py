@@ -1,16 +1,11 @@
-"""Python rules that the queries in ``user_rules`` apply unless their caller brings others."""
+"""The rules over rows and batches that the queries in ``user_rules`` apply unless given others."""
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
-from relaylens.operators.user_code import Group, portable
-
-# The weight of a new round-trip time in the smoothed one, as in TCP (RFC 6298).
-SMOOTHING_GAIN = 1 / 8
+from relaylens.operators.batches import portable
 
 # WebSocket framing (RFC 6455): the longest payloads for 2 and 4 header bytes, the longest header,
 # and the masking key that only a client adds.
@@ -34,44 +29,6 @@ def wire_bytes(direction: pd.Series, n_bytes: pd.Series) -> pd.Series:
     return framed.where(n_bytes > 0, 0)
 
 
-@portable
-def median_and_deviation(values: pa.Array) -> dict[str, float]:
-    """How many values there are, their median, and their median absolute deviation from it."""
-    numbers = values.to_numpy()
-    median = np.median(numbers)
-    deviation = np.median(np.abs(numbers - median))
-    return {"n_pings": len(numbers), "median_ms": median, "mad_ms": deviation}
-
-
-@portable
-def smooth_pings(pings: Group) -> Group:
-    """Number one connection's pings and add their exponentially smoothed round-trip time."""
-
-    def step(smoothed_ms: float, rtt_ms: float) -> float:
-        return (1 - SMOOTHING_GAIN) * smoothed_ms + SMOOTHING_GAIN * rtt_ms
-
-    smoothed = list(accumulate(pings["rtt_ms"].tolist(), step))
-    return {**pings, "ping_no": np.arange(1, len(smoothed) + 1), "smoothed_ms": smoothed}
-
-
-@portable
-def describe_silences(reads: Group, pings: Group) -> Group:
-    """Count one connection's distinct times, and give their extent without and with pings."""
-
-    def extent(times: np.ndarray) -> dict[str, int | None] | None:
-        if not len(times):
-            return None
-        longest_gap = int((times[1:] - times[:-1]).max()) if len(times) > 1 else None
-        return {"first": int(times[0]), "last": int(times[-1]), "longest_gap": longest_gap}
-
-    return {
-        "n_read_times": [len(reads["at"])],
-        "n_ping_times": [len(pings["at"])],
-        "data": [extent(reads["at"])],
-        "any": [extent(np.union1d(reads["at"], pings["at"]))],
-    }
-
-
 @portable
 def byte_entropy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each payload: its length, its number of byte values, and their Shannon entropy."""

@@ -1,25 +1,21 @@
 """Queries that apply a user's own Python rule: per row, per batch, per group or per pair of groups.
 
 Filtering, pruning and removing copies happen in the JVM first, so a rule sees only what it needs.
-No rule is ever handed a hot group whole.
+A rule over groups names its own result columns, and is never handed a hot group whole.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions.clock import epoch_micros
 from relaylens.functions.numbers import finite
-from relaylens.operators.joins import lookup
-from relaylens.operators.quantiles import histogram, interpolated_quantiles
-from relaylens.operators.skew import Slices
-from relaylens.operators.user_code import Group, map_groups
-from relaylens.plans.lineage import materialize
-from relaylens.plans.sizing import PYTHON_TASK_BYTES, task_count
-from relaylens.queries import rules
+from relaylens.operators.user_code import Aggregate, Scan, aggregate_groups, scan_groups
+from relaylens.plans.lineage import materialize, release
+from relaylens.queries import group_rules, rules
 from relaylens.sources.schemas import CHUNK_KEY
-from relaylens.sources.tables import read_chunks, read_table
+from relaylens.sources.tables import distinct_chunks, read_chunks, read_table
 from relaylens.sources.views import sql_over_folder
 
 MASKED_TOKENS = "SELECT request_id, mask_token(token) AS masked_token FROM session_requests"
@@ -33,12 +29,6 @@ SCRIPT_COMMANDS = """
 # What the rules return.
 _COMMAND = "command_no BIGINT, command STRING"
 _ENTROPY = "payload_id BIGINT, n_bytes BIGINT, n_symbols BIGINT, entropy_bits DOUBLE"
-_JITTER = "n_pings BIGINT, median_ms DOUBLE, mad_ms DOUBLE"
-_EXTENT = "STRUCT<first: BIGINT, last: BIGINT, longest_gap: BIGINT>"
-_SILENCES = f"n_read_times BIGINT, n_ping_times BIGINT, data {_EXTENT}, any {_EXTENT}"
-_SMOOTHED = "sent_at TIMESTAMP_NTZ, rtt_ms DOUBLE, ping_no BIGINT, smoothed_ms DOUBLE"
-
-_SLICE_KEY = ["conn_id", "slice"]
 
 
 def masked_tokens(
@@ -77,56 +67,56 @@ def payload_entropy(
     )
 
 
-def ping_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each connection's jitter by a Python aggregate, the median absolute deviation.
-
-    A median cannot be merged from pieces, so hot connections get theirs from exact distributed
-    quantiles instead.
-    """
-    pings = _answered_pings(spark, data_dir)
-    slices = Slices.sampled_from(pings, ["conn_id"], ["sent_at"])
-    return slices.by_size(pings, _jitter_by_rule, _jitter_by_quantiles)
-
-
-def smoothed_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each connection's round-trip times by a table-to-table rule per group.
-
-    A hot connection is smoothed slice by slice, as if each slice were its beginning. The rule is
-    linear, so the error in a slice's starting value fades at a known rate and is added back.
-    """
-    pings = _answered_pings(spark, data_dir)
-    slices = Slices.sampled_from(pings, ["conn_id"], ["sent_at"])
-
-    def by_slice(rows: DataFrame) -> DataFrame:
-        sliced = rows.withColumn("slice", slices.number())
-        return map_groups([sliced], _SLICE_KEY, ["sent_at"], rules.smooth_pings, _SMOOTHED)
+def ping_jitter(
+    spark: SparkSession, data_dir: str, rule: Aggregate = group_rules.MedianAndDeviation()
+) -> DataFrame:
+    """Measure each connection's jitter by a Python aggregate over ``sent_at`` and ``rtt_ms``."""
+    return aggregate_groups([_answered_pings(spark, data_dir)], ["conn_id"], ["sent_at"], rule)
 
-    def across_slices(rows: DataFrame) -> DataFrame:
-        return _continue_across_slices(materialize(by_slice(rows)), 1 - rules.SMOOTHING_GAIN)
 
-    return slices.by_size(pings, by_slice, across_slices).drop("slice", "rtt_ms")
+def smoothed_ping_times(
+    spark: SparkSession, data_dir: str, rule: Scan = group_rules.SmoothedTimes()
+) -> DataFrame:
+    """Smooth each connection's ``rtt_ms``, in order of ``sent_at``, by a table-to-table rule."""
+    return scan_groups(_answered_pings(spark, data_dir), ["conn_id"], ["sent_at"], rule)
 
 
-def connection_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_silences(
+    spark: SparkSession, data_dir: str, rule: Aggregate = group_rules.Silences()
+) -> DataFrame:
     """Show how far pings shortened each connection's longest silence, by a rule over both tables.
 
-    Both tables are cut at the same times for a hot connection, and gaps across cuts added after.
+    The rule gets the distinct times of reads and those of pings, as microseconds ``at``.
     """
     reads = _distinct_times(read_chunks(spark, data_dir), "read_at")
     pings = _distinct_times(read_table(spark, data_dir, "relay_pings"), "sent_at")
-    slice_number = Slices.sampled_from(reads.union(pings), ["conn_id"], ["at"]).number()
-    sliced = [times.withColumn("slice", slice_number) for times in (reads, pings)]
-    described = map_groups(sliced, _SLICE_KEY, ["at"], rules.describe_silences, _SILENCES)
-    return (
-        described.withColumns({name: _longest_gap_into_slice(name) for name in ("data", "any")})
-        .groupBy("conn_id")
-        .agg(
-            F.sum("n_read_times").alias("n_read_times"),
-            F.sum("n_ping_times").alias("n_ping_times"),
-            F.max("data").alias("data_silence_us"),
-            F.max("any").alias("any_silence_us"),
-        )
+    return aggregate_groups([reads, pings], ["conn_id"], ["at"], rule)
+
+
+def slow_reader_backlog(
+    spark: SparkSession, data_dir: str, model: Aggregate = group_rules.SteadyReader()
+) -> DataFrame:
+    """Replay downward traffic against a model of a slow reader, to see how far a buffer grows.
+
+    A relay never waits for its caller to read, so its write buffer has no limit. The model gets
+    the connection's row, with whether it ``closed``, and the ``seq`` and ``n_bytes`` of its
+    non-empty chunks. Both have their time as microseconds ``at``: when a chunk was read, and when
+    the connection closed or, if it never did, opened. Connections without such chunks are left out.
+    """
+    connections = read_table(spark, data_dir, "relay_connections").select(
+        "conn_id",
+        epoch_micros(F.coalesce("closed_at", "opened_at")).alias("at"),
+        F.col("closed_at").isNotNull().alias("closed"),
+    )
+    chunks = (
+        distinct_chunks(spark, data_dir, epoch_micros("read_at").alias("at"), "n_bytes")
+        .where((F.col("direction") == "down") & (F.col("n_bytes") > 0))
+        .drop("direction")
     )
+    tables = [connections, materialize(chunks)]
+    backlogs = aggregate_groups(tables, ["conn_id"], ["at"], model, only_matched=True)
+    release(*tables)
+    return backlogs
 
 
 def _answered_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,59 +128,5 @@ def _answered_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _jitter_by_rule(pings: DataFrame) -> DataFrame:
-    jitter = F.arrow_udf(rules.median_and_deviation, _JITTER)("rtt_ms").alias("jitter")
-    spread = pings.repartition(task_count(pings, PYTHON_TASK_BYTES), "conn_id")
-    return spread.groupBy("conn_id").agg(jitter).select("conn_id", "jitter.*")
-
-
-def _jitter_by_quantiles(pings: DataFrame) -> DataFrame:
-    def medians(rows: DataFrame, value: str, name: str) -> DataFrame:
-        counts = histogram(rows, ["conn_id"], value)
-        return interpolated_quantiles(counts, ["conn_id"], value, {name: 0.5})
-
-    pings = materialize(pings)
-    centres = materialize(medians(pings, "rtt_ms", "median_ms"))
-    distances = lookup(pings, centres, ["conn_id"], ["sent_at"], "inner").withColumn(
-        "distance", F.abs(F.col("rtt_ms") - F.col("median_ms"))
-    )
-    deviations = medians(distances, "distance", "mad_ms").drop("count")
-    return centres.withColumnRenamed("count", "n_pings").join(deviations, "conn_id")
-
-
-def _continue_across_slices(smoothed: DataFrame, decay: float) -> DataFrame:
-    """Correct the numbers and smoothed values that hot connections got within their slices."""
-    summaries = smoothed.groupBy(_SLICE_KEY).agg(
-        F.count("*").alias("n_pings"),
-        F.min_by("rtt_ms", "ping_no").alias("first_ms"),
-        F.max_by("smoothed_ms", "ping_no").alias("last_ms"),
-    )
-
-    def starting_errors(slices: Group) -> Group:
-        sizes, errors = slices["n_pings"], [0.0]
-        for size, last_ms, next_first_ms in zip(sizes, slices["last_ms"], slices["first_ms"][1:]):
-            errors.append(last_ms + errors[-1] * decay**size - next_first_ms)
-        pings_before = sizes.cumsum() - sizes
-        return {"slice": slices["slice"], "pings_before": pings_before, "error_ms": errors}
-
-    columns = "slice INT, pings_before BIGINT, error_ms DOUBLE"
-    corrections = map_groups([summaries], ["conn_id"], ["slice"], starting_errors, columns)
-    corrected = {
-        "ping_no": F.col("ping_no") + F.col("pings_before"),
-        "smoothed_ms": F.col("smoothed_ms") + F.col("error_ms") * decay ** F.col("ping_no"),
-    }
-    # One row per slice, so the number of cut points bounds this broadcast.
-    joined = smoothed.join(F.broadcast(corrections), _SLICE_KEY)
-    return joined.withColumns(corrected).select(smoothed.columns)
-
-
 def _distinct_times(rows: DataFrame, time: str) -> DataFrame:
     return rows.select("conn_id", epoch_micros(time).alias("at")).distinct()
-
-
-def _longest_gap_into_slice(extent: str) -> Column:
-    """The longest gap that ends in a slice: inside it, or since the last time before it."""
-    slices = Window.partitionBy("conn_id").orderBy("slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    since_earlier = F.col(f"{extent}.first") - F.max(f"{extent}.last").over(earlier)
-    return F.greatest(f"{extent}.longest_gap", since_earlier)

@@ -1,13 +1,17 @@
+from functools import reduce
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from relaylens.operators.user_code import map_groups
-from relaylens.queries import rules, user_rules
+from relaylens.operators.batches import portable
+from relaylens.operators.user_code import Again, Aggregate, Scan, map_groups
+from relaylens.queries import group_rules, rules, user_rules
 from tests.compare import assert_same_rows
-from tests.tables import at
+from tests.tables import at, write_tables
 
 
 @pytest.fixture
@@ -20,7 +24,7 @@ def test_a_rule_sees_each_group_alone_and_in_order(numbers):
     def running_totals(group):
         return {"total": group["n"].cumsum()}
 
-    totals = map_groups([numbers], ["key"], ["n"], running_totals, "total BIGINT")
+    totals = map_groups([numbers], ["key"], ["n"], running_totals, "total BIGINT", block_rows=7)
     keys = {row.key for row in numbers.collect()}
     assert_same_rows(totals.collect(), [(key, total) for key in keys for total in (1, 3, 6)])
 
@@ -61,3 +65,127 @@ def test_a_hot_connection_gets_the_results_of_a_single_pass(spark, data_folder):
     median = np.median(times)
     expected = (1, 40_000, float(median), float(np.median(np.abs(times - median))))
     assert_same_rows(user_rules.ping_jitter(spark, folder).collect(), [expected])
+
+
+SIZES = {1: 10, 2: 40_000}
+
+
+@pytest.fixture(scope="module")
+def small_and_hot(tmp_path_factory):
+    """Two connections with a ping every second and a chunk of 1 to 97 bytes just after it."""
+    rows = [(key, n, n * 37 % 97 + 1) for key, size in SIZES.items() for n in range(size)]
+    pings = [{"conn_id": key, "sent_at": at(seconds=n), "rtt_ms": v} for key, n, v in rows]
+    chunks = [
+        {"conn_id": key, "direction": "down", "seq": n, "read_at": at(seconds=n + 0.5)}
+        | {"chunk": bytes(size)}
+        for key, n, size in rows
+    ]
+    connections = [{"conn_id": key, "opened_at": at()} for key in [*SIZES, 3]]
+    tables = {"relay_pings": pings, "relay_chunks": chunks, "relay_connections": connections}
+    return write_tables(tmp_path_factory.mktemp("small_and_hot"), tables)
+
+
+@portable
+class RunningMaximum(Scan):
+    columns = "sent_at TIMESTAMP_NTZ, highest DOUBLE"
+
+    def summarize(self, rows):
+        return rows["rtt_ms"].max()
+
+    def merge(self, earlier, later):
+        return max(earlier, later)
+
+    def apply(self, before, rows):
+        highest = np.maximum.accumulate(rows["rtt_ms"]).clip(min=before or 0)
+        return {"sent_at": rows["sent_at"], "highest": highest}
+
+
+@portable
+class OrderedChecksum(Aggregate):
+    """Weighs each value of the last table's ``column`` by its place, so order matters."""
+
+    columns = "n_others BIGINT, checksum BIGINT, was_cut BOOLEAN"
+
+    def __init__(self, column):
+        self.column = column
+
+    def summarize(self, question, *tables):
+        values = tables[-1][self.column].astype(np.int64) % 1_009
+        n_others = sum(len(table["at"]) for table in tables[:-1])
+        return np.array([len(values), values.sum(), values @ np.arange(len(values)), n_others, 1])
+
+    def merge(self, earlier, later):
+        return earlier + later + [0, 0, earlier[0] * later[1], 0, 0]
+
+    def finish(self, question, summary):
+        return {"n_others": summary[[3]], "checksum": summary[[2]], "was_cut": summary[[4]] > 1}
+
+
+def test_another_rule_decides_every_row_of_small_and_hot_connections(spark, small_and_hot):
+    found = user_rules.smoothed_ping_times(spark, small_and_hot, RunningMaximum()).toPandas()
+    for key, size in SIZES.items():
+        highest = found[found.conn_id == key].sort_values("sent_at").highest
+        assert highest.tolist() == np.maximum.accumulate(np.arange(size) * 37 % 97 + 1).tolist()
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "n_others"),
+    [
+        (user_rules.ping_jitter, "rtt_ms", {1: 0, 2: 0}),
+        (user_rules.connection_silences, "at", SIZES),
+        (user_rules.slow_reader_backlog, "n_bytes", {1: 1, 2: 1}),
+    ],
+)
+def test_another_aggregate_decides_small_and_hot_connections(
+    spark, small_and_hot, query, column, n_others
+):
+    def in_one_pass(size):
+        places = np.arange(size)
+        start = np.datetime64(at(), "us").astype(np.int64)
+        values = start + places * 1_000_000 if column == "at" else places * 37 % 97 + 1
+        return int(values % 1_009 @ places)
+
+    expected = [(key, n_others[key], in_one_pass(size), size > 10) for key, size in SIZES.items()]
+    assert_same_rows(query(spark, small_and_hot, OrderedChecksum(column)).collect(), expected)
+
+
+def through_slices(rule, slices):
+    answer = Again(None)
+    while isinstance(answer, Again):
+        summaries = (rule.summarize(answer.question, *tables) for tables in slices)
+        answer = rule.finish(answer.question, reduce(rule.merge, summaries))
+    return [column[0] for column in answer.values()]
+
+
+@settings(database=None, derandomize=True, deadline=None)
+@given(st.lists(st.floats(-1e9, 1e9, allow_subnormal=False), min_size=1), st.integers(1, 5))
+def test_the_deviation_is_exact_however_few_cells_a_summary_has(values, n_slices):
+    slices = [[{"rtt_ms": part}] for part in np.array_split(np.array(values), n_slices)]
+    median = np.median(values)
+    expected = [len(values), median, np.median(np.abs(np.array(values) - median))]
+    assert through_slices(group_rules.MedianAndDeviation(4), slices) == pytest.approx(expected)
+
+
+@settings(database=None, derandomize=True, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.integers(1, 4)), min_size=1),
+    st.integers(-1, 40),
+    st.sets(st.integers(0, 30)),
+)
+def test_a_buffer_fills_alike_wherever_its_chunks_are_cut(chunks, closing, cuts):
+    """Time goes in steps of half a millisecond, in which half a byte drains."""
+    halves, contents = 0, {}
+    for step in range(-1, 41):
+        halves = max(halves - 1, 0) + 2 * sum(size for when, size in chunks if when == step)
+        contents[step] = halves
+    peak = max(contents, key=contents.get)
+
+    def tables(start, stop):
+        steps, sizes = np.array([c for c in sorted(chunks) if start <= c[0] < stop] + [(0, 0)]).T
+        closed = np.array([closing] * (start <= closing < stop), np.int64)
+        connection = {"at": 500 * closed, "closed": closed == closing}
+        return connection, {"at": 500 * steps[:-1], "n_bytes": sizes[:-1]}
+
+    slices = [tables(*span) for span in pairwise([-1, *sorted(cuts), 41])]
+    expected = [(contents[peak] + 1) // 2, 500 * peak, (contents[closing] + 1) // 2]
+    assert through_slices(group_rules.SteadyReader(), slices) == expected
