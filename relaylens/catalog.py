@@ -20,6 +20,7 @@ _FEED_PARAMETERS = {
     "files": "profile_files",
     "logs": "relay_logs",
     "pings": "relay_pings",
+    "reports": "ping_reports",
     "statements": "sql_statements",
 }
 

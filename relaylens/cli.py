@@ -12,7 +12,7 @@ from relaylens import catalog
 from relaylens.queries.sql_text import PREVIEW_ROWS, run_sql
 from relaylens.session import build_session
 from relaylens.sources.tables import write_table
-from relaylens.streaming.feeds import read_feed
+from relaylens.streaming.feeds import BATCH_BYTES, read_feed
 from relaylens.streaming.runs import StreamRun
 
 
@@ -47,6 +47,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     follow.add_argument("--inbox", required=True, help="folder with a subfolder per arriving table")
     follow.add_argument("--out", required=True, help="folder for the checkpoint and the tables")
     follow.add_argument("--every", help="such as '30 seconds'; by default, catch up and stop")
+    follow.add_argument("--batch-bytes", default=str(BATCH_BYTES), help="the most input per batch")
+    follow.add_argument("--state-partitions", type=int, help="tasks that share the state, for good")
     follow.set_defaults(action=_follow)
 
     for command in (run, sql):
@@ -107,6 +109,8 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = catalog.live_jobs()[arguments.job]
+    limit = {"maxBytesPerTrigger": arguments.batch_bytes}
     tables = catalog.feeds_of(job)
-    feeds = [read_feed(spark, table, f"{arguments.inbox}/{table}") for table in tables]
-    job(*feeds, StreamRun(arguments.out, arguments.every), **dict(arguments.set)).show(PREVIEW_ROWS)
+    feeds = [read_feed(spark, table, f"{arguments.inbox}/{table}", **limit) for table in tables]
+    run = StreamRun(arguments.out, arguments.every, arguments.state_partitions)
+    job(*feeds, run, **dict(arguments.set)).show(PREVIEW_ROWS)

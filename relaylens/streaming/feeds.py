@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.clock import epoch_micros
 from relaylens.functions.numbers import quotient
-from relaylens.plans.sizing import task_count
+from relaylens.plans.sizing import TASK_BYTES, task_count
 from relaylens.sources.folders import Folder, output_folder
 from relaylens.sources.schemas import SCHEMAS
-from relaylens.sources.tables import read_table, table_path
+from relaylens.sources.tables import read_table
 from relaylens.streaming.runs import StreamRun
 
 DELIVERIES = 3
+# A backlog is worked off in batches whose files have about this many bytes at most.
+BATCH_BYTES = 64 * 1024**3
 # Jobs that need a feed roughly in time order allow it to be out of order by less than this.
 DISORDER_MINUTES = 60
 
@@ -55,35 +57,40 @@ def in_order_of(time: str) -> Schedule:
 class Replay:
     """Feeds stored tables to a streaming job, for backfills and for rehearsing restarts.
 
-    A replay into a folder that already has one resumes it, and does not start over. The tables'
-    size, and ``sizing`` as for ``task_count``, decide how many tasks share the job's state.
+    Whatever its size and layout, a table is copied into deliveries, and the job is started anew
+    after each. A replay into a folder that already has one resumes it, and does not start over.
+    Without ``state_partitions``, the state is sized for the replayed tables alone, by
+    ``task_count``; name it if a live feed is to continue from the replay.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str, **sizing: int
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None,
+        name: str,
+        state_partitions: int | None = None,
+        bytes_per_task: int = TASK_BYTES,
     ):
-        self._spark, self._data_dir, self._sizing = spark, data_dir, sizing
+        self._spark, self._data_dir = spark, data_dir
+        self._state_partitions, self._bytes_per_task = state_partitions, bytes_per_task
         self._folder = f"{output_folder(spark, out_dir)}/{name}"
 
     def on_schedule(self, job: LiveJob, **schedules: Schedule) -> DataFrame:
-        """Cut the named tables into deliveries, and start ``job`` anew after each delivery."""
-        run = self._run_for(*schedules)
-        feeds = zip(*(self._deliveries(table, schedule) for table, schedule in schedules.items()))
-        return [job(*arrived, run) for arrived in feeds][-1]
+        """Replay the named tables to a job that relies on their order. A delivery is one batch."""
+        return self._replay(job, schedules, {})
 
-    def in_any_order(self, job: LiveJob, table: str, otherwise: Schedule) -> DataFrame:
-        """Stream a table from where it lies, a share of its files in each batch.
+    def in_any_order(self, job: LiveJob, table: str, schedule: Schedule) -> DataFrame:
+        """Replay a table to a job that takes any order, in batches of at most ``BATCH_BYTES``."""
+        return self._replay(job, {table: schedule}, {"maxBytesPerTrigger": str(BATCH_BYTES)})
 
-        Only a table with too few files for that is copied into deliveries first.
-        """
-        share = len(self._read(table).inputFiles()) // DELIVERIES
-        if not share or Folder(self._spark, self._folder).has("replay"):
-            return self.on_schedule(job, **{table: otherwise})
-        options = {"maxFilesPerTrigger": str(share), "recursiveFileLookup": "false"}
-        feed = read_feed(self._spark, table, table_path(self._data_dir, table), **options)
-        return job(feed, self._run_for(table))
+    def _replay(self, job: LiveJob, schedules: dict[str, Schedule], options: dict) -> DataFrame:
+        fitting = (task_count(self._read(table), self._bytes_per_task) for table in schedules)
+        run = StreamRun(self._folder, state_partitions=self._state_partitions or max(fitting))
+        feeds = zip(*(self._deliveries(*scheduled, options) for scheduled in schedules.items()))
+        return [job(*arrived, run) for arrived in feeds][-1]
 
-    def _deliveries(self, table: str, schedule: Schedule) -> Iterator[DataFrame]:
+    def _deliveries(self, table: str, schedule: Schedule, options: dict) -> Iterator[DataFrame]:
         """Put the table's deliveries into its inbox one by one, yielding the feed after each."""
         folder = Folder(self._spark, f"{self._folder}/replay/{table}")
         if not folder.has("inbox"):
@@ -91,15 +98,11 @@ class Replay:
             writer = rows.withColumn("delivery", schedule(rows)).write.partitionBy("delivery")
             writer.mode("overwrite").parquet(f"{folder.path}/staged")
             folder.make("inbox")
-        feed = read_feed(self._spark, table, f"{folder.path}/inbox")
+        feed = read_feed(self._spark, table, f"{folder.path}/inbox", **options)
         for number in range(DELIVERIES):
             if folder.has(f"staged/delivery={number}"):
                 folder.rename(f"staged/delivery={number}", f"inbox/{number}")
             yield feed
 
-    def _run_for(self, *tables: str) -> StreamRun:
-        tasks = max(task_count(self._read(table), **self._sizing) for table in tables)
-        return StreamRun(self._folder, settings={"spark.sql.shuffle.partitions": str(tasks)})
-
     def _read(self, table: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, table)

@@ -3,66 +3,90 @@
 Each stream has a cursor, the number of chunks forwarded so far. Chunks beyond a missing position
 are held until it comes, however late. Both live in tables and not in per-key streaming state,
 because one lost chunk can leave a hot stream with more held bytes than any task could take.
+
+A held chunk is written once, by the batch that brought it. Nothing reads it again until its stream
+gets the chunk that it waits for, so a chunk that is lost for good costs later batches nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions.columns import first_match
 from relaylens.functions.numbers import or_zero, sum_if
 from relaylens.operators.joins import lookup
+from relaylens.operators.ranking import latest_per_key
 from relaylens.operators.windows import RowNumber, RunningSum, over_groups
-from relaylens.plans.lineage import cached
+from relaylens.plans.lineage import cached, materialize, scratch_scope
 from relaylens.sources.schemas import CHUNK_KEY, STREAM_KEY
 from relaylens.streaming.feeds import Replay, in_order_of
 from relaylens.streaming.runs import StreamRun
-from relaylens.streaming.tables import AppendedTable, MergedTable, id_partition
+from relaylens.streaming.tables import AppendedTable, LayeredTable
 
-# ``start`` is where the cursor stood before the batch that wrote it.
+# ``held_since`` is the first batch that may have a chunk which the stream still holds.
 _CURSORS = """
-    conn_id BIGINT, direction STRING, start BIGINT, n_forwarded BIGINT, bytes_forwarded BIGINT,
-    ended BOOLEAN, n_waiting BIGINT"""
+    conn_id BIGINT, direction STRING, batch BIGINT, n_forwarded BIGINT, bytes_forwarded BIGINT,
+    ended BOOLEAN, last_seq BIGINT, held_since BIGINT"""
 
 
 class Forwarder:
     """The tables of one forwarding job, and the step that moves them on by one batch."""
 
     def __init__(self, chunks: DataFrame, run: StreamRun):
-        spark, partition = chunks.sparkSession, id_partition("conn_id")
+        spark = chunks.sparkSession
+        latest = partial(latest_per_key, keys=STREAM_KEY, order=["batch"])
         self.forwarded = AppendedTable(spark, run.path("forwarded"), chunks.schema)
-        self.held = MergedTable(spark, run.path("held"), chunks.schema, partition)
-        self.cursors = MergedTable(spark, run.path("cursors"), _CURSORS, partition)
+        self.held = AppendedTable(spark, run.path("held"), _sized(chunks).schema)
+        self.cursors = LayeredTable(spark, run.path("cursors"), _CURSORS, latest)
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """Move the cursors, forward the chunks that they pass, and hold those still ahead.
+        """Move the cursors, forward the chunks that they pass, and hold the new ones still ahead.
 
-        It starts from the tables as they were before this batch, so it can stop and run again.
+        It starts from the tables as they were before this batch and commits the cursors last, so it
+        can stop and run again.
         """
         seq, cursor = F.col("seq"), F.col("n_forwarded")
-        with cached(batch):
-            touched = self.cursors.partitions_of(batch)
-            pool = self.held.read(touched, before=batch_id).unionByName(batch)
-            moved = _move_cursors(self.cursors.read(touched, before=batch_id), pool)
-            self.cursors.replace(touched, moved, batch_id)
-
-            routed = lookup(pool.distinct(), self.cursors.read(touched), STREAM_KEY, ["seq"])
-            with cached(routed):
-                passed = routed.where((seq >= F.col("start")) & (seq < cursor))
-                self.forwarded.append(passed.sortWithinPartitions(CHUNK_KEY), batch_id)
-                waiting = routed.where((seq > cursor) & ~F.col("ended"))
-                self.held.replace(touched, waiting.select(batch.columns), batch_id)
+        with cached(_sized(batch)) as new, scratch_scope():
+            before = materialize(self.cursors.read(batch_id, among=new.select(STREAM_KEY)))
+            pool = new.unionByName(self._unblocked(before, new, batch_id))
+            moved = materialize(_move_cursors(before, pool, batch_id))
+
+            def routed(chunks: DataFrame) -> DataFrame:
+                return lookup(chunks, moved, STREAM_KEY, ["seq"])
+
+            passed = routed(pool.distinct()).where((seq >= F.col("start")) & (seq < cursor))
+            self.forwarded.append(passed.sortWithinPartitions(CHUNK_KEY), batch_id)
+            waiting = routed(new.distinct()).where((seq > cursor) & ~F.col("ended"))
+            self.held.append(waiting.sortWithinPartitions(CHUNK_KEY), batch_id)
+            self.cursors.add(moved, batch_id)
 
     def stream_states(self) -> DataFrame:
         """Each stream's progress, and whether it has ended, is waiting for a chunk, or is open."""
-        states = [(F.col("ended"), "ended"), (F.col("n_waiting") > 0, "waiting")]
-        return self.cursors.read().select(
+        cursors, waits = self.cursors.read(), F.col("held_since").isNotNull()
+        held = self.held.read().select(CHUNK_KEY).distinct()
+        backlogs = (
+            lookup(held, cursors.where(waits), STREAM_KEY, ["seq"], "inner")
+            .groupBy(STREAM_KEY)
+            .agg(F.count_if(F.col("seq") > F.col("n_forwarded")).alias("n_waiting"))
+        )
+        states = [(F.col("ended"), "ended"), (waits, "waiting")]
+        return cursors.join(backlogs, STREAM_KEY, "left").select(
             *STREAM_KEY,
             "n_forwarded",
             "bytes_forwarded",
             first_match(states, otherwise="open").alias("state"),
-            "n_waiting",
+            or_zero("n_waiting").alias("n_waiting"),
         )
 
+    def _unblocked(self, cursors: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+        """The held chunks of the streams to which ``new`` brings the chunk that they wait for."""
+        awaited = cursors.where("held_since IS NOT NULL").withColumnRenamed("n_forwarded", "seq")
+        streams = materialize(awaited.join(new, CHUNK_KEY, "left_semi"))
+        [(since,)] = streams.agg(F.coalesce(F.min("held_since"), F.lit(batch_id))).collect()
+        held = self.held.read(range(since, batch_id))
+        return lookup(held, streams, STREAM_KEY, ["seq"], "left_semi")
+
 
 def forward_in_order(chunks: DataFrame, run: StreamRun) -> DataFrame:
     """Append each chunk to the ``forwarded`` table once all before it are there."""
@@ -77,14 +101,18 @@ def forwarded_streams(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay.in_any_order(forward_in_order, "relay_chunks", in_order_of("shipped_at"))
 
 
-def _move_cursors(cursors: DataFrame, pool: DataFrame) -> DataFrame:
-    """Move each cursor over the unbroken run of chunks ahead of it, from their sizes alone.
+def _sized(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumn("n_bytes", F.length("chunk"))
+
+
+def _move_cursors(cursors: DataFrame, pool: DataFrame, batch_id: int) -> DataFrame:
+    """Move each cursor from its ``start`` over the unbroken run of chunks ahead, by their sizes.
 
     A chunk is in that run if its distance from the cursor equals its place among those ahead.
     """
     seq, n_bytes = F.col("seq"), F.col("n_bytes")
-    before = cursors.drop("n_waiting").withColumn("start", F.col("n_forwarded"))
-    sizes = pool.select(*CHUNK_KEY, F.length("chunk").alias("n_bytes")).distinct()
+    before = cursors.withColumnRenamed("n_forwarded", "start")
+    sizes = pool.select(*CHUNK_KEY, "n_bytes").distinct()
     located = lookup(sizes, before.select(*STREAM_KEY, "start", "ended"), STREAM_KEY, ["seq"])
 
     start = or_zero("start")
@@ -94,16 +122,21 @@ def _move_cursors(cursors: DataFrame, pool: DataFrame) -> DataFrame:
     reached = F.when(F.col("ahead"), seq - start == F.col("place") - 1)
     passes = reached & (F.col("n_marks") == 0)
 
+    cursor, last_seq = F.max(start) + F.count_if(passes), F.max(F.coalesce(seq, "last_seq"))
     ended = F.count_if(F.col("ended") | (reached & (n_bytes == 0))) > 0
     bytes_forwarded = or_zero(F.max("bytes_forwarded")) + sum_if(passes, n_bytes)
+    batch = F.lit(batch_id).cast("long")
+    held_since = F.when(~ended & (last_seq > cursor), F.least(F.min("held_since"), batch))
     return (
         placed.unionByName(before, allowMissingColumns=True)
         .groupBy(STREAM_KEY)
         .agg(
+            batch.alias("batch"),
             F.max(start).alias("start"),
-            (F.max(start) + F.count_if(passes)).alias("n_forwarded"),
+            cursor.alias("n_forwarded"),
             bytes_forwarded.alias("bytes_forwarded"),
             ended.alias("ended"),
-            F.when(ended, 0).otherwise(F.count_if(~reached)).alias("n_waiting"),
+            last_seq.alias("last_seq"),
+            held_since.alias("held_since"),
         )
     )

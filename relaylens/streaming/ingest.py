@@ -17,6 +17,7 @@ from relaylens.streaming.runs import LARGE_STATE, StreamRun
 from relaylens.streaming.tables import AppendedTable
 
 _DISORDER = f"{DISORDER_MINUTES} minutes"
+_REPORT_COLUMNS = ["statement_id", "request_id", "submitted_at", "shipped_at", "status"]
 _OWNER_COLUMNS = ["cluster_id", "account_id", "cloud_region"]
 
 _ADAPTIVE = {"spark.sql.adaptive.streaming.stateless.enabled": "true"}
@@ -38,7 +39,8 @@ def drop_redeliveries(statements: DataFrame, run: StreamRun) -> DataFrame:
     Copies share their shipping time, so an id can be forgotten once the feed has passed it. The
     time of submission would not do: a statement may be shipped days after that.
     """
-    timed = thin_copies(statements, "statement_id").withColumn("shipped", to_instant("shipped_at"))
+    reports = statements.select(_REPORT_COLUMNS)
+    timed = thin_copies(reports, "statement_id").withColumn("shipped", to_instant("shipped_at"))
     once = timed.withWatermark("shipped", _DISORDER).dropDuplicatesWithinWatermark(["statement_id"])
     return run.preferring(_RECENT_STATE).append(once.drop("shipped"), "statements")
 
@@ -126,12 +128,14 @@ def ingested_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def deduplicated_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Remove redelivered statements from a stream while remembering only recent ids."""
-    replay = Replay(spark, data_dir, out_dir, "deduplicated_statements")
-    stored = replay.on_schedule(drop_redeliveries, sql_statements=in_order_of("shipped_at"))
-    return stored.select("statement_id", "request_id", "submitted_at", "shipped_at", "status")
+    replay = Replay(spark, data_dir, out_dir, "deduplicated_statements", state_partitions)
+    return replay.on_schedule(drop_redeliveries, sql_statements=in_order_of("shipped_at"))
 
 
 def enriched_statements(
@@ -145,10 +149,14 @@ def enriched_statements(
 
 
 def first_minute_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Pair a stream of connections with a stream of the statements of their first minute."""
-    return Replay(spark, data_dir, out_dir, "first_minute_statements").on_schedule(
+    replay = Replay(spark, data_dir, out_dir, "first_minute_statements", state_partitions)
+    return replay.on_schedule(
         pair_with_early_statements,
         relay_connections=in_order_of("opened_at"),
         sql_statements=in_order_of("submitted_at"),

@@ -3,125 +3,139 @@
 A minute is dead if a connection was pinged in it and no ping was answered. An outage is a run of
 dead minutes. It ends when a ping is answered again, or when the pings themselves stop. Nothing
 arrives to say that, so this job keeps its own state per connection, with event-time timeouts.
+
+An alarm cannot wait for ever, so a report counts only if it reached the collector within an hour.
+That depends on the report alone and not on how the feed is cut into batches. Later reports are
+stored as they came.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from relaylens.functions.clock import period_number, period_start
-from relaylens.functions.numbers import finite, quotient
+from relaylens.functions.clock import period_number, period_start, seconds
+from relaylens.functions.numbers import finite
 from relaylens.operators.batches import portable
+from relaylens.plans.lineage import cached
 from relaylens.plans.sizing import PYTHON_TASK_BYTES
 from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import DISORDER_MINUTES, Replay, in_order_of
 from relaylens.streaming.runs import LARGE_STATE, PUBLISH_AT_ONCE, StreamRun
+from relaylens.streaming.tables import AppendedTable
+
+PATIENCE_MINUTES = 60
 
 _MINUTE_SECONDS, _MINUTE_MS = 60, 60_000
-_OUTAGE_COLUMNS = ["conn_id", "first", "last", "n_dead_minutes", "recovered"]
-_OUTAGE = "conn_id BIGINT, first BIGINT, last BIGINT, n_dead_minutes BIGINT, recovered BOOLEAN"
-_STATE = """connections ARRAY<STRUCT<
-    conn_id: BIGINT, pending: MAP<BIGINT, BOOLEAN>, outage: ARRAY<BIGINT>>>"""
-# A call into Python costs far more than one connection's work, so neighbouring ids share a call.
-_CONNECTIONS_PER_KEY = 128
+_RUN = "first BIGINT, last BIGINT, n_dead_minutes BIGINT, recovered BOOLEAN"
+_RUN_COLUMNS = ["first", "last", "n_dead_minutes", "recovered"]
+# The minutes that are not final or belong to an open outage, and the outages that they suggest.
+_STATE = f"minutes ARRAY<BIGINT>, answered ARRAY<BOOLEAN>, unsettled ARRAY<STRUCT<{_RUN}>>"
 
 
-def report_outages(pings: DataFrame, run: StreamRun, give_up_minutes: int = 5) -> DataFrame:
+def report_outages(reports: DataFrame, run: StreamRun, give_up_minutes: int = 5) -> DataFrame:
     """Append each outage once it has recovered, or has seen no ping for ``give_up_minutes``.
 
-    Pings are reduced to minutes before the shuffle, and a connection's state holds only the minutes
-    that are not final yet, so neither grows with the number of its pings.
+    The feed must be out of shipping order by less than ``DISORDER_MINUTES``. Reports shipped more
+    than ``PATIENCE_MINUTES`` after their ping go to the table ``late_reports``. Besides the stored
+    outages, the result has those that further reports could still change, as not ``settled``.
+
+    Reports are reduced to minutes before the shuffle, so neither a connection's rows nor its state
+    grow with the number of its pings.
     """
-    minute = period_number("sent_at", _MINUTE_SECONDS).alias("minute")
-    minutes = pings.select("conn_id", minute, finite("rtt_ms").isNotNull().alias("answered"))
-    follow = partial(_follow_connections, give_up_minutes=give_up_minutes)
-    outages = (
-        thin_copies(minutes, *minutes.columns)
-        .withColumn("minute_end", F.timestamp_seconds((F.col("minute") + 1) * _MINUTE_SECONDS))
-        .withWatermark("minute_end", f"{DISORDER_MINUTES + 1} minutes")
-        .withColumn("neighbourhood", quotient("conn_id", _CONNECTIONS_PER_KEY))
-        .groupBy("neighbourhood")
+    spark = reports.sparkSession
+    is_late = F.col("shipped_at") > F.col("sent_at") + seconds(PATIENCE_MINUTES * _MINUTE_SECONDS)
+    shipped_by = (period_number("shipped_at", _MINUTE_SECONDS) + 1) * _MINUTE_SECONDS
+    minutes = reports.where(~is_late).select(
+        "conn_id",
+        period_number("sent_at", _MINUTE_SECONDS).alias("minute"),
+        finite("rtt_ms").isNotNull().alias("answered"),
+        F.timestamp_seconds(shipped_by).alias("shipped_by"),
+    )
+    follow = partial(_follow_connection, give_up_minutes=give_up_minutes)
+    ended = _in_clock_time(
+        thin_copies(minutes, "conn_id", "minute", "answered", "shipped_by")
+        .withWatermark("shipped_by", f"{DISORDER_MINUTES + 1} minutes")
+        .groupBy("conn_id")
         .applyInPandasWithState(
-            follow, _OUTAGE, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .select(
-            "conn_id",
-            period_start("first", _MINUTE_SECONDS).alias("outage_start"),
-            period_start(F.col("last") + 1, _MINUTE_SECONDS).alias("outage_end"),
-            "n_dead_minutes",
-            "recovered",
+            follow, f"conn_id BIGINT, {_RUN}", _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
-    return run.preferring(LARGE_STATE | PUBLISH_AT_ONCE).append(outages, "outages")
-
-
-def keepalive_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    outages = AppendedTable(spark, run.path("outages"), ended.schema)
+    late_reports = AppendedTable(spark, run.path("late_reports"), reports.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # The state is saved only when this output is read, also if both tables have it already.
+            batch.count()
+            outages.append(batch.where("outage_start IS NOT NULL"), batch_id)
+            late_reports.append(batch.where("outage_start IS NULL"), batch_id)
+
+    run = run.preferring(LARGE_STATE | PUBLISH_AT_ONCE)
+    run.for_each_batch(ended.unionByName(reports.where(is_late), allowMissingColumns=True), store)
+    found = outages.read().withColumn("settled", F.lit(True))
+    if (state := run.state(spark)) is None:
+        return found
+    unsettled = state.select("key.conn_id", F.inline("value.groupState.unsettled"))
+    return found.union(_in_clock_time(unsettled).withColumn("settled", F.lit(False)))
+
+
+def keepalive_outages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Raise an alarm for each run of minutes in which a connection's pings went unanswered."""
-    replay = Replay(spark, data_dir, out_dir, "keepalive_outages", bytes_per_task=PYTHON_TASK_BYTES)
-    return replay.on_schedule(report_outages, relay_pings=in_order_of("sent_at"))
-
-
-@dataclass
-class _Connection:
-    """Whether each unsettled minute had an answer, and the open outage as first, last and count."""
-
-    pending: dict[int, bool] = field(default_factory=dict)
-    outage: list[int] | None = None
-
-    def next_decision(self, give_up_minutes: int) -> int | None:
-        """The next minute that will matter once it is final; None if nothing is left to decide."""
-        deadlines = [self.outage[1] + give_up_minutes] if self.outage else []
-        return min([*self.pending, *deadlines], default=None)
-
-    def settle(self, last_final: int, give_up_minutes: int) -> Iterator[tuple[int, int, int, bool]]:
-        """Work through the final minutes, yielding each outage that ends and if it recovered."""
-        for minute in sorted({*self.pending, last_final}):
-            if minute > last_final:
-                break
-            if self.outage and minute > self.outage[1] + give_up_minutes:
-                yield self._close(recovered=False)
-            answered = self.pending.pop(minute, None)
-            if answered is False:
-                first, _, n_dead = self.outage or (minute, minute, 0)
-                self.outage = [first, minute, n_dead + 1]
-            if self.outage and (answered or minute == self.outage[1] + give_up_minutes):
-                yield self._close(recovered=bool(answered))
-
-    def _close(self, recovered: bool) -> tuple[int, int, int, bool]:
-        outage, self.outage = self.outage, None
-        return *outage, recovered
+    name = "keepalive_outages"
+    replay = Replay(spark, data_dir, out_dir, name, state_partitions, PYTHON_TASK_BYTES)
+    return replay.on_schedule(report_outages, ping_reports=in_order_of("shipped_at"))
+
+
+def _in_clock_time(runs: DataFrame) -> DataFrame:
+    return runs.select(
+        "conn_id",
+        period_start("first", _MINUTE_SECONDS).alias("outage_start"),
+        period_start(F.col("last") + 1, _MINUTE_SECONDS).alias("outage_end"),
+        "n_dead_minutes",
+        "recovered",
+    )
 
 
 @portable
-def _follow_connections(
+def _follow_connection(
     key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState, give_up_minutes: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in new minutes, settle the final ones, and ask to be woken for the next decision."""
-    connections = defaultdict(_Connection)
-    for conn_id, pending, outage in state.get[0] if state.exists else ():
-        connections[conn_id] = _Connection(dict(pending), outage)
-    for batch in () if state.hasTimedOut else batches:
-        for ping in batch[["conn_id", "minute", "answered"]].itertuples():
-            pending = connections[ping.conn_id].pending
-            pending[ping.minute] = ping.answered or pending.get(ping.minute, False)
-
-    last_final = state.getCurrentWatermarkMs() // _MINUTE_MS - 1
-    ended, unsettled, decisions = [], [], []
-    for conn_id, connection in connections.items():
-        ended += [(conn_id, *outage) for outage in connection.settle(last_final, give_up_minutes)]
-        if (minute := connection.next_decision(give_up_minutes)) is not None:
-            unsettled.append((conn_id, connection.pending, connection.outage))
-            decisions.append(minute)
-    if unsettled:
-        state.update((unsettled,))
-        state.setTimeoutTimestamp((min(decisions) + 1) * _MINUTE_MS - 1)
+    """Take in new minutes, report the outages that are final, and ask to be woken for the rest."""
+    known = [state.get[:2]] if state.exists else []
+    if not state.hasTimedOut:
+        known += [(batch["minute"].to_numpy(), batch["answered"].to_numpy()) for batch in batches]
+    reported, answered = map(np.concatenate, zip(*known))
+    minutes, place = np.unique(reported, return_inverse=True)
+    dead = np.bincount(place, answered) == 0
+
+    # A dead minute's outage ends, or goes on, at the next minute with a ping or on giving up.
+    give_up = minutes + give_up_minutes
+    pinged_again = np.append(minutes[1:] <= give_up[:-1], False)
+    decided = np.where(pinged_again, np.append(minutes[1:], 0), give_up)
+    goes_on = dead & pinged_again & np.append(dead[1:], False)
+    firsts = np.flatnonzero(dead & ~np.append(False, goes_on[:-1]))
+    lasts = np.flatnonzero(dead & ~goes_on)
+    runs = [minutes[firsts], minutes[lasts], lasts - firsts + 1, pinged_again[lasts]]
+
+    last_final = state.getCurrentWatermarkMs() // _MINUTE_MS - PATIENCE_MINUTES - 1
+    n_settled = np.count_nonzero(decided[lasts] <= last_final)
+    kept = min([np.count_nonzero(minutes <= last_final), *firsts[n_settled:][:1]])
+    if kept < len(minutes):
+        unsettled = list(zip(*(column[n_settled:].tolist() for column in runs)))
+        state.update((minutes[kept:].tolist(), (~dead[kept:]).tolist(), unsettled))
+        next_decision = decided[lasts[n_settled]] if unsettled else minutes[-1]
+        state.setTimeoutTimestamp((int(next_decision) + PATIENCE_MINUTES + 1) * _MINUTE_MS - 1)
     else:
         state.remove()
-    if ended:
-        yield pd.DataFrame(ended, columns=_OUTAGE_COLUMNS)
+    if n_settled:
+        yield pd.DataFrame({"conn_id": key[0], **dict(zip(_RUN_COLUMNS, runs))})[:n_settled]

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from relaylens.session import scoped_settings
+from relaylens.session import scoped_settings, shuffle_partitions
+from relaylens.sources.folders import Folder
 
 # For state that grows with the data: kept on disk, with only its changes checkpointed.
 LARGE_STATE = {
@@ -31,10 +32,14 @@ class StreamRun:
 
     Without an ``interval`` such as ``"30 seconds"``, a run takes what has arrived and returns; with
     one, it goes on until it is stopped. A later run on the same folder resumes from there.
+
+    The first run fixes for good how many tasks share the job's state: ``state_partitions``, which
+    should suit the size that the state will reach, or else the session's shuffle partitions.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
@@ -56,11 +61,19 @@ class StreamRun:
         """Hand each batch and its id to ``apply``, which sees a batch again after a failure."""
         self._run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply))
 
+    def state(self, spark: SparkSession) -> DataFrame | None:
+        """The ``key`` and ``value`` of the job's state after its last batch; None before any."""
+        if not any(map(str.isdigit, Folder(spark, self.path("checkpoint")).names("commits"))):
+            return None
+        return spark.read.format("statestore").load(self.path("checkpoint"))
+
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint"))
+        tasks = self.state_partitions or shuffle_partitions(spark)
+        settings = {"spark.sql.shuffle.partitions": str(tasks), **self.settings}
         # A query takes its own copy of the settings when it starts.
-        with _STARTING, scoped_settings(spark, self.settings):
+        with _STARTING, scoped_settings(spark, settings):
             query = writer.start()
         try:
             query.awaitTermination()

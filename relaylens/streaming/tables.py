@@ -1,27 +1,20 @@
 """Parquet tables that a ``foreachBatch`` function changes exactly once per batch."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from relaylens.functions.numbers import quotient
 from relaylens.operators.ranking import latest_per_key
-from relaylens.plans.lineage import cached
 from relaylens.plans.sizing import fits_broadcast
-from relaylens.sources.folders import Folder
+from relaylens.sources.folders import Folder, OwnFolder
 
-_IDS_PER_RANGE = 65_536
-_ID_PARTITIONS = 256
-# Up to this many files per writing task are cheaper than a shuffle that gathers each partition.
-_FILES_PER_TASK = 4
-
-
-def id_partition(column: str) -> Column:
-    """One of a fixed number of partitions. Neighbouring ids share one, so recent ids touch few."""
-    return F.pmod(quotient(column, _IDS_PER_RANGE), _ID_PARTITIONS)
+# A reader may go on using a table as it found it while so many further batches commit.
+RETAINED_BATCHES = 5
+_LAYERS_PER_COMPACTION = 4
 
 
 class AppendedTable:
@@ -35,91 +28,81 @@ class AppendedTable:
             writer = rows.select(self._schema.names).write.mode("overwrite")
             writer.parquet(f"{self._folder.path}/batch={batch_id}")
 
-    def read(self) -> DataFrame:
-        paths = [self._folder.path] if self._folder.has("batch=0") else []
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
+        if batches is None:
+            paths = [self._folder.path] if self._folder.has("batch=0") else []
+        else:
+            paths = [f"{self._folder.path}/batch={batch}" for batch in batches]
         return self._spark.read.schema(self._schema).parquet(*paths).select(self._schema.names)
 
 
-class MergedTable:
-    """Updates and deletes on plain Parquet, which has no ``MERGE``.
+class _CommittedTable:
+    """Changes to plain Parquet, which has no ``MERGE``, that readers see whole or not at all.
 
-    A batch writes new versions of just the partitions that it touches, then publishes a small
-    commit file naming each partition's current version. Files in use are never changed, so a stop
-    in mid-write leaves the table as it was, and a batch that has been committed is skipped.
-
-    ``partition`` must have few values, each a number or a date.
+    A batch writes new folders and then publishes a small commit file that names all folders in
+    use. Files in use are never changed, so a stop in mid-write leaves the table as it was, and a
+    batch that has been committed is skipped. A folder that this run wrote is removed once it has
+    been out of use for ``retained_batches``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | int = 0
+        self, spark: SparkSession, path: str, schema: StructType | str, retained_batches: int
     ):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._partition = F.lit(partition).cast("string").alias("part")
+        if retained_batches < 1:
+            raise ValueError("A repeated batch needs the table as it was one batch earlier")
+        self._spark, self._path, self._retained = spark, path, retained_batches
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._commits = Folder(spark, f"{path}/commits")
-        self._known = max(
-            (int(name) for name in self._commits.names() if name.isdigit()), default=-1
-        )
+        self._known = max(map(int, filter(str.isdigit, self._commits.names())), default=-1)
+        self._written: list[OwnFolder] = []
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
-        return [row.part for row in rows.select(self._partition).distinct().collect()]
-
-    def read(
-        self, partitions: Collection[str] | None = None, before: int | None = None
-    ) -> DataFrame:
-        """The table, or some of its partitions, now or as it was before a batch."""
-        paths = [
-            self._version_path(partition, version)
-            for partition, version in self._versions(before).items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def superseded_folders(self) -> list[str]:
+        """Folders that no retained commit needs. Those of earlier runs are for you to remove."""
+        needed = {entry.split("/")[0] for entry in self._retained_entries()}
+        names = Folder(self._spark, self._path).names()
+        return [f"{self._path}/{name}" for name in names if name not in {"commits", *needed}]
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content of ``partitions``."""
+    def _is_committed(self, rows: DataFrame, batch_id: int) -> bool:
         last = self._last_batch()
         if batch_id not in (last, last + 1):
             raise RuntimeError(f"{self._path} is at batch {last}; it belongs to another checkpoint")
         if batch_id == last:
             # Stateful steps save their state only when their output is read.
             rows.write.format("noop").mode("overwrite").save()
-            return
-        folder = self._version_folder(batch_id)
-        labelled = rows.select("*", self._partition)
-        if len(partitions) > _FILES_PER_TASK:
-            labelled = labelled.hint("rebalance", "part")
-        writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("part").parquet(folder.path)
-        untouched = {part: v for part, v in self._versions().items() if part not in partitions}
-        written = dict.fromkeys(_values_of("part", folder), batch_id)
-        self._commits.publish_text(str(batch_id), json.dumps(untouched | written))
-
-    def overwrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self.replace(self._versions(), rows, batch_id)
-
-    def upsert(
-        self, changes: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str]
-    ) -> None:
-        """Keep, for each key, the stored or changed row that comes last in ``order``."""
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            together = self.read(touched).unionByName(changes)
-            self.replace(touched, latest_per_key(together, keys, order), batch_id)
+        return batch_id == last
+
+    def _write(self, rows: DataFrame, batch_id: int, *partition_by: str) -> OwnFolder:
+        folder = OwnFolder(self._spark, self._path, f"batch-{batch_id}")
+        with folder.removed_on_failure():
+            rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+        self._written.append(folder)
+        return folder
+
+    def _commit(self, entries: dict[str, int | str], batch_id: int) -> None:
+        self._commits.publish_text(str(batch_id), json.dumps(entries))
+        retained = self._retained_entries()
+        expired = self._entries(before=batch_id - self._retained).keys() - retained
+        own = {folder.name: folder for folder in self._written}
+        for name, _, part in (entry.partition("/") for entry in expired):
+            if part and name in own:
+                own[name].remove(part)
+        for name in own.keys() - {entry.split("/")[0] for entry in retained}:
+            own.pop(name).remove()
+        self._written = list(own.values())
+
+    def _open(self, entries: Iterable[str]) -> DataFrame:
+        paths = (f"{self._path}/{entry}" for entry in entries)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither the table nor a repeat of its last batch needs.
+    def _entries(self, before: int | None = None) -> dict:
+        batch = self._last_batch() if before is None else min(self._last_batch(), before - 1)
+        return json.loads(self._commits.read_text(str(batch))) if batch >= 0 else {}
 
-        They are left for a retention job to remove once no reader is using them.
-        """
-        last = self._last_batch()
-        needed = {*self._versions().items(), *self._versions(before=last).items()}
-        return [
-            self._version_path(partition, version)
-            for version in map(int, _values_of("version", Folder(self._spark, self._path)))
-            for partition in _values_of("part", self._version_folder(version))
-            if version < last and (partition, version) not in needed
-        ]
+    def _retained_entries(self) -> set[str]:
+        following = self._last_batch() + 1
+        commits = (self._entries(following - age) for age in range(self._retained + 1))
+        return set().union(*commits)
 
     def _last_batch(self) -> int:
         """Batches commit in order from 0, so the ever longer list of commits is read only once."""
@@ -127,15 +110,97 @@ class MergedTable:
             self._known += 1
         return self._known
 
-    def _versions(self, before: int | None = None) -> dict[str, int]:
-        batch = self._last_batch() if before is None else min(self._last_batch(), before - 1)
-        return json.loads(self._commits.read_text(str(batch))) if batch >= 0 else {}
 
-    def _version_folder(self, version: int) -> Folder:
-        return Folder(self._spark, f"{self._path}/version={version}")
+class LayeredTable(_CommittedTable):
+    """A batch writes only its changes, as a new layer, and readers ``combine`` the layers.
+
+    ``combine`` must give the same result whether or not some of its rows were combined before. The
+    newest layers are compacted into one when the oldest of them is no larger than the rest. The
+    number of layers, and how often a row is rewritten, thus grow with the logarithm of the size.
+    """
 
-    def _version_path(self, partition: str, version: int) -> str:
-        return f"{self._path}/version={version}/part={partition}"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame],
+        retained_batches: int = RETAINED_BATCHES,
+    ):
+        super().__init__(spark, path, schema, retained_batches)
+        self._combine = combine
+
+    @classmethod
+    def of_latest(
+        cls, like: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]
+    ) -> "LayeredTable":
+        """A table with the columns of ``like`` that has each key's last row in ``order``."""
+        latest = partial(latest_per_key, keys=keys, order=order)
+        return cls(like.sparkSession, path, like.schema, latest)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table now or as it was before a batch; with ``among``, only the rows of its keys."""
+        rows = self._open(self._entries(before))
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
+        return self._combine(rows)
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        if self._is_committed(changes, batch_id):
+            return
+        layers = self._entries() | self._layer(changes, batch_id)
+        names, sizes = list(layers), list(layers.values())
+        for oldest in range(len(names) - _LAYERS_PER_COMPACTION + 1):
+            if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                compacted = self._layer(self._combine(self._open(names[oldest:])), batch_id)
+                layers = dict(zip(names[:oldest], sizes)) | compacted
+                break
+        self._commit(layers, batch_id)
+
+    def _layer(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
+        folder = self._write(rows.select(self._schema.names), batch_id)
+        return {folder.name: folder.n_bytes()}
+
+
+class MergedTable(_CommittedTable):
+    """A batch rewrites the partitions that it touches, which suits small ones such as daily totals.
+
+    The values of ``partition`` must be numbers or dates.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column,
+        retained_batches: int = RETAINED_BATCHES,
+    ):
+        super().__init__(spark, path, schema, retained_batches)
+        self._partition = partition.cast("string").alias("part")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        return [row.part for row in rows.select(self._partition).distinct().collect()]
+
+    def read(
+        self, partitions: Collection[str] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The table, or some of its partitions, now or as it was before a batch."""
+        entries = self._entries(before).items()
+        return self._open(
+            name for name, part in entries if partitions is None or part in partitions
+        )
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole content of ``partitions``."""
+        if self._is_committed(rows, batch_id):
+            return
+        labelled = rows.select("*", self._partition).hint("rebalance", "part")
+        folder = self._write(labelled, batch_id, "part")
+        untouched = {name: part for name, part in self._entries().items() if part not in partitions}
+        written = {f"{folder.name}/part={part}": part for part in _values_of("part", folder)}
+        self._commit(untouched | written, batch_id)
 
 
 class KeyLedger:

@@ -1,7 +1,5 @@
 """Streams that keep a stored table current, whatever the order in which their rows arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from relaylens.plans.lineage import cached
 from relaylens.sources.schemas import CHUNK_KEY
 from relaylens.streaming.feeds import Replay, in_order_of, scattered_by
 from relaylens.streaming.runs import LARGE_STATE, StreamRun
-from relaylens.streaming.tables import KeyLedger, MergedTable, id_partition
+from relaylens.streaming.tables import KeyLedger, LayeredTable, MergedTable
 
 
 def keep_latest_statements(statements: DataFrame, run: StreamRun) -> DataFrame:
@@ -20,11 +18,13 @@ def keep_latest_statements(statements: DataFrame, run: StreamRun) -> DataFrame:
     reports = statements.select(
         "request_id", "statement_id", "submitted_at", "status", "duration_ms"
     )
-    table = MergedTable(
-        reports.sparkSession, run.path("sessions"), reports.schema, id_partition("request_id")
-    )
-    order = ["submitted_at", "statement_id"]
-    run.for_each_batch(reports, partial(table.upsert, keys=["request_id"], order=order))
+    keys, order = ["request_id"], ["submitted_at", "statement_id"]
+    table = LayeredTable.of_latest(reports, run.path("sessions"), keys, order)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(latest_per_key(batch, keys, order), batch_id)
+
+    run.for_each_batch(reports, store)
     return table.read()
 
 
@@ -39,12 +39,10 @@ def keep_current_profiles(files: DataFrame, run: StreamRun) -> DataFrame:
     def parsed(versions: DataFrame) -> DataFrame:
         return versions.select(*keys, *order, profiles_in("text").alias("profiles"))
 
-    homes = MergedTable(
-        files.sparkSession, run.path("homes"), parsed(files).schema, id_partition("home_id")
-    )
+    homes = LayeredTable.of_latest(parsed(files), run.path("homes"), keys, order)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        homes.upsert(parsed(latest_per_key(batch, keys, order)), batch_id, keys, order)
+        homes.add(parsed(latest_per_key(batch, keys, order)), batch_id)
 
     run.for_each_batch(files, store)
     profiles = homes.read().select("home_id", "file_id", F.inline("profiles"))
@@ -93,27 +91,21 @@ def keep_application_records(
 ) -> DataFrame:
     """Keep a record per application, flagged once it has been silent for ``idle_hours``.
 
-    The counts are pre-aggregated streaming state. Every batch judges all records against the feed's
-    latest time, so a silent application is flagged too. An event-time timeout could do that, but it
-    would drop the late rows that must still be counted.
+    The counts are pre-aggregated streaming state, and a batch stores only the records it changed.
+    The flag is worked out on reading, from the latest time of any record, so a silent application
+    gets it too. An event-time timeout could do that, but it would drop the late rows that count.
     """
     records = statements.groupBy("app_id").agg(
         F.count("*").alias("n_reports"),
         F.count_if(F.col("status") == "failed").alias("n_failed"),
         F.max("submitted_at").alias("last_submitted_at"),
     )
-    schema = records.withColumn("idle", F.lit(False)).schema
-    table = MergedTable(statements.sparkSession, run.path("applications"), schema)
-    last_second = period_number("last_submitted_at", 1)
+    table = LayeredTable.of_latest(records, run.path("applications"), ["app_id"], ["n_reports"])
+    run.preferring(LARGE_STATE).for_each_batch(records, table.add, "update")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            now = batch.agg(F.max(last_second)).first()[0]
-            idle = F.lit(now) - last_second > idle_hours * SECONDS_PER_HOUR
-            table.overwrite(batch.withColumn("idle", idle), batch_id)
-
-    run.preferring(LARGE_STATE).for_each_batch(records, publish, "complete")
-    return table.read()
+    stored, last_second = table.read(), period_number("last_submitted_at", 1)
+    now = stored.agg(F.max(last_second)).scalar()
+    return stored.withColumn("idle", now - last_second > idle_hours * SECONDS_PER_HOUR)
 
 
 def latest_statement_per_session(
@@ -139,10 +131,13 @@ def daily_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def application_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a running record per application from the statement stream, and flag the idle ones."""
-    replay = Replay(spark, data_dir, out_dir, "application_records")
+    replay = Replay(spark, data_dir, out_dir, "application_records", state_partitions)
     return replay.in_any_order(
         keep_application_records, "sql_statements", scattered_by("statement_id")
     )

@@ -1,15 +1,13 @@
 """Streams that total their rows over windows of event time."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaylens.functions.clock import (
     SECONDS_PER_HOUR,
     clock_time,
-    day_of,
     from_instant,
+    period_number,
     seconds,
     to_instant,
 )
@@ -18,7 +16,9 @@ from relaylens.sources.schemas import CHUNK_KEY
 from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import Replay, scattered_by
 from relaylens.streaming.runs import LARGE_STATE, PUBLISH_AT_ONCE, StreamRun
-from relaylens.streaming.tables import MergedTable
+from relaylens.streaming.tables import LayeredTable
+
+_SPELL = "app_id STRING, spell_start TIMESTAMP_NTZ, spell_end TIMESTAMP_NTZ, n_statements BIGINT"
 
 
 def keep_hourly_traffic(chunks: DataFrame, run: StreamRun) -> DataFrame:
@@ -37,24 +37,27 @@ def keep_ping_health(pings: DataFrame, run: StreamRun) -> DataFrame:
     return _keep_window_totals(totals, run, [], "n_reports")
 
 
-def keep_busy_spells(statements: DataFrame, run: StreamRun, gap: str = "30 minutes") -> DataFrame:
-    """Keep a table of each application's spells of statements that are at most ``gap`` apart.
+def keep_busy_spells(statements: DataFrame, run: StreamRun, gap_seconds: int = 1_800) -> DataFrame:
+    """Keep a table of each application's spells of statements at most ``gap_seconds`` apart.
 
-    Any late row may join two spells, so none is ever final and each batch publishes them all.
-    Merging within tasks first means that a hot application is shuffled as spells, not as rows.
+    Any late row may join two spells, so none is ever final. A batch stores only the spells of its
+    own new statements, and those that touch are joined on reading and in compactions. Statements
+    within one period of a gap's length always share a spell, so a hot application is totalled by
+    such periods before the shuffle.
     """
-    spells = (
-        thin_copies(statements.select("statement_id", "app_id", "submitted_at"), "statement_id")
-        .dropDuplicates(["statement_id"])
-        .groupBy("app_id", F.session_window("submitted_at", gap).alias("spell"))
-        .count()
-        .select("app_id", "spell.start", "spell.end", "count")
-        .toDF("app_id", "spell_start", "spell_end", "n_statements")
-    )
-    table = MergedTable(statements.sparkSession, run.path("spells"), spells.schema)
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    run = run.preferring(LARGE_STATE | merge_early)
-    run.for_each_batch(spells, table.overwrite, "complete")
+    times = statements.select("statement_id", "app_id", "submitted_at")
+    once = thin_copies(times, "statement_id").dropDuplicates(["statement_id"])
+    table = LayeredTable(statements.sparkSession, run.path("spells"), _SPELL, _join_spells)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        periods = batch.groupBy("app_id", period_number("submitted_at", gap_seconds)).agg(
+            F.min("submitted_at").alias("spell_start"),
+            (F.max("submitted_at") + seconds(gap_seconds)).alias("spell_end"),
+            F.count("*").alias("n_statements"),
+        )
+        table.add(_join_spells(periods), batch_id)
+
+    run.preferring(LARGE_STATE).for_each_batch(once, store)
     return table.read()
 
 
@@ -70,21 +73,36 @@ def publish_final_hours(chunks: DataFrame, run: StreamRun, patience: str = "1 ho
     return run.preferring(PUBLISH_AT_ONCE).append(hours, "hours")
 
 
-def hourly_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hourly_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Keep hourly totals of delivered traffic per direction from the chunk stream."""
-    replay = Replay(spark, data_dir, out_dir, "hourly_traffic")
+    replay = Replay(spark, data_dir, out_dir, "hourly_traffic", state_partitions)
     return replay.in_any_order(keep_hourly_traffic, "relay_chunks", scattered_by(*CHUNK_KEY))
 
 
-def ping_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ping_health(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Watch the stream of pings over two-hour windows that advance every hour."""
-    replay = Replay(spark, data_dir, out_dir, "ping_health")
+    replay = Replay(spark, data_dir, out_dir, "ping_health", state_partitions)
     return replay.in_any_order(keep_ping_health, "relay_pings", scattered_by("conn_id", "sent_at"))
 
 
-def busy_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def busy_spells(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Group each application's stream of statements into spells that end after 30 idle minutes."""
-    replay = Replay(spark, data_dir, out_dir, "busy_spells")
+    replay = Replay(spark, data_dir, out_dir, "busy_spells", state_partitions)
     return replay.in_any_order(keep_busy_spells, "sql_statements", scattered_by("statement_id"))
 
 
@@ -93,6 +111,7 @@ def final_hourly_traffic(
     data_dir: str,
     out_dir: str | None = None,
     first_delivery_until: str = "2025-03-11 12:30",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Publish each hour of traffic once it is final, dropping chunks that come too late.
 
@@ -105,7 +124,7 @@ def final_hourly_traffic(
         .when(shipped <= F.col("read_at") + seconds(SECONDS_PER_HOUR), 1)
         .otherwise(2)
     )
-    replay = Replay(spark, data_dir, out_dir, "final_hourly_traffic")
+    replay = Replay(spark, data_dir, out_dir, "final_hourly_traffic", state_partitions)
     return replay.on_schedule(publish_final_hours, relay_chunks=lambda rows: delivery)
 
 
@@ -122,8 +141,23 @@ def _keep_window_totals(
     """
     others = totals.drop("window").columns
     flat = totals.select(F.col("window.start").alias("window_start"), *others)
-    month = F.trunc(day_of("window_start"), "month")
-    table = MergedTable(totals.sparkSession, run.path("totals"), flat.schema, month)
-    upsert = partial(table.upsert, keys=["window_start", *keys], order=[count])
-    run.for_each_batch(flat, upsert, "update")
+    table = LayeredTable.of_latest(flat, run.path("totals"), ["window_start", *keys], [count])
+    run.for_each_batch(flat, table.add, "update")
     return table.read()
+
+
+def _join_spells(spells: DataFrame) -> DataFrame:
+    """Join spells that overlap or touch. Time, not traffic, bounds how many an application has."""
+    in_order = Window.partitionBy("app_id").orderBy("spell_start")
+    reached = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("opens", F.coalesce(reached < F.col("spell_start"), F.lit(True)))
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy("app_id", "number")
+        .agg(
+            F.min("spell_start").alias("spell_start"),
+            F.max("spell_end").alias("spell_end"),
+            F.sum("n_statements").alias("n_statements"),
+        )
+        .drop("number")
+    )

@@ -1,9 +1,9 @@
 """Streams fed by hand, stopped and resumed after every delivery, and broken off in mid-batch."""
 
 import itertools
-import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from relaylens.streaming import forwarding, ingest, outages, upserts, windows
 from relaylens.streaming.copies import thin_copies
 from relaylens.streaming.feeds import read_feed
 from relaylens.streaming.runs import StreamRun
-from relaylens.streaming.tables import MergedTable
+from relaylens.streaming.tables import AppendedTable, LayeredTable, MergedTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import at, write_rows
 
@@ -46,7 +46,13 @@ def stream(spark, tmp_path):
 @pytest.fixture
 def break_commit(monkeypatch):
     """Makes the next commit of the named table fail, after its data has been written."""
-    publish, doomed = Folder.publish_text, []
+    publish, append, doomed = Folder.publish_text, AppendedTable.append, []
+
+    def append_unless_doomed(table, rows, batch_id):
+        append(table, rows, batch_id)
+        if doomed and table._folder.path.endswith(f"/{doomed[0]}"):
+            os.remove(f"{table._folder.path}/batch={batch_id}/_SUCCESS")
+            raise OSError(f"stopped before committing {doomed.pop()}")
 
     def publish_unless_doomed(folder, name, text):
         if doomed and folder.path.endswith(f"/{doomed[0]}/commits"):
@@ -54,6 +60,7 @@ def break_commit(monkeypatch):
         publish(folder, name, text)
 
     monkeypatch.setattr(Folder, "publish_text", publish_unless_doomed)
+    monkeypatch.setattr(AppendedTable, "append", append_unless_doomed)
     return doomed.append
 
 
@@ -117,14 +124,14 @@ def test_daily_totals_count_copies_once_and_leave_other_days_alone(stream, break
 def test_a_batch_stored_but_not_checkpointed_counts_once(
     stream, monkeypatch, job, table, make_row, count
 ):
-    replace = MergedTable.replace
+    publish = Folder.publish_text
 
-    def replace_then_stop(*arguments):
-        replace(*arguments)
+    def commit_then_stop(*arguments):
+        publish(*arguments)
         raise OSError("stopped after committing")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "replace", replace_then_stop)
+        patch.setattr(Folder, "publish_text", commit_then_stop)
         stream.after(job, table, make_row(0))
     totals = job(stream.deliver(table, make_row(1)), stream.run)
     assert totals.select(count).collect() == [(2,)]
@@ -234,16 +241,16 @@ def test_a_replay_takes_several_batches_and_a_second_one_adds_nothing(spark, sma
     assert spark.streams.active == []
 
 
-def test_a_merged_table_drops_emptied_partitions_and_names_what_is_superseded(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2)
+def test_a_merged_table_drops_emptied_partitions_and_removes_what_is_superseded(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id BIGINT", F.col("id") % 2, retained_batches=1)
     assert table.read().collect() == []
     table.replace(["0", "1"], spark.range(4), 0)
     table.replace(["1"], spark.range(5, 6), 1)
     table.replace(["1"], spark.range(0), 2)
     assert sorted(table.read().collect()) == [(0,), (2,)]
     assert sorted(table.read(before=2).collect()) == [(0,), (2,), (5,)]
-    assert json.loads((tmp_path / "commits" / "2").read_text()) == {"0": 0}
-    assert table.superseded_folders() == [f"{tmp_path}/version=0/part=1"]
+    left = sorted((part.parent.name[:7], part.name) for part in tmp_path.glob("*/part=*"))
+    assert left == [("batch-0", "part=0"), ("batch-1", "part=1")]
     with pytest.raises(RuntimeError, match="another checkpoint"):
         table.replace(["0"], spark.range(0), 0)
 
@@ -255,16 +262,62 @@ def test_a_file_with_an_old_modification_time_is_still_taken(stream):
     assert ingest.store_chunks(feed, stream.run).count() == 2
 
 
-def test_an_outage_ends_by_timeout_when_only_other_connections_ping(stream):
-    def found(*pings):
-        rows = [{"conn_id": key, "sent_at": at(minutes=n), "rtt_ms": rtt} for key, n, rtt in pings]
-        return stream.after(outages.report_outages, "relay_pings", *rows)
+def test_an_outage_ends_by_timeout_when_only_other_connections_ping(spark, stream):
+    def found(*pings, delay=0):
+        rows = [
+            {"conn_id": key, "sent_at": at(minutes=n), "shipped_at": at(minutes=n + delay)}
+            | {"rtt_ms": rtt_ms}
+            for key, n, rtt_ms in pings
+        ]
+        return stream.after(outages.report_outages, "ping_reports", *rows)
 
-    assert found((1, 0, None), (1, 2, None), (2, 0, None), (3, 0, None)) == []
-    assert found((2, 0.5, 9.0), (3, 5, 9.0), (4, 66, 9.0)) == [(3, at(), at(minutes=1), 1, True)]
-    assert found((4, 68, 9.0))[0] == (1, at(), at(minutes=3), 2, False)
+    given_up, recovered = (1, at(), at(minutes=3), 2, False), (3, at(), at(minutes=1), 1, True)
+    assert [row[-1] for row in found((1, 0, None), (2, 0, None), (3, 0, None))] == [False] * 3
+    found((1, 2, None), (2, 0.5, 9.0), (3, 5, 9.0), delay=60)
+    assert found((4, 126, 9.0)) == [(*given_up, False), (*recovered, True)]
+    assert found((4, 128, 9.0)) == [(*given_up, True), (*recovered, True)]
     assert stream.state().count() == 1
 
+    assert found((1, 2, 9.0), delay=60.01) == [(*given_up, True), (*recovered, True)]
+    late = spark.read.parquet(stream.run.path("late_reports"))
+    assert late.select("conn_id", "sent_at", "rtt_ms").collect() == [(1, at(minutes=2), 9.0)]
+
+
+def test_many_batches_leave_few_layers_and_an_earlier_run_keeps_its_folders(spark, tmp_path):
+    def opened():
+        return LayeredTable(spark, str(tmp_path), "id BIGINT", lambda rows: rows.distinct(), 2)
+
+    opened().add(spark.range(0, 2, 1, 1), 0)
+    [of_first_run], table = tmp_path.glob("batch-*"), opened()
+    for batch_id in range(1, 20):
+        table.add(spark.range(batch_id, batch_id + 2, 1, 1), batch_id)
+        assert len(list(tmp_path.glob("batch-*"))) <= 9
+    assert sorted(row.id for row in table.read().collect()) == list(range(21))
+    assert table.read(before=18).count() == 19
+    assert table.superseded_folders() == [str(of_first_run)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (forwarding.forward_in_order, "relay_chunks"),
+        (windows.keep_busy_spells, "sql_statements"),
+        (upserts.keep_application_records, "sql_statements"),
+        (upserts.keep_latest_statements, "sql_statements"),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_none_of_a_large_backlog(stream, job, table):
+    def row(number):
+        if table == "relay_chunks":
+            return chunk(1 + number) | {"conn_id": number % 500}
+        return statement(number, str(number)) | {"request_id": number}
+
+    stream.after(job, table, *map(row, range(2_000)))
+    before = set(stream.folder.glob("job/**/*.parquet"))
+    stream.after(job, table, row(2_000))
+    written = set(stream.folder.glob("job/**/*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 2
+
 
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     ids = F.when(F.col("id") % 1_000 == 0, F.col("id")).otherwise(-1)
