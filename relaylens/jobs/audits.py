@@ -10,7 +10,7 @@ from relaylens.jobs import settings
 from relaylens.operators.joins import lookup
 from relaylens.operators.windows import Previous, RunningSum, over_groups
 from relaylens.plans.lineage import materialize
-from relaylens.sources.tables import chunks_for_totals, distinct_chunks, read_chunks, read_table
+from relaylens.sources.tables import chunks_for_totals, distinct_chunks, read_table
 
 # A silence of more than this many ping intervals means that a ping is overdue.
 OVERDUE_INTERVALS = 1.5
@@ -25,14 +25,13 @@ def relay_close_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.col("direction").alias("ended_by"), F.col("read_at").alias("ended_at")),
         F.struct(descending(epoch_micros("read_at")), "direction"),
     )
+    chunks = materialize(distinct_chunks(spark, data_dir, "read_at", "n_bytes"))
     ends = (
-        read_chunks(spark, data_dir)
-        .where(F.col("n_bytes") == 0)
+        chunks.where(F.col("n_bytes") == 0)
         .groupBy("conn_id")
         .agg(first_end.alias("end"))
         .select("conn_id", "end.*")
     )
-    chunks = distinct_chunks(spark, data_dir, "read_at", "n_bytes")
     too_late = F.coalesce(F.col("read_at") > F.col("ended_at"), F.lit(False))
     totals = {
         "bytes_up": sum_if(~too_late & (F.col("direction") == "up"), "n_bytes"),
@@ -131,8 +130,9 @@ def exposed_relay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_connection_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece each TCP caller's log lines together into connections, also those missing an end.
 
-    A caller's port is reused over time, so each 'closed' line ends one connection. Callers on a
-    local socket are logged without a peer and cannot be told apart.
+    A caller's port is reused over time and lines get lost, so each 'connected' line starts a
+    connection and each 'closed' line ends one. Callers on a local socket are logged without a peer
+    and cannot be told apart.
     """
     event, caller = F.col("event"), ["home_id", "peer"]
     events = materialize(
@@ -144,9 +144,10 @@ def logged_connection_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     closes = (event == "closed").cast("long")
     order = ["logged_at", closes, "event"]
+    boundaries = {"n_boundaries": RunningSum(event.isin("connected", "closed").cast("long"))}
     return (
-        over_groups(events, caller, order, {"n_closed": RunningSum(closes)})
-        .groupBy(*caller, F.col("n_closed") - closes)
+        over_groups(events, caller, order, boundaries)
+        .groupBy(*caller, F.col("n_boundaries") - closes)
         .agg(
             F.max(F.when(event == "connected", F.col("logged_at"))).alias("connected_at"),
             F.max(F.when(event == "closed", F.col("logged_at"))).alias("closed_at"),

@@ -3,12 +3,13 @@
 A client checks none of this before it connects, so the records are the only place where it shows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.functions import sectioned
 from relaylens.functions.clock import clock_time, micros_between
 from relaylens.functions.columns import first_match
+from relaylens.functions.urls import is_websocket_url
 from relaylens.jobs import settings
 from relaylens.jobs.credentials import token_rotation_history
 from relaylens.jobs.sessions import resolve_credentials
@@ -97,36 +98,96 @@ def gateway_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listener_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sessions whose port or socket was still held by an earlier session of the same home.
+    """Find sessions and hand-started relays whose port or socket an earlier one still held.
 
     Their own relay cannot listen there, so they may talk to the holder's application under the
-    holder's token. Only a session with a known stop counts as a holder; the last to stop is named.
+    holder's token. Two listeners of a home collide on one port if their addresses are equal or
+    either is on all interfaces. A listener holds until its stop. Without one, a session that served
+    a connection holds for ever, which makes ``held_for_us`` null; any other may never have
+    started. The holder that is the last to let go is named.
     """
-    port = F.col("listen_port")
-    endpoint = F.when(F.col("transport") == "unix", F.col("listen_address")).when(
+    address, port = F.col("listen_address"), F.col("listen_port")
+    endpoint = F.when(settings.is_socket_path(address), address).when(
         port.between(1, _HIGHEST_PORT), port.cast("string")
     )
     listeners = materialize(
-        settings.with_listener(_accepted_requests(spark, data_dir))
+        _session_listeners(spark, data_dir)
+        .unionByName(_launched_listeners(spark, data_dir), allowMissingColumns=True)
         .withColumn("endpoint", endpoint)
-        .select("request_id", "home_id", "app_id", "requested_at", "stopped_at", "endpoint")
         .where(F.col("endpoint").isNotNull())
     )
-    holder = {"holder": EarlierMax(F.struct("stopped_at", "request_id", "app_id"))}
+
+    def role(scope: Column | str, holds: Column | bool, seeks: Column | bool) -> Column:
+        fields = {"scope": scope, "holds": holds, "seeks": seeks}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    # Each way to collide is a timeline of its own, so no pairs of listeners are formed.
+    everywhere = settings.is_all_interfaces(address)
+    roles = F.array(
+        role(F.concat(F.lit("both on "), address), holds=True, seeks=True),
+        role("holder everywhere", holds=everywhere, seeks=True),
+        role("newcomer everywhere", holds=True, seeks=everywhere),
+    )
+    holding = F.when(F.col("holds"), F.struct("until", "origin", "start_id", "app_id"))
+    earlier = over_groups(
+        listeners.select("*", F.inline(roles)),
+        ["home_id", "endpoint", "scope"],
+        ["at", "origin", "start_id"],
+        {"holder": EarlierMax(holding)},
+    )
+    lets_go = F.nullif(F.col("holder.until"), clock_time(_FOR_EVER))
     return (
-        over_groups(listeners, ["home_id", "endpoint"], ["requested_at", "request_id"], holder)
-        .where(F.col("holder.stopped_at") > F.col("requested_at"))
+        earlier.where(F.col("seeks") & (F.col("holder.until") > F.col("at")))
+        .groupBy("origin", "start_id", "home_id", "endpoint", "at", "app_id")
+        .agg(F.max("holder").alias("holder"))
         .select(
-            "request_id",
+            "origin",
+            "start_id",
             "home_id",
             "endpoint",
-            F.col("holder.request_id").alias("holder_id"),
-            micros_between("requested_at", "holder.stopped_at").alias("held_for_us"),
+            F.col("holder.origin").alias("holder_origin"),
+            F.col("holder.start_id").alias("holder_id"),
+            micros_between("at", lets_go).alias("held_for_us"),
             (F.col("app_id") == F.col("holder.app_id")).alias("same_app"),
         )
     )
 
 
+def _session_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    served = (
+        read_table(spark, data_dir, "relay_connections")
+        .where(settings.was_served())
+        .select("request_id", clock_time(_FOR_EVER).alias("unless_stopped"))
+        .distinct()
+    )
+    sessions = settings.with_listener(_accepted_requests(spark, data_dir))
+    return sessions.join(served, "request_id", "left").select(
+        F.lit("session").alias("origin"),
+        F.col("request_id").alias("start_id"),
+        "home_id",
+        "app_id",
+        "listen_address",
+        "listen_port",
+        F.col("requested_at").alias("at"),
+        F.coalesce("stopped_at", "unless_stopped").alias("until"),
+    )
+
+
+def _launched_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The launches whose gateway address the command line accepts."""
+    port = F.coalesce("port", F.lit(str(settings.DEFAULT_PORT)))
+    launches = read_table(spark, data_dir, "relay_launches").where(is_websocket_url("url"))
+    return launches.join(read_table(spark, data_dir, "launch_stops"), "launch_id", "left").select(
+        F.lit("launch").alias("origin"),
+        F.col("launch_id").alias("start_id"),
+        "home_id",
+        F.coalesce("listen_address", F.lit(settings.ALL_INTERFACES)).alias("listen_address"),
+        F.when(port.rlike(r"\A[0-9]+\z"), port.try_cast("long")).alias("listen_port"),
+        F.col("launched_at").alias("at"),
+        F.col("stopped_at").alias("until"),
+    )
+
+
 def _accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "session_requests")
     resolved = resolve_credentials(requests, read_table(spark, data_dir, "profile_files"))

@@ -4,10 +4,13 @@ WITH events AS (
     FROM (${relay_log_events}) JOIN relay_logs USING (line_id)
     WHERE peer <> ''
 ),
+marked AS (
+    SELECT *, event = 'connected' OR lag(event, 1, 'closed') OVER in_order = 'closed' AS opens
+    FROM events WINDOW in_order AS (PARTITION BY home_id, peer ORDER BY logged_at, stage)
+),
 numbered AS (
-    SELECT *, count(*) FILTER (event = 'closed')
-                  OVER (PARTITION BY home_id, peer ORDER BY logged_at DESC, stage DESC) AS span
-    FROM events
+    SELECT *, sum(opens::INT) OVER (PARTITION BY home_id, peer ORDER BY logged_at, stage) AS span
+    FROM marked
 )
 SELECT home_id, peer, max(logged_at) FILTER (event = 'connected') AS connected_at,
        max(logged_at) FILTER (event = 'closed') AS closed_at,

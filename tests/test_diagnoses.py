@@ -66,7 +66,7 @@ def test_a_port_is_held_until_its_session_stops(spark, data_folder):
         request(5, 3, port=15002),
     ]
     conflicts = diagnoses.listener_conflicts(spark, data_folder(session_requests=requests))
-    assert conflicts.collect() == [(2, 1, "15002", 1, 7_200_000_000, False)]
+    assert conflicts.collect() == [("session", 2, 1, "15002", "session", 1, 7_200_000_000, False)]
 
 
 def test_a_reused_peer_gives_separate_logged_connections(spark, data_folder):
@@ -75,3 +75,42 @@ def test_a_reused_peer_gives_separate_logged_connections(spark, data_folder):
     logs = [{"line_id": n, "home_id": 1, "log_line": line} for n, line in enumerate(lines * 2)]
     spans = audits.logged_connection_spans(spark, data_folder(relay_logs=logs))
     assert_same_rows(spans.select("open_us", "n_exceptions").collect(), [(1_000_000, 0), (None, 1)])
+
+
+def test_a_lost_closing_line_does_not_swallow_a_connection(spark, data_folder):
+    events = ["connected to u on a:1", "exception: reset", "connected to u on a:1", "closed"]
+    lines = [f"2025-03-0{n}T00:00:00.000 DEBUG ('h', 5) {e}" for n, e in enumerate(events, 1)]
+    logs = [{"line_id": n, "home_id": 1, "log_line": line} for n, line in enumerate(lines)]
+    spans = audits.logged_connection_spans(spark, data_folder(relay_logs=logs))
+    assert_same_rows(
+        spans.select("connected_at", "closed_at", "n_exceptions").collect(),
+        [(at(), None, 1), (at(days=2), at(days=3), 0)],
+    )
+
+
+def test_one_port_can_serve_two_addresses_but_not_all_interfaces_as_well(spark, data_folder):
+    addresses = ["127.0.0.1", "10.0.0.5", "127.0.0.1", "", "192.0.2.1"]
+    requests = [
+        request(n, n, port=80, bind_address=address, stopped_at=at(hours=10 + n))
+        for n, address in enumerate(addresses)
+    ]
+    conflicts = diagnoses.listener_conflicts(spark, data_folder(session_requests=requests))
+    assert_same_rows(conflicts.select("start_id", "holder_id").collect(), [(2, 0), (3, 2), (4, 3)])
+
+
+def test_a_listener_without_a_stop_holds_on_only_if_it_served(spark, data_folder):
+    def launch(number, hour, port, url="wss://h"):
+        typed = {"url": url, "port": port}
+        return {"launch_id": number, "home_id": 1, "launched_at": at(hours=hour), **typed}
+
+    folder = data_folder(
+        session_requests=[request(n, n, port=port) for n, port in enumerate([1, 2, 2, 3, 4])],
+        relay_connections=[{"request_id": 0}, {"request_id": 1, "outcome": "refused"}],
+        relay_launches=[launch(7, 900, "1"), launch(8, 0, "3"), launch(9, 0, "4", url=None)],
+        launch_stops=[{"launch_id": number, "stopped_at": at(hours=5)} for number in (8, 9)],
+    )
+    conflicts = diagnoses.listener_conflicts(spark, folder).drop("home_id", "endpoint", "same_app")
+    assert_same_rows(
+        conflicts.collect(),
+        [("launch", 7, "session", 0, None), ("session", 3, "launch", 8, 7_200_000_000)],
+    )
