@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.operators import chunks
+from relaylens.plans.lineage import scratch_scope
 from relaylens.sources.folders import output_folder
 from relaylens.sources.schemas import STREAM_KEY
 from relaylens.sources.tables import LARGE_VALUES, read_table, write_table
@@ -27,16 +28,20 @@ def reassembled_payloads(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    whole_bytes: int = chunks.WHOLE_BYTES,
+    part_bytes: int = chunks.PART_BYTES,
 ) -> DataFrame:
     """Rebuild and store the bytes of each direction of each connection, and describe them.
 
-    A stream of more than ``whole_bytes`` is stored as several rows, in order of ``part_no``.
+    ``payload_parts`` holds every stream as rows of at most ``part_bytes``, in order of ``block_no``
+    and ``part_no``. ``payload_summaries`` has one row per stream, and is what is returned.
     """
+    folder = output_folder(spark, out_dir)
     received = read_table(spark, data_dir, "relay_chunks")
-    parts = chunks.assemble_parts(received, STREAM_KEY, whole_bytes)
-    path = f"{output_folder(spark, out_dir)}/reassembled_payloads"
-    return chunks.describe_payloads(write_table(parts, path, LARGE_VALUES), STREAM_KEY)
+    parts = chunks.assemble_parts(received, STREAM_KEY, part_bytes)
+    stored = write_table(parts, f"{folder}/payload_parts", LARGE_VALUES)
+    with scratch_scope():
+        summaries = chunks.describe_payloads(stored, STREAM_KEY)
+        return write_table(summaries, f"{folder}/payload_summaries")
 
 
 def chunk_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

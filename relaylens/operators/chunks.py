@@ -9,13 +9,12 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from relaylens.functions.columns import bind
 from relaylens.functions.numbers import or_zero, quotient, quotient_up
-from relaylens.operators.joins import lookup
 from relaylens.operators.batches import portable
 from relaylens.operators.windows import Previous, RunningSum, over_groups
 from relaylens.plans.lineage import materialize
@@ -23,13 +22,11 @@ from relaylens.session import scoped_settings
 
 # The most bytes that a relay takes from its caller in one read.
 READ_SIZE = 65_536
-# A stream of up to this many bytes is kept as one value, and a longer one in parts.
-WHOLE_BYTES = 8 * 1024 * 1024
-# A part spans this many positions, which is 4 MiB of full reads.
-PART_CHUNKS = 64
+# A stored part of a stream has at most this many bytes.
+PART_BYTES = 4 * 1024 * 1024
+# So many positions of a stream are put in order at a time.
+BLOCK_CHUNKS = 64
 
-# What a gathered chunk takes in memory besides its bytes.
-_CHUNK_OVERHEAD = 64
 _DIGESTS_PER_BATCH = 1_024
 # Spark's usual batch of 4,096 rows would not fit in memory if they are all large parts.
 _FEW_PARTS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
@@ -42,16 +39,7 @@ def split_payloads(
 
     An empty payload gives one empty chunk, and a null payload none.
     """
-    if size < 1:
-        raise ValueError("The chunk size must be at least one byte")
-
-    def cut(data: Column) -> Column:
-        last = F.greatest(quotient_up(F.length(data), size) - 1, F.lit(0)).cast("int")
-        numbers = F.sequence(F.lit(0), last)
-        return F.transform(numbers, lambda n: F.substring(data, n * size + 1, size))
-
-    # Unbound, the whole payload would be copied out of its row once for every chunk.
-    chunks = F.posexplode(bind(F.col(payload), cut)).alias("seq", "chunk")
+    chunks = F.posexplode(_cut(F.col(payload), size)).alias("seq", "chunk")
     numbered = payloads.where(F.col(payload).isNotNull()).select(*keys, chunks)
     return numbered.withColumn("seq", F.col("seq").cast("long"))
 
@@ -59,51 +47,78 @@ def split_payloads(
 def assemble_parts(
     chunks: DataFrame,
     keys: Sequence[str],
-    whole_bytes: int = WHOLE_BYTES,
-    part_chunks: int = PART_CHUNKS,
+    part_bytes: int = PART_BYTES,
+    block_chunks: int = BLOCK_CHUNKS,
 ) -> DataFrame:
     """Join each stream's chunks in order up to its first end mark, skipping lost positions.
 
-    Most streams become one row, marked ``is_whole``. One that was delivered as more than about
-    ``whole_bytes`` could outgrow any one value, so it gets a row per ``part_chunks`` positions, to
-    be read in order of ``part_no``. Each row has its ``payload`` with ``n_bytes`` and
-    ``payload_md5``, ``n_chunks``, ``n_expected`` (those at positions from 0), and ``end_seq`` if it
-    holds the end mark.
+    A stream can outgrow any one value, so every stream is put together in blocks of
+    ``block_chunks`` positions, and each block is cut into parts of at most ``part_bytes``. The
+    stream is its parts' ``payload`` in order of ``block_no`` and ``part_no``. A part also has its
+    ``n_bytes`` and ``part_md5`` and its stream's ``n_parts``. The first of a block has the block's
+    ``n_chunks``, ``n_expected`` (those at positions from 0), and ``end_seq`` if the stream ends.
     """
-    seq = F.col("seq")
-    long_streams = materialize(
-        chunks.groupBy(*keys)
-        .agg(
-            F.sum(F.length("chunk") + _CHUNK_OVERHEAD).alias("weight"),
-            F.min(F.when(_is_end(F.col("chunk")), seq)).alias("last_seq"),
-        )
-        .where(F.col("weight") > whole_bytes)
+    block = [*keys, "block_no"]
+    # With all null checks made here, both uses of the blocks share one scan and one shuffle.
+    placed = chunks.withColumn("block_no", quotient("seq", block_chunks))
+    for name in block:
+        placed = placed.where(F.col(name).isNotNull())
+    in_order = F.sort_array(F.collect_set(F.struct("seq", "chunk")))
+    blocks = _up_to_the_end(placed.groupBy(*block).agg(in_order.alias("chunks")))
+
+    # These windows see one short row per block, and none of its bytes.
+    stream, number = Window.partitionBy(*keys), F.col("block_no")
+    last = F.min(F.when(F.col("end_seq").isNotNull(), number)).over(stream)
+    n_bytes = F.aggregate("chunks.chunk", F.lit(0).cast("long"), lambda n, one: n + F.length(one))
+    n_parts = F.greatest(quotient_up("n_bytes", part_bytes), F.lit(1))
+    counted = (
+        blocks.select(*block, "end_seq", n_bytes.alias("n_bytes"))
+        .withColumn("last", last)
+        .where(number <= F.coalesce("last", number))
+        .select(*block, F.sum(n_parts).over(stream).alias("n_parts"))
     )
-    is_whole = F.col("weight").isNull()
-    part_no = F.when(is_whole, 0).otherwise(quotient(seq, part_chunks))
-    gathered = (
-        lookup(chunks, long_streams, keys, ["seq"])
-        .where(seq <= F.coalesce("last_seq", seq))
-        .groupBy(*keys, part_no.alias("part_no"), is_whole.alias("is_whole"))
-        .agg(F.sort_array(F.collect_set(F.struct("seq", "chunk"))).alias("chunks"))
+
+    # The casts only relabel the bytes; joining is not offered for binary arrays.
+    joined = F.array_join(F.col("chunks.chunk").cast("array<string>"), "").cast("binary")
+    of_block = {
+        "n_chunks": F.size("chunks").cast("long"),
+        "n_expected": F.size(F.filter("chunks.seq", lambda seq: seq >= 0)).cast("long"),
+        "end_seq": F.col("end_seq"),
+    }
+    return (
+        blocks.select(*block, joined.alias("bytes"), *(v.alias(n) for n, v in of_block.items()))
+        .join(counted, block)
+        .select("*", F.posexplode(_cut(F.col("bytes"), part_bytes)).alias("part_no", "payload"))
+        .select(
+            *block,
+            "part_no",
+            "n_parts",
+            "payload",
+            F.length("payload").cast("long").alias("n_bytes"),
+            F.md5("payload").alias("part_md5"),
+            *(F.when(F.col("part_no") == 0, F.col(name)).alias(name) for name in of_block),
+        )
     )
-    return _join_up_to_the_end(gathered)
 
 
 def describe_payloads(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per stream of ``assemble_parts``: its size and MD5, and if it ended and is complete."""
-    streams, pieces = parts.where("is_whole"), parts.where("NOT is_whole")
-    if not pieces.isEmpty():
-        totals = pieces.groupBy(*keys).agg(
-            *(F.sum(name).alias(name) for name in ("n_chunks", "n_bytes", "n_expected")),
-            F.min("end_seq").alias("end_seq"),
+    with scoped_settings(parts.sparkSession, _FEW_PARTS_AT_A_TIME):
+        digests = materialize(_digests_across_parts(parts.where("n_parts > 1"), keys))
+    only_part = F.when(F.col("n_parts") == 1, F.col("part_md5"))
+    ended = F.min("end_seq").isNotNull()
+    return (
+        parts.withColumn("payload_md5", only_part)
+        .unionByName(digests, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_chunks").alias("n_chunks"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.max("payload_md5").alias("payload_md5"),
+            ended.alias("ended"),
+            (ended & (F.sum("n_expected") >= F.min("end_seq"))).alias("complete"),
         )
-        with scoped_settings(parts.sparkSession, _FEW_PARTS_AT_A_TIME):
-            digests = materialize(_digests_across_parts(pieces, keys))
-        streams = streams.unionByName(totals.join(digests, list(keys)), allowMissingColumns=True)
-    ended = F.col("end_seq").isNotNull()
-    flags = {"ended": ended, "complete": ended & (F.col("n_expected") >= F.col("end_seq"))}
-    return streams.withColumns(flags).select(*keys, "n_chunks", "n_bytes", "payload_md5", *flags)
+    )
 
 
 def missing_ranges(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -128,25 +143,27 @@ def _is_end(chunk: Column) -> Column:
     return chunk == F.lit(b"")
 
 
-def _join_up_to_the_end(gathered: DataFrame) -> DataFrame:
-    """Replace each row's sorted ``chunks`` by the bytes before their first end mark."""
+def _cut(payload: Column, size: int) -> Column:
+    """An array of consecutive pieces of at most ``size`` bytes; one empty piece for no bytes."""
+    if size < 1:
+        raise ValueError("The chunk size must be at least one byte")
+
+    def cut(data: Column) -> Column:
+        last = F.greatest(quotient_up(F.length(data), size) - 1, F.lit(0)).cast("int")
+        numbers = F.sequence(F.lit(0), last)
+        return F.transform(numbers, lambda n: F.substring(data, n * size + 1, size))
+
+    # Unbound, the whole payload would be copied out of its row once for every piece.
+    return bind(payload, cut)
+
+
+def _up_to_the_end(gathered: DataFrame) -> DataFrame:
+    """Cut each row's sorted ``chunks`` off before their first end mark, which is at ``end_seq``."""
     end_seq = F.get(F.filter("chunks", lambda row: _is_end(row["chunk"])), 0)["seq"]
     before_end = F.filter(
         "chunks", lambda row: F.isnull("end_seq") | (row["seq"] < F.col("end_seq"))
     )
-    contents = {
-        # The casts only relabel the bytes; joining is not offered for binary arrays.
-        "payload": F.array_join(F.col("chunks.chunk").cast("array<string>"), "").cast("binary"),
-        "n_chunks": F.size("chunks").cast("long"),
-        "n_expected": F.size(F.filter("chunks.seq", lambda seq: seq >= 0)),
-    }
-    return (
-        gathered.withColumn("end_seq", end_seq)
-        .withColumn("chunks", before_end)
-        .withColumns(contents)
-        .withColumns({"n_bytes": F.length("payload").cast("long"), "payload_md5": F.md5("payload")})
-        .drop("chunks")
-    )
+    return gathered.withColumn("end_seq", end_seq).withColumn("chunks", before_end)
 
 
 @portable
@@ -172,5 +189,5 @@ def _digests_across_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = parts.repartition(*keys).sortWithinPartitions(*keys, "part_no")
+    in_order = parts.repartition(*keys).sortWithinPartitions(*keys, "block_no", "part_no")
     return in_order.select(*keys, "payload").mapInArrow(digest_batches, schema)

@@ -22,7 +22,7 @@ def split(spark, contents, **options):
 
 def joined(parts):
     contents = {}
-    for part in parts.orderBy("id", "part_no").collect():
+    for part in parts.orderBy("id", "block_no", "part_no").collect():
         contents[part.id] = contents.get(part.id, b"") + part.payload
     return contents
 
@@ -45,11 +45,11 @@ def test_a_chunk_size_below_one_is_refused(spark):
 def test_splitting_and_assembling_give_back_the_payloads(spark, contents, size):
     contents = [*contents, "é🙂".encode() * 60]
     cut = split(spark, contents, size=size)
-    parts = chunks.assemble_parts(cut.union(cut).repartition(3), ["id"], 2_000, part_chunks=7)
+    parts = chunks.assemble_parts(cut.union(cut).repartition(3), ["id"], 11, block_chunks=7)
     assert joined(parts) == dict(enumerate(contents))
 
 
-@pytest.mark.parametrize("limits", [(0, 1), (0, 2), (0, 1_000), (200, 2), ()])
+@pytest.mark.parametrize("limits", [(1, 1), (1, 2), (1, 1_000), (200, 2), ()])
 def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, limits):
     streams = {
         1: [(0, b"ab"), (1, b""), (2, b"cd"), (7, b"")],
@@ -79,7 +79,7 @@ def test_streams_stop_at_their_first_end_mark_wherever_parts_are_cut(spark, limi
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_stream_is_stored_in_bounded_parts_and_digested_whole(spark):
     data = random.Random(1).randbytes(300_000)
-    parts = chunks.assemble_parts(split(spark, [data], size=10), ["id"], 100_000, part_chunks=2)
+    parts = chunks.assemble_parts(split(spark, [data], size=10), ["id"], 20, block_chunks=5)
     assert max(len(part.payload) for part in parts.collect()) == 20
     [described] = chunks.describe_payloads(parts, ["id"]).collect()
     assert described.payload_md5 == hashlib.md5(data).hexdigest()
