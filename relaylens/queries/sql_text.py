@@ -1,20 +1,22 @@
 """Queries that arrive as SQL text."""
 
 import datetime
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 from relaylens.operators.joins import lookup
-from relaylens.plans.lineage import checkpoint
+from relaylens.plans.lineage import handed_over, materialize
 from relaylens.sources.tables import distinct_statements, read_table
 from relaylens.sources.views import sql_over_folder
 
 PREVIEW_ROWS = 20
 
-# Amounts are taken as whole cents and percents, so their sum does not depend on the order of the
-# lines. round() goes through decimal text, which is slow; values that have two places skip it.
+# Amounts are taken as whole cents and percents and summed as decimals, so the order of the lines
+# does not matter. round() goes through text, which is slow; values that have two places skip it.
 REVENUE_BY_REGION_AND_YEAR = """
     WITH lines AS (
         SELECT l_orderkey, l_extendedprice AS price, l_discount AS discount,
@@ -33,7 +35,8 @@ REVENUE_BY_REGION_AND_YEAR = """
         JOIN region ON n_regionkey = r_regionkey
     )
     SELECT r_name, order_year, count(*) AS n_lines,
-           sum(net) FILTER (WHERE abs(net) < double('infinity')) / 10000 AS revenue
+           double(sum(CAST(bigint(if(abs(net) < double('inf'), net, NULL)) AS DECIMAL(19))))
+               / 10000 AS revenue
     FROM lines JOIN placed_orders ON l_orderkey = o_orderkey
     GROUP BY r_name, order_year
 """
@@ -69,12 +72,26 @@ def run_sql(
 ) -> DataFrame:
     """Run SQL text over a folder's tables, show its first rows, and return the whole result.
 
-    The statement runs once, into a checkpoint, so the rows shown are rows of the result even for
-    ``SELECT random()``. No view is left behind, whether or not the statement fails.
+    The statement runs once, into a table of its own, so the rows shown are rows of the result even
+    for ``SELECT random()``. A failed statement leaves neither views nor files behind. After a
+    successful one, ``relaylens.plans.lineage.release(result)`` removes the table.
     """
-    result = checkpoint(sql_over_folder(spark, text, data_dir, values))
-    result.show(PREVIEW_ROWS)
-    return result
+    return run_once_and_show(sql_over_folder(spark, text, data_dir, values), text)
+
+
+def run_once_and_show(result: DataFrame, text: str) -> DataFrame:
+    """Store the result of the SQL ``text`` until it is released, and show its first rows."""
+    if not result.columns:
+        return result
+    # Parquet takes neither repeated names nor columns of bare nulls, and keeps no order of files.
+    fields = {f"column_{n}": field.dataType for n, field in enumerate(result.schema)}
+    numbered = result.toDF(*fields).withColumn("place", F.monotonically_increasing_id())
+    blanks = {name: F.lit(None) for name, kind in fields.items() if kind == NullType()}
+    table = materialize(numbered.drop(*blanks))
+    rows = table.orderBy("place") if re.search(r"\border\b", text, re.IGNORECASE) else table
+    restored = rows.withColumns(blanks).select(*fields).toDF(*result.columns)
+    restored.show(PREVIEW_ROWS)
+    return handed_over(table, restored)
 
 
 def revenue_by_region_and_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,19 +26,22 @@ def temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iter
         yield
 
 
-def sql_over_folder(
-    spark: SparkSession, text: str, data_dir: str, values: Mapping[str, object] | None = None
-) -> DataFrame:
-    """The lazy result of SQL text over a folder's tables, with ``:name`` markers bound to values.
-
-    Only tables that the text or the values mention are opened, since listing a large one is slow.
-    """
-    values = dict(values or {})
+def mentioned_tables(
+    spark: SparkSession, text: str, data_dir: str, values: Mapping[str, object]
+) -> dict[str, DataFrame]:
+    """The folder's tables that SQL text or its values name. Listing the others could be slow."""
     mentions = " ".join([text, *(value for value in values.values() if isinstance(value, str))])
-    views = {
+    return {
         name: read_table(spark, data_dir, name)
         for name in table_names(spark, data_dir)
         if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", mentions, re.IGNORECASE)
     }
-    with temporary_views(spark, views):
+
+
+def sql_over_folder(
+    spark: SparkSession, text: str, data_dir: str, values: Mapping[str, object] | None = None
+) -> DataFrame:
+    """The lazy result of SQL text over a folder's tables, with ``:name`` markers bound."""
+    values = dict(values or {})
+    with temporary_views(spark, mentioned_tables(spark, text, data_dir, values)):
         return spark.sql(text, args=values or None)

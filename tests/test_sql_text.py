@@ -4,12 +4,18 @@ import pytest
 from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import Observation
 
+from relaylens.plans.lineage import release
 from relaylens.queries import aggregates, sql_text, user_rules
+from relaylens.sources.folders import Folder, shared_root
 from relaylens.sources.tables import read_table
 from relaylens.sources.views import sql_over_folder
 from tests.tables import at
 
 
+def shared_entries(spark):
+    return Folder(spark, shared_root(spark)).names()
+
+
 def view_names(spark):
     return {table.name for table in spark.catalog.listTables()}
 
@@ -34,11 +40,37 @@ def test_sql_needs_no_table(spark, small_data):
         ("SELECT executors / 0 FROM spark_apps", ArithmeticException),
     ],
 )
-def test_a_failing_statement_leaves_no_views(spark, small_data, text, error):
-    before = view_names(spark)
+def test_a_failing_statement_leaves_no_views_and_no_files(spark, small_data, text, error):
+    before = view_names(spark), shared_entries(spark)
     with pytest.raises(error):
         sql_text.run_sql(spark, text, small_data)
-    assert view_names(spark) == before
+    assert (view_names(spark), shared_entries(spark)) == before
+
+
+def test_a_result_keeps_any_columns_and_is_stored_until_released(spark, small_data):
+    before = shared_entries(spark)
+    result = sql_text.run_sql(spark, "SELECT 1 AS n, 2 AS n, NULL, 'a' || 'b'", small_data)
+    assert result.columns[:2] == ["n", "n"] and result.collect() == [(1, 2, None, "ab")]
+    release(result)
+    assert shared_entries(spark) == before
+
+
+@pytest.mark.parametrize(
+    ("condition", "expected"),
+    [
+        ("executors IN (SELECT max_executors FROM compute_clusters)", ["a"]),
+        ("executors NOT IN (SELECT max_executors FROM compute_clusters)", []),
+        ("executors > (SELECT avg(executors) FROM spark_apps)", ["b"]),
+        ("(SELECT count(*) FROM compute_clusters WHERE max_executors = executors) = 0", ["b", "c"]),
+    ],
+)
+def test_subqueries_follow_three_valued_logic(spark, data_folder, condition, expected):
+    folder = data_folder(
+        spark_apps=[{"app_id": name, "executors": n} for name, n in zip("abc", [1, 3, None])],
+        compute_clusters=[{"max_executors": 1}, {"max_executors": None}],
+    )
+    found = sql_text.run_sql(spark, f"SELECT app_id FROM spark_apps WHERE {condition}", folder)
+    assert sorted(row.app_id for row in found.collect()) == expected
 
 
 def test_a_view_of_the_caller_is_back_afterwards(spark, small_data):
