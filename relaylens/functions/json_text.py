@@ -4,15 +4,23 @@
 text; ``parse_json`` refuses repeated names. To get standard behaviour without leaving the JVM,
 ``parse_object`` puts a mark at the start of every string before parsing. Each member then comes
 out as text whose first character tells its type, and the ``as_*`` functions take it from there.
+
+The JVM's parser also refuses well-formed text with very deep nesting or very long numbers or names.
+``within_limits`` reads the long texts that it refuses again in Python, and hands them back to it
+without those parts.
 """
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from relaylens.functions.columns import ColumnOrName, as_column, bind
+from relaylens.operators.batches import portable
 
 _MARK = "~"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -21,6 +29,10 @@ _STANDARD_ONLY = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No shorter text can exceed a limit of the JVM's parser.
+_LEAST_LIMIT = 1_000
+_KEPT_LEVELS = 100
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]', re.DOTALL)
 
 
 def parse_object(text: ColumnOrName, names: Sequence[str]) -> Column:
@@ -40,6 +52,13 @@ def parse_object(text: ColumnOrName, names: Sequence[str]) -> Column:
     return F.when(starts_as_object, bind(F.from_json(sealed, schema, _STANDARD_ONLY), first_item))
 
 
+def within_limits(text: ColumnOrName) -> Column:
+    """Text that ``parse_object`` accepts if it is a well-formed object. Add it as a column."""
+    refused = F.when(parse_object(text, []).isNull(), as_column(text))
+    second_reading = F.arrow_udf(_within_limits, "string")
+    return F.coalesce(second_reading(F.when(F.length(text) > _LEAST_LIMIT, refused)), text)
+
+
 def member(parsed: ColumnOrName, name: str) -> Column:
     """One member of a parsed object, the last if its name is repeated."""
     return as_column(parsed)[_MARK + name]
@@ -67,3 +86,47 @@ def array_length(value: Column) -> Column:
 
 def _members(names: Sequence[str]) -> StructType:
     return StructType([StructField(_MARK + name, StringType()) for name in names])
+
+
+@portable
+def _within_limits(texts: pa.Array) -> pa.Array:
+    """Each well-formed text with its outsized parts cut down, and null for any other."""
+    if texts.null_count == len(texts):
+        return texts
+    return pa.array([text and _cut_down(text) for text in texts.to_pylist()], pa.string())
+
+
+def _cut_down(text: str) -> str | None:
+    """Values nested below ``_KEPT_LEVELS`` are checked from the inside out and become null."""
+    levels, reached = [[]], 0
+    try:
+        for token in _STRING_OR_BRACKET.finditer(text):
+            levels[-1].append(text[reached : token.start()])
+            reached = token.end()
+            if token[0] in "[{":
+                levels.append([])
+            levels[-1].append(token[0])
+            if token[0] in "]}" and len(levels) > 1:
+                value = "".join(levels.pop())
+                if len(levels) > _KEPT_LEVELS:
+                    _load(value)
+                    value = " null "
+                levels[-1].append(value)
+        return json.dumps(_load("".join(levels[0]) + text[reached:])) if len(levels) == 1 else None
+    except ValueError:
+        return None
+
+
+def _load(text: str) -> object:
+    """Standard JSON without overlong names, and with 0.5 for any number but a short integer."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(
+        text,
+        parse_int=lambda digits: int(digits) if len(digits) <= 20 else 0.5,
+        parse_float=lambda digits: 0.5,
+        parse_constant=refuse,
+        object_pairs_hook=lambda pairs: {k: v for k, v in pairs if len(k) <= _LEAST_LIMIT},
+    )

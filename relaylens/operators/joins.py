@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,6 @@ from relaylens.operators.windows import LastKnown, over_groups
 from relaylens.plans.sizing import estimated_bytes, fits_broadcast
 from relaylens.session import shuffle_partitions
 
-logger = logging.getLogger(__name__)
-
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 MAX_REQUESTED_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -52,19 +49,25 @@ def full_lookup(
 
 
 def join_with_strategy(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], strategy: str | None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    strategy: str | None,
+    max_broadcast_bytes: int = MAX_REQUESTED_BROADCAST_BYTES,
 ) -> DataFrame:
     """An inner join carried out by one of ``JOIN_STRATEGIES``, or by Spark's choice for None.
 
-    A broadcast that would exhaust the executors' memory becomes a sort-merge join, with a warning.
+    A broadcast of more than ``max_broadcast_bytes`` is refused, never swapped for another strategy.
     """
     if strategy is None:
         return left.join(right, list(keys))
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {JOIN_STRATEGIES}")
-    if strategy == "broadcast" and estimated_bytes(right) > MAX_REQUESTED_BROADCAST_BYTES:
-        logger.warning("The right side is too large to broadcast; sorting and merging instead")
-        strategy = "merge"
+    if strategy == "broadcast" and (size := estimated_bytes(right)) > max_broadcast_bytes:
+        raise ValueError(
+            f"A side of {size} bytes is too large to broadcast; "
+            f"choose another strategy or raise max_broadcast_bytes from {max_broadcast_bytes}"
+        )
     return left.join(right.hint(strategy), list(keys))
 
 

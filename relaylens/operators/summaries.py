@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.columns import ColumnOrName
 from relaylens.functions.numbers import finite
-from relaylens.session import shuffle_partitions
 
 # 2^14 hashes: exact up to that many values, then a standard error of 0.8%, in 128 KiB.
 _SKETCH_BITS = 14
 # A frequent-items sketch with m counters errs by at most 3.5 / m of all rows.
 _COUNTERS_PER_ERROR = 3.5
+# With a million reading tasks, both levels merge about a thousand sketches at a time.
+_LANES = 1_024
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in no more tasks than keep the cluster busy.
+def sketches_by_lane(rows: DataFrame, keys: Sequence[ColumnOrName], *sketches: Column) -> DataFrame:
+    """A few ``sketches`` for each group, which the caller merges by a second aggregate.
 
-    One task merges the sketches that all others made of a group, so their number must follow the
-    size of the cluster and not the number of files.
+    Every task that reads rows makes a sketch of each group, far too many for one task to merge.
+    The reading tasks are therefore dealt to a fixed number of lanes, and each lane merges its own.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.groupBy(*keys, "_lane").agg(*sketches).drop("_lane")
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -33,6 +34,11 @@ def distinct_sketch(value: ColumnOrName) -> Column:
     return F.theta_sketch_agg(value, _SKETCH_BITS)
 
 
+def merged_sketch(sketch: ColumnOrName) -> Column:
+    """Aggregate: the sketch of all values that went into such sketches."""
+    return F.theta_union_agg(sketch, _SKETCH_BITS)
+
+
 def estimated_count(sketch: ColumnOrName) -> Column:
     return F.theta_sketch_estimate(sketch)
 
@@ -45,7 +51,7 @@ def with_trailing_estimate(
     lent = daily.withColumn("_lead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     merged = lent.groupBy(F.date_add(day, "_lead")).agg(
         F.max(F.when(F.col("_lead") == 0, F.struct(*others))).alias("_own"),
-        estimated_count(F.theta_union_agg(sketch, _SKETCH_BITS)).alias(name),
+        estimated_count(merged_sketch(sketch)).alias(name),
     )
     return merged.where(F.col("_own").isNotNull()).select("_own.*", name)
 
@@ -58,11 +64,16 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     error = share / 4
     counters, most_reported = int(2 * _COUNTERS_PER_ERROR / error), int(2 / share) + 1
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most_reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    values = rows.where(F.col(column).isNotNull()).select(column)
     return (
-        for_sketching(rows.where(F.col(column).isNotNull()))
-        .agg(top.alias("top"), F.count("*").alias("n_rows"))
-        .select("n_rows", F.inline("top"))
+        sketches_by_lane(values, [], sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Without a key, a task that got no lane would have to merge no sketches, which Spark can't.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("n_rows"))
+        .select("n_rows", F.inline(top))
         .where(F.col("count") >= (share - error) * F.col("n_rows"))
         .select(F.col("item").alias(column), F.col("count").alias("approx_rows"))
     )

@@ -7,28 +7,32 @@ from relaylens.functions.clock import day_of, micros_between
 from relaylens.operators.summaries import (
     distinct_sketch,
     estimated_count,
-    for_sketching,
     frequent_values,
+    merged_sketch,
+    sketches_by_lane,
     with_trailing_estimate,
 )
 from relaylens.sources.tables import read_chunks
 
 _DELAY_SHARES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
-# An estimate's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# The size of a KLL sketch (Karnin et al., 2016) whose ranks are off by about 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def estimated_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's active connections, and the applications of its trailing week."""
-    daily = (
-        for_sketching(read_chunks(spark, data_dir))
-        .groupBy(day_of("read_at").alias("read_day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            estimated_count(distinct_sketch("conn_id")).alias("approx_connections"),
-            # A sketch skips empty text, so every id gets a character in front.
-            distinct_sketch(F.concat(F.lit(":"), "app_id")).alias("apps"),
-        )
+    sketches = sketches_by_lane(
+        read_chunks(spark, data_dir).select("read_at", "conn_id", "app_id"),
+        [day_of("read_at").alias("read_day")],
+        F.count("*").alias("n_rows"),
+        distinct_sketch("conn_id").alias("connections"),
+        # A sketch skips empty text, so every id gets a character in front.
+        distinct_sketch(F.concat(F.lit(":"), "app_id")).alias("apps"),
+    )
+    daily = sketches.groupBy("read_day").agg(
+        F.sum("n_rows").alias("n_rows"),
+        estimated_count(merged_sketch("connections")).alias("approx_connections"),
+        merged_sketch("apps").alias("apps"),
     )
     return with_trailing_estimate(daily, "read_day", "apps", 7, "approx_apps_7d")
 
@@ -36,14 +40,19 @@ def estimated_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily quantiles of how late chunks reach the collector."""
     delay = micros_between("read_at", "shipped_at")
-    quantiles = F.percentile_approx(delay, list(_DELAY_SHARES.values()), _RANK_ACCURACY)
-    return (
-        for_sketching(read_chunks(spark, data_dir))
-        .groupBy(day_of("read_at").alias("read_day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_DELAY_SHARES)),
-        )
+    sketches = sketches_by_lane(
+        read_chunks(spark, data_dir).select("read_at", "shipped_at"),
+        [day_of("read_at").alias("read_day")],
+        F.count("*").alias("n_rows"),
+        F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("delays"),
+    )
+    delays = F.kll_merge_agg_bigint("delays", _QUANTILE_SKETCH_SIZE)
+    return sketches.groupBy("read_day").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(
+            F.kll_sketch_get_quantile_bigint(delays, F.lit(share)).alias(name)
+            for name, share in _DELAY_SHARES.items()
+        ),
     )
 
 

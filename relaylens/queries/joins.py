@@ -10,6 +10,7 @@ from relaylens.functions.columns import first_match
 from relaylens.functions.numbers import binary_digits, or_zero
 from relaylens.operators.chunks import READ_SIZE
 from relaylens.operators.joins import (
+    MAX_REQUESTED_BROADCAST_BYTES,
     full_lookup,
     join_asof,
     join_ranges,
@@ -117,7 +118,10 @@ def launches_matching_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_by_cluster_and_version(
-    spark: SparkSession, data_dir: str, strategy: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    strategy: str | None = None,
+    max_broadcast_bytes: int = MAX_REQUESTED_BROADCAST_BYTES,
 ) -> DataFrame:
     """Total the traffic by cluster and Spark version, joining by the caller's ``strategy``.
 
@@ -130,7 +134,7 @@ def traffic_by_cluster_and_version(
     )
     apps = read_table(spark, data_dir, "spark_apps").select("app_id", "cluster_id", "spark_version")
     return (
-        join_with_strategy(traffic, apps, ["app_id"], strategy)
+        join_with_strategy(traffic, apps, ["app_id"], strategy, max_broadcast_bytes)
         .groupBy("cluster_id", "spark_version")
         .agg(F.sum("n_chunks").alias("n_chunks"), F.sum("n_bytes").alias("n_bytes"))
     )

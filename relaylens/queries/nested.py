@@ -65,6 +65,7 @@ def statement_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     inner = json_text.as_object(json_text.member("args", "filter"), ["zone", "steps"])
     parsed = (
         read_table(spark, data_dir, "sql_statements")
+        .withColumn("args", json_text.within_limits("args"))
         .withColumn("args", json_text.parse_object("args", ["batch", "filter"]))
         .withColumn("filter", inner)
     )

@@ -16,6 +16,7 @@ from relaylens.operators.windows import (
     RunningSum,
     over_groups,
 )
+from relaylens.plans.lineage import materialize
 from relaylens.sources.schemas import CHUNK_KEY
 from relaylens.sources.tables import distinct_chunks, distinct_statements
 
@@ -54,7 +55,7 @@ def statement_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_traffic(spark: SparkSession, data_dir: str, mean_chunks: int = 10) -> DataFrame:
     """Follow each application's running byte total and the mean size of its latest chunks."""
-    chunks = distinct_chunks(spark, data_dir, "app_id", "read_at", "n_bytes")
+    chunks = _chunk_sizes(spark, data_dir)
     measures = {
         "running_bytes": RunningSum("n_bytes"),
         "moving_mean_bytes": MovingMean("n_bytes", mean_chunks),
@@ -65,7 +66,12 @@ def running_traffic(spark: SparkSession, data_dir: str, mean_chunks: int = 10) -
 
 def trailing_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every chunk, measure its application's traffic over the hour up to it."""
-    chunks = distinct_chunks(spark, data_dir, "app_id", "read_at", "n_bytes")
+    chunks = _chunk_sizes(spark, data_dir)
     sums = {"hour_chunks": F.lit(1), "hour_bytes": F.col("n_bytes")}
     measured = with_trailing_sums(chunks, ["app_id"], "read_at", CHUNK_KEY, SECONDS_PER_HOUR, sums)
     return measured.drop("read_at", "n_bytes")
+
+
+def _chunk_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored without the bytes, because windows over hot groups read their rows more than once."""
+    return materialize(distinct_chunks(spark, data_dir, "app_id", "read_at", "n_bytes"))

@@ -1,12 +1,18 @@
 """Stored tables with a chosen layout: one folder per day, or buckets in the catalog."""
 
 import datetime
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relaylens.sources.folders import Folder, OwnFolder
+
+# Readers skip folders whose name starts with an underscore.
+_READY, _REPLACED = "_ready", "_replaced"
+
 
 @dataclass(frozen=True)
 class DailyFolders:
@@ -26,16 +32,36 @@ class DailyFolders:
     def replace_day(self, rows: DataFrame, day: datetime.date) -> None:
         """Replace one day by its share of ``rows``, which must not be read from this table.
 
-        Dynamic partition overwrite would leave the day as it was if that share is empty.
+        The new day is written beside the old one and then swapped in, so a stop loses neither. The
+        old one is kept under ``_replaced``. Dynamic partition overwrite would not do: it leaves the
+        day as it was if that share is empty.
         """
         of_day = rows.where(F.col(self.day) == day).drop(self.day)
         arranged = of_day.hint("rebalance").sortWithinPartitions(self.time)
-        arranged.write.mode("overwrite").parquet(f"{self.path}/{self.day}={day.isoformat()}")
+        draft = OwnFolder(rows.sparkSession, self.path, "_draft")
+        with draft.removed_on_failure():
+            arranged.write.mode("append").parquet(draft.path)
+        table = Folder(rows.sparkSession, self.path)
+        self._swap_in_ready_days(table)
+        table.make(_READY)
+        table.rename(draft.name, f"{_READY}/{self.day}={day.isoformat()}")
+        self._swap_in_ready_days(table)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table; a filter on the day column opens only the folders that match."""
+        """The table; a filter on the day column opens only the folders that match.
+
+        A swap that was stopped halfway is finished first.
+        """
+        self._swap_in_ready_days(Folder(spark, self.path))
         return spark.read.schema(self.schema).parquet(self.path)
 
+    def _swap_in_ready_days(self, table: Folder) -> None:
+        for day in table.names(_READY):
+            if table.has(day):
+                table.make(_REPLACED)
+                table.rename(day, f"{_REPLACED}/{day}-{uuid.uuid4().hex}")
+            table.rename(f"{_READY}/{day}", day)
+
 
 @dataclass(frozen=True)
 class BucketedTable:

@@ -1,12 +1,14 @@
 """Random and approximate results: within their stated error, and the same on every run."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from relaylens.functions.clock import clock_time
+from relaylens.plans.explain import physical_plan
 from relaylens.queries import estimates, rows
 from relaylens.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_over
@@ -124,3 +126,16 @@ def test_samples_have_their_shares_and_are_independent(spark, request, data):
         assert abs(chosen.sum() - expected) <= 2 + 5 * math.sqrt(expected * (1 - share))
     assert marked.in_strata[outcome == "refused"].all()
     assert not marked.in_strata[~outcome.isin(["closed", "dropped", "refused"])].any()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        estimates.estimated_active_counts,
+        estimates.estimated_delay_quantiles,
+        estimates.dominant_applications,
+    ],
+)
+def test_sketches_keep_the_tasks_of_their_scan_and_merge_by_lane(spark, small_data, job):
+    plan = physical_plan(job(spark, small_data), "simple")
+    assert "Coalesce " not in plan and re.search(r"hashpartitioning\(.*_lane", plan)

@@ -184,3 +184,16 @@ def test_clock_times_survive_daylight_saving_in_the_session_zone(spark):
     micros = evaluate(spark, clock.epoch_micros, times, "TIMESTAMP_NTZ")
     assert micros == [(time - epoch) // microsecond for time in times]
     assert evaluate(spark, clock.from_epoch_micros, micros, "BIGINT") == times
+
+
+def test_well_formed_arguments_are_read_however_deep_or_long(spark, data_folder):
+    deep = "[" * 50_000 + '{"a": "]"}' + "]" * 50_000
+    sound = [f'"x": {deep}', f'"x": {"9" * 5_000}', f'"{"n" * 60_000}": 1']
+    # These three are damaged on purpose.
+    damaged = [sound[0].replace('"a":', '"a"'), sound[0][:-1], f'"x": 0{"9" * 5_000}']
+    rows = [
+        {"statement_id": n, "args": f'{{"batch": 7, {member}, "filter": {{"steps": [1, [2]]}}}}'}
+        for n, member in enumerate(sound + damaged)
+    ]
+    found = sorted(nested.statement_arguments(spark, data_folder(sql_statements=rows)).collect())
+    assert [row.summary for row in found] == ['{"batch":7,"n_steps":2}'] * 3 + [None] * 3

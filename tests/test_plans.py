@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from relaylens.jobs.audits import relay_close_audit
 from relaylens.jobs.credentials import parse_entries
-from relaylens.operators import joins as join_operators
 from relaylens.operators import skew
-from relaylens.operators.chunks import split_payloads
+from relaylens.operators.chunks import assemble_parts, split_payloads
+from relaylens.plans import lineage
 from relaylens.plans.explain import physical_plan
-from relaylens.queries import joins, nested, ordering, rows, scalars, sql_text, storage
-from relaylens.sources.schemas import CHUNK_KEY
+from relaylens.queries import joins, nested, ordering, rows, scalars, sql_text, storage, windows
+from relaylens.sources.schemas import CHUNK_KEY, STREAM_KEY
 from relaylens.sources.tables import distinct_chunks, read_table
 
 
@@ -39,7 +40,6 @@ def test_bound_values_reach_the_scan(spark, small_data):
         rows.typed_option_values,
         scalars.gateway_address_parts,
         nested.effective_options,
-        nested.statement_arguments,
     ],
     ids=job_name,
 )
@@ -71,10 +71,9 @@ def test_the_chosen_join_strategy_is_followed_and_changes_no_row(
     assert set(re.findall(r"\w+Join", physical_plan(chosen))) == {operator}
 
 
-def test_a_requested_broadcast_is_still_checked_for_size(spark, small_data, monkeypatch, caplog):
-    monkeypatch.setattr(join_operators, "MAX_REQUESTED_BROADCAST_BYTES", 10)
-    plan = physical_plan(joins.traffic_by_cluster_and_version(spark, small_data, "broadcast"))
-    assert "Broadcast" not in plan and "too large to broadcast" in caplog.text
+def test_a_requested_broadcast_that_is_too_large_is_refused(spark, small_data):
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        joins.traffic_by_cluster_and_version(spark, small_data, "broadcast", max_broadcast_bytes=10)
 
 
 @pytest.mark.parametrize(
@@ -100,3 +99,31 @@ def test_the_sample_for_cut_points_skips_the_removal_of_copies_and_the_bytes(spa
     chunks = distinct_chunks(spark, small_data, "app_id", "n_bytes")
     plan = physical_plan(skew._sample(chunks, ["app_id"], CHUNK_KEY), "simple")
     assert plan.count("Exchange") == 1 and "chunk#" not in plan
+
+
+def test_json_goes_to_python_only_when_it_is_long_and_was_refused(spark, small_data):
+    plan = physical_plan(nested.statement_arguments(spark, small_data), "simple")
+    assert "Exchange" not in plan and plan.count("Python") == 1
+    assert re.search(r"_within_limits\(CASE WHEN \(length\(args#\d+\) > 1000\)", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job", [windows.running_traffic, windows.trailing_hour_traffic, relay_close_audit], ids=job_name
+)
+def test_chunk_bytes_are_scanned_once_despite_hot_groups(spark, awkward_data, monkeypatch, job):
+    steps, write = [], lineage.write_table
+    monkeypatch.setattr(
+        lineage, "write_table", lambda *given: steps.append(given[0]) or write(*given)
+    )
+    steps.append(job(spark, awkward_data))
+    assert sum(physical_plan(step).count("chunk:binary") for step in steps) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_streams_are_rebuilt_from_one_scan_and_one_shuffle_of_their_bytes(spark, awkward_data):
+    parts = assemble_parts(read_table(spark, awkward_data, "relay_chunks"), STREAM_KEY)
+    parts.collect()
+    final_plan = physical_plan(parts, "simple").split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == final_plan.count("ReusedExchange") == 1
+    assert final_plan.count("- Exchange") == 3

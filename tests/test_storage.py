@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from relaylens.plans.explain import physical_plan
-from relaylens.plans.lineage import materialize
+from relaylens.plans.lineage import materialize, scratch_scope
 from relaylens.queries import storage
 from relaylens.sources import formats
 from relaylens.sources.database import Database, in_process_url
-from relaylens.sources.folders import SHARED_ROOT_SETTING, shared_root
+from relaylens.sources.folders import SHARED_ROOT_SETTING, Folder, shared_root
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import at
 
@@ -93,9 +93,38 @@ def test_the_bucketed_table_is_replaced_by_a_rerun_and_spares_the_shuffle(
     spark, small_data, tmp_path
 ):
     for _ in range(2):
-        totals = storage.chunks_in_bucketed_table(spark, small_data, str(tmp_path))
-    assert "Exchange" not in physical_plan(totals)
+        totals = storage.chunks_in_bucketed_table(spark, small_data, str(tmp_path), buckets=3)
     assert_matches_sql(totals, storage.chunks_in_bucketed_table, small_data)
+    plan = physical_plan(spark.table("chunks_by_connection").groupBy("conn_id").count())
+    assert "Exchange" not in plan and "3 out of 3" in plan
+
+
+@pytest.mark.parametrize("n_renames", [0, 1, 2])
+def test_a_stop_while_replacing_a_day_leaves_it_old_or_new(spark, tmp_path, monkeypatch, n_renames):
+    rows = spark.createDataFrame([(at().date(), at())] * 3, "day DATE, time TIMESTAMP_NTZ")
+    table = storage.DailyFolders(str(tmp_path), rows.schema, "day", "time")
+    table.write(rows)
+    steps = [Folder.rename] * n_renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "rename", lambda *names: steps.pop()(*names))
+        table.replace_day(rows.limit(1), at().date())
+    assert table.read(spark).count() == (1 if n_renames else 3)
+
+
+def test_ids_of_any_length_survive_the_database(spark, data_folder):
+    apps = [{"app_id": "x" * 40_001, "cluster_id": "🙂" * 900, "started_at": at()}]
+    copied = storage.applications_through_database(
+        spark, data_folder(spark_apps=apps), table="long"
+    )
+    assert copied.collect() == [("x" * 40_001, "🙂" * 900, None, at())]
+
+
+def test_a_scope_releases_the_tables_made_inside_it_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        [inner, *_] = materialize(spark.range(3)).inputFiles()
+        raise ZeroDivisionError
+    assert outer.count() == 3 and not Path(inner.removeprefix("file://")).exists()
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
