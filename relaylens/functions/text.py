@@ -17,10 +17,14 @@ def preview_cell(value: ColumnOrName, width: int = 20) -> Column:
     return F.when(F.length(text) > width, shortened).otherwise(text)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """With A to Z in lower case, and every other character as it was."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def statement_shape(sql_text: ColumnOrName) -> Column:
     """SQL text with literals, and lists of literals, as one ``?``, and case and spacing evened."""
-    shape = F.regexp_replace(sql_text, r"'[^']*'|[0-9]+", "?")
-    shape = F.translate(shape, string.ascii_uppercase, string.ascii_lowercase)
+    shape = ascii_lower(F.regexp_replace(sql_text, r"'[^']*'|[0-9]+", "?"))
     shape = F.trim(F.regexp_replace(shape, r"[ \t\r\n]+", " "))
     return F.regexp_replace(shape, r"\?[ ,.?]*\?", "?")
 
