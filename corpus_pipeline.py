@@ -18,8 +18,9 @@ from relaylens.llm.secret_scan import redact_secrets
 from relaylens.llm.simhash import drop_near_duplicates
 from relaylens.llm.substring_dedup import remove_repeats
 from relaylens.llm.toxicity import drop_toxic, learn_lexicon
-from relaylens.plans.lineage import materialize, release
+from relaylens.plans.lineage import scratch_scope
 from relaylens.session import build_session
+from relaylens.sources.folders import ScratchFolder
 from relaylens.sources.tables import read_table, write_table
 
 
@@ -62,13 +63,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's documents, each reading the Parquet of the one before.
 
     With ``out_dir`` every stage's table stays there under its name. Otherwise they go to the shared
-    folder, and each is removed once the next is written.
+    folder, and each is removed once the next is written. A stage's working tables go when it ends.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, scratch = read_table(spark, sf_dir, "documents"), ScratchFolder(spark)
     for name, stage in STAGES:
-        result, earlier = stage(spark, docs, sf_dir), docs
-        docs = write_table(result, f"{out_dir}/{name}") if out_dir else materialize(result)
-        release(earlier)
+        earlier = scratch.names()
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{out_dir or scratch.path}/{name}")
+        for table in earlier:
+            scratch.remove(table)
     return docs
 
 
