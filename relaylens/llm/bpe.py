@@ -10,7 +10,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +74,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row; none for a null or empty text.
 
-    There are no special tokens: their names in a text are text. Bytes that are not UTF-8 are encoded
-    too, so decoding always gives back the input.
+    There are no special tokens: their names in a text are text. Bytes that are not UTF-8 are
+    encoded too, so decoding always gives back the input.
     """
     return with_ids(docs.select(doc_id(), utf8().alias("text")), vocabulary)
 

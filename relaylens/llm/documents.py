@@ -20,7 +20,7 @@ def doc_id() -> Column:
 
 
 def identity() -> list[Column]:
-    """The ``IDENTITY`` columns, which are never null, so that results can be joined back on them."""
+    """The ``IDENTITY`` columns, which are never null, so results can be joined back on them."""
     return [
         F.coalesce(doc_id(), F.lit(_LAST_PLACE)).alias("place"),
         F.xxhash64(utf8()).alias("variant"),

@@ -78,7 +78,9 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
         return F.when(F.greatest(code, other_code) > b"0" * _SLOT_DIGITS, code == other_code)
 
     def share(votes: Column) -> Column:
-        return F.coalesce(F.try_divide(F.size(F.array_remove(votes, False)), F.size(votes)), F.lit(1.0))
+        return F.coalesce(
+            F.try_divide(F.size(F.array_remove(votes, False)), F.size(votes)), F.lit(1.0)
+        )
 
     slots = [bind(as_column(side).cast("binary"), codes) for side in (one, other)]
     return bind(F.array_compact(F.zip_with(*slots, agree)), share)

@@ -56,7 +56,7 @@ class Notices:
 
     @cached_property
     def stride(self) -> int:
-        """Blocks start this many tokens apart and have twice as many, so one holds any notice whole."""
+        """Blocks start so many tokens apart and have twice as many, so any notice fits in one."""
         return math.ceil(max(len(_words(text)) for text in self.templates) / self.threshold)
 
 

@@ -1,8 +1,8 @@
 """Packing documents into training sequences by best fit, keeping related documents apart.
 
 A document is cut only if it is longer than a sequence. No sequence, or *bin*, gets two pieces of
-one duplicate cluster or more than ``per_source`` of one source. A hash deals the pieces to shards of
-a fixed size, each a fair sample of all sources and clusters, and every shard is packed by itself.
+one duplicate cluster or more than ``per_source`` of one source. A hash deals the pieces to shards
+of a fixed size, each a fair sample of all sources and clusters, and each shard is packed by itself.
 """
 
 import bisect
@@ -48,9 +48,9 @@ def pack_documents(
 
     A piece is ``n_tokens`` of the document's ``doc_tokens`` from ``token_start`` on. It lies at
     ``bin_offset`` in ``bin_id``, which holds ``bin_tokens`` in all. Without a ``cluster`` column,
-    such as a near-duplicate component, equal texts are a cluster. A null source or cluster conflicts
-    with nothing. A null or empty text has one piece of no tokens and no bin. Rows equal in id and
-    text are one document, with the least of their sources and of their clusters.
+    such as a near-duplicate component, equal texts are a cluster. A null source or cluster
+    conflicts with nothing. A null or empty text has one piece of no tokens and no bin. Rows equal
+    in id and text are one document, with the least of their sources and of their clusters.
     """
     tokenized = _tokenized(docs, vocabulary, source, cluster)
     return _place(tokenized, bins).drop(*IDENTITY)
@@ -143,12 +143,11 @@ def _place(tokenized: DataFrame, bins: Bins) -> DataFrame:
     filled = pieces.where("n_tokens > 0")
     n_shards = max(math.ceil(filled.count() / bins.shard_pieces), 1)
     placement = StructType.fromDDL(", ".join(f"{name} BIGINT" for name in _PLACEMENT))
+    schema = StructType([*pieces.schema, *placement])
     placed = (
         filled.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), n_shards))
         .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _pack_shard(shard, n_shards, bins), StructType([*pieces.schema, *placement])
-        )
+        .applyInArrow(lambda shard: _pack_shard(shard, n_shards, bins), schema)
     )
     return placed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from relaylens.llm import bpe
 from relaylens.llm.documents import held_out
+from relaylens.llm.fingerprints import fingerprint_documents
 from relaylens.llm.licenses import scan_licenses
 from relaylens.llm.packing import pack_documents
 from relaylens.llm.quality_model import fit_quality_model, score_quality
@@ -37,7 +38,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     scanned = scan_licenses(_documents(spark, data_dir))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    return scanned.withColumns(
+        {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,9 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(
+            findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])
+        )
         return F.array_join(spans, ",")
 
     return scan_secrets(_documents(spark, data_dir), ledger_dir=ledger_dir).select(
@@ -89,6 +94,11 @@ def packing_plan(spark: SparkSession, data_dir: str, ranks_file: str | None = No
     return pack_documents(_documents(spark, data_dir), bpe.Vocabulary.from_file(ranks_file))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which ``fingerprints.likeness`` compares with another."""
+    return fingerprint_documents(_documents(spark, data_dir))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document, and the source that it comes from, passes the quality rules."""
     judged = apply_rules(_documents(spark, data_dir))
@@ -113,6 +123,20 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
     )
 
 
+ALL = [
+    near_duplicate_components,
+    license_labels,
+    toxicity_scores,
+    quality_scores,
+    repeated_passages,
+    secret_findings,
+    packing_plan,
+    document_fingerprints,
+    rule_verdicts,
+    token_digests,
+]
+
+
 def duckdb_sql(query: Callable[..., DataFrame]) -> str:
     """DuckDB SQL for those columns of a query that are plain counts and comparisons."""
     return (resources.files(__package__) / "sql" / f"{query.__name__}.sql").read_text("utf-8")

@@ -29,10 +29,10 @@ _SCAN = f"rules ARRAY<STRING>, found {_FOUND}"
 
 
 class Ledger:
-    """The scans so far, in ``folder``; without one, in a folder that lasts as long as the process."""
+    """The scans so far, as Parquet files below ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        home = Folder(spark, folder.rstrip("/")) if folder else ScratchFolder(spark)
+    def __init__(self, spark: SparkSession, folder: str):
+        home = Folder(spark, folder.rstrip("/"))
         home.make("scans")
         self._spark, self._path = spark, f"{home.path}/scans"
 
@@ -128,10 +128,16 @@ def _address() -> Column:
 def _with_findings(
     rows: DataFrame, versions: DataFrame, ledger_dir: str | None, rules: Sequence[SecretRule]
 ) -> DataFrame:
-    ledger = Ledger(rows.sparkSession, ledger_dir)
-    ledger.catch_up(versions, rules)
+    """Without ``ledger_dir``, the ledger starts empty and is dropped once it has been read."""
+    scratch = ScratchFolder(rows.sparkSession)
+    try:
+        ledger = Ledger(rows.sparkSession, ledger_dir or scratch.path)
+        ledger.catch_up(versions, rules)
+        findings = materialize(ledger.findings(rules))
+    finally:
+        scratch.remove()
     salted = rows.withColumn("copy", F.xxhash64(F.col("row").cast("string")))
-    joined = lookup(salted, materialize(ledger.findings(rules)), ["blob"], ["copy"])
+    joined = lookup(salted, findings, ["blob"], ["copy"])
     return joined.withColumn("findings", F.coalesce("findings", F.array()))
 
 

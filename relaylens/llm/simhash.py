@@ -106,7 +106,9 @@ def close_links(prints: DataFrame, max_distance: int = 4, bucket_rows: int = 102
             break
         marked = lookup(rows, crowded, _BUCKET, ["fingerprint"])
         settled.append(marked.where("finer IS NULL").select(rows.columns))
-        rows = materialize(marked.select("fingerprint", F.explode("finer").alias("mask")).distinct())
+        rows = materialize(
+            marked.select("fingerprint", F.explode("finer").alias("mask")).distinct()
+        )
         stored.append(rows)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +117,9 @@ def close_links(prints: DataFrame, max_distance: int = 4, bucket_rows: int = 102
 
     buckets = reduce(DataFrame.union, settled, rows).repartition(*_BUCKET)
     links = materialize(
-        buckets.sortWithinPartitions("blocks", "mask").mapInArrow(verify, "one BIGINT, other BIGINT")
+        buckets.sortWithinPartitions("blocks", "mask").mapInArrow(
+            verify, "one BIGINT, other BIGINT"
+        )
     )
     release(*stored)
     return links
@@ -145,7 +149,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _masks(n_prints: int, max_distance: int) -> list[int]:
-    """Every choice of all but ``max_distance`` blocks, with keys long enough to be rarely shared."""
+    """Every choice of all but ``max_distance`` blocks, with keys that are rarely shared."""
     n_blocks = max_distance + 2
     while n_prints > _CHANCE_ROWS_PER_BUCKET << 64 * (n_blocks - max_distance) // n_blocks:
         n_blocks += 1

@@ -32,7 +32,7 @@ def repeated_words(words: Strings, offsets: np.ndarray, width: int) -> np.ndarra
     names, span = number_within_texts(words, offsets), 1
     while step := min(span, width - span):
         names, span = _number(names[:-step] << 32 | names[step:]), span + step
-    # A window that crosses into the next text has numbers of both, so it is the only one of its kind.
+    # A window that crosses into the next text has numbers of both, so it has no equal.
     starts = np.flatnonzero(np.bincount(names)[names] > 1)
     edges = np.zeros(len(words) + 1, np.int64)
     edges[starts] += 1

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relaylens.functions.columns import bind
 from relaylens.llm.blocks import (
     ODD_MULTIPLIER,
     Strings,
@@ -68,7 +69,9 @@ class Sharding:
     merge_runs: int = 1024
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 100, sharding: Sharding = Sharding()
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of each row.
 
     Spans are maximal, in order, and count UTF-8 bytes from ``start`` up to ``stop``. Windows may
@@ -77,11 +80,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = Sha
     the same result; a null id comes after all others.
     """
     rows = docs.select(doc_id(), *identity(), utf8().alias("text"))
+    kept = bind(F.col("text"), lambda text: _without(text, F.col("spans")))
     return _with_spans(rows, docs, min_bytes, sharding).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         "spans",
-        _without(F.col("text"), F.col("spans")).cast("binary").alias("kept"),
+        kept.cast("binary").alias("kept"),
     )
 
 
@@ -93,23 +97,12 @@ def remove_repeats(
     A character that a span covers only in part is kept whole, so texts stay valid UTF-8.
     """
     rows = docs.select(F.struct("*").alias("row"), *identity())
-    text = F.col("text")
-
-    def inside_character(offset: Column) -> Column:
-        return F.substring(text, offset.cast("int") + 1, 1).between(b"\x80", b"\xbf")
-
-    def boundary(offset: Column, step: int) -> Column:
-        near = [offset + distance * step for distance in range(4)]
-        return F.coalesce(*(F.when(~inside_character(at), at) for at in near), offset)
 
-    def narrowed(span: Column) -> Column:
-        start, stop = boundary(span["start"], 1), boundary(span["stop"], -1)
-        return F.struct(start.alias("start"), stop.alias("stop"))
+    def cut(text: Column) -> Column:
+        return bind(_between_characters(text, F.col("spans")), lambda cuts: _without(text, cuts))
 
-    cuts = F.filter(F.transform("spans", narrowed), lambda span: span["start"] < span["stop"])
-    marked = _with_spans(rows, docs, min_bytes, sharding).withColumn("text", utf8("row.text"))
-    edited = marked.withColumn("cuts", cuts).withColumn("kept", _without(text, F.col("cuts")))
-    return with_text("row", F.col("kept"), edited)
+    marked = _with_spans(rows, docs, min_bytes, sharding)
+    return with_text("row", F.col("kept"), marked.withColumn("kept", bind(utf8("row.text"), cut)))
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
@@ -131,8 +124,28 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_bytes: int, sharding: Shar
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _between_characters(text: Column, spans: Column) -> Column:
+    """The spans, narrowed to whole characters."""
+
+    def inside_character(offset: Column) -> Column:
+        return F.substring(text, offset.cast("int") + 1, 1).between(b"\x80", b"\xbf")
+
+    def boundary(offset: Column, step: int) -> Column:
+        near = [offset + distance * step for distance in range(4)]
+        return F.coalesce(*(F.when(~inside_character(at), at) for at in near), offset)
+
+    def narrowed(span: Column) -> Column:
+        start, stop = boundary(span["start"], 1), boundary(span["stop"], -1)
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    return F.filter(F.transform(spans, narrowed), lambda span: span["start"] < span["stop"])
+
+
 def _without(text: Column, spans: Column) -> Column:
-    """The bytes outside the spans, as a string that is not checked for being UTF-8."""
+    """The bytes outside the spans, as a string that is not checked for being UTF-8.
+
+    ``text`` should come from ``bind``, or all of it is copied out of its row for every span.
+    """
     starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))
     stops = F.array_append(spans["start"], F.length(text).cast("long"))
 

@@ -5,13 +5,15 @@ TERMS_BY_WEIGHT = {
     0.95: """asshole*, bastard*, bitch*, cretin*, dickhead*, dumbass*, fuck*, go to hell, idiot*,
         imbecile*, kill yourself, moron*, piece of shit, scumbag*""",
     0.7: "bullshit, dimwit*, i hate you, jerk, loser, losers, scum, shit, shut up, stupid",
-    0.4: "clown, creep, disgusting, dumb, filthy, garbage, pathetic, trash, ugly, vermin, worthless",
+    0.4: """clown, creep, disgusting, dumb, filthy, garbage, pathetic, trash, ugly, vermin,
+        worthless""",
 }
 
 # Harmless phrases in which those terms occur.
-EXCEPTIONS = """bastard sword*, circus clown, clown fish, dumb terminal*, garbage can, garbage collect*,
-    garbage truck*, idiot proof, jerk chicken, knee jerk, pathetic fallacy, pond scum, scope creep,
-    soap scum, trash bag*, trash bin*, trash can, trash folder, ugly duckling, winners and losers"""
+EXCEPTIONS = """bastard sword*, circus clown, clown fish, dumb terminal*, garbage can,
+    garbage collect*, garbage truck*, idiot proof, jerk chicken, knee jerk, pathetic fallacy,
+    pond scum, scope creep, soap scum, trash bag*, trash bin*, trash can, trash folder,
+    ugly duckling, winners and losers"""
 
 # Cyrillic and Greek letters, digits and signs that pass for a Latin letter. Since 1 passes for both
 # i and l, those two are one letter here.

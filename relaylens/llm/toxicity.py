@@ -26,7 +26,7 @@ PIVOT_WORDS = 100
 # The weight per word at which the score reaches one half.
 HALF_SCORE_DENSITY = 0.005
 
-# Before any label is seen, one term in a thousand is abusive, and then nearly always in toxic texts.
+# Without labels, one term in a thousand is abusive, and then nearly always in toxic texts.
 _PRIOR = 0.001
 _TOXIC_USES = 0.97
 _LEAST_WEIGHT = 0.25

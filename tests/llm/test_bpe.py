@@ -13,8 +13,12 @@ from tests.llm.corpus import documents, odd_rows
 
 def assert_like_tiktoken(docs, rows, vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
-    plain = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    expected = [(key, plain.encode_ordinary(text or ""), (text or "").encode()) for key, text, *_ in rows]
+    plain = tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    expected = [
+        (key, plain.encode_ordinary(text or ""), (text or "").encode()) for key, text, *_ in rows
+    ]
     assert_same_rows(bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect(), expected)
 
 

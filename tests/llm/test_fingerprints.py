@@ -48,7 +48,9 @@ def test_a_passage_has_the_same_interior_signatures_at_every_offset(spark):
 def test_likeness_follows_the_share_of_common_text(spark):
     text, other = prose(1, 600), prose(2, 600)
     half = len(text) // 2
-    pairs = [(text, t) for t in (text, text[half:] + text[:half], text[:half] + other[:half], other)]
+    pairs = [
+        (text, t) for t in (text, text[half:] + text[:half], text[:half] + other[:half], other)
+    ]
     rows = spark.createDataFrame([*pairs, (text, None), ("", None)], "a STRING, b STRING")
     found = [row[0] for row in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
     assert found[1:4] == pytest.approx([0.95, 0.33, 0], abs=0.15)

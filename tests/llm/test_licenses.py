@@ -58,12 +58,16 @@ def test_phrases_are_counted_and_reworded_notices_found(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_no_documents(odd_docs, no_docs):
-    expected = [(key, len(words_of(text)), 0, None, None, [], [], 0.0) for key, text, *_ in odd_rows()]
+    expected = [
+        (key, len(words_of(text)), 0, None, None, [], [], 0.0) for key, text, *_ in odd_rows()
+    ]
     assert_same_rows(scan_licenses(odd_docs).collect(), expected)
     assert scan_licenses(no_docs).collect() == []
 
 
-@pytest.mark.parametrize("given", [({}, {"word": "x"}), ({"?": "x"}, TEMPLATES), ({}, TEMPLATES, 0)])
+@pytest.mark.parametrize(
+    "given", [({}, {"word": "x"}), ({"?": "x"}, TEMPLATES), ({}, TEMPLATES, 0)]
+)
 def test_notices_that_cannot_match_are_refused(given):
     with pytest.raises(ValueError):
         Notices(*given)

@@ -1,6 +1,9 @@
 """The insults and the credential are made up for the tests."""
 
+from pathlib import Path
+
 import corpus_pipeline
+from relaylens.sources.folders import shared_root
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 
@@ -39,3 +42,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path, no_docs):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, no_docs)).collect() == []
+
+
+def test_only_the_last_table_stays_in_the_shared_folder(spark, tmp_path):
+    shared = Path(shared_root(spark))
+    before = set(shared.glob("scratch-*/*"))
+    corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, [(1, prose(1, 50))])))
+    left = set(shared.glob("scratch-*/*")) - before
+    assert [table.name for table in left] == ["best_fit_packing"]

@@ -57,7 +57,9 @@ def test_the_prior_is_recovered_from_simulated_hosts(spark):
     chance = np.random.default_rng(1)
     sizes = chance.integers(1, 200, 4_000)
     failures = chance.binomial(sizes, chance.beta(4, 16, len(sizes)))
-    hosts = spark.createDataFrame(zip(sizes.tolist(), failures.tolist()), ["host_docs", "host_failures"])
+    hosts = spark.createDataFrame(
+        zip(sizes.tolist(), failures.tolist()), ["host_docs", "host_failures"]
+    )
     prior = BetaPrior.fit(hosts)
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 20), rel=0.1)
 

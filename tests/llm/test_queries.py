@@ -18,7 +18,9 @@ def sha256(text):
 def test_counts_equal_those_of_sql(spark, medium_data, query):
     with duckdb_over(medium_data) as connection:
         stated = connection.sql(queries.duckdb_sql(query))
-        assert_same_rows(query(spark, medium_data).select(stated.columns).collect(), stated.fetchall())
+        assert_same_rows(
+            query(spark, medium_data).select(stated.columns).collect(), stated.fetchall()
+        )
 
 
 @pytest.mark.parametrize(

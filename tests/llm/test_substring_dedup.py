@@ -16,7 +16,9 @@ from tests.llm.corpus import documents, odd_rows, prose
 def plain_repeats(rows, width):
     """Remember every window, in corpus order."""
     seen, results = set(), {}
-    for key, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
+    for key, text in sorted(
+        {row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)
+    ):
         data = (text or "").encode()
         removed = bytearray(len(data))
         for start in range(len(data) - width + 1):
@@ -35,7 +37,9 @@ def found_repeats(docs, *options):
 
 
 @settings(database=None, derandomize=True, deadline=None)
-@given(st.one_of(st.binary(), st.text("\0ab").map(str.encode)), st.integers(1, 9), st.integers(1, 40))
+@given(
+    st.one_of(st.binary(), st.text("\0ab").map(str.encode)), st.integers(1, 9), st.integers(1, 40)
+)
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(unit, times, limit):
     data = unit * times
     text = np.frombuffer(data, np.uint8)

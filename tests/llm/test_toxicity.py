@@ -74,6 +74,7 @@ def test_held_out_labels_teach_nothing(spark):
 def test_odd_rows_and_no_documents(spark, odd_docs, no_docs):
     labels = labels_of(spark, [(1, 1), (2, None), (None, 1), (6, 0), (6, 1), (7, 0), (99, 1)])
     lexicon = learn_lexicon(odd_docs, labels)
-    assert [row.score for row in score_toxicity(odd_docs, lexicon).collect()] == [0] * len(odd_rows())
+    scored = score_toxicity(odd_docs, lexicon).collect()
+    assert [row.score for row in scored] == [0] * len(odd_rows())
     assert drop_toxic(odd_docs, lexicon).collect() == odd_docs.collect()
     assert score_toxicity(no_docs, learn_lexicon(no_docs, labels.limit(0))).collect() == []
