@@ -36,14 +36,14 @@ def test_a_failing_command_is_named_and_leaves_nothing_set_up(spark, small_data,
 
 def test_a_lapsed_customer_is_strictly_beyond_both_limits(spark, data_folder):
     balances = [(1, 1.0), (1, 2.004), (1, 3.0), (1, 3.0), (1, 1.0), (1, -50.0), (None, 9.0)]
-    orders = [(1, 0), (2, 0), (2, 34.9), (2, None), (3, 35), (6, 0), (None, 400)]
+    orders = [(1, 1), (2, 1), (2, 34.9), (2, None), (3, 35), (6, 1), (None, 400)]
     folder = data_folder(
         customer=[
             {"c_custkey": key, "c_nationkey": nation, "c_acctbal": balance}
             for key, (nation, balance) in enumerate(balances)
         ],
         orders=[
-            {"o_orderkey": n, "o_custkey": key, "o_orderdate": None if day is None else at(days=day)}
+            {"o_orderkey": n, "o_custkey": key, "o_orderdate": day and at(days=day)}
             for n, (key, day) in enumerate(orders)
         ],
         lineitem=[{"l_orderkey": key, "l_returnflag": flag} for key, flag in zip([1, 1, 2], "RRr")],

@@ -108,7 +108,8 @@ SESSION_JOBS = [
         relay_connections=connections("outcome", [None], [None]),
         relay_chunks=chunks(
             "direction read_at size",
-            *[("up", 0, 2), ("down", 5, 3), ("down", 5, 0), ("up", 5, 0), ("up", 6, 7), ("up", 7, 0)],
+            *[("up", 0, 2), ("down", 5, 3), ("down", 5, 0)],
+            *[("up", 5, 0), ("up", 6, 7), ("up", 7, 0)],
         ),
     ),
     example(
@@ -291,7 +292,8 @@ JOINS = [
     ),
     example(
         joins.application_region_fit,
-        *[("a", "n", 8, True), ("a", "N", None, None), ("b", "n", 8, False), ("b", "N", None, None)],
+        *[("a", "n", 8, True), ("a", "N", None, None)],
+        *[("b", "n", 8, False), ("b", "N", None, None)],
         spark_apps=table("app_id executors", ("a", 8), ("b", 9)),
         compute_clusters=table(
             "cloud_region max_executors", ("n", 8), ("n", 2), ("N", None), (None, 9)
@@ -469,7 +471,8 @@ ORDERS_AND_SETS = [
     ),
     example(
         sets.all_relay_starts,
-        *[("session", 0, 1, second(0), "", "a", None), ("launch", 0, 2, second(1), None, None, "u")],
+        ("session", 0, 1, second(0), "", "a", None),
+        ("launch", 0, 2, second(1), None, None, "u"),
         session_requests=requests("bind_address app_id", ("", "a")),
         relay_launches=table("launch_id home_id launched_at url", (0, 2, 1, "u")),
     ),
