@@ -4,7 +4,8 @@ A *window* is ``min_bytes`` consecutive bytes of one document. A window is a rep
 starts earlier in the corpus, and all bytes of repeats are removed.
 
 1. Documents are cut into overlapping pieces and packed into shards. A shard's suffix array and
-   common prefixes bring its equal windows together; all but the earliest are repeats.
+   common prefixes bring its equal windows together; all but the earliest are repeats. Of pieces
+   with one SHA-256 only the earliest is sorted, since the others consist of repeats.
 2. The other windows may have an equal in another shard. Each has an *anchor*, the least hash of
    the short strings in it, which equal windows share and which rarely changes from one window to
    the next. Consecutive windows with one anchor leave their shard as a *run*: their bytes, once,
@@ -12,7 +13,7 @@ starts earlier in the corpus, and all bytes of repeats are removed.
    nowhere else from being sent at all.
 3. The runs of an anchor meet in a task and are merged by binary search.
 
-Hashes only decide where windows meet. Whether they are equal is decided by their bytes.
+Anchors only decide where windows meet. Whether they are equal is decided by their bytes.
 """
 
 from collections.abc import Iterator
@@ -158,7 +159,12 @@ def _without(text: Column, spans: Column) -> Column:
 def _repeats(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     """Disjoint stretches that hold every repeat of the corpus."""
     pieces = _pieces(docs, width, sharding.shard_bytes)
-    shared = _shared_anchors(pieces, width, sharding)
+    outlines = _outlines(pieces, width, sharding)
+    copies = _later_copies(outlines)
+    anchored = materialize(outlines.join(copies, _PIECE, "left_anti").select(*_PIECE, "anchors"))
+    release(outlines)
+    shared = _shared_anchors(anchored, sharding)
+    release(anchored)
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in blocks_of(batches, sharding.shard_bytes):
@@ -168,7 +174,8 @@ def _repeats(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
         for runs in whole_groups(batches, ["anchor"], _RUNS_PER_BLOCK):
             yield from _merge_groups(runs, width)
 
-    informed = pieces.dropDuplicates(_PIECE).join(shared, _PIECE, "left")
+    originals = pieces.dropDuplicates(_PIECE).join(copies, _PIECE, "left_anti")
+    informed = originals.join(shared, _PIECE, "left")
     local = materialize(informed.mapInArrow(sort_shards, _STRETCH))
     release(shared)
     salt = F.pmod(F.xxhash64(*IDENTITY, "start"), F.col("n_salts"))
@@ -184,7 +191,8 @@ def _repeats(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("text").orderBy(*IDENTITY, "start"))
     across_salts = merged.where("text IS NOT NULL").withColumn("copy", copy).where("copy > 1")
     columns = [*IDENTITY, "start", "stop"]
-    return merged.where("text IS NULL").select(columns).union(across_salts.select(columns))
+    found = merged.where("text IS NULL").select(columns).union(across_salts.select(columns))
+    return found.union(copies.withColumnRenamed("offset", "start").select(columns))
 
 
 def _pieces(docs: DataFrame, width: int, piece_windows: int) -> DataFrame:
@@ -198,8 +206,8 @@ def _pieces(docs: DataFrame, width: int, piece_windows: int) -> DataFrame:
     )
 
 
-def _shared_anchors(pieces: DataFrame, width: int, sharding: Sharding) -> DataFrame:
-    """For each piece, those of its anchors that another piece has too, with their salts."""
+def _outlines(pieces: DataFrame, width: int, sharding: Sharding) -> DataFrame:
+    """For each piece its ``digest``, its distinct ``anchors``, and where its windows ``stop``."""
 
     def distinct_anchors(texts: Strings) -> dict:
         starts, _, anchors = _runs(texts, width)
@@ -209,10 +217,27 @@ def _shared_anchors(pieces: DataFrame, width: int, sharding: Sharding) -> DataFr
         new = opens_run(piece) | opens_run(anchors)
         return {"anchors": as_lists(anchors[new], offsets_of(np.bincount(piece[new])))}
 
-    listed = materialize(
-        map_texts(pieces, distinct_anchors, "anchors ARRAY<BIGINT>", sharding.shard_bytes)
+    stop = F.col("offset") + F.length("text") - width + 1
+    rows = pieces.withColumns({"stop": stop, "digest": F.unhex(F.sha2("text", 256))})
+    return materialize(
+        map_texts(rows, distinct_anchors, "anchors ARRAY<BIGINT>", sharding.shard_bytes)
     )
-    uses = listed.select(*_PIECE, F.explode("anchors").alias("anchor"))
+
+
+def _later_copies(outlines: DataFrame) -> DataFrame:
+    """The pieces that equal an earlier one."""
+    piece = F.struct(*_PIECE)
+    groups = outlines.groupBy("digest").agg(F.min(piece).alias("first"), F.count("*").alias("size"))
+    repeated = materialize(groups.where("size > 1"))
+    members = lookup(outlines, repeated, ["digest"], _PIECE, "inner")
+    copies = materialize(members.where(piece != F.col("first")).select(*_PIECE, "stop").distinct())
+    release(repeated)
+    return copies
+
+
+def _shared_anchors(anchored: DataFrame, sharding: Sharding) -> DataFrame:
+    """For each piece, those of its anchors that another piece has too, with their salts."""
+    uses = anchored.select(*_PIECE, F.explode("anchors").alias("anchor"))
     counts = uses.groupBy("anchor").count().where("count > 1")
     n_salts = F.ceil(F.col("count") / sharding.merge_runs).alias("n_salts")
     common = materialize(counts.select("anchor", n_salts))
@@ -221,7 +246,7 @@ def _shared_anchors(pieces: DataFrame, width: int, sharding: Sharding) -> DataFr
         .groupBy(*_PIECE)
         .agg(F.collect_set(F.struct("anchor", "n_salts")).alias("shared"))
     )
-    release(listed, common)
+    release(common)
     return shared
 
 
