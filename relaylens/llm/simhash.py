@@ -57,8 +57,13 @@ def near_duplicate_groups(
     components = members.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(members, components, ["component"], IDENTITY).select(
-        "doc_id", "fingerprint", "component_id", "component_size"
+    # Stored apart from the join, which Spark could otherwise neither size nor split.
+    groups = materialize(components.where("component_size > 1"))
+    return lookup(members, groups, ["component"], IDENTITY).select(
+        "doc_id",
+        "fingerprint",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
 
 
