@@ -1,29 +1,30 @@
 """Scoring toxicity with a weighted lexicon, matched by Aho-Corasick on folded text.
 
 The lexicon starts from a list of English abuse and learns further words and stems, in any language,
-from labelled documents.
+from labelled documents, as well as how densely they must stand for a text to be toxic.
 """
 
 import math
 import re
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.llm.blocks import map_texts
+from relaylens.llm.blocks import Strings, map_texts
 from relaylens.llm.documents import doc_id, training_examples, utf8
 from relaylens.llm.toxic_terms import EXCEPTIONS, LOOKALIKES, TERMS_BY_WEIGHT
-from relaylens.plans.lineage import materialize, release
+from relaylens.plans.lineage import materialize, scratch_scope
 
 # A text counts as this much longer than it is, so that one mild word does not condemn a short one.
 PIVOT_WORDS = 100
-# The weight per word at which the score reaches one half.
+# The weight per word at which the score reaches one half, unless labels show otherwise.
 HALF_SCORE_DENSITY = 0.005
 
 # Without labels, one term in a thousand is abusive, and then nearly always in toxic texts.
@@ -31,6 +32,10 @@ _PRIOR = 0.001
 _TOXIC_USES = 0.97
 _LEAST_WEIGHT = 0.25
 _STEM_LENGTHS = range(4, 9)
+# Densities are compared on a logarithmic scale, on which examples should keep clear of the cut.
+_STEPS_PER_DOUBLING = 8
+_MARGIN_STEPS = 3
+_MAX_STEPS = 4 * _STEPS_PER_DOUBLING
 
 _LETTER_FOR = {other: letter for letter, others in LOOKALIKES.items() for other in others}
 # What stands for no letter: a number, a closing exclamation mark, a row of three or more signs.
@@ -62,11 +67,13 @@ def fold(text: str) -> list[str]:
 class Lexicon:
     """Weighted terms, and the phrases in which they are harmless.
 
-    Each is one or more whole words; a final ``*`` stands for any ending of the last.
+    Each is one or more whole words; a final ``*`` stands for any ending of the last. A text with
+    ``half_score_density`` of weight per word scores one half.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
+    half_score_density: float = HALF_SCORE_DENSITY
 
     @classmethod
     def english(cls) -> "Lexicon":
@@ -88,21 +95,56 @@ def learn_lexicon(
     It learns from at most ``max_examples`` labelled ids that are not held out and adds at most
     ``max_terms``. A weight is the posterior probability that the term is abusive; for the single
     words of ``start``, their weight is the prior. A word counts once per word that precedes it, and
-    a stem once per word that it starts, so copies and boilerplate add no evidence. Without examples
-    of both kinds, the result is ``start``.
+    a stem once per word that it starts, so copies and boilerplate add no evidence. The density
+    that scores one half moves only as far as it takes to separate the examples. Without examples of
+    both kinds, the result is ``start``.
     """
     start = start or Lexicon.english()
-    priors = {_folded(term): weight for term, weight in start.weights.items()}
     examples = training_examples(docs.select(doc_id(), "text"), labels, label, max_examples)
     folded = map_texts(
         examples.select("label", utf8().alias("text")),
         lambda texts: {"folded": [" ".join(fold(text.decode(errors="replace"))) for text in texts]},
         "folded STRING",
     )
+    with scratch_scope():
+        stored = materialize(folded)
+        return _calibrated(_extended(start, stored, max_terms), stored)
+
+
+def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
+    """A struct of a text's ``score`` from 0 to 1, its ``n_words`` and its ``n_matches``.
+
+    Where terms start at one word, the heaviest counts; none does inside an exception phrase. The
+    score grows with the weight per word. It is 0 without a match, as for a null or empty text.
+    """
+
+    @F.arrow_udf("score DOUBLE, n_words BIGINT, n_matches BIGINT")
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton, half = _automaton(lexicon), lexicon.half_score_density
+        for texts in batches:
+            yield pa.array([_score(text.as_py(), automaton, half) for text in texts])
+
+    return match(utf8(text))
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``doc_id`` and the fields of ``toxicity`` for each row."""
+    scored = docs.select(doc_id(), toxicity("text", lexicon).alias("toxicity"))
+    return scored.select("doc_id", "toxicity.*")
+
+
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
+    """The rows that score below ``threshold``, with all their columns."""
+    return docs.where(toxicity("text", lexicon)["score"] < threshold)
+
+
+def _extended(start: Lexicon, examples: DataFrame, max_terms: int) -> Lexicon:
+    """Reweigh the terms of ``start`` and add new ones, from rows of ``label`` and ``folded``."""
+    priors = {_folded(term): weight for term, weight in start.weights.items()}
     pairs = F.arrays_zip(F.col("words").alias("term"), F.array_prepend("words", "").alias("before"))
     words = materialize(
         _count_by_label(
-            folded.select("label", F.split("folded", " ").alias("words"))
+            examples.select("label", F.split("folded", " ").alias("words"))
             .select("label", F.inline(pairs))
             .where("term != before")
             .select("label", "term", F.hash("before"))
@@ -122,35 +164,34 @@ def learn_lexicon(
         .limit(len(priors) + max_terms)
         .collect()
     )
-    release(words)
-    return Lexicon(priors | {row.term: row.weight for row in learnt}, start.exceptions)
+    return replace(start, weights=priors | {row.term: row.weight for row in learnt})
 
 
-def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
-    """A struct of a text's ``score`` from 0 to 1, its ``n_words`` and its ``n_matches``.
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Move the cut to the nearest density with the least hinge loss over the examples."""
 
-    Where terms start at one word, the heaviest counts; none does inside an exception phrase. The
-    score grows with the weight per word. It is 0 without a match, as for a null or empty text.
-    """
-
-    @F.arrow_udf("score DOUBLE, n_words BIGINT, n_matches BIGINT")
-    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def densities(texts: Strings) -> dict:
         automaton = _automaton(lexicon)
-        for texts in batches:
-            yield pa.array([_score(text.as_py(), automaton) for text in texts])
-
-    return match(utf8(text))
-
-
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and the fields of ``toxicity`` for each row."""
-    scored = docs.select(doc_id(), toxicity("text", lexicon).alias("toxicity"))
-    return scored.select("doc_id", "toxicity.*")
-
-
-def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(toxicity("text", lexicon)["score"] < threshold)
+        return {"density": [_match(text.decode().split(), automaton)[0] for text in texts]}
+
+    rows = examples.select("label", utf8("folded").alias("text"))
+    step = _STEPS_PER_DOUBLING * F.log2(F.col("density") / lexicon.half_score_density)
+    # A text without a match has no step: it scores 0 wherever the cut lies.
+    histogram = (
+        map_texts(rows, densities, "density DOUBLE", 1 << 23)
+        .groupBy("label", F.round(step).alias("step"))
+        .count()
+        .collect()
+    )
+    if len({row.label for row in histogram}) < 2:
+        return lexicon
+    cuts = np.array(sorted(range(-_MAX_STEPS, _MAX_STEPS + 1), key=abs))
+    loss = np.zeros(len(cuts))
+    for toxic, step, count in histogram:
+        if step is not None:
+            loss += count * np.maximum(_MARGIN_STEPS - (step - cuts if toxic else cuts - step), 0)
+    factor = 2 ** (int(cuts[loss.argmin()]) / _STEPS_PER_DOUBLING)
+    return replace(lexicon, half_score_density=lexicon.half_score_density * factor)
 
 
 def _count_by_label(uses: DataFrame) -> DataFrame:
@@ -192,8 +233,8 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     return automaton
 
 
-def _score(text: bytes, automaton: ahocorasick.Automaton) -> dict:
-    words = fold(text.decode(errors="replace"))
+def _match(words: list[str], automaton: ahocorasick.Automaton) -> tuple[float, int]:
+    """The weight per word of the terms among folded words, and their number."""
     heaviest, excused = {}, set()
     for last, (length, weight) in automaton.iter(f" {' '.join(words)} ") if len(automaton) else ():
         first = last + 1 - length
@@ -202,6 +243,11 @@ def _score(text: bytes, automaton: ahocorasick.Automaton) -> dict:
         else:
             heaviest[first] = max(weight, heaviest.get(first, 0))
     weights = [weight for first, weight in heaviest.items() if first not in excused]
-    density = sum(weights) / (len(words) + PIVOT_WORDS)
-    score = density / (density + HALF_SCORE_DENSITY)
-    return {"score": score, "n_words": len(words), "n_matches": len(weights)}
+    return sum(weights) / (len(words) + PIVOT_WORDS), len(weights)
+
+
+def _score(text: bytes, automaton: ahocorasick.Automaton, half_score_density: float) -> dict:
+    words = fold(text.decode(errors="replace"))
+    density, n_matches = _match(words, automaton)
+    score = density / (density + half_score_density)
+    return {"score": score, "n_words": len(words), "n_matches": n_matches}

@@ -65,10 +65,28 @@ def test_new_words_and_their_stem_are_learnt_but_not_the_words_of_copies(spark):
     assert unseen.score > 0.5 and copied.score == 0
 
 
+@pytest.mark.parametrize(
+    ("n_words", "in_clean", "in_toxic"), [(900, 0, 3), (100, 2, 8)], ids=["sparse", "coarse"]
+)
+def test_the_cut_moves_to_where_the_labels_part(spark, n_words, in_clean, in_toxic):
+    def text(key):
+        return prose(1, n_words) + " shut up" * (in_clean if key % 4 else in_toxic)
+
+    docs = documents(spark, [(n, text(n)) for n in range(40)])
+    labels = labels_of(spark, ((n, int(n % 4 == 0)) for n in range(40)))
+
+    def kept(lexicon):
+        return sorted(row.doc_id for row in drop_toxic(docs, lexicon).collect())
+
+    clean = [n for n in range(40) if n % 4]
+    assert kept(Lexicon.english()) != clean
+    assert kept(learn_lexicon(docs, labels)) == clean
+
+
 def test_held_out_labels_teach_nothing(spark):
     rows = [(n, abusive(n, INVENTED) if is_held_out(n) else prose(n, 80)) for n in range(300)]
     labels = labels_of(spark, ((key, int(is_held_out(key))) for key, _ in rows))
-    assert learn_lexicon(documents(spark, rows), labels, start=Lexicon({})).weights == {}
+    assert learn_lexicon(documents(spark, rows), labels, start=Lexicon({})) == Lexicon({})
 
 
 def test_odd_rows_and_no_documents(spark, odd_docs, no_docs):
