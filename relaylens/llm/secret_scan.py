@@ -3,8 +3,8 @@
 A text's SHA-256 addresses it as a *blob*. A ledger records which rule versions each blob has been
 scanned with and what they found. A run scans only the pairs of blob and rule version that the
 ledger lacks, appends them, and joins the findings to every row that has the blob. The ledger holds
-positions and never a secret. Each of its rows is true by itself, so a run that stopped halfway, or
-two at once, only leave more or less to scan.
+positions and never a secret. Each of its rows is true by itself and each run writes to a folder of
+its own, so a run that stopped halfway, or two at once, only leave more or less to scan.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from relaylens.llm.secret_rules import RULES, SecretRule
 from relaylens.operators.joins import lookup
 from relaylens.plans.lineage import materialize, release
 from relaylens.plans.sizing import fits_broadcast
-from relaylens.sources.folders import Folder, ScratchFolder
+from relaylens.sources.folders import Folder, OwnFolder, ScratchFolder
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -38,7 +38,8 @@ class Ledger:
 
     def scans(self) -> DataFrame:
         """One row per scan: the ``blob``, the versions of the ``rules`` and what was ``found``."""
-        return self._spark.read.schema(f"blob BINARY, {_SCAN}").parquet(self._path)
+        reader = self._spark.read.schema(f"blob BINARY, {_SCAN}")
+        return reader.parquet(self._path, recursiveFileLookup=True)
 
     def catch_up(self, versions: DataFrame, rules: Sequence[SecretRule]) -> None:
         """Scan the texts of ``versions`` with those of the rules that have not seen them."""
@@ -66,7 +67,8 @@ class Ledger:
             # When little is new, the known texts need not be shuffled.
             blobs = blobs.join(F.broadcast(pending), "blob", "left_semi")
         work = blobs.dropDuplicates(["blob"]).join(pending, "blob")
-        map_texts(work, scan, _SCAN, arguments=["unseen"]).write.mode("append").parquet(self._path)
+        if not pending.isEmpty():
+            self._append(map_texts(work, scan, _SCAN, arguments=["unseen"]))
         release(pending)
 
     def findings(self, rules: Sequence[SecretRule]) -> DataFrame:
@@ -89,6 +91,10 @@ class Ledger:
             .agg(F.transform(in_order, named).alias("findings"))
         )
 
+    def _append(self, scans: DataFrame) -> None:
+        """Jobs that append to one folder share its staging files, which the first to end clears."""
+        scans.write.mode("append").parquet(OwnFolder(self._spark, self._path, "run").path)
+
 
 def scan_secrets(
     versions: DataFrame,

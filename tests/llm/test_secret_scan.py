@@ -79,3 +79,15 @@ def test_odd_rows_and_no_documents(odd_docs, no_docs):
     assert_same_rows(spans(scan_secrets(odd_docs)), [(row[0], []) for row in odd_rows()])
     assert_same_rows(redact_secrets(odd_docs).collect(), odd_docs.collect())
     assert scan_secrets(no_docs).collect() == []
+
+
+def test_runs_share_no_folder_and_one_with_nothing_new_writes_none(spark, tmp_path):
+    # The half-written file and the password are made up for the test.
+    unfinished = tmp_path / "scans" / "run-other" / "_temporary" / "0" / "part-0.parquet"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_bytes(b"PAR1")
+    for text in ["password=made-up-1", "password=made-up-2", "password=made-up-1"]:
+        [row] = scan_secrets(documents(spark, [(1, text)]), ledger_dir=str(tmp_path)).collect()
+        assert [found.kind for found in row.findings] == ["assign"]
+    assert [entry.is_dir() for entry in (tmp_path / "scans").iterdir()] == [True] * 3
+    assert unfinished.exists()
