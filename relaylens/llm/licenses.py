@@ -70,7 +70,8 @@ def scan_licenses(docs: DataFrame, notices: Notices | None = None) -> DataFrame:
     """
     notices = notices or Notices(PHRASES, TEMPLATES)
     scanned = _scan(docs, notices)
-    found = (
+    # Stored apart from the join, which Spark could otherwise neither size nor split.
+    found = materialize(
         _join(scanned, notices)
         .groupBy(*IDENTITY)
         .agg(F.collect_set("label").alias("contained"), F.max("containment").alias("containment"))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.functions.columns import bind
@@ -63,7 +63,7 @@ class Sharding:
     """How the work is divided. No result depends on it.
 
     A shard has about ``shard_bytes``, and at most twice that. An anchor that occurs in more than
-    ``merge_runs`` pieces is salted into groups of that size, whose survivors then meet one by one.
+    ``merge_runs`` pieces is salted into groups of that size, whose survivors are then compared.
     """
 
     shard_bytes: int = 1 << 17
@@ -121,7 +121,8 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_bytes: int, sharding: Shar
     starts = F.filter("covered", lambda _, index: gap_before(index))["start"]
     stops = F.filter("covered", lambda _, index: gap_before(index + 1))["stop"]
     spans = F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("spans")
-    joined = rows.join(listed.select(*IDENTITY, spans), IDENTITY, "left")
+    # Stored apart from the join, which Spark could otherwise neither size nor split.
+    joined = rows.join(materialize(listed.select(*IDENTITY, spans)), IDENTITY, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -188,13 +189,19 @@ def _repeats(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
         .union(local.where("text IS NULL"))
     )
     release(local)
-    copy = F.row_number().over(Window.partitionBy("text").orderBy(*IDENTITY, "start"))
-    across_salts = merged.where("text IS NOT NULL").withColumn("copy", copy).where("copy > 1")
+    across_salts = _later_windows(merged.where("text IS NOT NULL"))
     columns = [*IDENTITY, "start", "stop"]
     found = merged.where("text IS NULL").select(columns).union(across_salts.select(columns))
     return found.union(copies.withColumnRenamed("offset", "start").select(columns))
 
 
+def _later_windows(survivors: DataFrame) -> DataFrame:
+    """The single windows that equal an earlier one. Equal ones never have to meet in a task."""
+    position = [*IDENTITY, "start"]
+    firsts = survivors.groupBy("text").agg(F.min(F.struct(*position)).alias("first"))
+    return survivors.join(firsts.select("first.*"), position, "left_anti")
+
+
 def _pieces(docs: DataFrame, width: int, piece_windows: int) -> DataFrame:
     """Texts cut so that each window lies in one piece."""
     whole = docs.select(*identity(), utf8().alias("text")).where(F.length("text") >= width)
