@@ -3,14 +3,18 @@
 import re
 import threading
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.sources.tables import read_table, table_names
 
 # View names belong to the whole session, so threads take turns in borrowing them.
 _NAMING = threading.RLock()
+# Opening a table mostly waits, for its list of files and for a footer.
+_OPENED_AT_ONCE = 8
 
 
 @contextmanager
@@ -31,11 +35,13 @@ def mentioned_tables(
 ) -> dict[str, DataFrame]:
     """The folder's tables that SQL text or its values name. Listing the others could be slow."""
     mentions = " ".join([text, *(value for value in values.values() if isinstance(value, str))])
-    return {
-        name: read_table(spark, data_dir, name)
-        for name in table_names(spark, data_dir)
-        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", mentions, re.IGNORECASE)
-    }
+    with ThreadPoolExecutor(_OPENED_AT_ONCE) as pool:
+        opening = {
+            name: pool.submit(inheritable_thread_target(spark)(read_table), spark, data_dir, name)
+            for name in table_names(spark, data_dir)
+            if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", mentions, re.IGNORECASE)
+        }
+    return {name: table.result() for name, table in opening.items()}
 
 
 def sql_over_folder(
