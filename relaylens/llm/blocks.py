@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 # Arrays of eight bytes per text byte still fit a processor's cache at this size.
 BLOCK_BYTES = 1 << 18
+BATCH_BYTES = 1 << 23
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE_SPACE = b" \t\n\v\f\r"
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,6 +75,18 @@ class Strings:
         return runs, np.searchsorted(np.flatnonzero(opens), self.offsets)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, whose session from now on hands Python about ``BATCH_BYTES`` at a time.
+
+    Texts fill Spark's far larger default, and several copies of each batch lie outside the heap.
+    The setting has to outlast this call, as the plan runs later. One that the caller made stays.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[..., Columns],
@@ -93,8 +107,10 @@ def map_texts(
             results = compute(Strings.of(block["text"]), *(block[name] for name in arguments))
             kept = {name: block[name] for name in carried.names}
             yield pa.record_batch({**kept, **results}, schema=arrow_schema)
+        # Workers are reused, and would carry this step's freed pages through all later ones.
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(apply, schema)
+    return in_small_batches(rows).mapInArrow(apply, schema)
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ from relaylens.llm.blocks import (
     as_lists,
     blocks_of,
     hash_lists,
+    in_small_batches,
     map_texts,
     offsets_of,
     opens_run,
@@ -88,7 +89,7 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of each row."""
-    return docs.select(doc_id(), fingerprint("text").alias("fingerprint"))
+    return in_small_batches(docs).select(doc_id(), fingerprint("text").alias("fingerprint"))
 
 
 def phrase_signatures(docs: DataFrame, level: int = 4) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.llm.blocks import Strings, map_texts
+from relaylens.llm.blocks import Strings, in_small_batches, map_texts
 from relaylens.llm.documents import utf8, with_text
 from relaylens.llm.secret_rules import RULES, SecretRule
 from relaylens.operators.joins import lookup
@@ -122,7 +122,7 @@ def redact_secrets(
         return pa.array(map(_redact, texts.to_pylist(), findings.to_pylist()), pa.string())
 
     rows = docs.select(F.struct("*").alias("row"), _address())
-    marked = _with_findings(rows, docs, ledger_dir, rules)
+    marked = in_small_batches(_with_findings(rows, docs, ledger_dir, rules))
     leaking = F.when(F.size("findings") > 0, utf8("row.text"))
     return with_text("row", F.col("safe"), marked.withColumn("safe", redacted(leaking, "findings")))
 

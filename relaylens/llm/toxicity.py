@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.llm.blocks import Strings, map_texts
+from relaylens.llm.blocks import Strings, in_small_batches, map_texts
 from relaylens.llm.documents import doc_id, training_examples, utf8
 from relaylens.llm.toxic_terms import EXCEPTIONS, LOOKALIKES, TERMS_BY_WEIGHT
 from relaylens.plans.lineage import materialize, scratch_scope
@@ -129,13 +129,13 @@ def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id`` and the fields of ``toxicity`` for each row."""
-    scored = docs.select(doc_id(), toxicity("text", lexicon).alias("toxicity"))
+    scored = in_small_batches(docs).select(doc_id(), toxicity("text", lexicon).alias("toxicity"))
     return scored.select("doc_id", "toxicity.*")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(toxicity("text", lexicon)["score"] < threshold)
+    return in_small_batches(docs).where(toxicity("text", lexicon)["score"] < threshold)
 
 
 def _extended(start: Lexicon, examples: DataFrame, max_terms: int) -> Lexicon:
